@@ -36,7 +36,7 @@ def rounded_ratio(total: ColumnOrName, count: ColumnOrName) -> Column:
     """
     hundredths = as_column(total).cast(MONEY_TOTAL) * 100
     count = F.nullif(as_column(count), F.lit(0))
-    half = F.when(hundredths < 0, -count).otherwise(count)
+    half = F.when(hundredths < 0, -1).otherwise(1) * F.abs(count)
     return quotient(hundredths * 2 + half, count * 2) / 100
 
 

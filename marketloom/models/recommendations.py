@@ -9,10 +9,10 @@ customers with all products.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.numbers import ratio
+from marketloom.functions.numbers import quotient, ratio
 from marketloom.functions.orders import PURCHASED_AT
 from marketloom.functions.times import wall_clock
 from marketloom.operators.enrich import LOCAL_CATEGORY, customer_purchases
@@ -28,8 +28,11 @@ RECOMMENDATIONS = 10
 # The part of a customer's purchases that is taken to stay within their earlier categories.
 LOYALTY = 0.2
 RECOMMENDATION_TABLE = "product_recommendations"
+# The longest purchase history that is handled as an array.
+SHORT_HISTORY = 32
 
 _ALL_PRODUCTS = "all"
+_PAGE_PLACES = 128
 
 
 def purchase_history(
@@ -45,44 +48,104 @@ def purchase_history(
 
 
 def recommend(history: DataFrame, k: int = RECOMMENDATIONS, loyalty: float = LOYALTY) -> DataFrame:
-    """``customer_id, rank, product_id``: the ``k`` best products that only others have bought."""
+    """``customer_id, rank, product_id``: the ``k`` best products that only others have bought.
+
+    At worst a customer owns the whole top of a list, so they need that many more places of it. For
+    most customers that fits in a short array. The few who own more go through joins instead.
+    """
     history = materialize(history)
-    lists = F.array(F.lit(_ALL_PRODUCTS), F.concat(F.lit("category:"), "category"))
-    listed = history.withColumn("list", F.explode(lists)).where(F.isnotnull("list"))
-    interests = materialize(_interests(listed, loyalty))
-
-    # At worst a customer owns the whole top of a list, so they need that many more places of it.
-    depth = F.col("owned") + k
-    best_sellers = _best_sellers(listed).where(F.col("place") < interests.agg(F.max(depth)).scalar())
-    candidates = (
-        interests.withColumn("place", F.explode(F.sequence(F.lit(0), depth - 1)))
-        .join(materialize(best_sellers), ["list", "place"])
-        .select(
-            "customer_id",
-            "product_id",
-            (F.col("popularity") * (1 - loyalty) + F.col("share") * F.col("pull")).alias("score"),
+    listed = history.withColumn("list", F.explode(_lists_of(F.col("category"))))
+    listed = listed.where(F.isnotnull("list"))
+    sizes = history.groupBy("customer_id").agg(F.count("*").alias("owned_in_all"))
+    heavy = materialize(sizes.where(F.col("owned_in_all") > SHORT_HISTORY))
+    longest = heavy.agg(F.max("owned_in_all")).first()[0] or SHORT_HISTORY
+    best_sellers = materialize(_best_sellers(listed).where(F.col("place") < longest + k))
+
+    ordinary = history.join(heavy, "customer_id", "left_anti")
+    ranked = _rank_in_arrays(ordinary, best_sellers, k, loyalty)
+    if longest == SHORT_HISTORY:
+        return ranked
+    return ranked.union(_rank_by_joins(listed.join(heavy, "customer_id"), best_sellers, k, loyalty))
+
+
+def _lists_of(category: Column) -> Column:
+    return F.array(F.lit(_ALL_PRODUCTS), F.concat(F.lit("category:"), category))
+
+
+def _pull(owned: Column, owned_in_all: Column, loyalty: float) -> Column:
+    """The chance of staying in the category of a ``list`` of which one owns some products."""
+    return F.when(F.col("list") == _ALL_PRODUCTS, 0.0).otherwise(owned / owned_in_all * loyalty)
+
+
+def _score(popularity: Column, share: Column, loyalty: float) -> Column:
+    return popularity * (1 - loyalty) + share * F.col("pull")
+
+
+def _rank_in_arrays(history: DataFrame, best_sellers: DataFrame, k: int, loyalty: float) -> DataFrame:
+    """Customers with the same mix of categories share one ranking, less what each has bought."""
+    customers = materialize(
+        history.repartition("customer_id")
+        .groupBy("customer_id")
+        .agg(
+            F.collect_list("product_id").alias("bought"),
+            F.sort_array(F.flatten(F.collect_list(_lists_of(F.col("category"))))).alias("mix"),
         )
     )
+    entry = F.struct("place", "product_id", "popularity", "share")
+    tops = (
+        best_sellers.where(F.col("place") < SHORT_HISTORY + k)
+        .groupBy("list")
+        .agg(F.sort_array(F.collect_list(entry)).alias("top"))
+    )
+
+    def owned(name: Column) -> Column:
+        return F.size("mix") - F.size(F.array_remove("mix", name))
+
+    def offer(listed: Column) -> Column:
+        order = -_score(listed["popularity"], listed["share"], loyalty)
+        return F.struct(order.alias("order"), listed["product_id"].alias("product_id"))
+
+    in_list, in_all = owned(F.col("list")), owned(F.lit(_ALL_PRODUCTS))
+    offers = F.collect_list(F.transform(F.slice("top", 1, in_list + k), offer))
+    # A product may be offered by two lists; its first entry has the full score.
+    best_first = F.array_distinct(F.sort_array(F.flatten(offers))["product_id"])
+    rankings = (
+        customers.select("mix")
+        .distinct()
+        .withColumn("list", F.explode(F.array_distinct("mix")))
+        .withColumn("pull", _pull(in_list, in_all, loyalty))
+        .join(tops, "list")
+        .groupBy("mix")
+        .agg(F.slice(best_first, 1, in_all + k).alias("ranking"))
+    )
+    best = F.slice(F.array_except("ranking", "bought"), 1, k)
+    return (
+        lookup(customers, rankings, "mix")
+        .select("customer_id", F.posexplode(best).alias("rank", "product_id"))
+        .withColumn("rank", F.col("rank") + 1)
+    )
+
+
+def _rank_by_joins(listed: DataFrame, best_sellers: DataFrame, k: int, loyalty: float) -> DataFrame:
+    """The same ranking row by row. Each task passes on only its best ``k`` rows per customer."""
     preference = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        candidates.groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"))
-        .join(history, ["customer_id", "product_id"], "left_anti")
+        listed.groupBy("customer_id", "list", "owned_in_all")
+        .agg(F.count("*").alias("owned"))
+        .withColumn("pull", _pull(F.col("owned"), F.col("owned_in_all"), loyalty))
+        .withColumn("last", F.col("owned") + (k - 1))
+        .withColumn("page", F.explode(F.sequence(F.lit(0), quotient("last", _PAGE_PLACES))))
+        .repartition("customer_id", "list", "page")
+        .join(best_sellers.withColumn("page", quotient("place", _PAGE_PLACES)), ["list", "page"])
+        .where(F.col("place") <= F.col("last"))
+        .groupBy("customer_id", "product_id")
+        .agg(F.max(_score(F.col("popularity"), F.col("share"), loyalty)).alias("score"))
+        .join(listed, ["customer_id", "product_id"], "left_anti")
         .select("customer_id", F.row_number().over(preference).alias("rank"), "product_id")
         .where(F.col("rank") <= k)
     )
 
 
-def _interests(listed: DataFrame, loyalty: float) -> DataFrame:
-    """Per customer and list, the products ``owned`` and the ``pull`` of the list's category."""
-    is_overall = F.col("list") == _ALL_PRODUCTS
-    # A customer has one row per category here, which bounds the window.
-    owned_in_all = F.max("owned").over(Window.partitionBy("customer_id"))
-    pull = F.when(is_overall, 0.0).otherwise(ratio("owned", owned_in_all) * loyalty)
-    owned = listed.groupBy("customer_id", "list").agg(F.count("*").alias("owned"))
-    return owned.withColumn("pull", pull)
-
-
 def _best_sellers(listed: DataFrame) -> DataFrame:
     """Each product's ``place`` and ``share`` in its lists, and its ``popularity`` overall."""
     buyers = listed.groupBy("list", "product_id").agg(F.count("*").alias("buyers"))

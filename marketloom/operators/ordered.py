@@ -20,7 +20,10 @@ _SLICE = "_slice"
 
 
 class Fold(NamedTuple):
-    """An aggregate over the earlier rows of a group, or over all of them."""
+    """An aggregate over the earlier rows of a group, or over all of them.
+
+    ``combine`` merges what was carried across slices, which may be null, with a slice's own result.
+    """
 
     column: ColumnOrName
     aggregate: Callable[[ColumnOrName], Column]
@@ -50,7 +53,7 @@ def min_before(column: ColumnOrName) -> Fold:
 
 def sum_of_group(column: ColumnOrName) -> Fold:
     """The sum over all rows of the group."""
-    return Fold(column, F.sum, _add, whole_group=True)
+    return Fold(column, F.sum, F.coalesce, whole_group=True)
 
 
 def has_large_group(rows: DataFrame, key: str) -> bool:
@@ -94,7 +97,7 @@ def scan_groups(
     # Only a slice's first and last group can reach beyond it: at most two rows per slice.
     return (
         local.join(F.broadcast(carried), "_piece", "left")
-        .withColumns({name: fold.combine(name, carry[name]) for name, fold in folds.items()})
+        .withColumns({name: fold.combine(carry[name], name) for name, fold in folds.items()})
         .drop("_piece", _SLICE, *carry.values())
     )
 
@@ -111,5 +114,5 @@ def _fold_within(
     return rows.withColumns(columns)
 
 
-def _add(local: str, carried: str) -> Column:
+def _add(carried: str, local: str) -> Column:
     return F.col(local) + F.coalesce(carried, F.lit(0))

@@ -83,9 +83,17 @@ class OrderMerger:
         if months is None:
             return
         rows = self.spark.read.parquet(self._staged_rows)
-        steps = (self._replace_months, self._recount_months)
-        concurrently(self.spark, [self._extend_ledger, *[partial(s, rows, months) for s in steps]])
-        self.warehouse.reopen()
+        filled = {month for (month,) in rows.select(MONTH_PARTITION).distinct().collect()}
+        emptied = [month for month in months if month not in filled]
+        with self.warehouse.merging():
+            concurrently(
+                self.spark,
+                [
+                    partial(self._replace_months, rows, emptied),
+                    partial(self._recount_months, rows, emptied),
+                    self._extend_ledger,
+                ],
+            )
         files.write_marker(self.spark, self._staged_months, "null")
 
     def _stage(self, updates: DataFrame) -> None:
@@ -110,14 +118,14 @@ class OrderMerger:
         replace_table(rows.to(stored.schema), self._staged_rows)
         files.write_marker(self.spark, self._staged_months, json.dumps(months))
 
-    def _replace_months(self, rows: DataFrame, months: list[str]) -> None:
+    def _replace_months(self, rows: DataFrame, emptied: list[str]) -> None:
         write_by_month(rows, self.warehouse.path(schemas.ORDERS_FACT), keep_other_months=True)
-        for month in _emptied(rows, months):
+        for month in emptied:
             self.warehouse.empty_month(month, rows)
 
-    def _recount_months(self, rows: DataFrame, months: list[str]) -> None:
+    def _recount_months(self, rows: DataFrame, emptied: list[str]) -> None:
         if batch := self._report.next_batch():
-            names = F.lit(_emptied(rows, months)).cast("array<string>")
+            names = F.lit(emptied).cast("array<string>")
             gone = self.spark.range(1, numPartitions=1).select(F.explode(names).alias("month"))
             self._report.write(batch, count_by_month(rows), gone.replace(UNKNOWN_MONTH, None))
 
@@ -126,11 +134,6 @@ class OrderMerger:
         self.ledger.write(self.ledger.next_batch(), winners.select("order_id", *PRECEDENCE))
 
 
-def _emptied(rows: DataFrame, months: list[str]) -> list[str]:
-    filled = {month for (month,) in rows.select(MONTH_PARTITION).distinct().collect()}
-    return [month for month in months if month not in filled]
-
-
 def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two versions of the monthly report side by side. A month that one of them lacks has 0."""
     sides = stack(

@@ -34,6 +34,7 @@ def refresh(extract: Extract, warehouse: Warehouse, csv_folder: str | None) -> N
     Nothing is filtered, trimmed or de-duplicated. The tables load side by side, and each CSV copy
     is made from the stored Parquet so that raw text is not parsed again for it.
     """
+    extract.read_all()
     inputs = {table: extract.table(table) for table in schemas.WAREHOUSE_TABLES}
 
     def load(table: Table) -> None:

@@ -1,6 +1,6 @@
 """A Parquet table that is kept current batch by batch, at the cost of the changes alone."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +56,11 @@ class BatchTable:
             rows = self._newest(rows)
         return rows.where(~F.col(_DELETED)).drop(_BATCH, _DELETED)
 
+    def added(self, batch: int) -> DataFrame:
+        """The rows that one batch stored."""
+        own = self._scan([batch]).where((F.col(_BATCH) == batch) & ~F.col(_DELETED))
+        return own.drop(_BATCH, _DELETED)
+
     def write(self, batch: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Store new or changed ``rows`` and remove the keys in ``deleted``; no key is in both."""
         changes = rows.withColumn(_DELETED, F.lit(False))
@@ -98,7 +103,7 @@ class BatchTable:
                     live[number] = before = int(first)
         return live
 
-    def _scan(self, batches: dict[int, int]) -> DataFrame:
+    def _scan(self, batches: Iterable[int]) -> DataFrame:
         reader = self.spark.read
         if self._schema is not None:
             stored = StructType(list(self._schema)).add(_DELETED, "boolean").add(_BATCH, "long")

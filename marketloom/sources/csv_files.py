@@ -4,44 +4,42 @@ Spark's defaults trim padding, escape with backslashes, split records at quoted
 bind a schema by position. The settings here follow RFC 4180 and bind types by column name.
 """
 
-import re
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from marketloom.functions.columns import named
-from marketloom.sources import files
+from marketloom.sources.csv_records import DIALECT, all_text, read_records
 
 # Spellings of a missing value that raw files use, besides the empty field.
 MISSING_TOKENS = ("NA", "N/A", "NULL", "null", "NaN")
 
-# A file above this size is worth an extra pass to find out whether tasks can share it.
-LARGE_FILE_BYTES = 128 * 2**20
-
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
-_HEADER_BYTES = 2**16
+# The types that can be inferred, narrowest first, and what their values look like.
+_SHAPES = {
+    "bigint": r"[+-]?\d{1,18}",
+    "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
+    "timestamp_ntz": r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d+)?)?",
+}
 
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Replace the CSV folder at ``path``. Its files hold the rows in the order of their names."""
     table.write.options(
-        **_DIALECT,
+        **DIALECT,
+        header=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         # An unquoted null alone on its line would be a blank line, which readers skip.
-        nullValue='""' if len(table.columns) == 1 else "",
+        quoteAll=len(table.columns) == 1,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
     ).csv(path, mode="overwrite")
 
 
 def read_back(table: DataFrame, path: str) -> DataFrame:
     """What ``write_csv`` stored of ``table``. Only empty text differs: it comes back as null."""
-    as_text = StructType([StructField(name, StringType()) for name in table.columns])
-    reader = table.sparkSession.read.schema(as_text).options(**_DIALECT)
-    return reader.csv(path, multiLine=True, lineSep="\n").select(
+    reader = table.sparkSession.read.schema(all_text(table.columns)).options(**DIALECT)
+    return reader.csv(path, header=True, multiLine=True, lineSep="\n").select(
         *[named(field.name).cast(field.dataType) for field in table.schema.fields]
     )
 
@@ -55,81 +53,53 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or folder, giving each column the type listed under its name.
 
-    Empty fields, ``missing`` tokens and values that do not fit their type become null;
-    ``count_unreadable`` reports the last kind. Other columns stay text, or get the type that
-    their values suggest if ``infer_others`` is set, which costs another pass.
+    Other columns stay text, or get the type that their values suggest if ``infer_others`` is set,
+    which costs another pass.
     """
-    options = _read_options(spark, path)
-    text = spark.read.options(**options).csv(path)
-    if infer_others:
-        types = {**_inferred_types(text, missing), **types}
-    return text.select(
-        *[
-            _converted(_present(name, missing), types.get(name, "string")).alias(name)
-            for name in text.columns
-        ]
+    fields = read_fields(spark, path, missing)
+    return with_types(fields, {**infer_types(fields), **types} if infer_others else types)
+
+
+def read_fields(spark: SparkSession, path: str, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """All columns as text, with null for empty fields and ``missing`` tokens, quoted or not."""
+    fields = read_records(spark, path)
+    return fields.select(
+        *[F.when(~named(name).isin("", *missing), named(name)).alias(name) for name in fields.columns]
     )
 
 
-def count_unreadable(
-    spark: SparkSession,
-    path: str,
-    types: Mapping[str, str],
-    missing: Sequence[str] = MISSING_TOKENS,
-) -> dict[str, int]:
-    """For each column that has any, the number of values that do not fit its type."""
-    text = spark.read.options(**_read_options(spark, path)).csv(path)
-    typed = [name for name in text.columns if types.get(name, "string") != "string"]
+def with_types(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Convert text columns by name. A value that does not fit its type becomes null."""
+    return fields.select(
+        *[_converted(name, types.get(name, "string")).alias(name) for name in fields.columns]
+    )
+
+
+def count_unreadable(fields: DataFrame, types: Mapping[str, str]) -> dict[str, int]:
+    """For each column that has any, the number of values that ``with_types`` turns into null."""
+    typed = [name for name in fields.columns if types.get(name, "string") != "string"]
     if not typed:
         return {}
-    counts = text.agg(*[F.count_if(_misfit(name, types[name], missing)) for name in typed]).first()
-    return {name: count for name, count in zip(typed, counts, strict=True) if count}
-
-
-def _read_options(spark: SparkSession, path: str) -> dict[str, object]:
-    # With enforceSchema off, a file whose header differs from the first fails the read rather
-    # than filling the wrong columns.
-    options = {**_DIALECT, "enforceSchema": False, "multiLine": True}
-    lines = spark.read.text(path)
-    first_file = next(iter(lines.inputFiles()), None)
-    if first_file is None:
-        raise FileNotFoundError(f"No CSV file at {path}")
-    # Left to detect the line ending, the parser would also rewrite it inside quoted values.
-    ending = re.search(rb"\r\n|\n", files.read_start(spark, unquote(first_file), _HEADER_BYTES))
-    if ending and first_file.endswith(".csv"):
-        options["lineSep"] = ending.group().decode()
-    return options
-
-
-def _present(name: str, missing: Sequence[str]) -> Column:
-    value = named(name)
-    return F.when(~value.isin("", *missing), value)
+    lost = [F.count(named(name)) - F.count(_converted(name, types[name])) for name in typed]
+    return {name: count for name, count in zip(typed, fields.agg(*lost).first(), strict=True) if count}
 
 
-def _converted(value: Column, kind: str) -> Column:
-    if kind == "string":
-        return value
+def infer_types(fields: DataFrame) -> dict[str, str]:
+    """For each text column, the narrowest type that all of its values look like."""
+
+    def narrowest(name: str) -> Column:
+        fitting = [
+            F.when(F.bool_and(named(name).rlike(rf"\A{shape}\z")), kind)
+            for kind, shape in _SHAPES.items()
+        ]
+        return F.coalesce(*fitting, F.lit("string"))
+
+    return dict(zip(fields.columns, fields.agg(*map(narrowest, fields.columns)).first(), strict=True))
+
+
+def _converted(name: str, kind: str) -> Column:
+    value = named(name)
     if kind in ("int", "bigint"):
         # Tools without nullable integers write 3 as 3.0.
-        return F.coalesce(value.try_cast(kind), F.regexp_replace(value, r"\.0+$", "").try_cast(kind))
-    return value.try_cast(kind)
-
-
-def _misfit(name: str, kind: str, missing: Sequence[str]) -> Column:
-    value = _present(name, missing)
-    return value.isNotNull() & _converted(value, kind).isNull()
-
-
-def _inferred_types(text: DataFrame, missing: Sequence[str]) -> dict[str, str]:
-    """For each column, the first of a few types that all of its values fit."""
-    choices = [
-        F.coalesce(
-            *[
-                F.when(F.count_if(_misfit(name, kind, missing)) == 0, kind)
-                for kind in ("bigint", "double", "timestamp_ntz")
-            ],
-            F.lit("string"),
-        )
-        for name in text.columns
-    ]
-    return dict(zip(text.columns, text.agg(*choices).first(), strict=True))
+        value = F.when(value.contains("."), F.regexp_replace(value, r"\.0+\z", "")).otherwise(value)
+    return value if kind == "string" else value.try_cast(kind)

@@ -1,6 +1,7 @@
 """Small file operations on whichever file system Spark is configured to reach."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -37,21 +38,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
-def read_start(spark: SparkSession, path: str, length: int) -> bytes:
-    """Up to ``length`` bytes from the start of a file."""
-    filesystem, location = resolve(spark, path)
-    stream = filesystem.open(location)
-    try:
-        return bytes(stream.readNBytes(length))
-    finally:
-        stream.close()
+def exact_pattern(url: str) -> str:
+    """The pattern that makes a reader take just the file that Spark listed under ``url``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url))
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a marker file; None if it is absent or was cut short by a failure."""
-    if not exists(spark, path):
+    filesystem, location = resolve(spark, path)
+    if not filesystem.exists(location):
         return None
-    text = read_start(spark, path, 2**24).decode()
+    stream = filesystem.open(location)
+    try:
+        text = bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
     return text.removesuffix("\n") if text.endswith("\n") else None
 
 

@@ -1,7 +1,8 @@
 """Strict parsing of order files whose headers differ from file to file.
 
-Files come as a table of ``file_name, line_no, line_text``. Lines are parsed one by one against
-their file's header, so a huge file spreads over as many tasks as a thousand small ones.
+Files come as a table of ``file_name, line_no, line_text``, which ``read_numbered_lines`` makes
+from a folder. Lines are parsed one by one against their file's header, so a huge file spreads over
+as many tasks as a thousand small ones.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +12,12 @@ from marketloom.functions.columns import flag
 from marketloom.functions.times import to_wall_clock
 from marketloom.operators.joins import lookup
 from marketloom.sources.csv_files import MISSING_TOKENS
+from marketloom.sources.csv_records import FIELD_PATTERN
 from marketloom.sources.schemas import ORDERS, TIME
 
 HEADER, ACCEPTED, SKIPPED, REJECTED = "header", "accepted", "skipped", "rejected"
 
-# A field is wholly quoted with inner quotes doubled, or free of quotes. Possessive quantifiers
-# keep matching linear in time and constant in stack on lines of any length.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+_NEXT_FIELD = rf"\G({FIELD_PATTERN}),"
 _TIME_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
 _TIME_COLUMNS = [column for column, kind in ORDERS.types.items() if kind == TIME]
 

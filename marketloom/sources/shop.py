@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from marketloom.operators.enrich import (
     with_english_category,
     with_payment_total,
 )
+from marketloom.runtime import concurrently
 from marketloom.sources import files, schemas
-from marketloom.sources.csv_files import count_unreadable, read_csv
+from marketloom.sources.csv_files import count_unreadable, read_fields, with_types
 from marketloom.sources.schemas import Dataset, Table
 
 MONTH_PARTITION = "purchase_month"
@@ -110,6 +112,7 @@ class Extract(Shop):
         super().__init__(spark, folder)
         self._file_names = dict(file_names or {})
         self._datasets: dict[Dataset, DataFrame] = {}
+        self._csv_fields: dict[Dataset, DataFrame] = {}
 
     def locate(self, dataset: Dataset) -> str:
         """The dataset's path. Raises, naming the dataset, if it is absent."""
@@ -130,14 +133,15 @@ class Extract(Shop):
 
     def read_all(self) -> dict[str, DataFrame]:
         """The nine datasets of the extract, by name."""
-        return {dataset.name: self.read(dataset) for dataset in schemas.EXTRACT_DATASETS}
+        datasets = schemas.EXTRACT_DATASETS
+        tables = concurrently(self.spark, [partial(self.read, dataset) for dataset in datasets])
+        return {dataset.name: table for dataset, table in zip(datasets, tables, strict=True)}
 
     def unreadable_values(self, dataset: Dataset) -> dict[str, int]:
         """Per column, how many CSV values ``read`` turns into null because they are malformed."""
-        path = self.locate(dataset)
-        if path.endswith(".parquet"):
-            return {}
-        return count_unreadable(self.spark, path, dataset.types)
+        self.read(dataset)
+        fields = self._csv_fields.get(dataset)
+        return {} if fields is None else count_unreadable(fields, dataset.types)
 
     @property
     def catalogue(self) -> DataFrame:
@@ -154,7 +158,8 @@ class Extract(Shop):
     def _scan(self, dataset: Dataset) -> DataFrame:
         path = self.locate(dataset)
         if not path.endswith(".parquet"):
-            return read_csv(self.spark, path, dataset.types)
+            self._csv_fields[dataset] = read_fields(self.spark, path)
+            return with_types(self._csv_fields[dataset], dataset.types)
         frame = self.spark.read.parquet(path)
         casts = {
             column: F.col(column).cast(dataset.types[column])
@@ -172,6 +177,7 @@ class Warehouse(Shop):
     """
 
     _LOAD_MARKER = "_LOAD_ID"
+    _MERGE_MARKER = "_MERGE"
     _UNFINISHED = "unfinished"
 
     def path(self, table: Table) -> str:
@@ -196,13 +202,21 @@ class Warehouse(Shop):
         """Turn readers away until the block has succeeded, so that none mixes old and new."""
         marker = files.join(self.folder, self._LOAD_MARKER)
         files.write_marker(self.spark, marker, self._UNFINISHED)
-        self.reopen()
+        self._opened.clear()
         yield
         files.write_marker(self.spark, marker, uuid.uuid4().hex)
 
-    def reopen(self) -> None:
-        """Forget the file listings of tables that have been rewritten."""
+    @contextmanager
+    def merging(self) -> Iterator[None]:
+        """Turn readers of the orders away until the block has succeeded or a new load has."""
+        marker = files.join(self.folder, self._MERGE_MARKER)
+        files.write_marker(self.spark, marker, self.load_id())
         self._opened.clear()
+        yield
+        files.write_marker(self.spark, marker, "")
+        for view in (schemas.ORDERS_FACT.name, schemas.ORDERS_VIEW):
+            if self.spark.catalog.tableExists(view):
+                self.spark.catalog.refreshTable(view)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table's content, and return it as stored."""
@@ -239,8 +253,11 @@ class Warehouse(Shop):
         return _without_layout(table, self._read(table))
 
     def _read(self, table: Table) -> DataFrame:
-        if self.load_id() is None:
+        if (load_id := self.load_id()) is None:
             raise RuntimeError(f"The last refresh of {self.folder} has not finished")
+        merging = files.read_marker(self.spark, files.join(self.folder, self._MERGE_MARKER))
+        if table == schemas.ORDERS_FACT and merging == load_id:
+            raise RuntimeError(f"The last merge into {self.folder} has not finished")
         return self.spark.read.parquet(self.path(table))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.orders import DELIVERED_AT
-from marketloom.functions.times import period_number
+from marketloom.functions.times import date_of, period_number
 from marketloom.operators.joins import stack
 from marketloom.sources import schemas
 from marketloom.sources.shop import Source
@@ -18,33 +18,37 @@ _DELIVERY = ["order_id", "delivered_at"]
 _REVIEW = ["review_id", "review_score", "answered_at"]
 
 
-def distinct_deliveries(orders: DataFrame) -> DataFrame:
-    """Each ``order_id, delivered_at`` once."""
-    deliveries = orders.select("order_id", F.col(DELIVERED_AT).alias("delivered_at"))
-    return deliveries.dropna().dropDuplicates()
+def deliveries_and_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Both kinds of event in one table, each with nulls in the other's columns, and its ``day``."""
+    deliveries = orders.withColumnRenamed(DELIVERED_AT, "delivered_at").select(*_DELIVERY)
+    answers = reviews.withColumnRenamed("review_answer_timestamp", "answered_at")
+    return (
+        stack([deliveries, answers.select("order_id", *_REVIEW)])
+        .withColumn("day", date_of(F.coalesce("delivered_at", "answered_at")))
+        .where(F.isnotnull("order_id") & F.isnotnull("day"))
+    )
 
 
-def match_reviews(deliveries: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each delivery with each distinct review of its order that was answered within the window.
+def match_reviews(deliveries: DataFrame, reviews: DataFrame, how: str) -> DataFrame:
+    """Join the deliveries among some events to the timely reviews among others.
 
     The week is part of the join key, so an order id with very many rows is spread over many keys,
     and a review meets only the deliveries of its own week and the one before.
     """
-    answers = (
-        reviews.withColumnRenamed("review_answer_timestamp", "answered_at")
-        .select("order_id", *_REVIEW)
-        .dropna(subset=["order_id", "answered_at"])
-        .dropDuplicates()
-        .withColumn("week", period_number("answered_at", REVIEW_WINDOW))
+    delivered = deliveries.where(F.isnotnull("delivered_at")).select(*_DELIVERY)
+    week = period_number("answered_at", REVIEW_WINDOW)
+    answers = reviews.where(F.isnotnull("answered_at")).select(
+        F.col("order_id").alias("reviewed_order"),
+        F.explode(F.array(week - 1, week)).alias("delivery_week"),
+        *_REVIEW,
     )
-    week = period_number("delivered_at", REVIEW_WINDOW)
     wait = F.col("answered_at") - F.col("delivered_at")
-    return (
-        deliveries.withColumn("week", F.explode(F.array(week, week + 1)))
-        .join(answers, ["order_id", "week"])
-        .where(wait.between(F.lit(timedelta(0)), F.lit(REVIEW_WINDOW)))
-        .select(*_DELIVERY, *_REVIEW)
-    )
+    conditions = [
+        F.col("order_id") == F.col("reviewed_order"),
+        period_number("delivered_at", REVIEW_WINDOW) == F.col("delivery_week"),
+        wait.between(F.lit(timedelta(0)), F.lit(REVIEW_WINDOW)),
+    ]
+    return delivered.join(answers, conditions, how).select(*_DELIVERY, *_REVIEW)
 
 
 def stream_delivery_review_match(
@@ -53,20 +57,21 @@ def stream_delivery_review_match(
     """Keep a table of deliveries with their reviews, and of the deliveries that have none.
 
     Spark's outer join of two streams would need a watermark, which drops late rows and holds back
-    recent ones. Instead a delivery is stored as unreviewed at once, and that row is withdrawn when
-    the inner join finds its first review.
+    recent ones. Instead a delivery without a review is stored as such at once, and that row is
+    withdrawn when a review for it arrives.
     """
     job = StreamJob(spark, "delivery_review_match", output, pace)
-    deliveries = distinct_deliveries(job.read(source, schemas.ORDERS))
-    events = stack([match_reviews(deliveries, job.read(source, schemas.REVIEWS)), deliveries])
-    table = job.table("matches", events.columns, events.schema)
+    events = deliveries_and_reviews(job.read(source, schemas.ORDERS), job.read(source, schemas.REVIEWS))
+    seen = job.event_log("events", events)
+    matches = job.table("matches", [*_DELIVERY, *_REVIEW], events.drop("day").schema)
 
-    def store(new: DataFrame, batch: int) -> None:
-        new = job.stage(new)
-        matched = new.where(F.isnotnull("answered_at"))
-        reviewed = matched.select(*_DELIVERY).distinct()
-        waiting = new.where(F.isnull("answered_at")).join(reviewed, _DELIVERY, "left_anti")
-        table.write(batch, matched.unionByName(waiting), deleted=reviewed.to(new.schema))
+    def store(arrivals: DataFrame, batch: int) -> None:
+        new = seen.add(batch, arrivals)
+        old = seen.earlier(batch, new, REVIEW_WINDOW.days)
+        of_new_deliveries = match_reviews(new, new.unionByName(old), "left")
+        of_old_deliveries = match_reviews(old, new, "inner")
+        no_longer_unreviewed = of_old_deliveries.select(*_DELIVERY).distinct().to(new.schema)
+        matches.write(batch, of_new_deliveries.union(of_old_deliveries), no_longer_unreviewed)
 
     job.run(events, "append", store)
-    return table.read()
+    return matches.read()

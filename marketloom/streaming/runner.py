@@ -12,6 +12,7 @@ from marketloom.sources import files
 from marketloom.sources.batch_table import BatchTable
 from marketloom.sources.schemas import Dataset
 from marketloom.sources.shop import Source, open_extract
+from marketloom.streaming.event_log import EventLog
 
 # No row is ever too late, so state is never evicted. RocksDB keeps it on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -62,6 +63,10 @@ class StreamJob:
         """One of the job's stored tables."""
         return BatchTable(self.spark, files.join(self.folder, name), keys, schema)
 
+    def event_log(self, name: str, events: DataFrame) -> EventLog:
+        """The job's memory of a stream of events."""
+        return EventLog(self.table(name, [], events.schema))
+
     def stage(self, batch: DataFrame) -> DataFrame:
         """Store a micro-batch that is needed more than once, so its state is updated only once."""
         path = files.join(self.folder, "staged_batch")

@@ -1,8 +1,9 @@
-"""Live totals. Each is one stateful aggregation that also works on a static table."""
+"""Live totals: revenue per category, the funnel per day and the feed's health per hour."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.functions.columns import flag
 from marketloom.functions.orders import (
     PURCHASED_AT,
     is_approved,
@@ -20,66 +21,69 @@ from marketloom.sources.shop import Source, open_extract
 from marketloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
 ACCEPTABLE_DELAY = DAY
+FUNNEL_STAGES = ("placed_orders", "approved_orders", "delivered_orders", "late_orders")
 
 
-def total_by_category(items: DataFrame, categories: DataFrame) -> DataFrame:
-    """Items and revenue per category; an unknown product falls in the null category."""
+def add_sales(totals: DataFrame, items: DataFrame, categories: DataFrame) -> DataFrame:
+    """The totals per category after more items; an unknown product has the null category.
+
+    Items are summed per product before the join, so a best-seller is one row in it.
+    """
+    sold = items.groupBy("product_id").agg(
+        F.count("*").alias("items"), F.sum(price_with_freight()).alias("total_revenue")
+    )
     return (
-        items.join(categories, "product_id", "left")
+        stack([totals, sold.join(categories, "product_id", "left")])
         .groupBy("category")
-        .agg(
-            F.count("*").alias("items"),
-            F.sum(price_with_freight()).cast("double").alias("total_revenue"),
-        )
+        .agg(F.sum("items").alias("items"), F.sum("total_revenue").alias("total_revenue"))
     )
 
 
-def funnel_by_day(orders: DataFrame) -> DataFrame:
-    """Distinct orders that reached each stage, per purchase date.
-
-    A stream cannot count distinct values, so an order's first arrival at a stage becomes an event,
-    and the events are counted.
-    """
-    stages = {
-        "placed_orders": F.lit(True),
-        "approved_orders": is_approved(),
-        "delivered_orders": is_delivered(),
-        "late_orders": is_late(),
-    }
+def stages_reached(orders: DataFrame) -> DataFrame:
+    """``day, order_id, stage``: the numbers of the funnel stages that each order row shows."""
+    reached = F.array(F.lit(True), is_approved(), is_delivered(), is_late())
     return (
         orders.where(F.isnotnull("order_id") & F.isnotnull(PURCHASED_AT))
         .select(
-            date_of(PURCHASED_AT).alias("purchase_date"),
+            date_of(PURCHASED_AT).alias("day"),
             "order_id",
-            F.posexplode(F.array(*stages.values())).alias("stage", "reached"),
+            F.posexplode(reached).alias("stage", "reached"),
         )
         .where("reached")
-        .dropDuplicates(["purchase_date", "order_id", "stage"])
-        .groupBy("purchase_date")
-        .agg(*[F.count_if(F.col("stage") == i).alias(name) for i, name in enumerate(stages)])
+        .drop("reached")
     )
 
 
-def feed_health_by_hour(updates: DataFrame) -> DataFrame:
-    """Distinct, redelivered, invalid and delayed updates per hour of arrival."""
-    arrivals = updates.select(
+def add_to_funnel(funnel: DataFrame, first_arrivals: DataFrame) -> DataFrame:
+    """The funnel after some orders have reached stages for the first time."""
+    counts = first_arrivals.groupBy(F.col("day").alias("purchase_date")).agg(
+        *[F.count_if(F.col("stage") == i).alias(name) for i, name in enumerate(FUNNEL_STAGES)]
+    )
+    sums = [F.sum(name).alias(name) for name in FUNNEL_STAGES]
+    return funnel.unionByName(counts).groupBy("purchase_date").agg(*sums)
+
+
+def judge_updates(updates: DataFrame) -> DataFrame:
+    """Each update's day and hour of arrival, and whether it is invalid or delayed."""
+    return updates.select(
+        date_of("received_at").alias("day"),
         period_start("received_at", HOUR).alias("window_start"),
         "update_id",
-        (~is_valid()).alias("invalid"),
-        (F.col("received_at") - F.col("changed_at") > F.lit(ACCEPTABLE_DELAY)).alias("delayed"),
-        whole_periods("changed_at", "received_at", SECOND).alias("delay"),
+        flag(~is_valid()).alias("invalid"),
+        flag(F.col("received_at") - F.col("changed_at") > F.lit(ACCEPTABLE_DELAY)).alias("delayed"),
+        whole_periods("changed_at", "received_at", SECOND).alias("max_delay_seconds"),
     )
-    every_copy = arrivals.select("window_start", F.lit(1).alias("copy"))
+
+
+def add_findings(findings: DataFrame, arrivals: DataFrame, first_arrivals: DataFrame) -> DataFrame:
+    """The hourly findings after more judged updates, of which some were seen for the first time."""
+    copies = arrivals.select("window_start", F.lit(1).alias("redelivered"))
+    originals = first_arrivals.withColumns({"updates": F.lit(1), "redelivered": F.lit(-1)})
+    sums = [F.sum(name).alias(name) for name in ("updates", "redelivered", "invalid", "delayed")]
     return (
-        stack([arrivals.dropDuplicates(["update_id"]), every_copy])
+        stack([findings, copies, originals])
         .groupBy("window_start")
-        .agg(
-            F.count("update_id").alias("updates"),
-            (F.count("copy") - F.count("update_id")).alias("redelivered"),
-            F.count_if("invalid").alias("invalid"),
-            F.count_if("delayed").alias("delayed"),
-            F.max("delay").alias("max_delay_seconds"),
-        )
+        .agg(*sums, F.max("max_delay_seconds").alias("max_delay_seconds"))
     )
 
 
@@ -88,19 +92,33 @@ def stream_category_revenue(
 ) -> DataFrame:
     """Keep the revenue per category current as sold items arrive."""
     job = StreamJob(spark, "category_revenue", output, pace)
+    totals = job.table("totals", [], "category string, items bigint, total_revenue decimal(38,2)")
     # Reduced once here, the catalogue is not grouped again for every batch.
     categories = materialize(product_categories(open_extract(spark, source).products))
-    totals = total_by_category(job.read(source, schemas.ORDER_ITEMS), categories)
-    return job.keep_current(totals, "totals", ["category"])
+
+    def store(items: DataFrame, batch: int) -> None:
+        totals.replace(batch, add_sales(totals.read(before=batch), items, categories))
+
+    items = job.read(source, schemas.ORDER_ITEMS).select("product_id", "price", "freight_value")
+    job.run(items, "append", store)
+    return totals.read().withColumn("total_revenue", F.col("total_revenue").cast("double"))
 
 
 def stream_daily_funnel(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the funnel of each purchase day current as order rows arrive."""
+    """Keep the funnel of distinct orders per purchase day current as order rows arrive."""
     job = StreamJob(spark, "daily_funnel", output, pace)
-    funnel = funnel_by_day(job.read(source, schemas.ORDERS))
-    return job.keep_current(funnel, "funnel", ["purchase_date"])
+    events = stages_reached(job.read(source, schemas.ORDERS))
+    seen = job.event_log("stages_reached", events)
+    counts = ", ".join(f"{stage} bigint" for stage in FUNNEL_STAGES)
+    funnel = job.table("funnel", [], f"purchase_date date, {counts}")
+
+    def store(arrivals: DataFrame, batch: int) -> None:
+        funnel.replace(batch, add_to_funnel(funnel.read(before=batch), seen.add(batch, arrivals)))
+
+    job.run(events, "append", store)
+    return funnel.read()
 
 
 def stream_feed_quality(
@@ -108,5 +126,18 @@ def stream_feed_quality(
 ) -> DataFrame:
     """Keep hourly findings on the change feed current; bad updates are counted, never fatal."""
     job = StreamJob(spark, "feed_quality", output, pace)
-    health = feed_health_by_hour(job.read(source, schemas.ORDER_UPDATES))
-    return job.keep_current(health, "findings", ["window_start"])
+    judged = judge_updates(job.read(source, schemas.ORDER_UPDATES))
+    seen = job.event_log("updates_seen", judged)
+    findings = job.table(
+        "findings",
+        [],
+        "window_start timestamp_ntz, updates bigint, redelivered bigint, invalid bigint, "
+        "delayed bigint, max_delay_seconds bigint",
+    )
+
+    def store(arrivals: DataFrame, batch: int) -> None:
+        first_arrivals = seen.add(batch, arrivals)
+        findings.replace(batch, add_findings(findings.read(before=batch), arrivals, first_arrivals))
+
+    job.run(judged, "append", store)
+    return findings.read()
