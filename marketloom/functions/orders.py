@@ -12,6 +12,9 @@ HANDED_OVER_AT = "order_delivered_carrier_date"
 DELIVERED_AT = "order_delivered_customer_date"
 PROMISED_AT = "order_estimated_delivery_date"
 
+DELIVERED = "delivered"
+CANCELLED = "cancelled"
+
 FLAG_COLUMNS = ("approved_flag", "delivered_flag", "late_delivery_flag")
 FEATURE_COLUMNS = ("delivery_time_days", *FLAG_COLUMNS)
 
@@ -36,6 +39,11 @@ def is_late() -> Column:
     return F.col(DELIVERED_AT) > F.col(PROMISED_AT)
 
 
+def has_status(status: str) -> Column:
+    """Whether the order has this status, in any ASCII case and with any outer spaces."""
+    return F.coalesce(F.col("order_status").rlike(rf"(?i)\A *{status} *\z"), F.lit(False))
+
+
 def delivery_features() -> dict[str, Column]:
     """The four derived order columns. None is ever null: an undelivered order has 0 days."""
     return {

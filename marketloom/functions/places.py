@@ -1,5 +1,7 @@
 """Cleaning addresses and measuring the distance between them."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,8 +39,9 @@ def great_circle_km(
     """The haversine distance between two positions in degrees; null if either is unknown."""
 
     def haversine(first: ColumnOrName, second: ColumnOrName) -> Column:
-        return F.pow(F.sin(F.radians(as_column(second) - as_column(first)) / 2), 2)
+        return (1 - F.cos(F.radians(as_column(second) - as_column(first)))) / 2
 
     narrowing = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
-    chord = F.sqrt(haversine(lat_a, lat_b) + narrowing * haversine(lng_a, lng_b))
-    return F.asin(F.when(chord > 1, 1).otherwise(chord)) * (2 * EARTH_RADIUS_KM)
+    half_chord = F.sqrt(haversine(lat_a, lat_b) + narrowing * haversine(lng_a, lng_b))
+    # Between antipodes, rounding can push the half chord above 1, where it has no arcsine.
+    return F.nanvl(F.asin(half_chord), F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)

@@ -45,6 +45,11 @@ def whole_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     return whole_periods(start, end, DAY)
 
 
+def days_begun(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Elapsed 24-hour periods, rounded up: above 0 exactly when ``end`` is after ``start``."""
+    return -whole_days(end, start)
+
+
 def period_number(moment: ColumnOrName, period: timedelta) -> Column:
     """Which of the equal periods since 1970 holds ``moment``."""
     return whole_periods(wall_clock(EPOCH), moment, period)

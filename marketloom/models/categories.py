@@ -1,21 +1,16 @@
 """Suggesting a category for products that lack one, from their weight, size and price."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.models.discriminant import Discriminant
 from marketloom.operators.enrich import LOCAL_CATEGORY
 from marketloom.operators.joins import one_per_key
 from marketloom.runtime import materialize, new_folder
-from marketloom.sources import files
 from marketloom.sources.shop import Source, open_shop
 
 # Products whose id ends in one of these characters are kept from training, to measure accuracy.
 HELD_OUT_ENDINGS = "012"
-REGULARIZATION = 1e-4
-MAX_ITERATIONS = 30
 
 ATTRIBUTES = (
     "product_photos_qty",
@@ -24,8 +19,6 @@ ATTRIBUTES = (
     "product_height_cm",
     "product_width_cm",
 )
-_INPUTS = (*ATTRIBUTES, "price")
-_PIPELINE = "category_pipeline"
 
 
 def describe_products(products: DataFrame, items: DataFrame) -> DataFrame:
@@ -45,33 +38,15 @@ def is_example(held_out_endings: str) -> Column:
     return F.isnotnull("actual_category") & ~held_out
 
 
-def train_categories(examples: DataFrame, path: str) -> PipelineModel:
-    """Fit and store a multinomial logistic regression that appends ``predicted_category``."""
-    means = [F.coalesce(F.avg(name), F.lit(0.0)) for name in _INPUTS]
-    rows, *centres = examples.agg(F.count("*"), *means).first()
-    if rows:
-        centred = [
-            f"coalesce({name} - ({centre!r}D), 0) AS centred_{name}"
-            for name, centre in zip(_INPUTS, centres, strict=True)
-        ]
-        indexer = StringIndexer(inputCol="actual_category", outputCol="label").fit(examples)
-        stages = [
-            SQLTransformer(statement=f"SELECT *, {', '.join(centred)} FROM __THIS__"),
-            VectorAssembler(inputCols=[f"centred_{name}" for name in _INPUTS], outputCol="features"),
-            LogisticRegression(family="multinomial", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS),
-            IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels),
-        ]
-        model = Pipeline(stages=stages).fit(indexer.transform(examples))
-    else:
-        unknown = "SELECT *, CAST(NULL AS STRING) AS predicted_category FROM __THIS__"
-        model = PipelineModel([SQLTransformer(statement=unknown)])
-    model.write().overwrite().save(files.join(path, _PIPELINE))
-    return model
+def train_categories(examples: DataFrame, path: str) -> Discriminant:
+    """Learn the categories of described products, and store the model."""
+    return Discriminant.fit(examples, path, "actual_category", [*ATTRIBUTES, "price"])
 
 
-def load_categories(path: str) -> PipelineModel:
-    """The model that ``train_categories`` stored."""
-    return PipelineModel.load(files.join(path, _PIPELINE))
+def predict_categories(model: Discriminant, described: DataFrame) -> DataFrame:
+    """``product_id, actual_category, predicted_category``."""
+    suggestion = F.col("prediction").alias("predicted_category")
+    return model.predict(described).select("product_id", "actual_category", suggestion)
 
 
 def product_category_model(
@@ -86,6 +61,8 @@ def product_category_model(
     described = materialize(describe_products(shop.catalogue, shop.items))
     known = is_example(held_out_endings)
     path = model or new_folder(spark, "category-model")
-    trained = train_categories(described.where(known), path) if retrain else load_categories(path)
-    suggested = trained.transform(described.where(~known))
-    return suggested.select("product_id", "actual_category", "predicted_category")
+    if retrain:
+        trained = train_categories(described.where(known), path)
+    else:
+        trained = Discriminant.load(spark, path)
+    return predict_categories(trained, described.where(~known))

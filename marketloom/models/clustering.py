@@ -8,44 +8,48 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.runtime import cached, concurrently
+from marketloom.runtime import cached, concurrently, materialize
 
 Centres = list[list[float]]
 
 # k-means can settle in a poor optimum, so it starts several times and keeps the best.
 SEEDS = (1, 2, 3)
 MAX_ITERATIONS = 100
-POINTS_PER_PARTITION = 50_000
+# Centres count as settled once they move by less than this share of a grid cell.
+SETTLED_SHARE = 0.1
+CELLS_PER_PARTITION = 50_000
 
 
 def find_centres(
-    rows: DataFrame, coordinates: Sequence[Column], weight: Column, k: int, tolerance: float
+    rows: DataFrame, coordinates: Sequence[Column], weight: Column, k: int, grain: float
 ) -> Centres:
     """``k`` centres in ascending order, or one for each distinct point if there are fewer.
 
-    Iteration ends when no centre moves further than ``tolerance``. Every centre is the nearest one
-    of some point.
+    Points are first pooled on a grid of width ``grain``, so the many passes of k-means run over
+    cells, whose number does not grow with the rows. Every centre is the nearest one of some row.
     """
-    distinct = rows.groupBy(F.array(*coordinates).alias("point")).agg(
-        F.sum(weight).cast("double").alias("weight")
-    )
-    count = distinct.count()
+    points = rows.select(F.array(*coordinates).alias("point"))
+    cell = F.array(*[F.floor(value / grain + 0.5) * grain for value in coordinates]).alias("point")
+    cells = materialize(rows.groupBy(cell).agg(F.sum(weight).cast("double").alias("weight")))
+    count = cells.count()
+    if count == 0:
+        return []
     if count <= k:
-        return sorted(point for point, _ in distinct.collect())
+        return sorted(_put_all_to_use(points, sorted(point for point, _ in cells.collect()), k))
 
-    # The random start draws from each partition, so the layout is made a function of the points.
-    laid_out = distinct.repartition(count // POINTS_PER_PARTITION + 1, "point")
-    with cached(laid_out.sortWithinPartitions("point")) as points:
-        attempts = [partial(_k_means, points, k, tolerance, seed) for seed in SEEDS]
+    # The random start draws from each partition, so the layout is made a function of the cells.
+    laid_out = cells.repartition(count // CELLS_PER_PARTITION + 1, "point")
+    with cached(laid_out.sortWithinPartitions("point")) as ordered:
+        attempts = [partial(_k_means, ordered, k, grain * SETTLED_SHARE, seed) for seed in SEEDS]
         _, centres = min(concurrently(rows.sparkSession, attempts))
-        return sorted(_put_all_to_use(points, centres, k))
+    return sorted(_put_all_to_use(points, centres, k))
 
 
-def nearest_centre(coordinates: Sequence[Column], centres: Centres) -> Column:
-    """The number of the centre nearest to each row, counting from 0."""
+def nearest_centre(point: Column, centres: Centres) -> Column:
+    """The number of the centre nearest to an array of coordinates, counting from 0."""
     if not centres:
         return F.lit(None).cast("int")
-    distances = _squared_distances(coordinates, centres)
+    distances = _squared_distances(point, centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -57,19 +61,22 @@ def _k_means(points: DataFrame, k: int, tolerance: float, seed: int) -> tuple[fl
 
 def _put_all_to_use(points: DataFrame, centres: Centres, k: int) -> Centres:
     """While fewer than ``k`` centres attract points, make the worst-served point a centre."""
-    coordinates = [F.get("point", axis) for axis in range(len(centres[0]))]
+    gap = F.array_min("distances")
     while True:
-        gap = F.array_min(_squared_distances(coordinates, centres))
-        used, (_, worst_served) = points.agg(
-            F.collect_set(nearest_centre(coordinates, centres)), F.max(F.struct(gap, "point"))
-        ).first()
-        centres = [centres[number] for number in sorted(used)]
+        used, (_, worst_served) = (
+            points.withColumn("distances", _squared_distances(F.col("point"), centres))
+            .agg(F.collect_set(F.array_position("distances", gap)), F.max(F.struct(gap, "point")))
+            .first()
+        )
+        centres = [centres[position - 1] for position in sorted(used)]
         if len(centres) == k or worst_served in centres:
             return centres
         centres.append(worst_served)
 
 
-def _squared_distances(coordinates: Sequence[Column], centres: Centres) -> Column:
+def _squared_distances(point: Column, centres: Centres) -> Column:
+    coordinates = [point[axis] for axis in range(len(centres[0]))]
+
     def squared_distance(centre: list[float]) -> Column:
         offsets = [mine - its for mine, its in zip(coordinates, centre, strict=True)]
         return sum(offset * offset for offset in offsets)

@@ -51,14 +51,14 @@ def describe_orders(
     routed = lookup(lookup(placed, located_sellers, "seller_id"), located_customers, "customer_id")
     inputs = {
         "log_promised_days": log_size(elapsed(PURCHASED_AT, PROMISED_AT, DAY)),
-        "km": route_km(),
-        "log_km": log_size(route_km()),
+        "log_km": log_size("km"),
         "destination": clean_state("customer_state"),
-        "season": F.monthname(date_of(PURCHASED_AT)),
-        "weekday": F.dayname(date_of(PURCHASED_AT)),
+        "season": F.month(date_of(PURCHASED_AT)),
+        "weekday": F.weekday(date_of(PURCHASED_AT)),
     }
     times = (PURCHASED_AT, DELIVERED_AT, PROMISED_AT)
-    return routed.withColumns(inputs).select("order_id", *times, *NUMBERS, *IDS)
+    described = routed.withColumn("km", route_km()).withColumns(inputs)
+    return described.select("order_id", *times, *NUMBERS, *IDS)
 
 
 def train_lateness(described: DataFrame, cutoff: date, path: str) -> TabularModel:

@@ -15,11 +15,16 @@ from marketloom.functions.orders import PURCHASED_AT
 from marketloom.functions.times import date_of
 from marketloom.operators.enrich import with_customer_state
 from marketloom.operators.joins import one_per_key
-from marketloom.runtime import materialize
+from marketloom.runtime import materialize, new_folder
+from marketloom.sources import files
+from marketloom.sources.parquet_files import replace_table
 from marketloom.sources.shop import Source, open_shop
 
 logger = logging.getLogger(__name__)
 
+FORECAST_TABLE = "daily_order_forecast"
+ERROR_TABLE = "forecast_error"
+
 FORECAST_START = date(2024, 6, 3)
 FORECAST_DAYS = 28
 # Recent weeks set the level, and the change since the equally many weeks before sets the trend.
@@ -35,8 +40,9 @@ def daily_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     dated = one_per_key(orders, "order_id", "customer_id", PURCHASED_AT)
     return (
         with_customer_state(dated.where(F.isnotnull(PURCHASED_AT)), customers)
-        .groupBy(F.col("customer_state").alias("state"), date_of(PURCHASED_AT).alias("purchase_date"))
-        .agg(F.count("*").alias("orders"))
+        .groupBy("customer_state", date_of(PURCHASED_AT))
+        .count()
+        .toDF("state", "purchase_date", "orders")
     )
 
 
@@ -76,7 +82,9 @@ def _project_totals(history: DataFrame, days: int) -> DataFrame:
     growth = F.when(F.max(age) >= 2 * span, (level - earlier_level) / span).otherwise(0)
     rhythm = [ratio(total(weight, F.pmod(-age, 7) == day) * 7, F.sum(weight)) for day in range(7)]
     fitted = history.agg(
-        level.alias("level"), (growth * TREND_DAMPING).alias("growth"), F.array(*rhythm).alias("rhythm")
+        level.alias("level"),
+        (growth * TREND_DAMPING).alias("growth"),
+        F.array(*rhythm).alias("rhythm"),
     )
 
     def expected(day: Column) -> Column:
@@ -108,12 +116,18 @@ def forecast_error(tested: DataFrame) -> DataFrame:
 
 
 def daily_order_forecast(
-    spark: SparkSession, source: Source, start: date = FORECAST_START, days: int = FORECAST_DAYS
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    start: date = FORECAST_START,
+    days: int = FORECAST_DAYS,
 ) -> DataFrame:
-    """Forecast each state's daily orders beside what really happened, and log the error."""
+    """Forecast each state's daily orders beside what really happened; store that and its error."""
     shop = open_shop(spark, source)
+    folder = output or new_folder(spark, "forecast")
     daily = materialize(daily_orders(shop.orders, shop.customers))
-    tested = materialize(with_actuals(project_orders(daily, start, days), daily))
-    error = forecast_error(tested).first().asDict()
-    logger.info("Forecast error over the %d days from %s: %s", days, start, error)
+    forecast = with_actuals(project_orders(daily, start, days), daily)
+    tested = replace_table(forecast, files.join(folder, FORECAST_TABLE))
+    error = replace_table(forecast_error(tested), files.join(folder, ERROR_TABLE))
+    logger.info("Forecast error over the %d days from %s: %s", days, start, error.first().asDict())
     return tested

@@ -29,20 +29,21 @@ def describe_items(
     located_sellers: DataFrame,
 ) -> DataFrame:
     """Every item row, once, with the inputs drawn from its price, product and route."""
-    buyers = lookup(one_per_key(orders, "order_id", "customer_id"), located_customers, "customer_id")
+    single_orders = one_per_key(orders, "order_id", "customer_id")
+    buyers = lookup(single_orders, located_customers, "customer_id")
     parcels = one_per_key(products, "product_id", "product_weight_g", *_SIDES)
     wide = lookup(lookup(items, parcels, "product_id"), located_sellers, "seller_id")
     length, height, width = (F.col(side).cast("double") for side in _SIDES)
+    price = F.abs(F.col("price").cast("double"))
     inputs = {
-        "log_price": log_size(F.abs("price")),
-        "root_price": F.sqrt(F.abs("price")),
+        "log_price": log_size(price),
+        "root_price": F.sqrt(price),
         "weight": F.col("product_weight_g"),
         "log_weight": log_size("product_weight_g"),
         "volume": length * height * width,
-        "km": route_km(),
-        "log_km": log_size(route_km()),
+        "log_km": log_size("km"),
     }
-    described = lookup(wide, buyers, "order_id").withColumns(inputs)
+    described = lookup(wide, buyers, "order_id").withColumn("km", route_km()).withColumns(inputs)
     return described.select(*_ITEM_COLUMNS, "shipping_limit_date", *NUMBERS)
 
 

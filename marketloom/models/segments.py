@@ -1,6 +1,5 @@
 """Grouping customers by how they buy and by where they live."""
 
-import json
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,21 +8,20 @@ from pyspark.sql import functions as F
 from marketloom.functions.numbers import log_size
 from marketloom.functions.places import padded_zip
 from marketloom.models.clustering import Centres, find_centres, nearest_centre
+from marketloom.models.parameters import load_parameters, store_parameters
 from marketloom.operators.joins import one_per_key
 from marketloom.reports.customers import measure_customers
 from marketloom.reports.geography import median_positions, usable_points
 from marketloom.runtime import materialize, new_folder
-from marketloom.sources import files
 from marketloom.sources.shop import Source, open_shop
 
 SEGMENTS = 5
 ZONES = 12
-# Centres count as settled once they move less than this, in standard deviations and in degrees.
-SEGMENT_TOLERANCE = 5e-3
-ZONE_TOLERANCE = 1e-4
+# Differences too small to matter for placing the centres, in standard deviations and in degrees.
+SEGMENT_GRAIN = 0.05
+ZONE_GRAIN = 0.001
 
 _MEASURES = ("recency_days", "frequency", "monetary")
-_PARAMETERS = "segmentation.json"
 
 
 @dataclass
@@ -38,24 +36,19 @@ class Segmentation:
     def fit(cls, measures: DataFrame, path: str, segments: int = SEGMENTS) -> "Segmentation":
         """Find the segments of the measured customers and store them in the folder ``path``."""
         logs = [log_size(name) for name in _MEASURES]
-        means, spreads = measures.agg(
-            F.array(*[F.coalesce(F.avg(log), F.lit(0.0)) for log in logs]),
-            F.array(*[F.when(F.min(log) < F.max(log), F.stddev_pop(log)).otherwise(0.0) for log in logs]),
-        ).first()
+        means = [F.coalesce(F.avg(x), F.lit(0.0)) for x in logs]
+        spreads = [F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(0.0) for x in logs]
+        scaling = measures.agg(F.array(*means), F.array(*spreads)).first()
         # The last digits of a floating-point sum vary between runs, and must not steer k-means.
-        model = cls(*([float(f"{x:.9g}") for x in numbers] for numbers in (means, spreads)), [])
-        model.centres = find_centres(measures, model.point(), F.lit(1), segments, SEGMENT_TOLERANCE)
-        stored = json.dumps(asdict(model))
-        files.write_marker(measures.sparkSession, files.join(path, _PARAMETERS), stored)
+        model = cls(*([float(f"{x:.9g}") for x in numbers] for numbers in scaling), [])
+        model.centres = find_centres(measures, model.point(), F.lit(1), segments, SEGMENT_GRAIN)
+        store_parameters(measures.sparkSession, path, asdict(model))
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segmentation":
         """The segmentation that ``fit`` stored."""
-        stored = files.read_marker(spark, files.join(path, _PARAMETERS))
-        if stored is None:
-            raise FileNotFoundError(f"No segmentation at {path}")
-        return cls(**json.loads(stored))
+        return cls(**load_parameters(spark, path))
 
     def point(self) -> list[Column]:
         """A customer's standardised coordinates. A measure that never varied is 0."""
@@ -66,7 +59,7 @@ class Segmentation:
 
     def assign(self, measures: DataFrame) -> DataFrame:
         """Append the ``segment`` of each measured customer."""
-        return measures.withColumn("segment", nearest_centre(self.point(), self.centres))
+        return measures.withColumn("segment", nearest_centre(F.array(*self.point()), self.centres))
 
 
 def customer_sites(customers: DataFrame, geolocation: DataFrame) -> DataFrame:
@@ -83,14 +76,15 @@ def zone_sites(sites: DataFrame, zones: int = ZONES) -> DataFrame:
     """Append ``zone`` and the zone's mean position, both weighted by customers."""
     sites = materialize(sites)
     position, customers = [F.col("lat"), F.col("lng")], F.col("customers")
-    centres = find_centres(sites, position, customers, zones, ZONE_TOLERANCE)
-    zoned = sites.withColumn("zone", nearest_centre(position, centres))
+    centres = find_centres(sites, position, customers, zones, ZONE_GRAIN)
+    zoned = sites.withColumn("zone", nearest_centre(F.array(*position), centres))
     means = zoned.groupBy("zone").agg(
         *[
             (F.sum(F.col(axis) * customers) / F.sum(customers)).alias(f"centre_{axis}")
             for axis in ("lat", "lng")
         ]
     )
+    # There is one mean per zone.
     return zoned.join(F.broadcast(means), "zone").select(*zoned.columns, "centre_lat", "centre_lng")
 
 
@@ -105,8 +99,9 @@ def customer_segments(
     shop = open_shop(spark, source)
     measures = measure_customers(shop.orders, shop.payments)
     path = model or new_folder(spark, "segment-model")
-    fitted = Segmentation.fit(measures, path, segments) if retrain else Segmentation.load(spark, path)
-    return fitted.assign(measures)
+    if retrain:
+        return Segmentation.fit(measures, path, segments).assign(measures)
+    return Segmentation.load(spark, path).assign(measures)
 
 
 def delivery_zones(spark: SparkSession, source: Source, zones: int = ZONES) -> DataFrame:

@@ -1,21 +1,23 @@
 """A linear or logistic model over numbers and over ids with any number of values.
 
 An id, such as a seller's, enters the model through its effect: how far its training rows lie from
-the overall mean, shrunk towards 0 where there are few of them. Effects are kept as a table and
+the overall mean, shrunk towards 0 where there are few of them. Effects are kept as tables and
 joined, so nothing in the model has to fit in one machine's memory. Scoring is a column expression.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import is_finite
+from marketloom.models.parameters import load_parameters, store_parameters
+from marketloom.runtime import cached, concurrently
 from marketloom.sources import files
 from marketloom.sources.parquet_files import replace_table
 
@@ -27,34 +29,32 @@ REGULARIZATION = 1e-3
 MAX_ITERATIONS = 40
 TOLERANCE = 1e-5
 
-_EFFECTS = "effects"
-_PARAMETERS = "parameters.json"
-
 
 @dataclass
-class Term:
-    """One input of the model. A missing value counts as the mean."""
+class NumericInput:
+    """A number as the model sees it: finite, bounded, and at its mean where it is missing."""
 
     column: str
     mean: float
-    low: float
-    high: float
-    weight: float = 0.0
+    spread: float
 
     def value(self) -> Column:
-        """The input as the model sees it: finite, bounded and never null."""
-        bounded = F.least(F.greatest(self.column, F.lit(self.low)), F.lit(self.high))
+        """The input for each row."""
+        reach = self.spread * MAX_DEVIATIONS
+        low, high = F.lit(self.mean - reach), F.lit(self.mean + reach)
+        bounded = F.least(F.greatest(self.column, low), high)
         return F.when(is_finite(self.column), bounded).otherwise(self.mean)
 
 
 @dataclass
 class TabularModel:
-    """A trained model, stored in the folder ``path``."""
+    """A trained model, stored in the folder ``path``. It has a weight for each number and id."""
 
     path: str
     logistic: bool
+    numbers: list[NumericInput]
     ids: list[str]
-    terms: list[Term]
+    weights: list[float]
     intercept: float
 
     @classmethod
@@ -72,99 +72,90 @@ class TabularModel:
         Effects are measured on ``effect_on``, which may be a less noisy relative of the label.
         Without rows or without variety in the label, the model predicts a constant.
         """
-        training = training.where(is_finite("label"))
-        terms, summary = _describe(training, numbers, effect_on)
         spark = training.sparkSession
-        files.write_marker(spark, files.join(path, _PARAMETERS), "null")
-
-        model = cls(path, logistic, list(ids), terms, intercept=0.0)
-        if ids:
-            deviation = F.coalesce(F.col(effect_on) - (summary["centre"] or 0.0), F.lit(0.0))
-            training = training.withColumn("_deviation", deviation)
-            effects = replace_table(_sum_deviations(training, ids), files.join(path, _EFFECTS))
+        training = training.where(is_finite("label"))
+        summary = _summarize(training, numbers, effect_on)
+        inputs = list(map(NumericInput, numbers, summary.means, summary.spreads))
+        constant = summary.log_odds if logistic else summary.label_mean
+        model = cls(path, logistic, inputs, list(ids), [0.0] * (len(numbers) + len(ids)), constant)
+
+        # Until the new parameters are written, nobody can load old ones with new effects.
+        store_parameters(spark, path, None)
+        deviation = F.coalesce(F.col(effect_on) - summary.centre, F.lit(0.0))
+        concurrently(spark, [partial(model._store_effects, training, n, deviation) for n in ids])
+        if summary.varies:
             # A row's own outcome is taken out of its effects, or they would look too reliable.
-            training = _with_effects(training, effects, ids, F.col("_deviation"), own_rows=1)
-            model.terms += [Term(f"{name}_effect", 0.0, -1e9, 1e9) for name in ids]
-
-        if summary["varies"]:
-            model._learn_weights(training)
-        elif logistic:
-            model.intercept = summary["log_odds"] or 0.0
-        else:
-            model.intercept = summary["mean"] or 0.0
-        stored = {name: value for name, value in asdict(model).items() if name != "path"}
-        files.write_marker(spark, files.join(path, _PARAMETERS), json.dumps(stored))
+            model._learn_weights(model._with_effects(training, deviation, own_rows=1))
+        store_parameters(spark, path, asdict(model))
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TabularModel":
         """The model that ``fit`` stored."""
-        stored = json.loads(files.read_marker(spark, files.join(path, _PARAMETERS)) or "null")
-        if stored is None:
-            raise FileNotFoundError(f"No complete model at {path}")
-        return cls(**{**stored, "path": path, "terms": [Term(**term) for term in stored["terms"]]})
+        stored = load_parameters(spark, path)
+        numbers = [NumericInput(**number) for number in stored["numbers"]]
+        return cls(**{**stored, "path": path, "numbers": numbers})
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Append ``prediction``: the label's expected value, or its probability if logistic."""
-        inputs = rows
-        if self.ids:
-            effects = rows.sparkSession.read.parquet(files.join(self.path, _EFFECTS))
-            inputs = _with_effects(rows, effects, self.ids, F.lit(0.0), own_rows=0)
-        score = sum((term.value() * term.weight for term in self.terms), F.lit(self.intercept))
+        terms = (value * weight for value, weight in zip(self._inputs(), self.weights, strict=True))
+        score = sum(terms, F.lit(self.intercept))
         prediction = 1 / (1 + F.exp(-score)) if self.logistic else score
+        inputs = self._with_effects(rows, F.lit(0.0), own_rows=0)
         return inputs.select(*rows.columns, prediction.alias("prediction"))
 
+    def _inputs(self) -> list[Column]:
+        effects = [F.col(f"{name}_effect") for name in self.ids]
+        return [number.value() for number in self.numbers] + effects
+
     def _learn_weights(self, training: DataFrame) -> None:
-        inputs = {term.column: term.value() for term in self.terms}
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-        examples = assembler.transform(training.withColumns(inputs)).select("label", "features")
         if self.logistic:
             learner = LogisticRegression(maxIter=MAX_ITERATIONS, tol=TOLERANCE)
         else:
             learner = LinearRegression(solver="normal")
-        fitted = learner.setRegParam(REGULARIZATION).fit(examples)
+        # Either learner goes over the rows more than once, which must not repeat the joins.
+        with cached(training.select("label", F.array(*self._inputs()).alias("inputs"))) as examples:
+            vectors = examples.select("label", array_to_vector(F.col("inputs")).alias("features"))
+            fitted = learner.setRegParam(REGULARIZATION).fit(vectors)
+        self.weights = fitted.coefficients.toArray().tolist()
         self.intercept = float(fitted.intercept)
-        for term, weight in zip(self.terms, fitted.coefficients.toArray().tolist(), strict=True):
-            term.weight = weight
 
+    def _effects_path(self, name: str) -> str:
+        # A table of its own lets Spark broadcast the effects of an id that has few values.
+        return files.join(self.path, "effects", name)
+
+    def _store_effects(self, training: DataFrame, name: str, deviation: Column) -> None:
+        per_id = training.where(F.isnotnull(name)).groupBy(name)
+        effects = per_id.agg(F.count("*").alias("_rows"), F.sum(deviation).alias("_sum"))
+        replace_table(effects, self._effects_path(name))
+
+    def _with_effects(self, rows: DataFrame, own_deviation: Column, own_rows: int) -> DataFrame:
+        effect = (F.col("_sum") - own_deviation) / (F.col("_rows") + (PRIOR_ROWS - own_rows))
+        types = dict(rows.dtypes)
+        for name in self.ids:
+            schema = f"{name} {types[name]}, _rows bigint, _sum double"
+            effects = rows.sparkSession.read.schema(schema).parquet(self._effects_path(name))
+            rows = (
+                rows.join(effects, name, "left")
+                .withColumn(f"{name}_effect", F.coalesce(effect, F.lit(0.0)))
+                .drop("_rows", "_sum")
+            )
+        return rows
+
+
+def _summarize(training: DataFrame, numbers: Sequence[str], effect_on: str) -> Row:
+    """The mean and spread of each number and a summary of the label, from one pass."""
+
+    def or_zero(statistic: Column) -> Column:
+        return F.coalesce(statistic.cast("double"), F.lit(0.0))
 
-def _describe(training: DataFrame, numbers: Sequence[str], effect_on: str) -> tuple[list[Term], dict]:
-    """A term for each number and a summary of the label, from one pass."""
     finite = [F.when(is_finite(name), F.col(name).cast("double")) for name in numbers]
-    positives, rows = F.sum("label").cast("double"), F.count("*")
-    summary = training.agg(
-        F.array(*[F.avg(value) for value in finite]).alias("means"),
-        F.array(*[F.stddev_pop(value) for value in finite]).alias("spreads"),
-        F.avg(effect_on).cast("double").alias("centre"),
-        F.avg("label").cast("double").alias("mean"),
-        F.log(F.try_divide(positives + 1, rows - positives + 1)).alias("log_odds"),
+    positives, rows = F.sum("label"), F.count("*")
+    return training.agg(
+        F.array(*[or_zero(F.avg(value)) for value in finite]).alias("means"),
+        F.array(*[or_zero(F.stddev_pop(value)) for value in finite]).alias("spreads"),
+        or_zero(F.avg(effect_on)).alias("centre"),
+        or_zero(F.avg("label")).alias("label_mean"),
+        or_zero(F.log(F.try_divide(positives + 1, rows - positives + 1))).alias("log_odds"),
         (F.min("label") < F.max("label")).alias("varies"),
     ).first()
-    terms = []
-    for name, mean, spread in zip(numbers, summary["means"], summary["spreads"], strict=True):
-        mean, reach = mean or 0.0, (spread or 0.0) * MAX_DEVIATIONS
-        terms.append(Term(name, mean, mean - reach, mean + reach))
-    return terms, summary.asDict()
-
-
-def _sum_deviations(training: DataFrame, ids: Sequence[str]) -> DataFrame:
-    return (
-        training.unpivot("_deviation", list(ids), "column_name", "id")
-        .where(F.isnotnull("id"))
-        .groupBy("column_name", "id")
-        .agg(F.count("*").alias("rows"), F.sum("_deviation").alias("deviation"))
-    )
-
-
-def _with_effects(
-    rows: DataFrame, effects: DataFrame, ids: Sequence[str], own_deviation: Column, own_rows: int
-) -> DataFrame:
-    effect = (F.col("_sum") - own_deviation) / (F.col("_rows") + (PRIOR_ROWS - own_rows))
-    for name in ids:
-        known = effects.where(F.col("column_name") == name).select("id", "rows", "deviation")
-        rows = (
-            rows.join(known.toDF(name, "_rows", "_sum"), name, "left")
-            .withColumn(f"{name}_effect", effect)
-            .drop("_rows", "_sum")
-        )
-    return rows

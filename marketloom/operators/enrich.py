@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.orders import PURCHASED_AT, delivery_features, price_with_freight
+from marketloom.functions.times import month_start
 from marketloom.operators.joins import lookup, one_per_key
 
 LOCAL_CATEGORY = "product_category_name"
@@ -55,6 +56,19 @@ def customer_purchases(orders: DataFrame, *columns: str) -> DataFrame:
     return single.dropna(subset=["customer_id", PURCHASED_AT])
 
 
+def purchase_months(orders: DataFrame, *columns: str) -> DataFrame:
+    """One row per dated order, with the first day of its purchase ``month``."""
+    single = one_per_key(orders, "order_id", PURCHASED_AT, *columns)
+    dated = single.where(F.isnotnull(PURCHASED_AT))
+    return dated.select("order_id", month_start(PURCHASED_AT).alias("month"), *columns)
+
+
+def shipments(items: DataFrame) -> DataFrame:
+    """The distinct known pairs of ``order_id, seller_id``: each seller sends their own parcel."""
+    pairs = items.select("order_id", "seller_id")
+    return pairs.where(F.isnotnull("order_id") & F.isnotnull("seller_id")).distinct()
+
+
 def with_customer_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Append ``customer_state`` without losing or multiplying rows."""
     return lookup(orders, one_per_key(customers, "customer_id", "customer_state"), "customer_id")

@@ -57,9 +57,8 @@ def sum_of_group(column: ColumnOrName) -> Fold:
 
 
 def has_large_group(rows: DataFrame, key: str) -> bool:
-    """Whether some non-null key has more rows than one task should sort."""
-    sizes = rows.where(F.isnotnull(key)).groupBy(key).count()
-    return sizes.where(F.col("count") > LARGE_GROUP_ROWS).count() > 0
+    """Whether some key, null included, has more rows than one task should hold at once."""
+    return rows.groupBy(key).count().where(F.col("count") > LARGE_GROUP_ROWS).count() > 0
 
 
 def scan_groups(

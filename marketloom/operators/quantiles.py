@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import is_finite
-from marketloom.operators.ordered import scan_groups, sum_before, sum_of_group
+from marketloom.operators.ordered import has_large_group, scan_groups, sum_before, sum_of_group
 
 
-def ranked_values(values: DataFrame, keys: Sequence[str], split: bool = True) -> DataFrame:
+def ranked_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per group and distinct non-null entry of the column ``value``.
 
     ``rows`` counts the value, ``rows_below`` the smaller values and ``group_rows`` all values of
@@ -27,7 +27,7 @@ def ranked_values(values: DataFrame, keys: Sequence[str], split: bool = True) ->
         "group_rows": sum_of_group("rows"),
         "group_sum": sum_of_group(F.col("value").cast("double") * F.col("rows")),
     }
-    return scan_groups(counts, keys, ["value"], folds, split)
+    return scan_groups(counts, keys, ["value"], folds)
 
 
 def value_at(position: Column) -> Column:
@@ -49,6 +49,23 @@ def mean() -> Column:
     return F.sum(F.col("value") * F.col("rows")) / F.sum("rows")
 
 
+def medians(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Per key, its ``rows`` and the exact median of each column. The columns hold no nulls.
+
+    If a count shows that every group is small, one aggregation with Spark's own median does it.
+    """
+    if not has_large_group(rows, key):
+        middles = [F.median(column).alias(column) for column in columns]
+        return rows.groupBy(key).agg(F.count("*").alias("rows"), *middles)
+
+    per_column = (
+        ranked_values(rows.unpivot(key, list(columns), "column", "value"), [key, "column"])
+        .groupBy(key, "column")
+        .agg(F.sum("rows").alias("rows"), quantile(0.5).alias("median"))
+    )
+    return per_column.groupBy(key, "rows").pivot("column", list(columns)).max("median")
+
+
 def summarize(values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Count, mean, exact median, sample deviation and extremes of the finite ``value`` entries."""
     finite = values.where(is_finite("value")).select(*keys, F.col("value").cast("double"))

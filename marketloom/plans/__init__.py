@@ -1,5 +1,6 @@
 """Batch jobs that write: loads, merges, exports and derived tables."""
 
+from marketloom.plans.addresses import customer_addresses
 from marketloom.plans.exports import (
     dashboard_tables,
     exploration_tables,
@@ -8,7 +9,7 @@ from marketloom.plans.exports import (
     export_reviews_csv,
     sql_query,
 )
-from marketloom.plans.history import order_status_history
+from marketloom.plans.history import order_status_history, status_transitions
 from marketloom.plans.ingest import ingest_order_files, order_file_audit
 from marketloom.plans.marts import item_sales_mart, sample_orders
 from marketloom.plans.merge import incremental_orders_over_time, merge_order_updates
@@ -29,6 +30,7 @@ __all__ = [
     "build_and_validate",
     "build_product_dimension",
     "build_warehouse",
+    "customer_addresses",
     "dashboard_tables",
     "exploration_tables",
     "export_query",
@@ -46,6 +48,7 @@ __all__ = [
     "reload_cleaned_csv",
     "sample_orders",
     "sql_query",
+    "status_transitions",
     "translate_categories",
     "write_csv_bundle",
     "write_warehouse",

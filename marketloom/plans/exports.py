@@ -167,7 +167,7 @@ def export_reports(spark: SparkSession, source: Source, output: str | None = Non
 
 def export_reviews_csv(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export the reviews with their free text as CSV, and return the rows read back from it."""
-    reviews = open_shop(spark, source).reviews
+    reviews = open_shop(spark, source).table(schemas.REVIEWS_FACT)
     path = files.join(output or new_folder(spark, "exports"), schemas.REVIEWS_FACT.csv_name)
     write_csv(reviews, path)
     return read_back(reviews, path)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.times import wall_clock
+from marketloom.functions.times import HOUR, elapsed, wall_clock
 from marketloom.operators.ordered import (
     has_large_group,
     max_before,
@@ -70,9 +70,39 @@ def as_of(history: DataFrame, moment: datetime) -> DataFrame:
     return history.where((F.col("valid_from") <= now) & not_over)
 
 
+def count_transitions(history: DataFrame) -> DataFrame:
+    """How often each status ended in each other one or in a delete, and after how many hours.
+
+    A period meets its successor on order and time together, so no order is a hot join key.
+    """
+    successors = history.select(
+        "order_id",
+        F.col("valid_from").alias("valid_to"),
+        F.col("order_status").alias("to_status"),
+        F.lit(False).alias("deleted"),
+    )
+    hours = elapsed("valid_from", "valid_to", HOUR)
+    return (
+        history.where(~F.col("is_current"))
+        .join(successors, ["order_id", "valid_to"], "left")
+        .fillna({"deleted": True})
+        .groupBy(F.col("order_status").alias("from_status"), "to_status", "deleted")
+        .agg(
+            F.count("*").alias("transitions"),
+            F.avg(hours).alias("avg_hours"),
+            F.max(hours).alias("max_hours"),
+        )
+    )
+
+
 def order_status_history(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Replace the status history table from the change feed, and return it."""
     periods = status_periods(open_extract(spark, source).read(schemas.ORDER_UPDATES))
     return replace_table(periods, files.join(output or new_folder(spark, "history"), HISTORY_TABLE))
+
+
+def status_transitions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Replace the status history, and show which ways orders take through it and how fast."""
+    return count_transitions(order_status_history(spark, source, output))

@@ -84,13 +84,13 @@ def sample_orders(
     Every table is filtered on the same hash as it is scanned. Only the sampled rows are then
     joined, to leave out the details of orders that do not exist.
     """
-    shop = open_shop(spark, source)
+    tables = open_shop(spark, source).tables([schemas.ORDERS_FACT, *ORDER_DETAILS.values()])
     folder = output or new_folder(spark, "sample")
     chosen = in_sample(fraction, seed)
-    orders = shop.orders.where(chosen)
+    orders = tables[schemas.ORDERS_FACT.name].where(chosen)
     samples = {schemas.ORDERS_FACT: orders}
     for table in ORDER_DETAILS.values():
-        details = shop.table(table).where(chosen)
+        details = tables[table.name].where(chosen)
         samples[table] = details.join(orders, "order_id", "left_semi").to(details.schema)
     stored = concurrently(
         spark,

@@ -157,7 +157,7 @@ def _open_merger(extract: Extract, folder: str | None) -> OrderMerger:
     others = {table.name for table in schemas.WAREHOUSE_TABLES} - {schemas.ORDERS_FACT.name}
     has_orders = schemas.ORDERS_FACT.name in stored and warehouse.load_id() is not None
     if not has_orders and stored.isdisjoint(others):
-        orders = extract.orders
+        orders = extract.table(schemas.ORDERS_FACT)
         with warehouse.loading():
             warehouse.replace(schemas.ORDERS_FACT, orders)
     return OrderMerger(warehouse)
@@ -170,7 +170,7 @@ def merge_order_updates(
     extract = open_extract(spark, source)
     merger = _open_merger(extract, warehouse)
     merger.apply(extract.read(schemas.ORDER_UPDATES))
-    return merger.warehouse.orders
+    return merger.warehouse.table(schemas.ORDERS_FACT)
 
 
 def incremental_orders_over_time(

@@ -34,7 +34,7 @@ def refresh(extract: Extract, warehouse: Warehouse, csv_folder: str | None) -> N
     Nothing is filtered, trimmed or de-duplicated. The tables load side by side, and each CSV copy
     is made from the stored Parquet so that raw text is not parsed again for it.
     """
-    extract.read_all()
+    extract.discover_all()
     inputs = {table: extract.table(table) for table in schemas.WAREHOUSE_TABLES}
 
     def load(table: Table) -> None:
@@ -61,13 +61,9 @@ def refreshed_warehouse(
     return warehouse
 
 
-def _stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {table.name: warehouse.table(table) for table in schemas.WAREHOUSE_TABLES}
-
-
 def order_features(spark: SparkSession, source: Source) -> DataFrame:
     """Every order row with its delivery days and its approved, delivered and late flags."""
-    return open_shop(spark, source).orders
+    return open_shop(spark, source).table(schemas.ORDERS_FACT)
 
 
 def orders_transformed(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,14 +75,14 @@ def orders_transformed(spark: SparkSession, source: Source) -> DataFrame:
 
 def translate_categories(spark: SparkSession, source: Source) -> DataFrame:
     """Every product row with the English name of its category."""
-    return open_shop(spark, source).products
+    return open_shop(spark, source).table(schemas.PRODUCTS_DIM)
 
 
 def build_warehouse(
     spark: SparkSession, source: Source, output: str | None = None, csv_output: str | None = None
 ) -> DataFrame:
     """Refresh the star schema and its cleaned CSV files, and return the stored control totals."""
-    return control_totals(_stored_tables(refreshed_warehouse(spark, source, output, csv_output)))
+    return control_totals(refreshed_warehouse(spark, source, output, csv_output).tables())
 
 
 def build_and_validate(
@@ -105,7 +101,7 @@ def build_and_validate(
     size = validation.finding(
         F.col("table_name"), "row_count", validation.WHOLE_TABLE, F.col("row_count")
     )
-    sizes = row_counts(_stored_tables(warehouse)).select(F.inline(F.array(size)))
+    sizes = validation.as_findings(row_counts(warehouse.tables()), size)
     loaded = sizes.unionByName(validation.check_undelivered(warehouse.orders))
     return stack(
         [
@@ -120,14 +116,14 @@ def write_warehouse(spark: SparkSession, source: Source, output: str | None = No
     """Replace the eight tables without writing CSV copies, and return their row counts."""
     warehouse = Warehouse(spark, output or new_folder(spark, "warehouse"))
     refresh(open_extract(spark, source), warehouse, csv_folder=None)
-    return row_counts(_stored_tables(warehouse))
+    return row_counts(warehouse.tables())
 
 
 def write_csv_bundle(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Replace the eight cleaned CSV outputs alone, and return the rows that they hold."""
-    shop = open_shop(spark, source)
+    opened = open_shop(spark, source).tables()
     folder = output or new_folder(spark, CLEANED_CSV_FOLDER)
-    tables = {table.csv_name: shop.table(table) for table in schemas.WAREHOUSE_TABLES}
+    tables = {table.csv_name: opened[table.name] for table in schemas.WAREHOUSE_TABLES}
     paths = {name: files.join(folder, name) for name in tables}
     concurrently(spark, [partial(write_csv, tables[name], paths[name]) for name in tables])
     return row_counts({name: read_back(tables[name], paths[name]) for name in tables})
@@ -143,14 +139,14 @@ def build_product_dimension(
     folder = output or new_folder(spark, "product-store")
     if files.exists(spark, files.join(folder, schemas.ORDERS_FACT.name)):
         raise ValueError(f"{folder} is a warehouse; the product dimension needs its own folder")
-    products = open_extract(spark, source).products
+    products = open_extract(spark, source).table(schemas.PRODUCTS_DIM)
     renamed = products.withColumnRenamed(ENGLISH_CATEGORY, TRANSLATION_COLUMN)
     return replace_table(renamed, files.join(folder, schemas.PRODUCTS_DIM.name))
 
 
 def load_raw_bundle(spark: SparkSession, source: Source) -> DataFrame:
     """Read the nine raw datasets of a folder with their types, and return their control totals."""
-    return control_totals(open_extract(spark, source).read_all())
+    return control_totals(open_extract(spark, source).discover_all())
 
 
 def load_cleaned_tables(spark: SparkSession, csv_folder: str, output: str) -> dict[str, DataFrame]:
@@ -160,7 +156,7 @@ def load_cleaned_tables(spark: SparkSession, csv_folder: str, output: str) -> di
         for name in (table.csv_name, f"{table.csv_name}.csv"):
             path = files.join(csv_folder, name)
             if files.exists(spark, path):
-                return read_csv(spark, path, {**table.dataset.types, **schemas.DERIVED_TYPES})
+                return read_csv(spark, path, table.types)
         raise FileNotFoundError(f"Input {table.csv_name} is missing from {csv_folder}")
 
     loads = [

@@ -1,5 +1,6 @@
 """Data quality: validation of stored tables, integrity of raw ones, and profiles of both."""
 
+from marketloom.quality.feed_impact import merge_impact
 from marketloom.quality.inspection import (
     numeric_summary_stats,
     preview_rows,
@@ -13,6 +14,7 @@ from marketloom.quality.integrity import (
     orphan_references,
     payment_reconciliation,
 )
+from marketloom.quality.plausibility import label_drift, price_outliers
 from marketloom.quality.validation import (
     flag_distributions,
     late_implies_delivered,
@@ -26,13 +28,16 @@ from marketloom.quality.validation import (
 __all__ = [
     "duplicate_rows",
     "flag_distributions",
+    "label_drift",
     "late_implies_delivered",
+    "merge_impact",
     "missing_values",
     "numeric_summary_stats",
     "order_timeline_anomalies",
     "orphan_references",
     "payment_reconciliation",
     "preview_rows",
+    "price_outliers",
     "required_columns",
     "table_columns",
     "table_profile",

@@ -18,18 +18,13 @@ LABEL_COLUMNS = {
     schemas.SELLERS: ("seller_state",),
     schemas.PRODUCTS: ("product_category_name",),
 }
-NUMERIC_COLUMNS = {
-    schemas.ORDER_ITEMS_FACT: ("price", "freight_value"),
-    schemas.PAYMENTS_FACT: ("payment_value",),
-    schemas.GEOLOCATION_DIM: ("geolocation_lat", "geolocation_lng"),
-}
 
 
 def table_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Every column of the nine raw datasets, with its type and its filled and missing counts."""
     return stack(
         profile_columns(table).drop("nullable").select(F.lit(name).alias("table_name"), "*")
-        for name, table in open_extract(spark, source).read_all().items()
+        for name, table in open_extract(spark, source).discover_all().items()
     ).select(
         "table_name", "column_name", "position", "data_type", "non_null", "missing", "row_count"
     )
@@ -63,11 +58,13 @@ def value_counts(spark: SparkSession, source: Source) -> DataFrame:
 def numeric_summary_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Exact summary statistics of the money and coordinate columns."""
     shop = open_shop(spark, source)
-    values = stack(
-        long_form(shop.table(table), columns, "double")
-        for table, columns in NUMERIC_COLUMNS.items()
-    )
-    names = F.lit([column for columns in NUMERIC_COLUMNS.values() for column in columns])
+    measured = [
+        (shop.items, ["price", "freight_value"]),
+        (shop.payments, ["payment_value"]),
+        (shop.geolocation, ["geolocation_lat", "geolocation_lng"]),
+    ]
+    values = stack(long_form(table, columns, "double") for table, columns in measured)
+    names = F.lit([column for _, columns in measured for column in columns])
     every_column = spark.range(1, numPartitions=1).select(F.explode(names).alias("column_name"))
     summaries = summarize(values, ["column_name"])
     return every_column.join(summaries, "column_name", "left").fillna({"value_count": 0})

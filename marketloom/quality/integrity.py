@@ -9,9 +9,11 @@ from marketloom.functions.columns import nan_to_null
 from marketloom.functions.numbers import money_or_zero
 from marketloom.functions.orders import (
     APPROVED_AT,
+    DELIVERED,
     DELIVERED_AT,
     HANDED_OVER_AT,
     PURCHASED_AT,
+    has_status,
     is_delivered,
     price_with_freight,
 )
@@ -81,7 +83,6 @@ def find_anomalies(orders: DataFrame) -> DataFrame:
     purchase, approval, handover, delivery = map(
         F.col, (PURCHASED_AT, APPROVED_AT, HANDED_OVER_AT, DELIVERED_AT)
     )
-    says_delivered = F.col("order_status").rlike(r"(?i)\A *delivered *\z")
     rules = {
         "approval_before_purchase": approval < purchase,
         "handover_before_approval": handover < approval,
@@ -89,7 +90,7 @@ def find_anomalies(orders: DataFrame) -> DataFrame:
         "delivery_before_purchase": delivery < purchase,
         "delivery_without_approval": is_delivered() & approval.isNull(),
         "delivery_without_purchase": is_delivered() & purchase.isNull(),
-        "status_without_delivery": ~is_delivered() & says_delivered,
+        "status_without_delivery": ~is_delivered() & has_status(DELIVERED),
     }
     verdicts = F.array(*[F.when(broken, name) for name, broken in rules.items()])
     return (
@@ -141,9 +142,9 @@ def _total(count: Column) -> Column:
 
 def duplicate_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Repeats in each raw dataset, telling harmless copies from conflicting versions."""
-    extract = open_extract(spark, source)
+    tables = open_extract(spark, source).discover_all()
     return stack(
-        count_repeats(extract.read(dataset), dataset.key).select(
+        count_repeats(tables[dataset.name], dataset.key).select(
             F.lit(dataset.name).alias("table_name"), "*"
         )
         for dataset in schemas.EXTRACT_DATASETS

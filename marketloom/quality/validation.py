@@ -46,6 +46,11 @@ def finding(
     )
 
 
+def as_findings(rows: DataFrame, entry: Column) -> DataFrame:
+    """The ``finding`` of each row, as a table."""
+    return rows.select(F.inline(F.array(entry)))
+
+
 def warn_above_zero(count: Column) -> Column:
     """The severity of a count that ought to be 0."""
     return F.when(count > 0, WARNING).otherwise(INFO)
@@ -53,15 +58,12 @@ def warn_above_zero(count: Column) -> Column:
 
 def check_missing(table: DataFrame, name: str) -> DataFrame:
     """A warning for each column with nulls or NaN, or a single all-clear."""
-    counts = [
-        finding(name, "missing_values", field.name, F.count_if(nan_to_null(field).isNull()), WARNING)
-        for field in table.schema.fields
-    ]
-    gaps = F.filter("counts", lambda entry: entry["value"] > 0)
-    all_clear = F.array(finding(name, "missing_values", WHOLE_TABLE, 0))
-    return table.agg(F.array(*counts).alias("counts")).select(
-        F.inline(F.when(F.size(gaps) > 0, gaps).otherwise(all_clear))
-    )
+    counts = F.array(*[F.count_if(F.isnull(nan_to_null(field))) for field in table.schema.fields])
+    per_column = table.agg(F.map_from_arrays(F.lit(table.columns), counts).alias("counts"))
+    gaps = F.map_filter("counts", lambda _, count: count > 0)
+    subject, missing = F.coalesce("key", F.lit(WHOLE_TABLE)), F.coalesce("value", F.lit(0))
+    gap = finding(name, "missing_values", subject, missing, warn_above_zero(missing))
+    return as_findings(per_column.select(F.explode_outer(gaps)), gap)
 
 
 def check_repeats(table: DataFrame, name: str, key: Sequence[str] | None = None) -> DataFrame:
@@ -70,7 +72,9 @@ def check_repeats(table: DataFrame, name: str, key: Sequence[str] | None = None)
     sizes = table.groupBy(*compared).agg(F.count("*").alias("_rows"))
     surplus = F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0))
     subject = ",".join(key) if key else WHOLE_TABLE
-    return _measure(sizes, finding(name, "duplicate_rows", subject, surplus, warn_above_zero(surplus)))
+    return _measure(
+        sizes, finding(name, "duplicate_rows", subject, surplus, warn_above_zero(surplus))
+    )
 
 
 def check_columns(table: DataFrame, name: str, required: Sequence[str]) -> DataFrame:
@@ -93,7 +97,8 @@ def count_flags(counts: DataFrame) -> DataFrame:
 
 def check_late_orders_arrived(counts: DataFrame, name: str) -> DataFrame:
     """From ``count_feature_values``, the rows that claim to be late without being delivered."""
-    late, delivered = (F.col(f).try_cast("double") for f in ("late_delivery_flag", "delivered_flag"))
+    late = F.col("late_delivery_flag").try_cast("double")
+    delivered = F.col("delivered_flag").try_cast("double")
     rows = F.coalesce(F.sum(F.when((late == 1) & (delivered == 0), F.col("rows"))), F.lit(0))
     return _measure(
         counts, finding(name, "late_not_delivered", WHOLE_TABLE, rows, warn_above_zero(rows))
@@ -110,9 +115,10 @@ def check_undelivered(orders: DataFrame, name: str = schemas.ORDERS_FACT.name) -
 
 def check_keyed_tables(shop: Shop) -> DataFrame:
     """Missing values and repeated keys of the orders, customers and sellers."""
+    tables = shop.tables(KEYED_TABLES)
     return stack(
-        check_missing(shop.table(table), table.name).unionByName(
-            check_repeats(shop.table(table), table.name, table.dataset.key)
+        check_missing(tables[table.name], table.name).unionByName(
+            check_repeats(tables[table.name], table.name, table.dataset.key)
         )
         for table in KEYED_TABLES
     )
@@ -130,7 +136,7 @@ def check_features(orders: DataFrame, name: str = schemas.ORDERS_VIEW) -> DataFr
     if present & set(FLAG_COLUMNS):
         subject = F.concat("flag", F.lit("="), F.coalesce("value", F.lit("null")))
         frequency = finding(name, "flag_distribution", subject, F.col("count"))
-        findings.append(count_flags(counts).select(F.inline(F.array(frequency))))
+        findings.append(as_findings(count_flags(counts), frequency))
     if present >= {"late_delivery_flag", "delivered_flag"}:
         findings.append(check_late_orders_arrived(counts, name))
     if measures := summary_measures(orders.columns):
@@ -176,18 +182,18 @@ def validate_order_features(
 ) -> DataFrame:
     """Check the derived order columns, and log the findings."""
     shop = open_shop(spark, source)
-    return record(check_features(shop.orders), log_folder(shop, log))
+    return record(check_features(shop.table(schemas.ORDERS_FACT)), log_folder(shop, log))
 
 
 def missing_values(spark: SparkSession, source: Source) -> DataFrame:
     """The columns with missing values in all eight warehouse tables."""
-    shop = open_shop(spark, source)
-    return stack(check_missing(shop.table(table), table.name) for table in schemas.WAREHOUSE_TABLES)
+    tables = open_shop(spark, source).tables()
+    return stack(check_missing(table, name) for name, table in tables.items())
 
 
 def required_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each derived order column is present, and how many rows lack a value for it."""
-    orders = open_shop(spark, source).orders
+    orders = open_shop(spark, source).table(schemas.ORDERS_FACT)
     entries = [
         F.struct(
             F.lit(column).alias("column_name"),

@@ -26,7 +26,9 @@ from marketloom.reports.estimates import (
     approx_heavy_hitters,
     approx_order_value_quantiles,
 )
+from marketloom.reports.finance import instalment_cash_flow, seller_payouts
 from marketloom.reports.geography import delivery_by_distance, zip_prefix_locations
+from marketloom.reports.growth import customer_growth, revenue_bridge
 from marketloom.reports.late_causes import late_delivery_drivers
 from marketloom.reports.orders import (
     conversion_funnel,
@@ -48,6 +50,7 @@ from marketloom.reports.products import (
     top_products_labelled,
     top_products_per_category,
 )
+from marketloom.reports.promises import delivery_survival, promise_review
 from marketloom.reports.retention import (
     customer_cohort_retention,
     customer_retention,
@@ -72,6 +75,7 @@ __all__ = [
     "average_paid_order_value",
     "conversion_funnel",
     "customer_cohort_retention",
+    "customer_growth",
     "customer_identity_groups",
     "customer_retention",
     "customer_rfm_scores",
@@ -79,12 +83,14 @@ __all__ = [
     "delivery_by_distance",
     "delivery_metrics",
     "delivery_performance_by_state",
+    "delivery_survival",
     "delivery_time_density",
     "delivery_time_histogram",
     "delivery_time_stats",
     "frequent_category_sets",
     "fulfilment_stage_durations",
     "funnel_stages",
+    "instalment_cash_flow",
     "late_delivery_distribution",
     "late_delivery_drivers",
     "monthly_item_revenue",
@@ -98,13 +104,16 @@ __all__ = [
     "product_copurchase_rank",
     "product_revenue_concentration",
     "products_bought_together",
+    "promise_review",
     "repeat_customer_rate",
     "repeat_purchase_rate",
     "repeat_rate_by_person",
     "repurchase_intervals",
+    "revenue_bridge",
     "revenue_by_category",
     "revenue_cube",
     "review_score_by_lateness",
+    "seller_payouts",
     "seller_performance",
     "seller_rolling_revenue",
     "seller_scorecard",

@@ -16,7 +16,7 @@ from marketloom.functions.orders import (
     PROMISED_AT,
     PURCHASED_AT,
 )
-from marketloom.functions.times import HOUR, elapsed, month_start, month_text, whole_days
+from marketloom.functions.times import HOUR, days_begun, elapsed, month_start, month_text
 from marketloom.operators.distributions import (
     DENSITY_POINTS,
     HISTOGRAM_BINS,
@@ -161,7 +161,7 @@ def time_stages(orders: DataFrame) -> DataFrame:
 def score_by_days_late(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Review scores by the days from promise to delivery, rounded up so that late is above 0."""
     lateness = one_per_key(orders, "order_id", DELIVERED_AT, PROMISED_AT).select(
-        "order_id", (-whole_days(DELIVERED_AT, PROMISED_AT)).alias("days_late")
+        "order_id", days_begun(PROMISED_AT, DELIVERED_AT).alias("days_late")
     )
     scored = reviews.where(F.col("review_score").between(1, 5)).distinct()
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.numbers import ratio
 from marketloom.functions.orders import PURCHASED_AT
 from marketloom.functions.times import month_start, month_text
-from marketloom.operators.enrich import payment_totals
+from marketloom.operators.enrich import payment_totals, shipments
 from marketloom.operators.joins import lookup, one_per_key, stack
 from marketloom.runtime import new_folder
 from marketloom.sources import files
@@ -41,9 +41,8 @@ def sketch_buyers(orders: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("order_id", month_start(PURCHASED_AT).alias("month"))
         .agg(F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_PRECISION).alias("buyers"))
     )
-    shipments = items.select("order_id", "seller_id").where(F.isnotnull("seller_id")).distinct()
     return (
-        lookup(shipments, buyers, "order_id", "inner")
+        lookup(shipments(items), buyers, "order_id", "inner")
         .groupBy("seller_id", "month")
         .agg(F.hll_union_agg("buyers").alias("buyers"))
         .withColumn("month", month_text("month"))

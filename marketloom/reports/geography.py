@@ -12,9 +12,9 @@ from marketloom.functions.orders import (
     is_late,
 )
 from marketloom.functions.places import clean_city, clean_state, great_circle_km, padded_zip
+from marketloom.operators.enrich import shipments
 from marketloom.operators.joins import lookup, one_per_key
-from marketloom.operators.ordered import has_large_group
-from marketloom.operators.quantiles import quantile, ranked_values
+from marketloom.operators.quantiles import medians
 from marketloom.runtime import materialize
 from marketloom.sources.shop import Shop, Source, open_shop
 
@@ -34,16 +34,7 @@ def usable_points(geolocation: DataFrame) -> DataFrame:
 
 def median_positions(points: DataFrame) -> DataFrame:
     """``zip_prefix, points, lat, lng``. Exact medians ignore swapped and mirrored points."""
-    coordinates = points.unpivot("zip_prefix", ["lat", "lng"], "axis", "value")
-    medians = (
-        ranked_values(coordinates, ["zip_prefix", "axis"], has_large_group(points, "zip_prefix"))
-        .groupBy("zip_prefix", "axis")
-        .agg(F.sum("rows").alias("points"), quantile(0.5).alias("median"))
-    )
-    return medians.groupBy("zip_prefix").agg(
-        F.max("points").alias("points"),
-        *[F.max(F.when(F.col("axis") == a, F.col("median"))).alias(a) for a in ("lat", "lng")],
-    )
+    return medians(points, "zip_prefix", ["lat", "lng"]).withColumnRenamed("rows", "points")
 
 
 def commonest_names(points: DataFrame) -> DataFrame:
@@ -66,6 +57,12 @@ def commonest_names(points: DataFrame) -> DataFrame:
     )
 
 
+def describe_prefixes(geolocation: DataFrame) -> DataFrame:
+    """``zip_prefix, points, lat, lng, city, state`` for each prefix that has a usable point."""
+    points = usable_points(geolocation)
+    return median_positions(points).join(commonest_names(points), "zip_prefix", "left")
+
+
 def locate(parties: DataFrame, role: str, positions: DataFrame) -> DataFrame:
     """``ROLE_id, ROLE_state, ROLE_lat, ROLE_lng``, once per customer or seller."""
     prefix, state = f"{role}_zip_code_prefix", f"{role}_state"
@@ -105,9 +102,9 @@ def rate_distances(
         .where(F.isnotnull("days"))
     )
     destinations = lookup(delivered, located_customers, "customer_id")
-    shipments = items.select("order_id", "seller_id").where(F.isnotnull("seller_id")).distinct()
+    origins = lookup(shipments(items), located_sellers, "seller_id")
     return (
-        lookup(lookup(shipments, located_sellers, "seller_id"), destinations, "order_id", "inner")
+        lookup(origins, destinations, "order_id", "inner")
         .groupBy(distance_band(band_km).alias("band_km"))
         .agg(
             F.count("*").alias("shipments"),
@@ -119,8 +116,7 @@ def rate_distances(
 
 def zip_prefix_locations(spark: SparkSession, source: Source) -> DataFrame:
     """One robust position, city and state for each zip prefix."""
-    points = usable_points(open_shop(spark, source).geolocation)
-    return median_positions(points).join(commonest_names(points), "zip_prefix", "left")
+    return describe_prefixes(open_shop(spark, source).geolocation)
 
 
 def delivery_by_distance(

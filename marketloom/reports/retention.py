@@ -52,16 +52,19 @@ def repeat_buying_of_persons(orders: DataFrame, customers: DataFrame) -> DataFra
     )
 
 
-def follow_cohorts(orders: DataFrame) -> DataFrame:
-    """For the customers who first bought in each month, how many bought in each later month.
-
-    A customer is reduced to the set of their months, which the calendar bounds however many
-    orders they place.
-    """
-    activity = (
+def active_months(orders: DataFrame) -> DataFrame:
+    """``customer_id, months``: a set that the calendar bounds however many orders they place."""
+    return (
         orders.where(F.isnotnull("customer_id") & F.isnotnull(PURCHASED_AT))
         .groupBy("customer_id")
         .agg(F.collect_set(month_start(PURCHASED_AT)).alias("months"))
+    )
+
+
+def follow_cohorts(orders: DataFrame) -> DataFrame:
+    """For the customers who first bought in each month, how many bought in each later month."""
+    activity = (
+        active_months(orders)
         .select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
         .groupBy("cohort", "month")
         .agg(F.count("*").alias("active_customers"))

@@ -1,6 +1,7 @@
 """Small file operations on whichever file system Spark is configured to reach."""
 
 import re
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def holds_any(spark: SparkSession, folder: str, names: Iterable[str]) -> bool:
+    """Whether a folder has an entry with one of the given plain names."""
+    filesystem, pattern = resolve(spark, join(folder, "{" + ",".join(names) + "}"))
+    return bool(filesystem.globStatus(pattern))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     filesystem, location = resolve(spark, folder)

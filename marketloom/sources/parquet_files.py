@@ -1,6 +1,25 @@
-"""Writing a Parquet table and going on from what was stored."""
+"""Reading a Parquet table, and writing one to go on from what was stored."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def is_parquet(path: str) -> bool:
+    """Whether the name of a raw file or folder marks it as Parquet."""
+    return path.endswith(".parquet")
+
+
+def read_converted(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """All columns of a table, with those named in ``types`` converted where they differ."""
+    table = spark.read.parquet(path)
+    casts = {
+        column: F.col(column).cast(types[column])
+        for column, kind in table.dtypes
+        if types.get(column, kind) != kind
+    }
+    return table.withColumns(casts) if casts else table
 
 
 def create_table(rows: DataFrame, path: str) -> DataFrame:

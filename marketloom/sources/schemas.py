@@ -19,16 +19,31 @@ class Dataset:
     @property
     def ddl(self) -> str:
         """The known columns as a schema string."""
-        return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
+        return _ddl(self.types)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A warehouse table, the dataset it comes from and the name of its cleaned CSV copy."""
+    """A warehouse table: its dataset, the name of its CSV copy and the columns that it adds."""
 
     name: str
     dataset: Dataset
     csv_name: str
+    derived: Mapping[str, str] = field(default_factory=dict, compare=False)
+
+    @property
+    def types(self) -> dict[str, str]:
+        """The type of each known column, raw or derived."""
+        return {**self.dataset.types, **self.derived}
+
+    @property
+    def ddl(self) -> str:
+        """The known columns as a schema string."""
+        return _ddl(self.types)
+
+
+def _ddl(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in types.items())
 
 
 TEXT = "string"
@@ -163,9 +178,21 @@ EXTRACT_DATASETS = (
 
 CUSTOMERS_DIM = Table("customers_dim", CUSTOMERS, "customers_clean")
 SELLERS_DIM = Table("sellers_dim", SELLERS, "sellers_clean")
-PRODUCTS_DIM = Table("products_dim", PRODUCTS, "products_clean")
+PRODUCTS_DIM = Table(
+    "products_dim", PRODUCTS, "products_clean", {"product_category_name_english": TEXT}
+)
 GEOLOCATION_DIM = Table("geolocation_dim", GEOLOCATION, "geolocation_clean")
-ORDERS_FACT = Table("orders_fact", ORDERS, "orders_clean")
+ORDERS_FACT = Table(
+    "orders_fact",
+    ORDERS,
+    "orders_clean",
+    {
+        "delivery_time_days": "bigint",
+        "approved_flag": "int",
+        "delivered_flag": "int",
+        "late_delivery_flag": "int",
+    },
+)
 ORDER_ITEMS_FACT = Table("order_items_fact", ORDER_ITEMS, "order_items_clean")
 PAYMENTS_FACT = Table("payments_fact", PAYMENTS, "payments_clean")
 REVIEWS_FACT = Table("reviews_fact", REVIEWS, "reviews_clean")
@@ -183,12 +210,3 @@ WAREHOUSE_TABLES = (
 
 # The view of orders_fact with each order's total payment.
 ORDERS_VIEW = "orders_transformed"
-
-# The columns that the warehouse adds to the raw ones.
-DERIVED_TYPES = {
-    "delivery_time_days": "bigint",
-    "approved_flag": "int",
-    "delivered_flag": "int",
-    "late_delivery_flag": "int",
-    "product_category_name_english": TEXT,
-}

@@ -2,7 +2,7 @@
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import partial
@@ -20,7 +20,9 @@ from marketloom.operators.enrich import (
 from marketloom.runtime import concurrently
 from marketloom.sources import files, schemas
 from marketloom.sources.csv_files import count_unreadable, read_fields, with_types
+from marketloom.sources.parquet_files import is_parquet, read_converted
 from marketloom.sources.schemas import Dataset, Table
+from marketloom.sources.text_lines import read_numbered_lines
 
 MONTH_PARTITION = "purchase_month"
 UNKNOWN_MONTH = "unknown"
@@ -28,7 +30,12 @@ QUERYABLE_NAMES = (*(table.name for table in schemas.WAREHOUSE_TABLES), schemas.
 
 
 class Shop(ABC):
-    """The eight tables that reports read. Each is opened when it is first asked for."""
+    """The eight tables of the star schema.
+
+    The properties, which reports use, rely on the declared columns and types, so opening them
+    starts no Spark job. ``table`` discovers what the files really hold, for the loads, exports and
+    checks that must see every column.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -36,45 +43,50 @@ class Shop(ABC):
         self._opened: dict[Table, DataFrame] = {}
 
     @abstractmethod
-    def _open(self, table: Table) -> DataFrame: ...
+    def _open(self, table: Table, discover: bool = False) -> DataFrame: ...
 
     def table(self, table: Table) -> DataFrame:
-        """One of the dimension or fact tables."""
+        """One of the dimension or fact tables, with all its columns."""
         if table not in self._opened:
-            self._opened[table] = self._open(table)
+            self._opened[table] = self._open(table, discover=True)
         return self._opened[table]
 
+    def tables(self, wanted: Sequence[Table] = schemas.WAREHOUSE_TABLES) -> dict[str, DataFrame]:
+        """Several tables with all their columns, by name."""
+        opened = concurrently(self.spark, [partial(self.table, table) for table in wanted])
+        return {table.name: rows for table, rows in zip(wanted, opened, strict=True)}
+
     @property
     def orders(self) -> DataFrame:
-        return self.table(schemas.ORDERS_FACT)
+        return self._open(schemas.ORDERS_FACT)
 
     @property
     def items(self) -> DataFrame:
-        return self.table(schemas.ORDER_ITEMS_FACT)
+        return self._open(schemas.ORDER_ITEMS_FACT)
 
     @property
     def payments(self) -> DataFrame:
-        return self.table(schemas.PAYMENTS_FACT)
+        return self._open(schemas.PAYMENTS_FACT)
 
     @property
     def reviews(self) -> DataFrame:
-        return self.table(schemas.REVIEWS_FACT)
+        return self._open(schemas.REVIEWS_FACT)
 
     @property
     def customers(self) -> DataFrame:
-        return self.table(schemas.CUSTOMERS_DIM)
+        return self._open(schemas.CUSTOMERS_DIM)
 
     @property
     def sellers(self) -> DataFrame:
-        return self.table(schemas.SELLERS_DIM)
+        return self._open(schemas.SELLERS_DIM)
 
     @property
     def products(self) -> DataFrame:
-        return self.table(schemas.PRODUCTS_DIM)
+        return self._open(schemas.PRODUCTS_DIM)
 
     @property
     def geolocation(self) -> DataFrame:
-        return self.table(schemas.GEOLOCATION_DIM)
+        return self._open(schemas.GEOLOCATION_DIM)
 
     @property
     def catalogue(self) -> DataFrame:
@@ -88,7 +100,7 @@ class Shop(ABC):
     def by_name(self, name: str) -> DataFrame:
         """A table, or the view of orders with their payment totals, by its SQL name."""
         if name == schemas.ORDERS_VIEW:
-            return with_payment_total(self.orders, self.payments)
+            return with_payment_total(self.table(schemas.ORDERS_FACT), self.payments)
         for table in schemas.WAREHOUSE_TABLES:
             if table.name == name:
                 return self.table(table)
@@ -103,7 +115,8 @@ class Shop(ABC):
 class Extract(Shop):
     """A folder of raw datasets, each a file or folder called ``NAME.parquet`` or ``NAME.csv``.
 
-    ``file_names`` maps a dataset's name to another file name, for sources that have their own.
+    ``file_names`` maps a dataset's name to another file name, for sources that have their own. The
+    order files are either a Parquet table of their lines, or the folder of the files themselves.
     """
 
     def __init__(
@@ -126,20 +139,27 @@ class Extract(Shop):
         )
 
     def read(self, dataset: Dataset) -> DataFrame:
-        """The dataset as delivered, with the declared types on the known columns."""
+        """The dataset's declared columns. Parquet files must hold them in the declared types."""
+        path = self.locate(dataset)
+        if is_parquet(path):
+            return self.spark.read.schema(dataset.ddl).parquet(path)
+        return self.discover(dataset)
+
+    def discover(self, dataset: Dataset) -> DataFrame:
+        """The dataset with all the columns it came with; the known ones get the declared types."""
         if dataset not in self._datasets:
             self._datasets[dataset] = self._scan(dataset)
         return self._datasets[dataset]
 
-    def read_all(self) -> dict[str, DataFrame]:
+    def discover_all(self) -> dict[str, DataFrame]:
         """The nine datasets of the extract, by name."""
         datasets = schemas.EXTRACT_DATASETS
-        tables = concurrently(self.spark, [partial(self.read, dataset) for dataset in datasets])
+        tables = concurrently(self.spark, [partial(self.discover, dataset) for dataset in datasets])
         return {dataset.name: table for dataset, table in zip(datasets, tables, strict=True)}
 
     def unreadable_values(self, dataset: Dataset) -> dict[str, int]:
-        """Per column, how many CSV values ``read`` turns into null because they are malformed."""
-        self.read(dataset)
+        """Per column, how many CSV values are read as null because they are malformed."""
+        self.discover(dataset)
         fields = self._csv_fields.get(dataset)
         return {} if fields is None else count_unreadable(fields, dataset.types)
 
@@ -147,26 +167,23 @@ class Extract(Shop):
     def catalogue(self) -> DataFrame:
         return self.read(schemas.PRODUCTS)
 
-    def _open(self, table: Table) -> DataFrame:
-        raw = self.read(table.dataset)
+    def _open(self, table: Table, discover: bool = False) -> DataFrame:
+        read = self.discover if discover else self.read
+        raw = read(table.dataset)
         if table == schemas.ORDERS_FACT:
             return with_delivery_features(raw)
         if table == schemas.PRODUCTS_DIM:
-            return with_english_category(raw, self.read(schemas.CATEGORIES))
+            return with_english_category(raw, read(schemas.CATEGORIES))
         return raw
 
     def _scan(self, dataset: Dataset) -> DataFrame:
         path = self.locate(dataset)
-        if not path.endswith(".parquet"):
-            self._csv_fields[dataset] = read_fields(self.spark, path)
-            return with_types(self._csv_fields[dataset], dataset.types)
-        frame = self.spark.read.parquet(path)
-        casts = {
-            column: F.col(column).cast(dataset.types[column])
-            for column, kind in frame.dtypes
-            if dataset.types.get(column, kind) != kind
-        }
-        return frame.withColumns(casts) if casts else frame
+        if is_parquet(path):
+            return read_converted(self.spark, path, dataset.types)
+        if dataset == schemas.ORDER_FILES:
+            return read_numbered_lines(self.spark, path)
+        self._csv_fields[dataset] = read_fields(self.spark, path)
+        return with_types(self._csv_fields[dataset], dataset.types)
 
 
 class Warehouse(Shop):
@@ -186,8 +203,7 @@ class Warehouse(Shop):
 
     def exists(self) -> bool:
         """Whether anything has been stored here."""
-        own_names = {self._LOAD_MARKER, *QUERYABLE_NAMES}
-        return not own_names.isdisjoint(files.list_names(self.spark, self.folder))
+        return files.holds_any(self.spark, self.folder, [self._LOAD_MARKER, *QUERYABLE_NAMES])
 
     def load_id(self) -> str | None:
         """An id that changes with each load; None while a load is running or after it failed."""
@@ -238,27 +254,28 @@ class Warehouse(Shop):
 
     def partitioned_orders(self) -> DataFrame:
         """``orders_fact`` together with its partition column."""
-        return self._read(schemas.ORDERS_FACT)
+        return self._read(schemas.ORDERS_FACT, discover=True)
 
     def orders_between(self, start: date | None, end: date | None) -> DataFrame:
         if start is None or end is None:
             return self.orders
-        orders = self.partitioned_orders().where(within_dates(PURCHASED_AT, start, end))
+        orders = self._read(schemas.ORDERS_FACT).where(within_dates(PURCHASED_AT, start, end))
         if MONTH_PARTITION not in orders.columns:
             return orders
         months = F.col(MONTH_PARTITION).between(start.isoformat()[:7], end.isoformat()[:7])
         return orders.where(months).drop(MONTH_PARTITION)
 
-    def _open(self, table: Table) -> DataFrame:
-        return _without_layout(table, self._read(table))
+    def _open(self, table: Table, discover: bool = False) -> DataFrame:
+        return _without_layout(table, self._read(table, discover))
 
-    def _read(self, table: Table) -> DataFrame:
+    def _read(self, table: Table, discover: bool = False) -> DataFrame:
         if (load_id := self.load_id()) is None:
             raise RuntimeError(f"The last refresh of {self.folder} has not finished")
         merging = files.read_marker(self.spark, files.join(self.folder, self._MERGE_MARKER))
         if table == schemas.ORDERS_FACT and merging == load_id:
             raise RuntimeError(f"The last merge into {self.folder} has not finished")
-        return self.spark.read.parquet(self.path(table))
+        reader = self.spark.read if discover else self.spark.read.schema(table.ddl)
+        return reader.parquet(self.path(table))
 
 
 Source = str | Shop

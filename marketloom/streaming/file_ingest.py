@@ -12,10 +12,7 @@ from marketloom.sources.order_files import accepted_orders, classify_lines, reje
 from marketloom.sources.shop import Source
 from marketloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
-_ORDER_COLUMNS = (
-    f"file_name string, line_no bigint, {schemas.ORDERS.ddl}, delivery_time_days bigint, "
-    "approved_flag int, delivered_flag int, late_delivery_flag int"
-)
+_ORDER_COLUMNS = f"file_name string, line_no bigint, {schemas.ORDERS_FACT.ddl}"
 
 
 def stream_order_file_ingest(

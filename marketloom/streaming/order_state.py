@@ -7,7 +7,7 @@ late changes nothing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.orders import DELIVERED_AT, PROMISED_AT, is_delivered
+from marketloom.functions.orders import CANCELLED, DELIVERED_AT, PROMISED_AT, is_delivered
 from marketloom.functions.times import whole_days
 from marketloom.operators.enrich import with_delivery_features
 from marketloom.sources import schemas
@@ -15,8 +15,6 @@ from marketloom.sources.change_feed import PRECEDENCE, defect, is_upsert, is_val
 from marketloom.sources.shop import Source
 from marketloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
-CANCELLED = "cancelled"
-
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The winning update of each order, and one copy of each invalid update.

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from marketloom.runtime import new_folder
 from marketloom.sources import files
 from marketloom.sources.batch_table import BatchTable
+from marketloom.sources.parquet_files import is_parquet
 from marketloom.sources.schemas import Dataset
 from marketloom.sources.shop import Source, open_extract
 from marketloom.streaming.event_log import EventLog
@@ -49,7 +50,7 @@ class StreamJob:
     def read(self, source: Source, dataset: Dataset) -> DataFrame:
         """A Parquet dataset as a stream of the files that land in it."""
         path = open_extract(self.spark, source).locate(dataset)
-        if not path.endswith(".parquet"):
+        if not is_parquet(path):
             raise ValueError(f"Only Parquet datasets can be read as streams, not {path}")
         reader = self.spark.readStream.schema(dataset.ddl)
         if self.pace.files_per_batch:

@@ -42,7 +42,7 @@ def expected_totals(folder, statements, missing=()):
 def raw_csv(spark, awkward, tmp_path_factory):
     """The awkward extract as CSV, with the columns of every file reversed."""
     folder = tmp_path_factory.mktemp("raw-csv")
-    for name, table in Extract(spark, awkward).read_all().items():
+    for name, table in Extract(spark, awkward).discover_all().items():
         write_csv(table.select(*reversed(table.columns)), f"{folder}/{name}.csv")
     return str(folder)
 
