@@ -73,8 +73,12 @@ def _describe(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -
             reading = {"action": argparse.BooleanOptionalAction}
         else:
             reading = {"type": _option_parser(parameter.annotation)}
-        flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+        command.add_argument(
+            "--" + parameter.name.replace("_", "-"),
+            default=parameter.default,
+            help="default: %(default)s",
+            **reading,
+        )
 
 
 def _option_parser(kind: type) -> Callable[[str], object]:

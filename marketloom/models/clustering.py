@@ -19,6 +19,8 @@ MAX_ITERATIONS = 100
 SETTLED_SHARE = 0.1
 CELLS_PER_PARTITION = 50_000
 
+_STEPS_PER_CELL = 1024
+
 
 def find_centres(
     rows: DataFrame, coordinates: Sequence[Column], weight: Column, k: int, grain: float
@@ -29,8 +31,7 @@ def find_centres(
     cells, whose number does not grow with the rows. Every centre is the nearest one of some row.
     """
     points = rows.select(F.array(*coordinates).alias("point"))
-    cell = F.array(*[F.floor(value / grain + 0.5) * grain for value in coordinates]).alias("point")
-    cells = materialize(rows.groupBy(cell).agg(F.sum(weight).cast("double").alias("weight")))
+    cells = materialize(_pool(rows, coordinates, weight, grain))
     count = cells.count()
     if count == 0:
         return []
@@ -53,6 +54,27 @@ def nearest_centre(point: Column, centres: Centres) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def _pool(
+    rows: DataFrame, coordinates: Sequence[Column], weight: Column, grain: float
+) -> DataFrame:
+    """The mean ``point`` and the ``weight`` of each occupied grid cell.
+
+    Places within a cell are summed as whole steps, so the order of the rows cannot matter.
+    """
+    steps = [F.floor(value / grain * _STEPS_PER_CELL) for value in coordinates]
+    offsets = [F.pmod(step, _STEPS_PER_CELL) for step in steps]
+    corners = [step - offset for step, offset in zip(steps, offsets, strict=True)]
+    means = [
+        (corner + F.sum(offset * weight) / F.sum(weight)) * (grain / _STEPS_PER_CELL)
+        for corner, offset in zip(corners, offsets, strict=True)
+    ]
+    return (
+        rows.groupBy(*corners)
+        .agg(F.array(*means).alias("point"), F.sum(weight).cast("double").alias("weight"))
+        .select("point", "weight")
+    )
+
+
 def _k_means(points: DataFrame, k: int, tolerance: float, seed: int) -> tuple[float, Centres]:
     learner = KMeans(k=k, seed=seed, tol=tolerance, maxIter=MAX_ITERATIONS, weightCol="weight")
     model = learner.fit(points.withColumn("features", array_to_vector(F.col("point"))))

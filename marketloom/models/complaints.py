@@ -1,5 +1,6 @@
 """Recognising complaints from the text of a review alone."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -10,19 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.times import wall_clock
-from marketloom.runtime import new_folder
+from marketloom.models.parameters import TRAINING_CUTOFF, load_parameters, store_parameters
+from marketloom.runtime import materialize, new_folder
 from marketloom.sources import files
 from marketloom.sources.shop import Source, open_shop
 
-TRAINING_CUTOFF = date(2024, 1, 1)
 # Words are hashed into this many counters, so the model's size is fixed whatever the vocabulary.
-WORD_BUCKETS = 2**14
-SMOOTHING = 0.5
+WORD_BUCKETS = 2**15
+# Each word starts as if this many complaints and this many other reviews held it.
+SMOOTHING = 10.0
 
 MESSAGE = "review_comment_message"
 # A word in any script, or a single symbol such as an emoji.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|\p{So}"
-_PIPELINE = "complaint_pipeline"
+_PIPELINE = "pipeline"
 
 
 def written_reviews(reviews: DataFrame) -> DataFrame:
@@ -33,30 +35,57 @@ def written_reviews(reviews: DataFrame) -> DataFrame:
     return written.distinct().withColumn("complaint", complaint)
 
 
-def train_complaints(reviews: DataFrame, path: str) -> PipelineModel:
-    """Fit and store naive Bayes on which words occur anywhere in a message. It takes one pass."""
-    examples = reviews.select(MESSAGE, "complaint").where(F.isnotnull("complaint"))
-    # One wordless example of each class smooths the prior, and covers a class that never occurs.
-    both_classes = reviews.sparkSession.range(2, numPartitions=1).select(F.lit(""), "id")
-    stages = [
-        RegexTokenizer(inputCol=MESSAGE, outputCol="words", pattern=_TOKEN, gaps=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
-        NaiveBayes(labelCol="complaint", probabilityCol="chances", smoothing=SMOOTHING),
-    ]
-    model = Pipeline(stages=stages).fit(examples.union(both_classes))
-    model.write().overwrite().save(files.join(path, _PIPELINE))
-    return model
+@dataclass
+class ComplaintModel:
+    """Naive Bayes on which words occur anywhere in a message.
 
+    Complaints are rare, and smoothing would tilt every word towards the larger class. So the
+    pipeline learns from classes of equal weight, and ``base_rate`` is applied when scoring.
+    """
 
-def load_complaints(path: str) -> PipelineModel:
-    """The model that ``train_complaints`` stored."""
-    return PipelineModel.load(files.join(path, _PIPELINE))
+    pipeline: PipelineModel
+    base_rate: float
 
+    @classmethod
+    def fit(cls, reviews: DataFrame, path: str) -> "ComplaintModel":
+        """Learn from the labelled ``written_reviews``, and store the model in a folder."""
+        spark = reviews.sparkSession
+        # One wordless example of each class covers a class that never occurs.
+        both_classes = spark.range(2, numPartitions=1).select(F.lit(""), "id")
+        labelled = reviews.select(MESSAGE, "complaint").where(F.isnotnull("complaint"))
+        examples = materialize(labelled.union(both_classes))
+        (base_rate,) = examples.agg(F.avg("complaint")).first()
+        class_share = F.when(F.col("complaint") == 1, base_rate).otherwise(1 - base_rate)
 
-def predict_complaints(model: PipelineModel, reviews: DataFrame) -> DataFrame:
-    """Append ``probability``, the chance that the message is a complaint."""
-    probability = vector_to_array(F.col("chances"))[1].alias("probability")
-    return model.transform(reviews).select(*reviews.columns, probability)
+        stages = [
+            RegexTokenizer(inputCol=MESSAGE, outputCol="words", pattern=_TOKEN, gaps=False),
+            HashingTF(inputCol="words", outputCol="bag", numFeatures=WORD_BUCKETS, binary=True),
+            NaiveBayes(
+                featuresCol="bag",
+                labelCol="complaint",
+                weightCol="weight",
+                probabilityCol="chances",
+                smoothing=SMOOTHING,
+            ),
+        ]
+        pipeline = Pipeline(stages=stages).fit(examples.withColumn("weight", 0.5 / class_share))
+        store_parameters(spark, path, None)
+        pipeline.write().overwrite().save(files.join(path, _PIPELINE))
+        store_parameters(spark, path, {"base_rate": base_rate})
+        return cls(pipeline, base_rate)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ComplaintModel":
+        """The model that ``fit`` stored."""
+        parameters = load_parameters(spark, path)
+        return cls(PipelineModel.load(files.join(path, _PIPELINE)), **parameters)
+
+    def predict(self, reviews: DataFrame) -> DataFrame:
+        """Append ``probability``, the chance that the message is a complaint."""
+        chances = vector_to_array(F.col("chances"))
+        other, complaint = chances[0] * (1 - self.base_rate), chances[1] * self.base_rate
+        probability = (complaint / (complaint + other)).alias("probability")
+        return self.pipeline.transform(reviews).select(*reviews.columns, probability)
 
 
 def review_complaint_model(
@@ -70,6 +99,9 @@ def review_complaint_model(
     reviews = written_reviews(open_shop(spark, source).reviews)
     is_earlier = F.col("review_creation_date") < wall_clock(cutoff)
     path = model or new_folder(spark, "complaint-model")
-    trained = train_complaints(reviews.where(is_earlier), path) if retrain else load_complaints(path)
-    scored = predict_complaints(trained, reviews.where(~is_earlier))
+    if retrain:
+        trained = ComplaintModel.fit(reviews.where(is_earlier), path)
+    else:
+        trained = ComplaintModel.load(spark, path)
+    scored = trained.predict(reviews.where(~is_earlier))
     return scored.select("review_id", "order_id", "complaint", "probability")

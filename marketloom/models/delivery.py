@@ -15,14 +15,13 @@ from marketloom.functions.orders import (
 )
 from marketloom.functions.places import clean_state
 from marketloom.functions.times import DAY, date_of, elapsed, wall_clock
+from marketloom.models.parameters import TRAINING_CUTOFF
 from marketloom.models.tabular import TabularModel
 from marketloom.operators.joins import lookup, one_per_key
 from marketloom.reports.geography import locate_parties, route_km
 from marketloom.runtime import materialize, new_folder
 from marketloom.sources.shop import Source, open_shop
 
-TRAINING_CUTOFF = date(2024, 1, 1)
-
 NUMBERS = ("log_promised_days", "km", "log_km", "log_items", "several_sellers")
 IDS = ("seller_id", "destination", "season", "weekday")
 # Lost parcels take months. Counting them as this many times the promise keeps them from

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from marketloom.functions.columns import flag
 from marketloom.functions.numbers import log_size
 from marketloom.functions.times import wall_clock
+from marketloom.models.parameters import TRAINING_CUTOFF
 from marketloom.models.tabular import TabularModel
 from marketloom.operators.joins import lookup, one_per_key
 from marketloom.reports.geography import locate_parties, route_km
 from marketloom.runtime import materialize, new_folder
 from marketloom.sources.shop import Source, open_shop
 
-TRAINING_CUTOFF = date(2024, 1, 1)
-
 NUMBERS = ("log_price", "root_price", "weight", "log_weight", "volume", "km", "log_km")
 _ITEM_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "freight_value")
 _SIDES = ("product_length_cm", "product_height_cm", "product_width_cm")

@@ -1,11 +1,15 @@
-"""Keeping a model's few parameters as JSON in its folder."""
+"""What the models share: the default cutoff, and keeping a few parameters as JSON in a folder."""
 
 import json
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from marketloom.sources import files
 
+# Models learn from what happened before this day, and are judged on what happened from it on.
+TRAINING_CUTOFF = date(2024, 1, 1)
+
 _FILE = "parameters.json"
 
 

@@ -9,12 +9,12 @@ from marketloom.functions.columns import flag
 from marketloom.functions.numbers import log_size, money_or_zero
 from marketloom.functions.orders import PURCHASED_AT
 from marketloom.functions.times import DAY, elapsed, wall_clock
+from marketloom.models.parameters import TRAINING_CUTOFF
 from marketloom.models.tabular import TabularModel
 from marketloom.reports.customers import paid_purchases
 from marketloom.runtime import materialize, new_folder
 from marketloom.sources.shop import Source, open_shop
 
-TRAINING_CUTOFF = date(2024, 1, 1)
 HORIZON = timedelta(days=180)
 
 NUMBERS = ("recency", "log_recency", "log_tenure", "log_orders", "log_spent")
@@ -24,6 +24,7 @@ def describe_customers(purchases: DataFrame, *moments: date) -> DataFrame:
     """For each ``moment``, its existing customers as they looked then, and ``bought_again``."""
     age = F.col("age")
     past = F.when(age > 0, age)
+    spent = F.when(age > 0, F.col("payment_value"))
     soon = (age <= 0) & (age > -HORIZON.days)
     return (
         purchases.withColumn("moment", F.explode(F.array(*map(wall_clock, moments))))
@@ -34,7 +35,7 @@ def describe_customers(purchases: DataFrame, *moments: date) -> DataFrame:
             log_size(F.min(past)).alias("log_recency"),
             log_size(F.max(past)).alias("log_tenure"),
             log_size(F.count(past)).alias("log_orders"),
-            log_size(money_or_zero(F.sum(F.when(age > 0, F.col("payment_value"))))).alias("log_spent"),
+            log_size(money_or_zero(F.sum(spent))).alias("log_spent"),
             F.max(flag(soon)).alias("bought_again"),
         )
         .where(F.isnotnull("recency"))

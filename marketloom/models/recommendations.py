@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.numbers import quotient, ratio
 from marketloom.functions.orders import PURCHASED_AT
 from marketloom.functions.times import wall_clock
+from marketloom.models.parameters import TRAINING_CUTOFF
 from marketloom.operators.enrich import LOCAL_CATEGORY, customer_purchases
 from marketloom.operators.joins import lookup, one_per_key
 from marketloom.operators.ordered import rows_before, scan_groups, sum_of_group
@@ -23,7 +24,6 @@ from marketloom.sources import files
 from marketloom.sources.parquet_files import replace_table
 from marketloom.sources.shop import Source, open_shop
 
-TRAINING_CUTOFF = date(2024, 1, 1)
 RECOMMENDATIONS = 10
 # The part of a customer's purchases that is taken to stay within their earlier categories.
 LOYALTY = 0.2
@@ -81,7 +81,9 @@ def _score(popularity: Column, share: Column, loyalty: float) -> Column:
     return popularity * (1 - loyalty) + share * F.col("pull")
 
 
-def _rank_in_arrays(history: DataFrame, best_sellers: DataFrame, k: int, loyalty: float) -> DataFrame:
+def _rank_in_arrays(
+    history: DataFrame, best_sellers: DataFrame, k: int, loyalty: float
+) -> DataFrame:
     """Customers with the same mix of categories share one ranking, less what each has bought."""
     customers = materialize(
         history.repartition("customer_id")

@@ -9,12 +9,16 @@ exact shortcuts avoid that:
   set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006).
 """
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from marketloom.operators.joins import lookup
-from marketloom.runtime import Generations, materialize
+from marketloom.operators.ordered import has_large_group
+from marketloom.runtime import Generations, cached, materialize
 
+# A basket with more items than this is shared between tasks.
 TILE_ITEMS = 256
 DAMPING = 0.85
 # The scores' relative error is about this tolerance divided by (1 - damping).
@@ -24,9 +28,12 @@ RANK_TOLERANCE = 5e-4
 def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
     """The distinct non-null ``basket, item`` pairs with the basket's ``size``, stored for reuse."""
     members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-    members = members.where(F.isnotnull("basket") & F.isnotnull("item")).distinct()
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    return materialize(lookup(members, sizes, "basket"))
+    members = members.where(F.isnotnull("basket") & F.isnotnull("item"))
+    if has_large_group(members, "basket"):
+        sizes = members.distinct().groupBy("basket").agg(F.count("*").alias("size"))
+        return materialize(lookup(members.distinct(), sizes, "basket"))
+    size = F.count("*").over(Window.partitionBy("basket"))
+    return materialize(members.repartition("basket").distinct().withColumn("size", size))
 
 
 def recurring_pairs(members: DataFrame) -> DataFrame:
@@ -91,45 +98,53 @@ def page_rank(
     generations = Generations(members.sparkSession, "page-rank")
     nodes = generations.advance(
         shared.groupBy("item").agg(
-            F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("strength")
+            F.sum(F.col("size") - 1).alias("strength"), F.max("size").alias("size")
         )
     )
-    count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
+    count, total_strength, largest = nodes.agg(
+        F.count("*"), F.sum("strength"), F.max("size")
+    ).first()
     if count == 0:
         return nodes.select("item", "strength", F.lit(0.0).alias("score"))
 
     teleport = (1 - damping) / count
     start = F.col("strength") * (damping / total_strength) + teleport
-    state = nodes.withColumns({"guess": start, "earlier": start})
-    for weight in _chebyshev_weights(damping):
-        progress = Observation()
-        movement = F.max(F.abs(F.col("score") - F.col("guess")) - F.col("score") * tolerance)
-        scored = _spread_scores(shared, state, damping, teleport)
-        state = generations.advance(scored.observe(progress, movement.alias("excess")))
-        if progress.get["excess"] <= 0:
-            break
-        guess = F.col("earlier") + (F.col("score") - F.col("earlier")) * weight
-        state = state.withColumns({"guess": guess, "earlier": F.col("guess")})
-    return state.select("item", "strength", "score")
-
-
-def _spread_scores(
-    shared: DataFrame, state: DataFrame, damping: float, teleport: float
-) -> DataFrame:
-    """One PageRank step from ``guess`` to ``score``.
+    score = F.col("received") * damping + teleport
+    excess = F.max(F.abs(score - F.col("guess")) - score * tolerance).alias("excess")
+    state = nodes.select("item", "strength", start.alias("guess"), start.alias("earlier"))
+    tiles = shared.withColumn("tile", _own_tile()).repartition("basket", "tile")
+    with cached(tiles.sortWithinPartitions("basket", "tile")) as links:
+        for weight in _chebyshev_weights(damping):
+            progress = Observation()
+            step = _spread_guesses(links, state, tiled=largest > TILE_ITEMS)
+            spread = generations.advance(step.observe(progress, excess))
+            if progress.get["excess"] <= 0:
+                break
+            guess = F.col("earlier") + (score - F.col("earlier")) * weight
+            state = spread.withColumns({"guess": guess, "earlier": F.col("guess")}).drop("received")
+    return spread.select("item", "strength", score.alias("score"))
+
+
+def _spread_guesses(links: DataFrame, state: DataFrame, tiled: bool) -> DataFrame:
+    """One PageRank step: append what each item has ``received`` of its partners' ``guess``.
 
     Every item pays into each of its baskets and then receives the basket's total, less its own
-    payment.
+    payment. A window adds up each tile; only baskets of several tiles need a join.
     """
-    payment = F.col("guess") / F.col("strength")
-    payments = state.select("item", payment.alias("amount"))
-    totals = shared.join(payments, "item").groupBy("basket").agg(F.sum("amount").alias("amount"))
-    received = lookup(shared, totals, "basket").groupBy("item").agg(F.sum("amount").alias("amount"))
-    score = (F.col("amount") - payment * F.col("baskets")) * damping + teleport
-    return received.join(state, "item").withColumn("score", score).drop("amount")
+    paid = links.join(state, "item").withColumn("payment", F.col("guess") / F.col("strength"))
+    pooled = paid.withColumn("pool", F.sum("payment").over(Window.partitionBy("basket", "tile")))
+    if tiled:
+        large = paid.where(F.col("size") > TILE_ITEMS)
+        totals = large.groupBy("basket").agg(F.sum("payment").alias("pool"))
+        small = pooled.where(F.col("size") <= TILE_ITEMS)
+        pooled = small.unionByName(lookup(large, totals, "basket"))
+    received = F.sum(F.col("pool") - F.col("payment")).alias("received")
+    return pooled.groupBy("item").agg(
+        *[F.first(column).alias(column) for column in state.columns if column != "item"], received
+    )
 
 
-def _chebyshev_weights(damping: float):
+def _chebyshev_weights(damping: float) -> Iterator[float]:
     yield 1.0
     weight = 2.0
     while True:
@@ -149,7 +164,14 @@ def _outside_largest_basket(members: DataFrame) -> DataFrame:
 
 def _meet(visitors: DataFrame, members: DataFrame) -> DataFrame:
     """Join on the basket, cutting large baskets into tiles that go to different tasks."""
-    tiles = F.ceil(F.col("size") / TILE_ITEMS)
-    everywhere = visitors.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    placed = members.withColumn("tile", F.pmod(F.xxhash64("item"), tiles))
+    everywhere = visitors.withColumn("tile", F.explode(F.sequence(F.lit(0), _tile_count() - 1)))
+    placed = members.withColumn("tile", _own_tile())
     return everywhere.drop("size").join(placed.drop("size"), ["basket", "tile"])
+
+
+def _tile_count() -> Column:
+    return F.ceil(F.col("size") / TILE_ITEMS)
+
+
+def _own_tile() -> Column:
+    return F.pmod(F.xxhash64("item"), _tile_count())

@@ -16,6 +16,7 @@ from marketloom.runtime import materialize
 
 LARGE_GROUP_ROWS = 100_000
 
+_PROBED_ROWS_PER_LARGE_GROUP = 200
 _SLICE = "_slice"
 
 
@@ -57,8 +58,15 @@ def sum_of_group(column: ColumnOrName) -> Fold:
 
 
 def has_large_group(rows: DataFrame, key: str) -> bool:
-    """Whether some key, null included, has more rows than one task should hold at once."""
-    return rows.groupBy(key).count().where(F.col("count") > LARGE_GROUP_ROWS).count() > 0
+    """Whether some key, null included, may have more rows than one task should hold at once.
+
+    The answer only chooses between two routes that both use every row and give the same result.
+    So a random probe will do, and shuffles next to nothing. It overlooks a group above the limit
+    with a chance below 1e-14.
+    """
+    fraction = min(1.0, _PROBED_ROWS_PER_LARGE_GROUP / LARGE_GROUP_ROWS)
+    probe = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    return probe.where(F.col("count") > LARGE_GROUP_ROWS * fraction / 2).count() > 0
 
 
 def scan_groups(

@@ -52,7 +52,7 @@ def mean() -> Column:
 def medians(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per key, its ``rows`` and the exact median of each column. The columns hold no nulls.
 
-    If a count shows that every group is small, one aggregation with Spark's own median does it.
+    If every group turns out to be small, one aggregation with Spark's own median does it.
     """
     if not has_large_group(rows, key):
         middles = [F.median(column).alias(column) for column in columns]

@@ -120,4 +120,5 @@ def join_items_orders_customers(spark: SparkSession, source: Source) -> DataFram
 
 
 def _sales(items: DataFrame) -> DataFrame:
-    return items.select("order_id", "product_id", "seller_id", price_with_freight().alias("revenue"))
+    revenue = price_with_freight().alias("revenue")
+    return items.select("order_id", "product_id", "seller_id", revenue)

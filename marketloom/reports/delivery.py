@@ -4,7 +4,7 @@ An undelivered order has 0 delivery days. Some reports leave such orders out and
 their zeros; each says which.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import percent, ratio, rounded_ratio
@@ -22,7 +22,6 @@ from marketloom.operators.distributions import (
     HISTOGRAM_BINS,
     equal_width_bins,
     kernel_density,
-    with_share,
 )
 from marketloom.operators.joins import MATCHES, counted_join, lookup, one_per_key
 from marketloom.operators.quantiles import mean, quantile, ranked_values
@@ -127,8 +126,10 @@ def rate_states(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def split_by_lateness(orders: DataFrame) -> DataFrame:
     """The count and share of late orders and of all others, undelivered ones included."""
     label = F.when(F.col("late_delivery_flag") == 1, LATE).otherwise(ON_TIME).alias("label")
-    shares = with_share(orders.groupBy("late_delivery_flag").count(), "count", "pct")
-    return shares.select("late_delivery_flag", label, "count", "pct").orderBy("late_delivery_flag")
+    both_rows = Window.partitionBy()
+    share = percent("count", F.sum("count").over(both_rows)).alias("pct")
+    counts = orders.groupBy("late_delivery_flag").count()
+    return counts.select("late_delivery_flag", label, "count", share).orderBy("late_delivery_flag")
 
 
 def time_stages(orders: DataFrame) -> DataFrame:

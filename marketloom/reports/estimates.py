@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import ratio
@@ -94,16 +94,19 @@ def heavy_values(table: DataFrame, column: str, share: float = HEAVY_SHARE) -> D
     """``value, items`` for the values that fill at least ``share`` of the column.
 
     A first pass keeps ``2 / share`` counters per task and cannot miss such a value. A second
-    counts only those candidates, which removes the false ones.
+    counts just those candidates, and all other values as one, which removes the false ones. The
+    number of counters thus bounds both the broadcast and the window.
     """
-    values = table.select(F.col(column).alias("value")).where(F.isnotnull("value"))
-    summary = values.stat.freqItems(["value"], share / 2)
+    values = table.select(column).where(F.isnotnull(column))
+    summary = values.stat.freqItems([column], share / 2)
     candidates = summary.select(F.explode(summary.columns[0]).alias("value"))
     return (
-        values.join(F.broadcast(candidates), "value", "left_semi")
+        values.join(F.broadcast(candidates), F.col(column) == F.col("value"), "left")
         .groupBy("value")
         .agg(F.count("*").alias("items"))
-        .where(ratio("items", values.agg(F.count("*")).scalar()) >= share)
+        .withColumn("share", ratio("items", F.sum("items").over(Window.partitionBy())))
+        .where(F.isnotnull("value") & (F.col("share") >= share))
+        .drop("share")
     )
 
 

@@ -51,8 +51,8 @@ def schedule_instalments(payments: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def share_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
-    """``order_id, seller_id, revenue, payout``: an order's payments, shared by item revenue.
+def share_payments(items: DataFrame, paid_orders: DataFrame) -> DataFrame:
+    """Each order's ``payment_value`` as a ``payout`` per seller, in proportion to ``revenue``.
 
     Only sellers with a positive revenue in the order take part. Each gets the difference between
     two rounded running shares, so the payouts add up to exactly what was paid.
@@ -71,15 +71,15 @@ def share_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
         return _whole_cents(F.col("payment_value") * revenue, F.col("whole"))
 
     payout = share_up_to(F.col("before") + F.col("revenue")) - share_up_to(F.col("before"))
-    return lookup(lined_up, payment_totals(payments), "order_id").select(
-        "order_id", "seller_id", "revenue", money_or_zero(payout).alias("payout")
-    )
+    shares = lookup(lined_up, paid_orders, "order_id").withColumn("payout", money_or_zero(payout))
+    return shares.drop(*folds)
 
 
-def total_payouts(shares: DataFrame, orders: DataFrame) -> DataFrame:
+def total_payouts(items: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Shared payments per seller and purchase month, which is null for unknown orders."""
+    paid_orders = payment_totals(payments).join(purchase_months(orders), "order_id", "full")
     return (
-        lookup(shares, purchase_months(orders), "order_id")
+        share_payments(items, paid_orders)
         .groupBy("seller_id", "month")
         .agg(
             F.count("*").alias("orders"),
@@ -104,4 +104,4 @@ def instalment_cash_flow(spark: SparkSession, source: Source) -> DataFrame:
 def seller_payouts(spark: SparkSession, source: Source) -> DataFrame:
     """Each seller's monthly share of what customers really paid, beside what the items cost."""
     shop = open_shop(spark, source)
-    return total_payouts(share_payments(shop.items, shop.payments), shop.orders)
+    return total_payouts(shop.items, shop.payments, shop.orders)

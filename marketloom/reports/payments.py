@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.display import currency_text, share_text
-from marketloom.functions.numbers import money_or_zero, rounded_ratio
+from marketloom.functions.numbers import money_or_zero, percent, rounded_ratio
 from marketloom.functions.orders import PURCHASED_AT
 from marketloom.functions.times import month_start, month_text
-from marketloom.operators.distributions import with_share
 from marketloom.operators.enrich import payment_totals, with_payment_total
 from marketloom.sources.shop import Source, open_shop
 
@@ -47,7 +46,7 @@ def compare_methods(payments: DataFrame) -> DataFrame:
         F.count("*").alias("count"), F.sum("payment_value").cast("double").alias("total_value")
     )
     return (
-        with_share(methods, "count")
+        methods.withColumn("share_pct", percent("count", payments.agg(F.count("*")).scalar()))
         .withColumn("label", share_text("share_pct"))
         .orderBy(F.desc_nulls_last("total_value"), "payment_type")
     )

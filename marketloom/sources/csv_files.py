@@ -60,12 +60,11 @@ def read_csv(
     return with_types(fields, {**infer_types(fields), **types} if infer_others else types)
 
 
-def read_fields(spark: SparkSession, path: str, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+def read_fields(
+    spark: SparkSession, path: str, missing: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
     """All columns as text, with null for empty fields and ``missing`` tokens, quoted or not."""
-    fields = read_records(spark, path)
-    return fields.select(
-        *[F.when(~named(name).isin("", *missing), named(name)).alias(name) for name in fields.columns]
-    )
+    return read_records(spark, path).replace(["", *missing], None)
 
 
 def with_types(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -81,7 +80,8 @@ def count_unreadable(fields: DataFrame, types: Mapping[str, str]) -> dict[str, i
     if not typed:
         return {}
     lost = [F.count(named(name)) - F.count(_converted(name, types[name])) for name in typed]
-    return {name: count for name, count in zip(typed, fields.agg(*lost).first(), strict=True) if count}
+    counts = fields.agg(*lost).first()
+    return {name: count for name, count in zip(typed, counts, strict=True) if count}
 
 
 def infer_types(fields: DataFrame) -> dict[str, str]:
@@ -94,7 +94,8 @@ def infer_types(fields: DataFrame) -> dict[str, str]:
         ]
         return F.coalesce(*fitting, F.lit("string"))
 
-    return dict(zip(fields.columns, fields.agg(*map(narrowest, fields.columns)).first(), strict=True))
+    kinds = fields.agg(*map(narrowest, fields.columns)).first()
+    return dict(zip(fields.columns, kinds, strict=True))
 
 
 def _converted(name: str, kind: str) -> Column:

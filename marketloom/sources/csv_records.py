@@ -41,11 +41,12 @@ def all_text(columns: list[str]) -> StructType:
 
 def _sort_files(spark: SparkSession, path: str) -> list[Row]:
     """The files, in batches that can be read with the same settings."""
+    in_first_block = F.col("_metadata.file_block_start") == 0
     lines = spark.read.text(path, lineSep="\n").select(
         "_metadata.file_path",
         "value",
         (F.col("_metadata.file_size") > LARGE_FILE_BYTES).alias("large"),
-        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("serial"),
+        F.when(in_first_block, F.monotonically_increasing_id()).alias("serial"),
     )
     ending = F.when(F.min_by(F.col("value").endswith("\r"), "serial"), "\r\n").otherwise("\n")
     per_file = lines.groupBy("file_path", "large").agg(

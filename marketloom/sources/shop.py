@@ -1,5 +1,6 @@
 """The star schema, derived on the fly from a raw extract or read from a stored warehouse."""
 
+import json
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -9,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketloom.functions.orders import PURCHASED_AT
 from marketloom.functions.times import month_text, within_dates
@@ -32,9 +34,9 @@ QUERYABLE_NAMES = (*(table.name for table in schemas.WAREHOUSE_TABLES), schemas.
 class Shop(ABC):
     """The eight tables of the star schema.
 
-    The properties, which reports use, rely on the declared columns and types, so opening them
-    starts no Spark job. ``table`` discovers what the files really hold, for the loads, exports and
-    checks that must see every column.
+    The properties, which reports use, trust the schema that was declared for an extract or recorded
+    by a warehouse, so opening them starts no Spark job. ``table`` discovers what the files really
+    hold, for the loads, exports and checks that must see every column.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -195,6 +197,7 @@ class Warehouse(Shop):
 
     _LOAD_MARKER = "_LOAD_ID"
     _MERGE_MARKER = "_MERGE"
+    _SCHEMA_MARKER = "_SCHEMA"
     _UNFINISHED = "unfinished"
 
     def path(self, table: Table) -> str:
@@ -243,6 +246,7 @@ class Warehouse(Shop):
                 self.empty_month(UNKNOWN_MONTH, rows)
         else:
             rows.write.parquet(self.path(table), mode="overwrite")
+        files.write_marker(self.spark, self._schema_path(table), rows.schema.json())
         stored = self.spark.read.schema(rows.schema).parquet(self.path(table))
         self._opened[table] = _without_layout(table, stored)
         return self._opened[table]
@@ -274,9 +278,14 @@ class Warehouse(Shop):
         merging = files.read_marker(self.spark, files.join(self.folder, self._MERGE_MARKER))
         if table == schemas.ORDERS_FACT and merging == load_id:
             raise RuntimeError(f"The last merge into {self.folder} has not finished")
-        reader = self.spark.read if discover else self.spark.read.schema(table.ddl)
+        reader = self.spark.read
+        if not discover and (recorded := files.read_marker(self.spark, self._schema_path(table))):
+            reader = reader.schema(StructType.fromJson(json.loads(recorded)))
         return reader.parquet(self.path(table))
 
+    def _schema_path(self, table: Table) -> str:
+        return files.join(self.path(table), self._SCHEMA_MARKER)
+
 
 Source = str | Shop
 

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.operators.enrich import with_delivery_features
 from marketloom.runtime import cached, concurrently
-from marketloom.sources import schemas
+from marketloom.sources import files, schemas
 from marketloom.sources.order_files import accepted_orders, classify_lines, rejected_lines
-from marketloom.sources.shop import Source
+from marketloom.sources.parquet_files import is_parquet
+from marketloom.sources.shop import Source, open_extract
+from marketloom.sources.text_lines import read_numbered_lines
 from marketloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _ORDER_COLUMNS = f"file_name string, line_no bigint, {schemas.ORDERS_FACT.ddl}"
@@ -20,15 +22,19 @@ def stream_order_file_ingest(
 ) -> DataFrame:
     """Append the orders of each new file with their features, and quarantine its bad lines.
 
-    A file that is delivered again under the same name is passed over. A batch always takes
-    everything that has landed, because a limit could part a file's lines from its header.
+    A file that is delivered again under the same name is passed over. Where the files come as a
+    table of lines, a batch takes all that has landed, since a limit could part a file's lines
+    from its header.
     """
-    job = StreamJob(spark, "order_file_ingest", output, replace(pace, files_per_batch=None))
+    landing = open_extract(spark, source).locate(schemas.ORDER_FILES)
+    if is_parquet(landing):
+        pace = replace(pace, files_per_batch=None)
+    job = StreamJob(spark, "order_file_ingest", output, pace)
     orders = job.table("orders", [], _ORDER_COLUMNS)
     quarantine = job.table("quarantine", [], f"{schemas.ORDER_FILES.ddl}, reason string")
     loaded = job.table("loaded_files", [], "file_name string")
 
-    def store(arrived: DataFrame, batch: int) -> None:
+    def store_lines(arrived: DataFrame, batch: int) -> None:
         new = arrived.join(loaded.read(before=batch), "file_name", "left_anti")
         with cached(classify_lines(new)) as lines:
             accepted = with_delivery_features(accepted_orders(lines).drop("bad_times"))
@@ -41,5 +47,12 @@ def stream_order_file_ingest(
                 ],
             )
 
-    job.run(job.read(source, schemas.ORDER_FILES), "append", store)
+    def store_files(arrived: DataFrame, batch: int) -> None:
+        if paths := [files.exact_pattern(url) for (url,) in arrived.collect()]:
+            store_lines(read_numbered_lines(spark, paths), batch)
+
+    if is_parquet(landing):
+        job.run(job.read(source, schemas.ORDER_FILES), "append", store_lines)
+    else:
+        job.run(job.read_urls(landing), "append", store_files)
     return orders.read()

@@ -61,7 +61,8 @@ def stream_delivery_review_match(
     withdrawn when a review for it arrives.
     """
     job = StreamJob(spark, "delivery_review_match", output, pace)
-    events = deliveries_and_reviews(job.read(source, schemas.ORDERS), job.read(source, schemas.REVIEWS))
+    orders, reviews = job.read(source, schemas.ORDERS), job.read(source, schemas.REVIEWS)
+    events = deliveries_and_reviews(orders, reviews)
     seen = job.event_log("events", events)
     matches = job.table("matches", [*_DELIVERY, *_REVIEW], events.drop("day").schema)
 

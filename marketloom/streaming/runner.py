@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.runtime import new_folder
@@ -22,6 +23,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
@@ -48,17 +50,16 @@ class StreamJob:
         self.pace = pace
 
     def read(self, source: Source, dataset: Dataset) -> DataFrame:
-        """A Parquet dataset as a stream of the files that land in it."""
+        """The rows of a Parquet dataset, as a stream of the files that land in it."""
         path = open_extract(self.spark, source).locate(dataset)
         if not is_parquet(path):
-            raise ValueError(f"Only Parquet datasets can be read as streams, not {path}")
-        reader = self.spark.readStream.schema(dataset.ddl)
-        if self.pace.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
-        folder, name = path.rsplit("/", 1)
-        # Files that were copied in with an old modification time must not be passed over.
-        # The braces make the name a pattern, which matches a single file as well as a folder.
-        return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{name}}}")
+            raise ValueError(f"Only Parquet datasets can be read as streams of rows, not {path}")
+        return self._watch(path, "parquet", dataset.ddl)
+
+    def read_urls(self, folder: str) -> DataFrame:
+        """The ``url`` of each file that lands in a folder. The files are not opened."""
+        listing = self._watch(folder, "binaryFile", _FILE_LISTING)
+        return listing.select(F.col("_metadata.file_path").alias("url"))
 
     def table(self, name: str, keys: Sequence[str], schema: StructType | str) -> BatchTable:
         """One of the job's stored tables."""
@@ -92,11 +93,14 @@ class StreamJob:
         finally:
             query.stop()
 
-    def keep_current(self, totals: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
-        """Store the rows of a streaming aggregation that each batch changes; return the table."""
-        table = self.table(name, keys, totals.schema)
-        self.run(totals, "update", lambda changed, batch: table.write(batch, changed))
-        return table.read()
+    def _watch(self, path: str, file_format: str, schema: str) -> DataFrame:
+        # Files that were copied in with an old modification time must not be passed over.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        if self.pace.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        # The braces make the name a pattern, which matches a single file as well as a folder.
+        folder, name = path.rsplit("/", 1)
+        return reader.load(f"{folder}/{{{name}}}", file_format, schema)
 
 
 @contextmanager

@@ -74,6 +74,15 @@ def land(folder: Path | str, **tables: Sequence) -> None:
         pq.write_table(pa.table(columns), path / f"part-{len(list(path.iterdir()))}.parquet")
 
 
+def land_order_files(folder: Path, lines: Sequence[tuple]) -> None:
+    """Add the files that some rows of ``file_lines`` stand for to the folder of order files."""
+    path = folder / "shop_order_files.csv"
+    path.mkdir(parents=True, exist_ok=True)
+    for name, _, text in sorted(lines):
+        with (path / name).open("a", encoding="utf-8") as stream:
+            stream.write(f"{text}\n")
+
+
 def file_lines(name: str, *lines: str) -> list[tuple]:
     """The rows of one raw order file."""
     return [(name, number, text) for number, text in enumerate(lines, start=1)]
@@ -106,7 +115,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     def address():
         return (
             one_of("01234", "1234", "55555", "77777", "123456", "", "90000"),
-            one_of("São Çá", "SÃO ÇÁ", " sao ca ", "Vila, \"Nova\"", "NA", ""),
+            one_of("São Çá", "SÃO ÇÁ", " sao ca ", 'Vila, "Nova"', "NA", ""),
             one_of("AA", "aa", "AA ", "BB", "CC"),
         )
 
@@ -115,6 +124,12 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         status = one_of("delivered", " DELIVERED ", "shipped", "cancelled", "NULL")
         return (key("o", 70), key("c", 25), status, bought, *[moment(bought) for _ in range(4)])
 
+    def item():
+        return (key("o", 80), small(), key("p", 30), key("s", 14), moment(), money(), money())
+
+    def payment():
+        return (key("o", 80), small(), one_of("card", "Card", "", "NA"), small(), money())
+
     def change(number):
         changed = moment(at("2024-03-01"))
         action = one_of("upsert", "upsert", "upsert", "delete", "UPSERT")
@@ -138,13 +153,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     return {
         "orders": rows(120, lambda _: order()),
-        "order_items": rows(
-            240,
-            lambda _: (key("o", 80), small(), key("p", 30), key("s", 14), moment(), money(), money()),
-        ),
-        "payments": rows(
-            120, lambda _: (key("o", 80), small(), one_of("card", "Card", "", "NA"), small(), money())
-        ),
+        "order_items": rows(240, lambda _: item()),
+        "payments": rows(120, lambda _: payment()),
         "reviews": rows(
             100, lambda _: (key("r", 90), key("o", 80), small(), text(), text(), moment(), moment())
         ),
@@ -159,9 +169,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             ("livros", None),
             (None, "unsorted"),
         ],
-        "geolocation": rows(
-            160, lambda _: (address()[0], position(), position(), *address()[1:])
-        ),
+        "geolocation": rows(160, lambda _: (address()[0], position(), position(), *address()[1:])),
         "order_updates": rows(120, change),
         "order_files": _awkward_files(),
     }

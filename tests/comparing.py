@@ -31,14 +31,19 @@ def query(folder: str, statement: str) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     """Same columns, types and rows; in the same order if the statement ends by sorting."""
     cursor = connect(folder).execute(statement)
-    columns = [(name, SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description]
+    columns = [
+        (name, SPARK_TYPES.get(str(kind), str(kind).lower()))
+        for name, kind, *_ in cursor.description
+    ]
     assert result.dtypes == columns
     last_clause = [line for line in statement.splitlines() if not line.startswith("LIMIT")][-1]
     assert_rows(result, cursor.fetchall(), ordered=last_clause.startswith("ORDER BY"))
 
 
 def assert_rows(
-    actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], ordered: bool = False
+    actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[
+        Sequence
+    ], ordered: bool = False
 ) -> None:
     """Equal rows, allowing floats to differ in their last digits."""
     actual, expected = rows(actual), rows(expected)

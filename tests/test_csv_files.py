@@ -7,7 +7,13 @@ from decimal import Decimal
 import pytest
 
 from marketloom.sources import csv_records
-from marketloom.sources.csv_files import count_unreadable, read_back, read_csv, read_fields, write_csv
+from marketloom.sources.csv_files import (
+    count_unreadable,
+    read_back,
+    read_csv,
+    read_fields,
+    write_csv,
+)
 from marketloom.sources.text_lines import read_numbered_lines
 from tests.building import STRANGE_TEXTS, at
 from tests.comparing import assert_rows
@@ -30,7 +36,8 @@ def every_file_is_large(monkeypatch, settings, as_on_a_cluster):
 
 def test_other_tools_read_exactly_what_was_written(spark, tmp_path):
     records = [(text, text) for text in STRANGE_TEXTS]
-    write_csv(spark.createDataFrame(records, "a string, b string").coalesce(1), str(tmp_path / "out"))
+    table = spark.createDataFrame(records, "a string, b string")
+    write_csv(table.coalesce(1), str(tmp_path / "out"))
     (part,) = (tmp_path / "out").glob("*.csv")
     with part.open(newline="", encoding="utf-8") as stream:
         assert list(map(tuple, csv.reader(stream))) == [("a", "b"), *records]
@@ -83,7 +90,9 @@ def test_files_of_one_dataset_may_order_their_columns_differently(spark, file_wi
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 @pytest.mark.parametrize("line_breaks", [False, True])
-def test_a_large_file_is_shared_between_tasks(spark, tmp_path, every_file_is_large, ending, line_breaks):
+def test_a_large_file_is_shared_between_tasks(
+    spark, tmp_path, every_file_is_large, ending, line_breaks
+):
     texts = [text[:40] for text in STRANGE_TEXTS if line_breaks or "\n" not in text]
     texts += ['\n\n"\n,\n'] * line_breaks
     records = [(text, str(number), text) for number, text in enumerate(texts * 60)]
@@ -94,7 +103,9 @@ def test_a_large_file_is_shared_between_tasks(spark, tmp_path, every_file_is_lar
     assert_rows(table, [[value or None for value in record] for record in records])
 
 
-def test_a_stray_quote_does_not_swallow_the_rest_of_a_large_file(spark, file_with, every_file_is_large):
+def test_a_stray_quote_does_not_swallow_the_rest_of_a_large_file(
+    spark, file_with, every_file_is_large
+):
     path = file_with('a,b\n1,6" nail\n2,"x\ny"\n3,z\n')
     assert_rows(read_csv(spark, path, {"a": "int"}), [(1, '6" nail'), (2, "x\ny"), (3, "z")])
 
@@ -103,5 +114,7 @@ def test_lines_keep_their_numbers_across_tasks(spark, file_with, tmp_path, every
     contents = {"a.csv": [f"line {n}" * (n % 3) for n in range(1, 3001)], "b.csv": ["only"]}
     for name, lines in contents.items():
         file_with("\r\n".join(lines) + "\r\n", name)
-    expected = [(name, n, text) for name, lines in contents.items() for n, text in enumerate(lines, 1)]
+    expected = [
+        (name, n, text) for name, lines in contents.items() for n, text in enumerate(lines, 1)
+    ]
     assert_rows(read_numbered_lines(spark, str(tmp_path)), expected)

@@ -87,7 +87,9 @@ def test_category_sets_match_a_level_wise_search(spark, any_extract):
             if (name,) > names[-1:]
             and len(shared := orders & holders[name]) >= max(3, len(everyone) / 1000)
         }
-        expected += [("|".join(n), len(n), len(o), len(o) / len(everyone)) for n, o in level.items()]
+        expected += [
+            ("|".join(n), len(n), len(o), len(o) / len(everyone)) for n, o in level.items()
+        ]
     assert_rows(reports.frequent_category_sets(spark, any_extract), expected)
 
 
@@ -104,10 +106,14 @@ def test_centrality_matches_plain_iteration(spark, any_extract):
     scores = {product: 1 / len(partners) for product in partners}
     for _ in range(100):
         scores = {
-            product: 0.15 / len(partners) + 0.85 * sum(scores[b] * w / strength[b] for b, w in shared.items())
+            product: 0.15 / len(partners)
+            + 0.85 * sum(scores[b] * w / strength[b] for b, w in shared.items())
             for product, shared in partners.items()
         }
-    expected = [(p, len(partners[p]), strength[p], pytest.approx(scores[p], rel=0.005)) for p in sorted(scores)]
+    expected = [
+        (product, len(partners[product]), strength[product], pytest.approx(score, rel=0.005))
+        for product, score in sorted(scores.items())
+    ]
     assert sorted(rows(reports.product_copurchase_rank(spark, any_extract))) == expected
 
 
@@ -122,7 +128,8 @@ def test_causes_of_lateness_are_the_planted_ones(spark, extract):
         chance += 0.12 * (month == 12)
         bought = at(f"2023-{month:02d}-10")
         delivered = bought + timedelta(days=12 if rng.random() < chance else 5)
-        orders.append((f"o{number}", state, None, bought, None, None, delivered, bought + timedelta(days=9)))
+        promised = bought + timedelta(days=9)
+        orders.append((f"o{number}", state, None, bought, None, None, delivered, promised))
         items.append((f"o{number}", 1, "p", f"s{seller}"))
     source = extract(
         orders=orders,

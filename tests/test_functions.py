@@ -15,7 +15,8 @@ from tests.building import at
 @pytest.fixture
 def evaluate(spark):
     def run(expression, schema, *rows):
-        return [value for (value,) in spark.createDataFrame(rows, schema).select(expression).collect()]
+        results = spark.createDataFrame(rows, schema).select(expression)
+        return [value for (value,) in results.collect()]
 
     return run
 
@@ -43,7 +44,8 @@ def test_clock_hours_ignore_the_session_zone(evaluate):
 
 
 def test_a_date_range_covers_both_days_wholly(evaluate):
-    moments = ["2020-01-30 23:59:59.999999", "2020-01-31", "2020-01-31 23:59:59.999999", "2020-02-01"]
+    last = "23:59:59.999999"
+    moments = [f"2020-01-30 {last}", "2020-01-31", f"2020-01-31 {last}", "2020-02-01"]
     rows = [(at(moment),) for moment in moments]
     day = date(2020, 1, 31)
     inside = evaluate(times.within_dates("t", day, day), "t timestamp_ntz", *rows)
@@ -105,5 +107,7 @@ def test_city_spellings_become_one(evaluate):
 
 def test_great_circle_distances(evaluate):
     distance = places.great_circle_km(F.lit(0.0), F.lit(0.0), "lat", "lng")
-    km = evaluate(distance, "lat double, lng double", (0.0, 0.0), (1.0, 0.0), (0.0, 180.0), (None, 1.0))
+    km = evaluate(
+        distance, "lat double, lng double", (0.0, 0.0), (1.0, 0.0), (0.0, 180.0), (None, 1.0)
+    )
     assert km == [0.0, pytest.approx(111.195, abs=1e-3), pytest.approx(20015.087, abs=1e-3), None]

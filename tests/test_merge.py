@@ -41,7 +41,9 @@ def test_batches_in_any_order_give_the_same_table_and_report(spark, awkward, ext
     merger = OrderMerger(Warehouse(spark, tmp_path))
     assert_matches_sql(merger.warehouse.orders, awkward, spec_sql("merge_order_updates"))
     assert_rows(merger.monthly_report(), reports.orders_over_time(spark, str(tmp_path)))
-    invalid = "SELECT update_id FROM shop_order_updates EXCEPT SELECT update_id FROM ${valid_updates}"
+    invalid = """
+        SELECT update_id FROM shop_order_updates EXCEPT SELECT update_id FROM ${valid_updates}
+    """
     quarantined = merger.quarantine.read().where("reason IS NOT NULL").select("update_id")
     assert_rows(quarantined, query(awkward, expand(invalid)))
 
@@ -67,7 +69,9 @@ def test_an_older_update_never_undoes_a_newer_one(spark, extract, tmp_path):
 
 
 @pytest.mark.parametrize("step", ["_replace_months", "_recount_months", "_extend_ledger"])
-def test_the_next_run_finishes_a_merge_that_was_cut_short(spark, extract, tmp_path, monkeypatch, step):
+def test_the_next_run_finishes_a_merge_that_was_cut_short(
+    spark, extract, tmp_path, monkeypatch, step
+):
     source = extract(orders=ORDERS, order_updates=UPDATES)
     with monkeypatch.context() as broken:
         broken.setattr(OrderMerger, step, lambda *_: 1 / 0)

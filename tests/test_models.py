@@ -102,11 +102,15 @@ def test_outcomes_that_are_held_out_do_not_reach_the_predictions(spark, awkward,
     later = {row[0] for row in tables["orders"] if after_cutoff(row[3])}
     altered = {
         "orders": [
-            (*row[:2], "lost", row[3], None, None, at("2024-12-24"), row[7]) if row[0] in later else row
+            (*row[:2], "lost", row[3], None, None, at("2024-12-24"), row[7])
+            if row[0] in later
+            else row
             for row in tables["orders"]
         ],
         "payments": [row for row in tables["payments"] if row[0] not in later],
-        "order_items": [(*row[:6], 99) if after_cutoff(row[4]) else row for row in tables["order_items"]],
+        "order_items": [
+            (*row[:6], 99) if after_cutoff(row[4]) else row for row in tables["order_items"]
+        ],
         "reviews": [
             (*row[:2], 6 - row[2], *row[3:]) if after_cutoff(row[5]) and row[2] else row
             for row in tables["reviews"]
@@ -126,14 +130,20 @@ def test_outcomes_that_are_held_out_do_not_reach_the_predictions(spark, awkward,
 
 @pytest.mark.parametrize(
     ("name", "least"),
-    [("late_delivery_risk", 0.72), ("repeat_purchase_propensity", 0.73), ("review_complaint_model", 0.78)],
+    [
+        ("late_delivery_risk", 0.72),
+        ("repeat_purchase_propensity", 0.73),
+        ("review_complaint_model", 0.88),
+    ],
 )
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_probabilities_separate_the_outcomes(spark, supplied, name, least, scale):
     assert area_under_curve(getattr(models, name)(spark, supplied(scale))) >= least
 
 
-@pytest.mark.parametrize(("name", "most"), [("delivery_days_model", 0.8), ("freight_value_model", 0.75)])
+@pytest.mark.parametrize(
+    ("name", "most"), [("delivery_days_model", 0.8), ("freight_value_model", 0.75)]
+)
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_estimates_beat_the_best_constant(spark, supplied, name, most, scale):
     result = getattr(models, name)(spark, supplied(scale)).toPandas()
@@ -144,7 +154,7 @@ def test_estimates_beat_the_best_constant(spark, supplied, name, most, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_many_held_out_categories_are_found(spark, supplied, scale):
     known = models.product_category_model(spark, supplied(scale)).toPandas().dropna()
-    assert (known.actual_category == known.predicted_category).mean() >= 0.4
+    assert (known.actual_category == known.predicted_category).mean() >= 0.5
 
 
 def test_a_single_known_category_is_suggested_for_everything(spark, extract):
@@ -155,12 +165,18 @@ def test_a_single_known_category_is_suggested_for_everything(spark, extract):
 def test_a_complaint_is_recognised_in_any_case_and_anywhere_in_the_text(spark, extract):
     # Made-up review texts.
     examples = [(1, "broken box"), (5, "lovely box")] * 5
-    tests = {"plain": "broken", "shouted": "  BROKEN ", "buried": "box " * 9000 + "broken", "good": "lovely"}
-    source = extract(
-        reviews=[(f"r{n}", "o", score, None, text, "2023-01-01") for n, (score, text) in enumerate(examples)]
-        + [(name, "o", None, None, text, "2024-01-01") for name, text in tests.items()]
-    )
-    chance = dict(models.review_complaint_model(spark, source).select("review_id", "probability").collect())
+    messages = {
+        "plain": "broken",
+        "shouted": "  BROKEN ",
+        "buried": "box " * 9000 + "broken",
+        "good": "lovely",
+    }
+    earlier = [
+        (f"r{n}", "o", score, None, text, "2023-01-01") for n, (score, text) in enumerate(examples)
+    ]
+    later = [(name, "o", None, None, text, "2024-01-01") for name, text in messages.items()]
+    scored = models.review_complaint_model(spark, extract(reviews=earlier + later))
+    chance = dict(scored.select("review_id", "probability").collect())
     assert chance["plain"] == chance["shouted"] == pytest.approx(chance["buried"])
     assert chance["good"] < 0.5 < chance["plain"]
 
@@ -195,7 +211,8 @@ def test_the_forecast_repeats_a_steady_week_and_ignores_the_future(spark, extrac
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_compact(spark, supplied, scale):
     result = models.customer_segments(spark, supplied(scale))
-    assert_rows(result.drop("segment"), [row[:4] for row in query(supplied(scale), spec_sql("customer_rfm_scores"))])
+    scores = query(supplied(scale), spec_sql("customer_rfm_scores"))
+    assert_rows(result.drop("segment"), [row[:4] for row in scores])
     customers = result.toPandas()
     logs = np.log1p(customers.iloc[:, 1:4].astype(float).clip(lower=0).to_numpy())
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
@@ -208,7 +225,8 @@ def test_zones_are_compact(spark, supplied, scale):
     points, weights = sites[["lat", "lng"]].to_numpy(), sites.customers.to_numpy()
     assert_compact(points, weights, sites.zone.to_numpy(), 12, 0.2)
     for _, zone in sites.groupby("zone"):
-        assert zone.centre_lat.tolist() == pytest.approx([np.average(zone.lat, weights=zone.customers)] * len(zone))
+        centre = np.average(zone.lat, weights=zone.customers)
+        assert zone.centre_lat.tolist() == pytest.approx([centre] * len(zone))
 
 
 def test_zones_do_not_depend_on_partitioning(spark, supplied, settings):
@@ -238,19 +256,25 @@ def test_recommendations_match_scoring_every_product(spark, monkeypatch, short_h
     monkeypatch.setattr(recommendations, "SHORT_HISTORY", short_history)
     rng = random.Random(11)
     category = {f"p{n:03d}": rng.choice(["all", "a", "b", None]) for n in range(300)}
-    owned = {f"c{n}": set(rng.choices(list(category), range(300, 0, -1), k=rng.randint(1, 7))) for n in range(200)}
+    owned = {
+        f"c{n}": set(rng.choices(list(category), range(300, 0, -1), k=rng.randint(1, 7)))
+        for n in range(200)
+    }
     owned |= {"nearly all": set(list(category)[4:]), "all": set(category)}
     history = [(customer, p, category[p]) for customer, products in owned.items() for p in products]
     buyers, in_category = Counter(row[1] for row in history), Counter(row[2] for row in history)
 
     def score(customer, product):
-        mine = sum(category[p] == category[product] for p in owned[customer]) if category[product] else 0
+        kind = category[product]
+        mine = sum(category[p] == kind for p in owned[customer]) if kind else 0
         pull = mine / len(owned[customer]) * 0.25
-        return buyers[product] / len(history) * 0.75 + buyers[product] / in_category[category[product]] * pull
+        return buyers[product] / len(history) * 0.75 + buyers[product] / in_category[kind] * pull
 
     expected = []
     for customer, products in owned.items():
-        scored = sorted((-score(customer, product), product) for product in category.keys() - products)
+        scored = sorted(
+            (-score(customer, product), product) for product in category.keys() - products
+        )
         expected += [(customer, rank, product) for rank, (_, product) in enumerate(scored[:10], 1)]
     table = spark.createDataFrame(history, "customer_id string, product_id string, category string")
     assert_rows(recommendations.recommend(table, loyalty=0.25), expected)

@@ -13,7 +13,7 @@ from marketloom.operators import baskets, ordered
 from marketloom.operators.components import connected_components
 from marketloom.operators.distributions import equal_width_bins, kernel_density
 from marketloom.operators.joins import counted_join, lookup
-from marketloom.operators.quantiles import summarize
+from marketloom.operators.quantiles import medians, summarize
 from marketloom.operators.ranking import without_empty_last_period
 from tests.comparing import assert_rows, rows
 
@@ -21,20 +21,24 @@ from tests.comparing import assert_rows, rows
 def test_a_lookup_keeps_every_row_and_never_matches_null(spark):
     facts = spark.createDataFrame([("a",), ("a",), ("",), (None,), ("z",)], "key string")
     table = spark.createDataFrame([("a", 1), ("", 2), (None, 3)], "key string, value int")
-    assert_rows(lookup(facts, table, "key"), [("a", 1), ("a", 1), ("", 2), (None, None), ("z", None)])
-    assert_rows(lookup(facts, table, "key", "inner"), [("a", 1), ("a", 1), ("", 2)])
+    matched = [("a", 1), ("a", 1), ("", 2)]
+    assert_rows(lookup(facts, table, "key"), [*matched, (None, None), ("z", None)])
+    assert_rows(lookup(facts, table, "key", "inner"), matched)
 
 
 def test_a_counted_join_does_not_multiply_a_key_that_is_hot_on_both_sides(spark):
     hot = spark.range(200_000).select(F.lit("hot").alias("key"))
-    assert_rows(counted_join(hot, hot, "key").agg(F.count("*"), F.sum("matches")), [(200_000, 4 * 10**10)])
+    assert_rows(
+        counted_join(hot, hot, "key").agg(F.count("*"), F.sum("matches")), [(200_000, 4 * 10**10)]
+    )
 
 
 @pytest.mark.parametrize("split", [False, True])
 def test_group_scans_match_a_loop(spark, as_on_a_cluster, split):
     rng = random.Random(1)
+    values = [None, *range(-5, 9)]
     data = [
-        (rng.choice(["hot", "hot", "hot", None, f"k{step % 40}"]), step, rng.choice([None, *range(-5, 9)]))
+        (rng.choice(["hot", "hot", "hot", None, f"k{step % 40}"]), step, rng.choice(values))
         for step in range(400)
     ]
     folds = {
@@ -57,6 +61,23 @@ def test_group_scans_match_a_loop(spark, as_on_a_cluster, split):
     assert_rows(ordered.scan_groups(table, ["key"], [F.desc("step")], folds, split), expected)
 
 
+@pytest.mark.parametrize(
+    ("hot_key", "hot_rows"), [("hot", 100_001), (None, 100_001), ("hot", 9000)]
+)
+def test_a_group_is_found_to_be_large_above_the_limit(spark, hot_key, hot_rows):
+    key = F.when(F.col("id") < hot_rows, hot_key).otherwise(F.col("id").cast("string"))
+    table = spark.range(300_000).select(key.alias("key"))
+    assert ordered.has_large_group(table, "key") == (hot_rows > ordered.LARGE_GROUP_ROWS)
+
+
+@pytest.mark.parametrize("limit", [1, 100_000])
+def test_medians_are_the_same_on_both_routes(spark, monkeypatch, limit):
+    monkeypatch.setattr(ordered, "LARGE_GROUP_ROWS", limit)
+    data = [("a", 1.0, 7.0), ("a", 2.0, 7.0), ("a", 3.0, 7.0), ("a", 10.0, 0.0), (None, -4.0, 5.0)]
+    table = spark.createDataFrame(data, "key string, x double, y double")
+    assert_rows(medians(table, "key", ["x", "y"]), [("a", 4, 2.5, 7.0), (None, 1, -4.0, 5.0)])
+
+
 def test_summaries_are_exact_and_skip_what_is_not_a_number(spark, as_on_a_cluster):
     rng = random.Random(2)
     values = [rng.choice([0.0, 1e9 + rng.random()]) for _ in range(500)]
@@ -101,18 +122,26 @@ def test_components_follow_long_chains_cycles_and_hubs(spark):
         ("alone", None),
     ]
     found = connected_components(spark.createDataFrame(edges, "a string, b string"), "a", "b")
-    assert_rows(found, [(n, min(part)) for part in (chain, ring, star) for n in part if n != min(part)])
+    assert_rows(
+        found, [(n, min(part)) for part in (chain, ring, star) for n in part if n != min(part)]
+    )
 
 
-@pytest.fixture
-def shopping(spark, monkeypatch):
+@pytest.fixture(params=["whole", "tiled"])
+def shopping(request, spark, monkeypatch):
     """Baskets with large overlapping ones and a detached star, and the weight of every pair."""
-    monkeypatch.setattr(baskets, "TILE_ITEMS", 8)
+    if request.param == "tiled":
+        monkeypatch.setattr(baskets, "TILE_ITEMS", 8)
+        monkeypatch.setattr(ordered, "LARGE_GROUP_ROWS", 8)
     rng = random.Random(5)
-    contents = [rng.sample(range(90), size) for size in [70, 40, 40, *rng.choices(range(1, 5), k=80)]]
+    contents = [
+        rng.sample(range(90), size) for size in [70, 40, 40, *rng.choices(range(1, 5), k=80)]
+    ]
     contents += [[100, leaf] for leaf in range(101, 108)] + [[200]]
     data = [(f"b{number}", f"i{item}") for number, items in enumerate(contents) for item in items]
-    table = spark.createDataFrame([*data, *data[:9], (None, "i1"), ("b1", None)], "b string, i string")
+    table = spark.createDataFrame(
+        [*data, *data[:9], (None, "i1"), ("b1", None)], "b string, i string"
+    )
     weights = Counter(
         (f"i{a}", f"i{b}") for items in contents for a, b in itertools.permutations(items, 2)
     )
@@ -137,7 +166,9 @@ def test_page_rank_solves_its_equation(shopping):
         strength[item] += weight
     items = sorted(strength)
     step = np.array([[weights[a, b] / strength[b] for b in items] for a in items])
-    exact = np.linalg.solve(np.eye(len(items)) - 0.85 * step, np.full(len(items), 0.15 / len(items)))
+    exact = np.linalg.solve(
+        np.eye(len(items)) - 0.85 * step, np.full(len(items), 0.15 / len(items))
+    )
 
     ranked = sorted(rows(baskets.page_rank(members)))
     assert [row[:2] for row in ranked] == sorted(strength.items())

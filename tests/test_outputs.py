@@ -11,7 +11,7 @@ import pytest
 from marketloom import plans, reports
 from marketloom.plans.history import as_of
 from marketloom.specs import spec_sql
-from tests.building import at, update
+from tests.building import at, awkward_tables, land_order_files, update
 from tests.comparing import assert_matches_sql, assert_rows, query, rows
 
 
@@ -24,7 +24,9 @@ def exported(folder):
     return [parts[0][0], *(row for part in parts for row in part[1:])]
 
 
-def test_exports_keep_their_order_and_are_replaced(spark, awkward, empty, tmp_path, as_on_a_cluster, caplog):
+def test_exports_keep_their_order_and_are_replaced(
+    spark, awkward, empty, tmp_path, as_on_a_cluster, caplog
+):
     caplog.set_level(logging.INFO, "marketloom")
     plans.export_reports(spark, awkward, str(tmp_path))
     report = reports.orders_over_time(spark, awkward)
@@ -87,6 +89,12 @@ def test_bad_lines_are_quarantined_once_with_a_reason(spark, awkward, tmp_path):
     )
 
 
+def test_order_files_are_also_read_from_a_folder(spark, awkward, tmp_path):
+    land_order_files(tmp_path, awkward_tables(seed=7)["order_files"])
+    for job in (plans.ingest_order_files, plans.order_file_audit):
+        assert_matches_sql(job(spark, str(tmp_path)), awkward, spec_sql(job.__name__))
+
+
 def test_very_long_lines_are_parsed_whole(spark, extract):
     status = 'a "b", ' * 50_000
     quoted = status.replace('"', '""')
@@ -120,7 +128,10 @@ def test_one_month_of_the_mart_can_be_read_alone(spark, awkward, extract, tmp_pa
 
 def test_a_sample_holds_whole_orders(spark, any_extract, tmp_path):
     tables = ("orders", "order_items", "payments", "reviews")
-    counts = [Counter(dict(query(any_extract, f"SELECT order_id, count(*) FROM shop_{t} GROUP BY 1"))) for t in tables]
+    counts = [
+        Counter(order for (order,) in query(any_extract, f"SELECT order_id FROM shop_{table}"))
+        for table in tables
+    ]
     known = counts[0].keys() - {None}
     summary = rows(plans.sample_orders(spark, any_extract, str(tmp_path)))
     chosen = {row[0] for row in summary}

@@ -34,7 +34,9 @@ def test_a_hot_key_is_split_when_it_is_looked_up(spark, plan, settings, how):
         }
     )
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).cast("string").alias("key")
-    facts = spark.range(60_000, numPartitions=8).select(key, F.md5(F.col("id").cast("string")).alias("load"))
+    facts = spark.range(60_000, numPartitions=8).select(
+        key, F.md5(F.col("id").cast("string")).alias("load")
+    )
     table = one_per_key(facts.withColumnRenamed("load", "value"), "key", "value")
     joined = lookup(facts, table, "key", how).groupBy("key").agg(F.max("load"), F.max("value"))
     joined.collect()
@@ -53,6 +55,10 @@ def test_a_hot_key_is_split_when_it_is_looked_up(spark, plan, settings, how):
         reports.products_bought_together,
         reports.seller_scorecard,
         reports.zip_prefix_locations,
+        reports.delivery_survival,
+        reports.revenue_bridge,
+        reports.seller_payouts,
+        quality.price_outliers,
         quality.value_counts,
         plans.order_file_audit,
     ],

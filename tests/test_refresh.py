@@ -59,14 +59,18 @@ def test_the_warehouse_holds_every_row_and_value(spark, any_extract, tmp_path):
 
 
 def test_a_refresh_registers_views_and_warns_of_undelivered_orders(spark, extract, caplog):
-    plans.write_warehouse(spark, extract(orders=[("o1",), ("o2",)], payments=[("o1", 1, "card", 1, 5)]))
+    plans.write_warehouse(
+        spark, extract(orders=[("o1",), ("o2",)], payments=[("o1", 1, "card", 1, 5)])
+    )
     assert all(spark.catalog.tableExists(name) for name in QUERYABLE_NAMES)
     paid = spark.sql("SELECT order_id, payment_value FROM orders_transformed")
     assert_rows(paid, [("o1", 5), ("o2", None)])
     assert "2 orders have not been delivered" in caplog.text
 
 
-def test_a_failed_refresh_turns_readers_away_until_it_is_rerun(spark, extract, tmp_path, monkeypatch):
+def test_a_failed_refresh_turns_readers_away_until_it_is_rerun(
+    spark, extract, tmp_path, monkeypatch
+):
     plans.build_warehouse(spark, extract(orders=[("old", "c", None, "2020-01-01")]), str(tmp_path))
     newer = extract(orders=[("new", "c", None, "2021-05-01")])
 
@@ -97,21 +101,37 @@ def test_raw_csv_loads_with_the_declared_types(spark, awkward, raw_csv):
     assert_rows(plans.load_raw_bundle(spark, raw_csv), expected)
 
 
-def test_a_refresh_from_csv_keeps_extra_columns_and_reports_bad_values(spark, extract, tmp_path, caplog):
+def test_a_refresh_from_csv_keeps_extra_columns_and_reports_bad_values(
+    spark, extract, tmp_path, caplog
+):
     folder = extract()
     header = ",".join(["gift", *schemas.ORDERS.types])
     with open(f"{folder}/own name.csv", "w", encoding="utf-8") as stream:
         stream.write(f"{header}\nyes,007,c1,NA,2024-01-01 10:00:00,soon,,2024-01-03 10:00:00,\n")
-    plans.build_warehouse(spark, Extract(spark, folder, {"shop_orders": "own name.csv"}), str(tmp_path))
+    plans.build_warehouse(
+        spark, Extract(spark, folder, {"shop_orders": "own name.csv"}), str(tmp_path)
+    )
     stored = Warehouse(spark, tmp_path).orders
-    assert_rows(stored.select("gift", "order_id", "order_status", "delivery_time_days"), [("yes", "007", None, 2)])
+    columns = ["gift", "order_id", "order_status", "delivery_time_days"]
+    assert_rows(stored.select(*columns), [("yes", "007", None, 2)])
     assert "{'order_approved_at': 1}" in caplog.text
 
 
+def test_a_refresh_converts_parquet_of_other_types(spark, extract, tmp_path):
+    folder = extract()
+    columns = "order_id int, payment_value double, bank string"
+    spark.createDataFrame([(7, 19.95, "own")], columns).write.parquet(f"{folder}/paid.parquet")
+    source = Extract(spark, folder, {"shop_payments": "paid.parquet"})
+    plans.write_warehouse(spark, source, str(tmp_path))
+    assert_rows(Warehouse(spark, tmp_path).payments, [("7", Decimal("19.95"), "own")])
+
+
 def test_the_product_dimension_is_replaced_in_its_own_folder(spark, awkward, raw_csv, tmp_path):
     from_parquet = plans.build_product_dimension(spark, awkward, str(tmp_path))
     columns, expected = from_parquet.columns, from_parquet.collect()
-    assert_rows(plans.build_product_dimension(spark, raw_csv, str(tmp_path)).select(*columns), expected)
+    assert_rows(
+        plans.build_product_dimension(spark, raw_csv, str(tmp_path)).select(*columns), expected
+    )
     (tmp_path / "orders_fact").mkdir()
     with pytest.raises(ValueError, match="is a warehouse"):
         plans.build_product_dimension(spark, awkward, str(tmp_path))

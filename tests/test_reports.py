@@ -89,7 +89,9 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def warehouse(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("warehouse"))
-    plans.write_warehouse(spark, write_extract(tmp_path_factory.mktemp("shop"), **SMALL_SHOP), folder)
+    plans.write_warehouse(
+        spark, write_extract(tmp_path_factory.mktemp("shop"), **SMALL_SHOP), folder
+    )
     return folder
 
 
@@ -106,7 +108,9 @@ def test_the_monthly_trend_is_filtered_only_by_two_dates(spark, warehouse):
 
 
 def test_the_length_of_a_ranking_is_an_option(spark, warehouse):
-    assert_rows(reports.seller_performance(spark, warehouse, k=2), EXPECTED["seller_performance"][:2])
+    assert_rows(
+        reports.seller_performance(spark, warehouse, k=2), EXPECTED["seller_performance"][:2]
+    )
 
 
 def test_retention_can_count_by_another_key(spark):

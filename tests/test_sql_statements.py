@@ -16,8 +16,11 @@ SPLITTING = [
     "fulfilment_stage_durations",
     "numeric_summary_stats",
     "order_status_history",
+    "price_outliers",
     "product_revenue_concentration",
+    "products_bought_together",
     "repurchase_intervals",
+    "seller_payouts",
     "zip_prefix_locations",
 ]
 

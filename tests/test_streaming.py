@@ -10,7 +10,7 @@ from marketloom.sources import batch_table
 from marketloom.sources.batch_table import BatchTable
 from marketloom.specs import spec_sql
 from marketloom.streaming.runner import Pace, StreamJob
-from tests.building import at, awkward_tables, file_lines, land, update
+from tests.building import at, awkward_tables, file_lines, land, land_order_files, update
 from tests.comparing import assert_matches_sql, assert_rows
 
 FEEDS = {
@@ -67,7 +67,8 @@ def test_batching_order_and_restarts_do_not_matter(spark, awkward, tmp_path, mon
 
 def test_a_late_order_joins_two_sessions(spark, tmp_path):
     def buy(*moments):
-        land(tmp_path, orders=[(f"o {moment}", "c", None, f"2024-01-0{moment}") for moment in moments])
+        orders = [(f"o {moment}", "c", None, f"2024-01-0{moment}") for moment in moments]
+        land(tmp_path, orders=orders)
         return streaming.stream_purchase_sessions(spark, str(tmp_path), str(tmp_path))
 
     assert buy("1 23:00", "1 23:30", "2 00:30", "2 01:00:00.000001").count() == 3
@@ -78,14 +79,17 @@ def test_a_late_order_joins_two_sessions(spark, tmp_path):
 
 def test_alerts_are_raised_by_the_clock_and_withdrawn_by_updates(spark, tmp_path):
     def promise(number, changed, order, due, status="shipped", delivered=None):
-        return update(number, changed, "upsert", order, "c", status, None, None, None, delivered, due)
+        return update(
+            number, changed, "upsert", order, "c", status, None, None, None, delivered, due
+        )
 
     def alerts(*updates):
         land(tmp_path, order_updates=updates)
         listed = streaming.stream_overdue_alerts(spark, str(tmp_path), str(tmp_path))
         return dict(listed.select("order_id", "overdue_days").collect())
 
-    assert alerts(*[promise(n, "2024-07-01", order, "2024-07-05") for n, order in enumerate("abcde")]) == {}
+    promises = [promise(n, "2024-07-01", order, "2024-07-05") for n, order in enumerate("abcde")]
+    assert alerts(*promises) == {}
     assert alerts(update(10, "2024-07-07", "delete", "unrelated")) == dict.fromkeys("abcde", 2)
     assert alerts(
         promise(11, "2024-07-06", "a", "2024-07-05", delivered="2024-07-06"),
@@ -113,11 +117,13 @@ def test_a_review_replaces_the_unreviewed_row(spark, tmp_path):
 
 
 def test_invalid_updates_are_quarantined_once(spark, tmp_path):
+    invalid = [update(1, None, "upsert", "o"), update(2, "2024-07-01", "drop", "o")]
     for _ in range(2):
-        land(tmp_path, order_updates=[update(1, None, "upsert", "o"), update(2, "2024-07-01", "drop", "o")])
+        land(tmp_path, order_updates=invalid)
         assert streaming.stream_current_orders(spark, str(tmp_path), str(tmp_path)).isEmpty()
     quarantine = BatchTable(spark, f"{tmp_path}/current_orders/quarantine", ["update_id"]).read()
-    assert_rows(quarantine.select("update_id", "reason"), [(1, "missing_changed_at"), (2, "unknown_action")])
+    reasons = [(1, "missing_changed_at"), (2, "unknown_action")]
+    assert_rows(quarantine.select("update_id", "reason"), reasons)
 
 
 def test_a_file_that_lands_again_is_not_loaded_again(spark, tmp_path):
@@ -128,6 +134,15 @@ def test_a_file_that_lands_again_is_not_loaded_again(spark, tmp_path):
     assert_rows(quarantine, [("a.csv", 3, "o2,extra", "wrong_field_count")])
 
 
+def test_order_files_are_loaded_as_they_land_in_a_folder(spark, awkward, tmp_path):
+    source, output = tmp_path / "landing zone", str(tmp_path / "output")
+    first, *others = in_three_deliveries("order_files", awkward_tables(seed=7)["order_files"])
+    for lines in (first, others[0] + others[1]):
+        land_order_files(source, lines)
+        loaded = streaming.stream_order_file_ingest(spark, str(source), output, Pace(1))
+    assert_matches_sql(loaded, awkward, spec_sql("stream_order_file_ingest"))
+
+
 def test_a_batch_table_matches_a_dictionary_and_stays_compact(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), ["key"], "key int, value int")
     rng, expected = random.Random(10), {}
@@ -143,6 +158,7 @@ def test_a_batch_table_matches_a_dictionary_and_stays_compact(spark, tmp_path):
         assert_rows(table.read(before=batch), before.items())
     assert len(table.live_folders()) == 3
 
-    spark.createDataFrame([(1, 99)], "key int, value int").write.parquet(f"{tmp_path}/batch-00000007")
+    unfinished = spark.createDataFrame([(1, 99)], "key int, value int")
+    unfinished.write.parquet(f"{tmp_path}/batch-00000007")
     assert table.next_batch() == 7
     assert_rows(table.read(), expected.items())

@@ -15,7 +15,9 @@ def by_subject(findings):
 
 
 def test_nan_is_missing_and_blank_text_is_not(spark):
-    table = spark.createDataFrame([(1.0, ""), (float("nan"), " "), (None, "NA")], "x double, `a.b` string")
+    table = spark.createDataFrame(
+        [(1.0, ""), (float("nan"), " "), (None, "NA")], "x double, `a.b` string"
+    )
     assert_rows(check_missing(table, "t"), [("t", "missing_values", "x", 2.0, "warning")])
     assert_rows(check_missing(table.drop("x"), "t"), [("t", "missing_values", "*", 0.0, "info")])
 
@@ -23,12 +25,16 @@ def test_nan_is_missing_and_blank_text_is_not(spark):
 def test_repeats_are_counted_by_key_or_by_whole_row(spark):
     data = [("a", 1), ("a", 1), ("a", 2), (None, 1), (None, 2), ("b", 1)]
     table = spark.createDataFrame(data, "key string, n int")
-    assert_rows(check_repeats(table, "t", ["key"]), [("t", "duplicate_rows", "key", 3.0, "warning")])
+    assert_rows(
+        check_repeats(table, "t", ["key"]), [("t", "duplicate_rows", "key", 3.0, "warning")]
+    )
     assert_rows(check_repeats(table, "t"), [("t", "duplicate_rows", "*", 1.0, "warning")])
 
 
 def test_inconsistent_and_null_flags_are_reported(spark):
-    findings = by_subject(check_features(spark.createDataFrame([(0, None, 0, 1), (4, 1, 1, 0)], FEATURES)))
+    findings = by_subject(
+        check_features(spark.createDataFrame([(0, None, 0, 1), (4, 1, 1, 0)], FEATURES))
+    )
     assert findings["late_not_delivered", "*"] == (1, "warning")
     assert findings["flag_distribution", "approved_flag=null"] == (1, "info")
     assert findings["summary", "approved_pct"] == (100, "info")
@@ -49,7 +55,8 @@ def test_a_missing_column_skips_only_the_checks_that_need_it(spark, tmp_path, ca
         "late_pct",
         "approved_pct",
     }
-    assert [record.levelname for record in caplog.records if "delivered_flag" in record.message] == ["ERROR"]
+    levels = [record.levelname for record in caplog.records if "delivered_flag" in record.message]
+    assert levels == ["ERROR"]
 
 
 @pytest.mark.parametrize("column", ["order_id", "late_delivery_flag", "delivery_time_days"])
