@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import lookup
+from marketloom.operators.joins import lookup, stack
 from marketloom.operators.ordered import has_large_group
 from marketloom.runtime import Generations, cached, materialize
 
@@ -98,50 +98,51 @@ def page_rank(
     generations = Generations(members.sparkSession, "page-rank")
     nodes = generations.advance(
         shared.groupBy("item").agg(
-            F.sum(F.col("size") - 1).alias("strength"), F.max("size").alias("size")
+            F.count("*").alias("baskets"),
+            F.sum(F.col("size") - 1).alias("strength"),
+            F.max("size").alias("size"),
         )
     )
-    count, total_strength, largest = nodes.agg(
-        F.count("*"), F.sum("strength"), F.max("size")
-    ).first()
+    count, all_strength, largest = nodes.agg(F.count("*"), F.sum("strength"), F.max("size")).first()
     if count == 0:
         return nodes.select("item", "strength", F.lit(0.0).alias("score"))
 
+    # Every item pays into each of its baskets, and receives their pools less its own payments.
     teleport = (1 - damping) / count
-    start = F.col("strength") * (damping / total_strength) + teleport
-    score = F.col("received") * damping + teleport
+    payment = F.col("guess") / F.col("strength")
+    score = (F.col("pool") - payment * F.col("baskets")) * damping + teleport
     excess = F.max(F.abs(score - F.col("guess")) - score * tolerance).alias("excess")
-    state = nodes.select("item", "strength", start.alias("guess"), start.alias("earlier"))
+
+    start = F.col("strength") * (damping / all_strength) + teleport
+    state = nodes.drop("size").withColumns({"guess": start, "earlier": start})
+    sums = [F.sum(c).alias(c) for c in ("baskets", "strength", "guess", "earlier", "pool")]
     tiles = shared.withColumn("tile", _own_tile()).repartition("basket", "tile")
     with cached(tiles.sortWithinPartitions("basket", "tile")) as links:
         for weight in _chebyshev_weights(damping):
+            pools = _pools(links, state.select("item", payment.alias("payment")), largest)
             progress = Observation()
-            step = _spread_guesses(links, state, tiled=largest > TILE_ITEMS)
-            spread = generations.advance(step.observe(progress, excess))
+            step = stack([state, pools]).groupBy("item").agg(*sums).observe(progress, excess)
+            spread = generations.advance(step)
             if progress.get["excess"] <= 0:
                 break
             guess = F.col("earlier") + (score - F.col("earlier")) * weight
-            state = spread.withColumns({"guess": guess, "earlier": F.col("guess")}).drop("received")
+            state = spread.withColumns({"guess": guess, "earlier": F.col("guess")}).drop("pool")
     return spread.select("item", "strength", score.alias("score"))
 
 
-def _spread_guesses(links: DataFrame, state: DataFrame, tiled: bool) -> DataFrame:
-    """One PageRank step: append what each item has ``received`` of its partners' ``guess``.
+def _pools(links: DataFrame, payments: DataFrame, largest_basket: int) -> DataFrame:
+    """``item, pool``: for each basket of each item, the sum of all its members' payments.
 
-    Every item pays into each of its baskets and then receives the basket's total, less its own
-    payment. A window adds up each tile; only baskets of several tiles need a join.
+    A window adds up the baskets that fit in one tile. Larger ones are summed apart and joined back.
     """
-    paid = links.join(state, "item").withColumn("payment", F.col("guess") / F.col("strength"))
-    pooled = paid.withColumn("pool", F.sum("payment").over(Window.partitionBy("basket", "tile")))
-    if tiled:
-        large = paid.where(F.col("size") > TILE_ITEMS)
-        totals = large.groupBy("basket").agg(F.sum("payment").alias("pool"))
-        small = pooled.where(F.col("size") <= TILE_ITEMS)
-        pooled = small.unionByName(lookup(large, totals, "basket"))
-    received = F.sum(F.col("pool") - F.col("payment")).alias("received")
-    return pooled.groupBy("item").agg(
-        *[F.first(column).alias(column) for column in state.columns if column != "item"], received
-    )
+    fits = F.col("size") <= TILE_ITEMS
+    pool = F.sum("payment").over(Window.partitionBy("basket", "tile")).alias("pool")
+    pools = links.where(fits).join(payments, "item").select("item", pool)
+    if largest_basket <= TILE_ITEMS:
+        return pools
+    large = links.where(~fits)
+    totals = large.join(payments, "item").groupBy("basket").agg(F.sum("payment").alias("pool"))
+    return pools.union(lookup(large, totals, "basket").select("item", "pool"))
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:

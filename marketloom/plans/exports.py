@@ -133,13 +133,15 @@ def sql_query(
     statement: str = PAYMENTS_BY_STATUS,
     parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Run Spark SQL over the warehouse table names.
+    """Run a Spark SQL query over the warehouse table names.
 
     ``:name`` markers are bound to ``parameters`` as values, which cannot alter the statement.
     """
     mentioned = [name for name in QUERYABLE_NAMES if name in statement.lower()]
     open_shop(spark, source).register_views(mentioned)
-    return spark.sql(statement, args=dict(parameters or {}))
+    # Only a query parses inside parentheses, so no statement can change a table.
+    query = statement.strip().removesuffix(";")
+    return spark.sql(f"(\n{query}\n)", args=dict(parameters or {}))
 
 
 def export_query(

@@ -30,7 +30,7 @@ def top_earners(
     """The ``k`` entries of a dimension with the most ``total_revenue``, and their ``orders``.
 
     An entry that is listed twice earns twice, as in a plain join. Distinct orders are counted for
-    the winners only, which spares a shuffle of every item's order id.
+    the ``k`` broadcast winners only, which spares a shuffle of every item's order id.
     """
     group = [key, *attributes]
     earned = counted_join(revenue_per(items, key), dimension, key, *attributes).select(

@@ -1,10 +1,12 @@
 """Fixtures: one Spark session, the supplied datasets, and small extracts built by the tests."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from marketloom.runtime import concurrently
 from marketloom.session import build_session
 from tests.building import awkward_tables, write_extract
 
@@ -51,6 +53,24 @@ def any_extract(request, supplied):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def on_every_extract(spark, supplied, awkward, empty):
+    """Run ``check(session, folder)`` on the three kinds of input at once, which saves time.
+
+    Each has a session of its own, so that their views stay apart.
+    """
+    sessions = {folder: spark.newSession() for folder in (supplied("sf0.01"), awkward, empty)}
+
+    def attempt(check, folder):
+        try:
+            check(sessions[folder], folder)
+        except Exception as error:
+            error.add_note(f"The input was {folder}")
+            raise
+
+    return lambda check: concurrently(spark, [partial(attempt, check, f) for f in sessions])
+
+
 @pytest.fixture
 def extract(tmp_path_factory):
     """Write the given rows as an extract in which all other datasets are empty."""

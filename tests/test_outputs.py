@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.errors import ParseException
 
 from marketloom import plans, reports
 from marketloom.plans.history import as_of
@@ -49,6 +50,15 @@ def test_parameters_are_values_and_never_sql(spark, extract, tmp_path):
     assert exported(tmp_path / "mine") == [["the order"], ["o2"]]
 
 
+def test_any_query_runs_but_no_statement_that_writes(spark, extract, tmp_path):
+    source = extract(payments=[("o1",), ("o2",)])
+    statement = "WITH p AS (FROM payments_fact SELECT order_id) SELECT * FROM p ORDER BY 1 DESC;\n"
+    plans.export_query(spark, source, str(tmp_path), "mine", statement)
+    assert exported(tmp_path / "mine") == [["order_id"], ["o2"], ["o1"]]
+    with pytest.raises(ParseException):
+        plans.sql_query(spark, source, "INSERT INTO payments_fact SELECT * FROM payments_fact")
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "../other", "a/b"])
 def test_an_export_name_stays_inside_its_folder(spark, empty, tmp_path, name):
     with pytest.raises(ValueError, match="plain output name"):

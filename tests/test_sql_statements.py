@@ -26,8 +26,11 @@ SPLITTING = [
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, any_extract, name):
-    assert_matches_sql(JOBS[name](spark, any_extract), any_extract, spec_sql(name))
+def test_job_matches_its_statement(on_every_extract, name):
+    def check(spark, folder):
+        assert_matches_sql(JOBS[name](spark, folder), folder, spec_sql(name))
+
+    on_every_extract(check)
 
 
 @pytest.mark.parametrize("name", SPLITTING)
