@@ -9,13 +9,14 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 from types import UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 from marketloom import models, plans, quality, recipes, reports, streaming
+from marketloom.runtime import scratch_scope
 from marketloom.session import build_session
 from marketloom.sources.csv_files import write_csv
 from marketloom.sources.shop import Extract
@@ -26,6 +27,7 @@ SHOWN_ROWS = 40
 
 _OPTION_PARSERS = {
     date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
     Mapping: json.loads,
     Pace: lambda text: Pace(**json.loads(text)),
 }
@@ -53,11 +55,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.pop(name) for name in ("job", "source", "master", "file_names", "csv")
     )
     spark = build_session(master)
-    result = job(spark, Extract(spark, source, file_names) if file_names else source, **options)
-    if csv:
-        write_csv(result, f"{csv}/{job.__name__}")
-    else:
-        result.show(SHOWN_ROWS, truncate=False)
+    with scratch_scope():
+        result = job(spark, Extract(spark, source, file_names) if file_names else source, **options)
+        if csv:
+            write_csv(result, f"{csv}/{job.__name__}")
+        else:
+            result.show(SHOWN_ROWS, truncate=False)
 
 
 def _describe(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:

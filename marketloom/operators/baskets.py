@@ -95,7 +95,7 @@ def page_rank(
     acceleration (Golub and Varga, 1961) and cuts the passes to about a third.
     """
     shared = members.where(F.col("size") > 1)
-    generations = Generations(members.sparkSession, "page-rank")
+    generations = Generations()
     nodes = generations.advance(
         shared.groupBy("item").agg(
             F.count("*").alias("baskets"),

@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
 
     Roots themselves, and nodes without an edge to another node, have no row.
     """
-    generations = Generations(edges.sparkSession, "components")
+    generations = Generations()
     links = generations.advance(
         edges.where(F.col(source) != F.col(target))
         .select(F.greatest(source, target).alias("node"), F.least(source, target).alias("root"))

@@ -9,7 +9,7 @@ from marketloom.plans.exports import (
     export_reviews_csv,
     sql_query,
 )
-from marketloom.plans.history import order_status_history, status_transitions
+from marketloom.plans.history import order_status_history, orders_as_of, status_transitions
 from marketloom.plans.ingest import ingest_order_files, order_file_audit
 from marketloom.plans.marts import item_sales_mart, sample_orders
 from marketloom.plans.merge import incremental_orders_over_time, merge_order_updates
@@ -44,6 +44,7 @@ __all__ = [
     "order_features",
     "order_file_audit",
     "order_status_history",
+    "orders_as_of",
     "orders_transformed",
     "reload_cleaned_csv",
     "sample_orders",

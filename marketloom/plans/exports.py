@@ -1,6 +1,7 @@
 """Handing results to people and tools: CSV exports, analysis tables and dashboard panels."""
 
 import logging
+import re
 from collections.abc import Callable, Mapping
 from datetime import date
 from decimal import Decimal
@@ -23,6 +24,9 @@ from marketloom.sources.shop import QUERYABLE_NAMES, Shop, Source, open_shop
 
 logger = logging.getLogger(__name__)
 
+# What Spark leaves in the folder of a finished or interrupted CSV export.
+_EXPORT_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
+
 
 class Output(NamedTuple):
     """A report in a set of outputs, and the column whose sum stands for it in the manifest."""
@@ -154,6 +158,8 @@ def export_query(
 ) -> DataFrame:
     """Run an analyst's SQL, export the result as a named CSV and return it."""
     path = files.child(output or new_folder(spark, "exports"), name)
+    if not all(map(_EXPORT_FILE.fullmatch, files.list_names(spark, path))):
+        raise FileExistsError(f"{path} holds something other than an earlier export")
     return export_csv(sql_query(spark, source, statement, parameters), path)
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.times import HOUR, elapsed, wall_clock
+from marketloom.operators.enrich import with_delivery_features
+from marketloom.operators.joins import stack
 from marketloom.operators.ordered import (
     has_large_group,
     max_before,
@@ -14,13 +16,14 @@ from marketloom.operators.ordered import (
     sum_before,
     sum_of_group,
 )
-from marketloom.runtime import new_folder
+from marketloom.runtime import materialize, new_folder
 from marketloom.sources import files, schemas
-from marketloom.sources.change_feed import is_upsert, is_valid
+from marketloom.sources.change_feed import is_upsert, is_valid, winning_updates
 from marketloom.sources.parquet_files import replace_table
 from marketloom.sources.shop import Source, open_extract
 
 HISTORY_TABLE = "order_status_history"
+DEFAULT_MOMENT = datetime(2024, 8, 1)
 
 
 def status_periods(updates: DataFrame) -> DataFrame:
@@ -70,6 +73,14 @@ def as_of(history: DataFrame, moment: datetime) -> DataFrame:
     return history.where((F.col("valid_from") <= now) & not_over)
 
 
+def replay_until(orders: DataFrame, updates: DataFrame, moment: datetime) -> DataFrame:
+    """The order rows once all changes up to ``moment`` are applied, whenever those arrived."""
+    winners = materialize(winning_updates(updates.where(F.col("changed_at") <= wall_clock(moment))))
+    untouched = orders.join(winners, "order_id", "left_anti")
+    upserts = winners.where(is_upsert()).select(*schemas.ORDERS.types)
+    return with_delivery_features(stack([untouched, upserts]))
+
+
 def count_transitions(history: DataFrame) -> DataFrame:
     """How often each status ended in each other one or in a delete, and after how many hours.
 
@@ -106,3 +117,11 @@ def order_status_history(
 def status_transitions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Replace the status history, and show which ways orders take through it and how fast."""
     return count_transitions(order_status_history(spark, source, output))
+
+
+def orders_as_of(
+    spark: SparkSession, source: Source, moment: datetime = DEFAULT_MOMENT
+) -> DataFrame:
+    """The orders as they stood at a moment after the extract, to rerun a closed month's reports."""
+    extract = open_extract(spark, source)
+    return replay_until(extract.read(schemas.ORDERS), extract.read(schemas.ORDER_UPDATES), moment)

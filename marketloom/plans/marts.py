@@ -89,9 +89,9 @@ def sample_orders(
     chosen = in_sample(fraction, seed)
     orders = tables[schemas.ORDERS_FACT.name].where(chosen)
     samples = {schemas.ORDERS_FACT: orders}
+    order_ids = orders.select("order_id").distinct()
     for table in ORDER_DETAILS.values():
-        details = tables[table.name].where(chosen)
-        samples[table] = details.join(orders, "order_id", "left_semi").to(details.schema)
+        samples[table] = lookup(tables[table.name].where(chosen), order_ids, "order_id", "inner")
     stored = concurrently(
         spark,
         [

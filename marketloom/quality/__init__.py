@@ -14,7 +14,7 @@ from marketloom.quality.integrity import (
     orphan_references,
     payment_reconciliation,
 )
-from marketloom.quality.plausibility import label_drift, price_outliers
+from marketloom.quality.plausibility import label_drift, price_outliers, volume_anomalies
 from marketloom.quality.validation import (
     flag_distributions,
     late_implies_delivered,
@@ -45,4 +45,5 @@ __all__ = [
     "validate_order_features",
     "validate_tables",
     "value_counts",
+    "volume_anomalies",
 ]

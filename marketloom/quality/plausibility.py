@@ -1,6 +1,6 @@
-"""Values that are well-formed and still suspect: stray prices, and months unlike the others."""
+"""Values that are well-formed and still suspect: stray prices, unusual days and unusual months."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import percent
@@ -8,12 +8,16 @@ from marketloom.functions.times import month_text
 from marketloom.operators.enrich import product_categories, purchase_months, with_customer_state
 from marketloom.operators.joins import lookup, stack
 from marketloom.operators.quantiles import medians
+from marketloom.reports.orders import count_by_day
 from marketloom.runtime import materialize
 from marketloom.sources.shop import Shop, Source, open_shop
 
 # A price this many times above or below a product's median is taken for a slip.
 OUTLIER_FACTOR = 10
 
+COMPARED_WEEKS = 8
+UNUSUAL_DEVIATIONS = 4.0
+
 
 def find_stray_prices(items: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
     """The item rows whose price is not positive, or is far from the product's ``usual_price``.
@@ -83,6 +87,30 @@ def measure_drift(labels: DataFrame) -> DataFrame:
     )
 
 
+def find_unusual_days(daily: DataFrame, deviations: float = UNUSUAL_DEVIATIONS) -> DataFrame:
+    """The days of a gapless series whose ``orders`` are far from those of the same weekday.
+
+    The expectation is the median of the weeks before. Orders arrive at random, so a count's
+    ordinary spread is about its square root.
+    """
+    weekday = Window.partitionBy(F.weekday("purchase_date")).orderBy("purchase_date")
+    earlier = weekday.rowsBetween(-COMPARED_WEEKS, -1)
+    has_history = F.row_number().over(weekday) > COMPARED_WEEKS
+    expected = F.col("expected_orders")
+    return (
+        daily.select("purchase_date", "orders")
+        .withColumn("expected_orders", F.when(has_history, _median("orders", earlier)))
+        .withColumn("deviation", (F.col("orders") - expected) / F.sqrt(expected + 1))
+        .where(F.abs("deviation") >= deviations)
+    )
+
+
+def _median(column: str, frame: WindowSpec) -> Column:
+    """The median of a frame of ``COMPARED_WEEKS`` rows. Spark's own takes no frame."""
+    values = F.sort_array(F.collect_list(column).over(frame))
+    return (F.get(values, (COMPARED_WEEKS - 1) // 2) + F.get(values, COMPARED_WEEKS // 2)) / 2
+
+
 def price_outliers(spark: SparkSession, source: Source, factor: int = OUTLIER_FACTOR) -> DataFrame:
     """Items with an implausible price, which can lift a product to the top of a ranking."""
     return find_stray_prices(open_shop(spark, source).items, factor)
@@ -91,3 +119,10 @@ def price_outliers(spark: SparkSession, source: Source, factor: int = OUTLIER_FA
 def label_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Months whose mix of states, payment types or categories hints at a change in the source."""
     return measure_drift(dated_labels(open_shop(spark, source)))
+
+
+def volume_anomalies(
+    spark: SparkSession, source: Source, deviations: float = UNUSUAL_DEVIATIONS
+) -> DataFrame:
+    """Days with far more or far fewer orders than usual, such as a sale or a gap in the source."""
+    return find_unusual_days(count_by_day(open_shop(spark, source).orders), deviations)

@@ -9,7 +9,8 @@ from marketloom.functions.orders import PURCHASED_AT, price_with_freight
 from marketloom.functions.times import month_text
 from marketloom.operators.enrich import ENGLISH_CATEGORY, revenue_per
 from marketloom.operators.joins import MATCHES, counted_join
-from marketloom.operators.ranking import largest, without_empty_last_period
+from marketloom.operators.ranking import largest
+from marketloom.operators.series import without_empty_last_period
 from marketloom.plans.refresh import TRANSLATION_COLUMN
 from marketloom.reports.payments import payments_by_month
 from marketloom.reports.revenue import DASHBOARD_END, DASHBOARD_START

@@ -57,6 +57,7 @@ from marketloom.reports.retention import (
     repeat_customer_rate,
     repeat_purchase_rate,
     repeat_rate_by_person,
+    retention_by_lateness,
 )
 from marketloom.reports.revenue import (
     daily_revenue_trend,
@@ -65,7 +66,12 @@ from marketloom.reports.revenue import (
     revenue_cube,
     top_states,
 )
-from marketloom.reports.sellers import seller_performance, seller_rolling_revenue, seller_scorecard
+from marketloom.reports.sellers import (
+    seller_concentration,
+    seller_performance,
+    seller_rolling_revenue,
+    seller_scorecard,
+)
 
 __all__ = [
     "approx_customer_reach",
@@ -109,10 +115,12 @@ __all__ = [
     "repeat_purchase_rate",
     "repeat_rate_by_person",
     "repurchase_intervals",
+    "retention_by_lateness",
     "revenue_bridge",
     "revenue_by_category",
     "revenue_cube",
     "review_score_by_lateness",
+    "seller_concentration",
     "seller_payouts",
     "seller_performance",
     "seller_rolling_revenue",

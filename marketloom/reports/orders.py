@@ -10,6 +10,7 @@ from marketloom.functions.times import date_of, month_start, month_text
 from marketloom.operators.distributions import labelled_rows
 from marketloom.operators.enrich import with_customer_state
 from marketloom.operators.joins import one_per_key
+from marketloom.operators.series import fill_days
 from marketloom.runtime import materialize
 from marketloom.sources.shop import Source, open_shop
 
@@ -33,6 +34,16 @@ def count_by_month(orders: DataFrame) -> DataFrame:
     )
 
 
+def count_by_day(orders: DataFrame) -> DataFrame:
+    """``purchase_date, orders``: the distinct orders of every day from the first to the last."""
+    days = (
+        orders.where(F.isnotnull(PURCHASED_AT))
+        .groupBy(date_of(PURCHASED_AT).alias("purchase_date"))
+        .agg(F.count_distinct("order_id").alias("orders"))
+    )
+    return fill_days(days, "purchase_date", ["orders"])
+
+
 def count_funnel(orders: DataFrame) -> DataFrame:
     """Distinct orders, approved rows and delivered rows. No stage requires the one before."""
     return orders.agg(

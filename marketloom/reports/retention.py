@@ -1,18 +1,24 @@
 """Whether customers come back, counted by account, by person and by cohort."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import percent, rounded_ratio
-from marketloom.functions.orders import PURCHASED_AT
+from marketloom.functions.orders import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, is_late
 from marketloom.functions.times import month_number, month_start, month_text
-from marketloom.operators.joins import one_per_key
+from marketloom.operators.enrich import customer_purchases
+from marketloom.operators.joins import lookup, one_per_key
+from marketloom.runtime import materialize
 from marketloom.sources.shop import Source, open_shop
 
 # Captions of the two kinds of buyer.
 FIRST_TIME = "First-time"
 REPEAT = "Repeat"
 
+RETURN_DAYS = 90
+
 
 def orders_per_customer(orders: DataFrame, customer: str = "customer_id") -> DataFrame:
     """``order_count``, the rows with an order id, per customer. Null customers are one group.
@@ -79,6 +85,33 @@ def follow_cohorts(orders: DataFrame) -> DataFrame:
     )
 
 
+def returns_by_first_delivery(orders: DataFrame, within_days: int = RETURN_DAYS) -> DataFrame:
+    """The share of customers who bought again soon after a late and after a timely first order.
+
+    Only customers whose whole period after that delivery has been observed are counted. A late
+    delivery starts the period later, and would otherwise look worse than it is.
+    """
+    purchases = materialize(customer_purchases(orders, DELIVERED_AT, PROMISED_AT))
+    first = F.min(F.struct(PURCHASED_AT, "order_id", DELIVERED_AT, is_late().alias("late")))
+    arrived = F.col("first")[DELIVERED_AT]
+    deadline = arrived + F.lit(timedelta(days=within_days))
+    observed = deadline <= purchases.agg(F.max(PURCHASED_AT)).scalar()
+    judged = (
+        purchases.groupBy("customer_id")
+        .agg(first.alias("first"))
+        .where(F.isnotnull("first.late") & observed)
+    )
+    bought_again = (F.col(PURCHASED_AT) > arrived) & (F.col(PURCHASED_AT) <= deadline)
+    return (
+        lookup(purchases, judged, "customer_id", "inner")
+        .groupBy("customer_id", F.col("first.late").alias("first_was_late"))
+        .agg(F.bool_or(bought_again).alias("returned"))
+        .groupBy("first_was_late")
+        .agg(F.count("*").alias("customers"), F.count_if("returned").alias("returned"))
+        .withColumn("returned_pct", percent("returned", "customers"))
+    )
+
+
 def customer_retention(spark: SparkSession, source: Source) -> DataFrame:
     """The number of first-time and of repeat buyers."""
     counts = orders_per_customer(open_shop(spark, source).orders)
@@ -106,3 +139,10 @@ def repeat_rate_by_person(spark: SparkSession, source: Source) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each month's new customers buy again in later months."""
     return follow_cohorts(open_shop(spark, source).orders)
+
+
+def retention_by_lateness(
+    spark: SparkSession, source: Source, within_days: int = RETURN_DAYS
+) -> DataFrame:
+    """Whether customers whose first order came late are less likely to buy again."""
+    return returns_by_first_delivery(open_shop(spark, source).orders, within_days)

@@ -14,7 +14,8 @@ from marketloom.functions.orders import PURCHASED_AT, price_with_freight
 from marketloom.functions.times import date_of, month_start, month_text
 from marketloom.operators.enrich import product_categories, revenue_per, with_customer_state
 from marketloom.operators.joins import MATCHES, counted_join, lookup, one_per_key
-from marketloom.operators.ranking import largest, without_empty_last_period
+from marketloom.operators.ranking import largest
+from marketloom.operators.series import fill_days, without_empty_last_period
 from marketloom.sources.shop import Source, open_shop
 
 # The purchase dates that the dashboard opens with, both included.
@@ -87,16 +88,10 @@ def revenue_by_day(orders: DataFrame, items: DataFrame) -> DataFrame:
         one_per_key(orders, "order_id", PURCHASED_AT)
         .where(F.isnotnull(PURCHASED_AT))
         .join(revenue_per(items, "order_id"), "order_id", "left")
-        .groupBy(date_of(PURCHASED_AT).alias("day"))
+        .groupBy(date_of(PURCHASED_AT).alias("purchase_date"))
         .agg(F.count("*").alias("orders"), money_or_zero(F.sum("revenue")).alias("revenue"))
     )
-    quiet_until = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
-    had_sales = F.col("purchase_date") == F.col("day")
-    calendar = (
-        days.withColumn("until", quiet_until)
-        .withColumn("purchase_date", F.explode(F.sequence("day", "until")))
-        .withColumns({c: F.when(had_sales, F.col(c)).otherwise(0) for c in ("orders", "revenue")})
-    )
+    calendar = fill_days(days, "purchase_date", ["orders", "revenue"])
     so_far = Window.orderBy("purchase_date")
     week = so_far.rowsBetween(1 - TREND_DAYS, 0)
     return calendar.select(

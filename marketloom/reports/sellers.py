@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.display import masked
-from marketloom.functions.numbers import money_or_zero
+from marketloom.functions.numbers import money_or_zero, percent, ratio
 from marketloom.functions.orders import (
     DELIVERED_AT,
     HANDED_OVER_AT,
@@ -14,6 +14,7 @@ from marketloom.functions.orders import (
     price_with_freight,
 )
 from marketloom.functions.times import date_of
+from marketloom.operators.enrich import product_categories
 from marketloom.operators.joins import lookup, one_per_key
 from marketloom.reports.revenue import as_reported, top_earners
 from marketloom.sources.shop import Source, open_shop
@@ -90,6 +91,33 @@ def rate_sellers(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> Dat
     )
 
 
+def measure_competition(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category: its earning sellers, the largest one's share and the Herfindahl index.
+
+    The index sums the squared percentage shares, so 10,000 means a single seller.
+    """
+    sales = (
+        items.where(F.isnotnull("seller_id"))
+        .groupBy("product_id", "seller_id")
+        .agg(F.sum(price_with_freight()).alias("revenue"))
+    )
+    revenue = F.col("revenue")
+    squares = F.sum(F.pow(revenue, 2))
+    return as_reported(
+        lookup(sales, product_categories(products), "product_id")
+        .groupBy("category", "seller_id")
+        .agg(F.sum(revenue).alias("revenue"))
+        .where(revenue > 0)
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("sellers"),
+            F.sum(revenue).alias("total_revenue"),
+            percent(F.max(revenue), F.sum(revenue)).alias("top_seller_pct"),
+            ratio(squares * 10_000, F.pow(F.sum(revenue), 2)).alias("herfindahl_index"),
+        )
+    )
+
+
 def seller_performance(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """The sellers with the most item revenue, under masked ids."""
     shop = open_shop(spark, source)
@@ -106,3 +134,9 @@ def seller_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Every seller's sales, late handovers, late deliveries and review score."""
     shop = open_shop(spark, source)
     return rate_sellers(shop.items, shop.orders, shop.reviews)
+
+
+def seller_concentration(spark: SparkSession, source: Source) -> DataFrame:
+    """How much each category depends on a few sellers."""
+    shop = open_shop(spark, source)
+    return measure_competition(shop.items, shop.products)

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,8 @@ T = TypeVar("T")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 10
 
+_scope: ContextVar[list["ScratchTable"] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's scratch folder. Only a single-machine session may leave it unset."""
@@ -41,12 +44,40 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+class ScratchTable:
+    """An intermediate result, in a folder that was newly made for it."""
+
+    def __init__(self, frame: DataFrame):
+        self._folder = new_folder(frame.sparkSession, "step")
+        self.rows = create_table(frame, self._folder)
+        if (scope := _scope.get()) is not None:
+            scope.append(self)
+
+    def discard(self) -> None:
+        """Remove the folder that this object made."""
+        filesystem, own_folder = files.resolve(self.rows.sparkSession, self._folder)
+        filesystem.delete(own_folder, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch tables made inside the block at its end. Use their results before."""
+    made: list[ScratchTable] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for table in made:
+            table.discard()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table, and read it from there.
 
     Later steps then prune its columns and plan their joins by its true size.
     """
-    return create_table(frame, new_folder(frame.sparkSession, "step"))
+    return ScratchTable(frame).rows
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -68,24 +99,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 class Generations:
     """The successive states of an iterative job, of which only the newest is kept."""
 
-    def __init__(self, spark: SparkSession, label: str):
-        self._spark = spark
-        self._label = label
-        self._newest: str | None = None
+    def __init__(self):
+        self._newest: ScratchTable | None = None
 
     def advance(self, state: DataFrame) -> DataFrame:
-        """Store the next state, then remove the folder this object made for the one before."""
-        path = new_folder(self._spark, self._label)
-        stored = create_table(state, path)
-        if self._newest:
-            filesystem, superseded = files.resolve(self._spark, self._newest)
-            filesystem.delete(superseded, True)
-        self._newest = path
-        return stored
+        """Store the next state, then discard the one before."""
+        superseded, self._newest = self._newest, ScratchTable(state)
+        if superseded:
+            superseded.discard()
+        return self._newest.rows
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones fill idle executors."""
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
         return [future.result() for future in futures]

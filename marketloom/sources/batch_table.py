@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from marketloom.sources import files
 
 FOLD_FACTOR = 8
+# A state of the table stays readable for this many further batches, so that readers can finish.
+KEPT_BATCHES = 64
 
 _FOLDER_PREFIX = "batch-"
 _MARKER = "_FIRST_BATCH"
@@ -22,7 +24,8 @@ class BatchTable:
     Without ``keys``, batches are simply appended. A batch becomes visible when its marker has been
     written, and writing the same batch again replaces it, so a stop at any point loses and doubles
     nothing. Every 8th batch takes in the 7 before it, every 64th the 63 before it, and so on, which
-    keeps the folders to read few. Superseded folders are left for the storage's retention policy.
+    keeps the folders to read few. A long-lived writer removes the superseded folders that it made
+    itself; those of earlier runs are left for the storage's retention policy.
 
     ``schema`` lets a table be read before its first batch.
     """
@@ -38,6 +41,7 @@ class BatchTable:
         self.path = path
         self.keys = list(keys)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._own_batches: set[int] = set()
 
     def next_batch(self) -> int:
         """The number after the newest complete batch."""
@@ -90,6 +94,16 @@ class BatchTable:
             changes = changes.where(~F.col(_DELETED))
         changes.write.parquet(self._folder(batch), mode="overwrite")
         files.write_marker(self.spark, files.join(self._folder(batch), _MARKER), str(first))
+        self._own_batches.add(batch)
+        self._retire(before=batch + 1 - KEPT_BATCHES)
+
+    def _retire(self, before: int) -> None:
+        """Remove this writer's own folders that were already superseded before the given batch."""
+        if old := {batch for batch in self._own_batches if batch < before}:
+            for batch in old - self._live_batches(before).keys():
+                filesystem, own_folder = files.resolve(self.spark, self._folder(batch))
+                filesystem.delete(own_folder, True)
+                self._own_batches.remove(batch)
 
     def _live_batches(self, before: int | None = None) -> dict[int, int]:
         """Complete batches that no later one has taken in, newest first, each with its first."""

@@ -22,11 +22,15 @@ _TIME_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
 _TIME_COLUMNS = [column for column, kind in ORDERS.types.items() if kind == TIME]
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
     """Give each line an ``outcome`` and, if it is rejected, a ``reason``.
 
-    The result is the input of ``accepted_orders``, ``rejected_lines`` and ``audit_files``.
+    The result is the input of ``accepted_orders``, ``rejected_lines`` and ``audit_files``. Files
+    whose ``file_name`` is in ``loaded`` are left out.
     """
+    headers = _headers(lines)
+    if loaded is not None:
+        headers = headers.join(loaded, "file_name", "left_anti")
     text = F.col("line_text")
     reason = (
         F.when(F.isnull("names"), "malformed_header")
@@ -40,7 +44,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .otherwise(REJECTED)
     )
     return (
-        lookup(lines, _headers(lines), "file_name", "inner")
+        lookup(lines, headers, "file_name", "inner")
         # As a generated column the split runs once; filters would otherwise get copies of it.
         .withColumn("fields", F.explode_outer(F.array(_split(text))))
         .withColumn("reason", reason)

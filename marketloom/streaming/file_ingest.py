@@ -35,8 +35,7 @@ def stream_order_file_ingest(
     loaded = job.table("loaded_files", [], "file_name string")
 
     def store_lines(arrived: DataFrame, batch: int) -> None:
-        new = arrived.join(loaded.read(before=batch), "file_name", "left_anti")
-        with cached(classify_lines(new)) as lines:
+        with cached(classify_lines(arrived, loaded.read(before=batch))) as lines:
             accepted = with_delivery_features(accepted_orders(lines).drop("bad_times"))
             concurrently(
                 spark,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketloom.runtime import new_folder
+from marketloom.runtime import new_folder, scratch_scope
 from marketloom.sources import files
 from marketloom.sources.batch_table import BatchTable
 from marketloom.sources.parquet_files import is_parquet
@@ -78,13 +78,18 @@ class StreamJob:
 
     def run(self, stream: DataFrame, mode: str, store: Callable[[DataFrame, int], None]) -> None:
         """Hand each micro-batch and its number to ``store``, which must tolerate a replay."""
+
+        def store_and_tidy(rows: DataFrame, batch: int) -> None:
+            with scratch_scope():
+                store(rows, batch)
+
         every = self.pace.every
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", files.join(self.folder, "checkpoint"))
             .trigger(**trigger)
-            .foreachBatch(store)
+            .foreachBatch(store_and_tidy)
         )
         with _state_defaults(self.spark):
             query = writer.start()

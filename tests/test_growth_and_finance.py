@@ -91,3 +91,21 @@ def test_the_needed_promise_is_the_shortest_that_meets_the_target(spark, extract
     ]
     source = extract(orders=orders, order_items=[sale(order[0], "p", 1) for order in orders] * 2)
     assert_rows(reports.promise_review(spark, source, target), [(None, None, 10, 40, 5, needed)])
+
+
+def test_returning_is_judged_only_where_the_whole_period_was_observed(spark, extract):
+    def first_order(customer, delivered):
+        return (customer, customer, None, "2024-01-01", None, None, delivered, "2024-01-10")
+
+    source = extract(
+        orders=[
+            first_order("pleased", "2024-01-05"),
+            first_order("let down", "2024-01-12"),
+            first_order("too recent", "2024-01-20"),
+            ("before delivery", "let down", None, "2024-01-03"),
+            ("last moment", "pleased", None, "2024-01-15"),
+            ("too long after", "let down", None, "2024-01-25"),
+        ]
+    )
+    returns = reports.retention_by_lateness(spark, source, within_days=10)
+    assert_rows(returns, [(False, 1, 1, 100.0), (True, 1, 0, 0.0)])

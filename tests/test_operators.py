@@ -14,7 +14,7 @@ from marketloom.operators.components import connected_components
 from marketloom.operators.distributions import equal_width_bins, kernel_density
 from marketloom.operators.joins import counted_join, lookup
 from marketloom.operators.quantiles import medians, summarize
-from marketloom.operators.ranking import without_empty_last_period
+from marketloom.operators.series import without_empty_last_period
 from tests.comparing import assert_rows, rows
 
 

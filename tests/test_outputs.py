@@ -65,6 +65,14 @@ def test_an_export_name_stays_inside_its_folder(spark, empty, tmp_path, name):
         plans.export_query(spark, empty, str(tmp_path), name)
 
 
+def test_an_export_replaces_an_earlier_export_but_never_a_table(spark, extract):
+    source = extract(payments=[("o1", 1, "card", 1, 5)])
+    for _ in range(2):
+        assert plans.export_query(spark, source, source).count() == 1
+    with pytest.raises(FileExistsError):
+        plans.export_query(spark, source, source, "shop_orders.parquet")
+
+
 def test_the_dashboard_can_refresh_first_and_shows_no_ids(spark, extract, tmp_path):
     source = extract(
         orders=[("o1", "c1", None, "2020-01-05"), ("o2", "c1", None, "2020-02-05")],

@@ -1,5 +1,7 @@
 """Checks and repairs that judge a value by its neighbours, on cases worked out by hand."""
 
+from datetime import date, timedelta
+
 from marketloom import plans, quality
 from tests.building import update
 from tests.comparing import assert_rows
@@ -71,3 +73,15 @@ def test_an_address_is_taken_whole_and_completed_from_its_prefix(spark, extract)
         ("moved", "01234", "sao ca", "BB", -23.5, -46.5, True),
     ]
     assert_rows(plans.customer_addresses(spark, source), expected)
+
+
+def test_a_day_without_orders_is_unusual_but_a_quiet_sunday_is_not(spark, extract):
+    days = [date(2024, 1, 1) + timedelta(days=number) for number in range(70)]
+    outage = date(2024, 3, 5)
+    orders = [
+        (f"{day} {number}", "c", None, day.isoformat())
+        for day in days
+        for number in range(1 if day.weekday() == 6 else 24)
+        if day != outage
+    ]
+    assert_rows(quality.volume_anomalies(spark, extract(orders=orders)), [(outage, 0, 24.0, -4.8)])

@@ -22,13 +22,23 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_only_the_newest_generation_is_kept(spark):
-    generations = runtime.Generations(spark, "counting")
+    generations = runtime.Generations()
     first = generations.advance(spark.range(3))
     first_files = first.inputFiles()
     assert generations.advance(first.union(first)).count() == 6
     assert not any(files.exists(spark, path) for path in first_files)
 
 
+def test_a_scope_discards_its_own_scratch_tables_and_no_others(spark):
+    outer = runtime.materialize(spark.range(3))
+    with runtime.scratch_scope():
+        (inner,) = runtime.concurrently(spark, [lambda: runtime.materialize(outer)])
+        inner_files = inner.inputFiles()
+        assert inner.count() == 3
+    assert not any(files.exists(spark, path) for path in inner_files)
+    assert outer.count() == 3
+
+
 def test_a_marker_that_was_cut_short_counts_as_absent(spark, tmp_path):
     (tmp_path / "cut").write_text("12")
     files.write_marker(spark, str(tmp_path / "whole"), "123")

@@ -162,3 +162,13 @@ def test_a_batch_table_matches_a_dictionary_and_stays_compact(spark, tmp_path):
     unfinished.write.parquet(f"{tmp_path}/batch-00000007")
     assert table.next_batch() == 7
     assert_rows(table.read(), expected.items())
+
+
+def test_a_writer_removes_only_its_own_long_superseded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "KEPT_BATCHES", 2)
+    BatchTable(spark, str(tmp_path)).write(0, spark.range(1))
+    table = BatchTable(spark, str(tmp_path))
+    for batch in range(1, 6):
+        table.write(batch, spark.range(1))
+    assert sorted(int(path.name[-1]) for path in tmp_path.iterdir()) == [0, 3, 4, 5]
+    assert [table.read(before).count() for before in (4, 5, 6)] == [4, 5, 6]
