@@ -19,7 +19,7 @@ from marketloom import models, plans, quality, recipes, reports, streaming
 from marketloom.runtime import scratch_scope
 from marketloom.session import build_session
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.shop import Extract
+from marketloom.sources.extract import Extract
 from marketloom.streaming.runner import Pace
 
 GROUPS = (plans, reports, quality, streaming, models, recipes)

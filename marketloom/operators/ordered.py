@@ -24,17 +24,19 @@ class Fold(NamedTuple):
     """An aggregate over the earlier rows of a group, or over all of them.
 
     ``combine`` merges what was carried across slices, which may be null, with a slice's own result.
+    ``empty`` stands in for an aggregate over nothing.
     """
 
     column: ColumnOrName
     aggregate: Callable[[ColumnOrName], Column]
     combine: Callable[[str, str], Column]
+    empty: int | None = None
     whole_group: bool = False
 
 
 def sum_before(column: ColumnOrName) -> Fold:
     """The sum over strictly earlier rows; 0 for the first row."""
-    return Fold(column, F.sum, _add)
+    return Fold(column, F.sum, _add, empty=0)
 
 
 def rows_before() -> Fold:
@@ -117,7 +119,7 @@ def _fold_within(
     for name, fold in folds.items():
         last = Window.unboundedFollowing if fold.whole_group else -1
         value = fold.aggregate(fold.column).over(group.rowsBetween(Window.unboundedPreceding, last))
-        columns[name] = F.coalesce(value, F.lit(0)) if fold.combine is _add else value
+        columns[name] = F.coalesce(value, F.lit(fold.empty))
     return rows.withColumns(columns)
 
 

@@ -1,20 +1,35 @@
 """Per-column measurements, each table in a single pass."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, LongType, StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    DecimalType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from marketloom.functions.columns import named, nan_to_null
 from marketloom.operators.joins import stack
 
+_DESCRIPTION = (
+    StructType()
+    .add("position", "integer")
+    .add("column_name", "string")
+    .add("data_type", "string")
+    .add("nullable", "boolean")
+)
+
 
 def describe_columns(table: DataFrame) -> DataFrame:
     """``position, column_name, data_type, nullable``, from the schema alone."""
-    return table.sparkSession.range(1, numPartitions=1).select(
-        F.inline(F.array(*[_description(*entry) for entry in enumerate(table.schema.fields)]))
-    )
+    return table.sparkSession.range(1, numPartitions=1).select(_descriptions(table))
 
 
 def profile_columns(table: DataFrame, totals: bool = False) -> DataFrame:
@@ -24,21 +39,17 @@ def profile_columns(table: DataFrame, totals: bool = False) -> DataFrame:
     the sum of an integer or decimal column, the summed length of a text column, and null for
     other types.
     """
-    entries = [
-        F.struct(
-            _description(position, field).alias("field"),
-            F.count(nan_to_null(field)).alias("non_null"),
-            *([_control_sum(field).alias("total")] if totals else []),
-        )
-        for position, field in enumerate(table.schema.fields)
-    ]
-    measured = table.agg(F.count("*").alias("row_count"), F.array(*entries).alias("entries"))
-    return measured.select("row_count", F.inline("entries")).select(
-        "field.*",
-        "non_null",
-        (F.col("row_count") - F.col("non_null")).alias("missing"),
-        "row_count",
-        *(["total"] if totals else []),
+    fields = table.schema.fields
+    measures = {"non_null": [F.count(nan_to_null(field)) for field in fields]}
+    if totals:
+        measures["total"] = [_control_sum(field) for field in fields]
+    lists = [F.array(*per_column).alias(name) for name, per_column in measures.items()]
+    picked = [F.get(name, "position").alias(name) for name in measures]
+    return (
+        table.agg(F.count("*").alias("row_count"), *lists)
+        .select(_descriptions(table), "*")
+        .select(*_DESCRIPTION.names, *picked, "row_count")
+        .withColumn("missing", F.col("row_count") - F.col("non_null"))
     )
 
 
@@ -64,11 +75,14 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _description(position: int, field: StructField) -> Column:
-    facts = (position, field.name, field.dataType.simpleString(), field.nullable)
-    return F.struct(*map(F.lit, facts)).cast(
-        "struct<position: int, column_name: string, data_type: string, nullable: boolean>"
-    )
+def _descriptions(table: DataFrame) -> Column:
+    """A generator of one row per column, from a single literal."""
+    facts = [
+        (position, field.name, field.dataType.simpleString(), field.nullable)
+        for position, field in enumerate(table.schema.fields)
+    ]
+    records = [dict(zip(_DESCRIPTION.names, fact, strict=True)) for fact in facts]
+    return F.inline(F.from_json(F.lit(json.dumps(records)), ArrayType(_DESCRIPTION)))
 
 
 def _control_sum(field: StructField) -> Column:

@@ -20,7 +20,9 @@ from marketloom.runtime import checkpoint, concurrently, new_folder
 from marketloom.sources import files, schemas
 from marketloom.sources.csv_files import read_back, write_csv
 from marketloom.sources.parquet_files import replace_table
-from marketloom.sources.shop import QUERYABLE_NAMES, Shop, Source, open_shop
+from marketloom.sources.schemas import QUERYABLE_NAMES
+from marketloom.sources.shop import Source, open_shop
+from marketloom.sources.star_schema import Shop
 
 logger = logging.getLogger(__name__)
 

@@ -12,7 +12,8 @@ from marketloom.operators.joins import lookup, one_per_key, stack
 from marketloom.runtime import concurrently, new_folder
 from marketloom.sources import files, schemas
 from marketloom.sources.parquet_files import replace_table
-from marketloom.sources.shop import MONTH_PARTITION, Source, open_shop, write_by_month
+from marketloom.sources.shop import Source, open_shop
+from marketloom.sources.warehouse import MONTH_PARTITION, write_by_month
 
 MART_TABLE = "item_sales_mart"
 

@@ -13,15 +13,14 @@ from marketloom.runtime import concurrently, new_folder
 from marketloom.sources import files, schemas
 from marketloom.sources.batch_table import BatchTable
 from marketloom.sources.change_feed import PRECEDENCE, invalid_updates, is_upsert, winning_updates
+from marketloom.sources.extract import Extract
 from marketloom.sources.parquet_files import replace_table
-from marketloom.sources.shop import (
+from marketloom.sources.shop import Source, open_extract
+from marketloom.sources.warehouse import (
     MONTH_PARTITION,
     UNKNOWN_MONTH,
-    Extract,
-    Source,
     Warehouse,
     month_partition,
-    open_extract,
     write_by_month,
 )
 

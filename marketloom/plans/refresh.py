@@ -17,9 +17,11 @@ from marketloom.quality import validation
 from marketloom.runtime import concurrently, new_folder
 from marketloom.sources import files, schemas
 from marketloom.sources.csv_files import read_back, read_csv, write_csv
+from marketloom.sources.extract import Extract
 from marketloom.sources.parquet_files import replace_table
 from marketloom.sources.schemas import Table
-from marketloom.sources.shop import Extract, Source, Warehouse, open_extract, open_shop
+from marketloom.sources.shop import Source, open_extract, open_shop
+from marketloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 

@@ -10,7 +10,8 @@ from marketloom.operators.joins import lookup, stack
 from marketloom.operators.quantiles import medians
 from marketloom.reports.orders import count_by_day
 from marketloom.runtime import materialize
-from marketloom.sources.shop import Shop, Source, open_shop
+from marketloom.sources.shop import Source, open_shop
+from marketloom.sources.star_schema import Shop
 
 # A price this many times above or below a product's median is taken for a slip.
 OUTLIER_FACTOR = 10

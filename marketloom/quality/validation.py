@@ -18,7 +18,9 @@ from marketloom.reports.delivery import count_feature_values, summary_measures
 from marketloom.runtime import new_folder
 from marketloom.sources import files, schemas
 from marketloom.sources.parquet_files import create_table
-from marketloom.sources.shop import Shop, Source, Warehouse, open_shop
+from marketloom.sources.shop import Source, open_shop
+from marketloom.sources.star_schema import Shop
+from marketloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 

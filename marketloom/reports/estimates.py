@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketloom.functions.columns import ColumnOrName
 from marketloom.functions.numbers import ratio
 from marketloom.functions.orders import PURCHASED_AT
 from marketloom.functions.times import month_start, month_text
@@ -41,28 +42,32 @@ def sketch_buyers(orders: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("order_id", month_start(PURCHASED_AT).alias("month"))
         .agg(F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_PRECISION).alias("buyers"))
     )
-    return (
-        lookup(shipments(items), buyers, "order_id", "inner")
-        .groupBy("seller_id", "month")
-        .agg(F.hll_union_agg("buyers").alias("buyers"))
-        .withColumn("month", month_text("month"))
-    )
+    sales = lookup(shipments(items), buyers, "order_id", "inner")
+    return _merge(sales, "month").withColumn("month", month_text("month"))
 
 
 def reach_by_period(sketches: DataFrame) -> DataFrame:
-    """``seller_id, period, customers`` for each month, each year and all time."""
-    periods = F.array("month", F.substring_index("month", "-", 1), F.lit(ALL_TIME))
-    return _estimate(sketches.withColumn("period", F.explode(periods)), "seller_id", "period")
+    """``seller_id, period, customers`` for each month, each year and all time.
+
+    Years are merged from months, and all time from years, so each sketch is merged only once.
+    """
+    months = sketches.withColumnRenamed("month", "period")
+    years = _merge(months, F.substring_index("period", "-", 1).alias("period"))
+    ever = _merge(years).withColumn("period", F.lit(ALL_TIME))
+    return _estimate(stack([months, years, ever]))
 
 
 def reach_between(sketches: DataFrame, first_month: str, last_month: str) -> DataFrame:
     """``seller_id, customers`` over any run of months, such as ``2023-11`` to ``2024-02``."""
-    return _estimate(sketches.where(F.col("month").between(first_month, last_month)), "seller_id")
+    return _estimate(_merge(sketches.where(F.col("month").between(first_month, last_month))))
+
+
+def _merge(sketches: DataFrame, *periods: ColumnOrName) -> DataFrame:
+    return sketches.groupBy("seller_id", *periods).agg(F.hll_union_agg("buyers").alias("buyers"))
 
 
-def _estimate(sketches: DataFrame, *keys: str) -> DataFrame:
-    customers = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
-    return sketches.groupBy(*keys).agg(customers.alias("customers"))
+def _estimate(sketches: DataFrame) -> DataFrame:
+    return sketches.withColumn("customers", F.hll_sketch_estimate("buyers")).drop("buyers")
 
 
 def estimate_order_values(

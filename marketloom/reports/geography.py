@@ -16,7 +16,8 @@ from marketloom.operators.enrich import shipments
 from marketloom.operators.joins import lookup, one_per_key
 from marketloom.operators.quantiles import medians
 from marketloom.runtime import materialize
-from marketloom.sources.shop import Shop, Source, open_shop
+from marketloom.sources.shop import Source, open_shop
+from marketloom.sources.star_schema import Shop
 
 DISTANCE_BAND_KM = 100
 

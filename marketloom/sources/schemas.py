@@ -210,3 +210,4 @@ WAREHOUSE_TABLES = (
 
 # The view of orders_fact with each order's total payment.
 ORDERS_VIEW = "orders_transformed"
+QUERYABLE_NAMES = (*(table.name for table in WAREHOUSE_TABLES), ORDERS_VIEW)

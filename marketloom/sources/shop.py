@@ -1,291 +1,10 @@
-"""The star schema, derived on the fly from a raw extract or read from a stored warehouse."""
+"""Opening the ``source`` that a job was given: a folder, or tables that are already open."""
 
-import json
-import uuid
-from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from datetime import date
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from marketloom.functions.orders import PURCHASED_AT
-from marketloom.functions.times import month_text, within_dates
-from marketloom.operators.enrich import (
-    with_delivery_features,
-    with_english_category,
-    with_payment_total,
-)
-from marketloom.runtime import concurrently
-from marketloom.sources import files, schemas
-from marketloom.sources.csv_files import count_unreadable, read_fields, with_types
-from marketloom.sources.parquet_files import is_parquet, read_converted
-from marketloom.sources.schemas import Dataset, Table
-from marketloom.sources.text_lines import read_numbered_lines
-
-MONTH_PARTITION = "purchase_month"
-UNKNOWN_MONTH = "unknown"
-QUERYABLE_NAMES = (*(table.name for table in schemas.WAREHOUSE_TABLES), schemas.ORDERS_VIEW)
-
-
-class Shop(ABC):
-    """The eight tables of the star schema.
-
-    The properties, which reports use, trust the schema that was declared for an extract or recorded
-    by a warehouse, so opening them starts no Spark job. ``table`` discovers what the files really
-    hold, for the loads, exports and checks that must see every column.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = str(folder)
-        self._opened: dict[Table, DataFrame] = {}
-
-    @abstractmethod
-    def _open(self, table: Table, discover: bool = False) -> DataFrame: ...
-
-    def table(self, table: Table) -> DataFrame:
-        """One of the dimension or fact tables, with all its columns."""
-        if table not in self._opened:
-            self._opened[table] = self._open(table, discover=True)
-        return self._opened[table]
-
-    def tables(self, wanted: Sequence[Table] = schemas.WAREHOUSE_TABLES) -> dict[str, DataFrame]:
-        """Several tables with all their columns, by name."""
-        opened = concurrently(self.spark, [partial(self.table, table) for table in wanted])
-        return {table.name: rows for table, rows in zip(wanted, opened, strict=True)}
-
-    @property
-    def orders(self) -> DataFrame:
-        return self._open(schemas.ORDERS_FACT)
-
-    @property
-    def items(self) -> DataFrame:
-        return self._open(schemas.ORDER_ITEMS_FACT)
-
-    @property
-    def payments(self) -> DataFrame:
-        return self._open(schemas.PAYMENTS_FACT)
-
-    @property
-    def reviews(self) -> DataFrame:
-        return self._open(schemas.REVIEWS_FACT)
-
-    @property
-    def customers(self) -> DataFrame:
-        return self._open(schemas.CUSTOMERS_DIM)
-
-    @property
-    def sellers(self) -> DataFrame:
-        return self._open(schemas.SELLERS_DIM)
-
-    @property
-    def products(self) -> DataFrame:
-        return self._open(schemas.PRODUCTS_DIM)
-
-    @property
-    def geolocation(self) -> DataFrame:
-        return self._open(schemas.GEOLOCATION_DIM)
-
-    @property
-    def catalogue(self) -> DataFrame:
-        """The products, for work that takes each id once and needs no translation."""
-        return self.products
-
-    def orders_between(self, start: date | None, end: date | None) -> DataFrame:
-        """Orders bought on the days from ``start`` to ``end``; all, unless both are given."""
-        return self.orders.where(within_dates(PURCHASED_AT, start, end))
-
-    def by_name(self, name: str) -> DataFrame:
-        """A table, or the view of orders with their payment totals, by its SQL name."""
-        if name == schemas.ORDERS_VIEW:
-            return with_payment_total(self.table(schemas.ORDERS_FACT), self.payments)
-        for table in schemas.WAREHOUSE_TABLES:
-            if table.name == name:
-                return self.table(table)
-        raise ValueError(f"Unknown table {name!r}; choose from {', '.join(QUERYABLE_NAMES)}")
-
-    def register_views(self, names: Iterable[str] = QUERYABLE_NAMES) -> None:
-        """Make tables available to ``spark.sql`` under their names."""
-        for name in names:
-            self.by_name(name).createOrReplaceTempView(name)
-
-
-class Extract(Shop):
-    """A folder of raw datasets, each a file or folder called ``NAME.parquet`` or ``NAME.csv``.
-
-    ``file_names`` maps a dataset's name to another file name, for sources that have their own. The
-    order files are either a Parquet table of their lines, or the folder of the files themselves.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None
-    ):
-        super().__init__(spark, folder)
-        self._file_names = dict(file_names or {})
-        self._datasets: dict[Dataset, DataFrame] = {}
-        self._csv_fields: dict[Dataset, DataFrame] = {}
-
-    def locate(self, dataset: Dataset) -> str:
-        """The dataset's path. Raises, naming the dataset, if it is absent."""
-        custom = self._file_names.get(dataset.name)
-        names = [custom] if custom else [f"{dataset.name}.parquet", f"{dataset.name}.csv"]
-        for path in (files.join(self.folder, name) for name in names):
-            if files.exists(self.spark, path):
-                return path
-        raise FileNotFoundError(
-            f"Dataset {dataset.name} is missing: {self.folder} has no {' or '.join(names)}"
-        )
-
-    def read(self, dataset: Dataset) -> DataFrame:
-        """The dataset's declared columns. Parquet files must hold them in the declared types."""
-        path = self.locate(dataset)
-        if is_parquet(path):
-            return self.spark.read.schema(dataset.ddl).parquet(path)
-        return self.discover(dataset)
-
-    def discover(self, dataset: Dataset) -> DataFrame:
-        """The dataset with all the columns it came with; the known ones get the declared types."""
-        if dataset not in self._datasets:
-            self._datasets[dataset] = self._scan(dataset)
-        return self._datasets[dataset]
-
-    def discover_all(self) -> dict[str, DataFrame]:
-        """The nine datasets of the extract, by name."""
-        datasets = schemas.EXTRACT_DATASETS
-        tables = concurrently(self.spark, [partial(self.discover, dataset) for dataset in datasets])
-        return {dataset.name: table for dataset, table in zip(datasets, tables, strict=True)}
-
-    def unreadable_values(self, dataset: Dataset) -> dict[str, int]:
-        """Per column, how many CSV values are read as null because they are malformed."""
-        self.discover(dataset)
-        fields = self._csv_fields.get(dataset)
-        return {} if fields is None else count_unreadable(fields, dataset.types)
-
-    @property
-    def catalogue(self) -> DataFrame:
-        return self.read(schemas.PRODUCTS)
-
-    def _open(self, table: Table, discover: bool = False) -> DataFrame:
-        read = self.discover if discover else self.read
-        raw = read(table.dataset)
-        if table == schemas.ORDERS_FACT:
-            return with_delivery_features(raw)
-        if table == schemas.PRODUCTS_DIM:
-            return with_english_category(raw, read(schemas.CATEGORIES))
-        return raw
-
-    def _scan(self, dataset: Dataset) -> DataFrame:
-        path = self.locate(dataset)
-        if is_parquet(path):
-            return read_converted(self.spark, path, dataset.types)
-        if dataset == schemas.ORDER_FILES:
-            return read_numbered_lines(self.spark, path)
-        self._csv_fields[dataset] = read_fields(self.spark, path)
-        return with_types(self._csv_fields[dataset], dataset.types)
-
-
-class Warehouse(Shop):
-    """A folder with one Parquet folder per table.
-
-    ``orders_fact`` is partitioned by purchase month, so that date filters and merges touch only
-    the months they need. The partition column is part of the layout and not of the table.
-    """
-
-    _LOAD_MARKER = "_LOAD_ID"
-    _MERGE_MARKER = "_MERGE"
-    _SCHEMA_MARKER = "_SCHEMA"
-    _UNFINISHED = "unfinished"
-
-    def path(self, table: Table) -> str:
-        """The table's folder."""
-        return files.join(self.folder, table.name)
-
-    def exists(self) -> bool:
-        """Whether anything has been stored here."""
-        return files.holds_any(self.spark, self.folder, [self._LOAD_MARKER, *QUERYABLE_NAMES])
-
-    def load_id(self) -> str | None:
-        """An id that changes with each load; None while a load is running or after it failed."""
-        marker = files.join(self.folder, self._LOAD_MARKER)
-        if not files.exists(self.spark, marker):
-            return "initial"
-        recorded = files.read_marker(self.spark, marker)
-        return None if recorded == self._UNFINISHED else recorded
-
-    @contextmanager
-    def loading(self) -> Iterator[None]:
-        """Turn readers away until the block has succeeded, so that none mixes old and new."""
-        marker = files.join(self.folder, self._LOAD_MARKER)
-        files.write_marker(self.spark, marker, self._UNFINISHED)
-        self._opened.clear()
-        yield
-        files.write_marker(self.spark, marker, uuid.uuid4().hex)
-
-    @contextmanager
-    def merging(self) -> Iterator[None]:
-        """Turn readers of the orders away until the block has succeeded or a new load has."""
-        marker = files.join(self.folder, self._MERGE_MARKER)
-        files.write_marker(self.spark, marker, self.load_id())
-        self._opened.clear()
-        yield
-        files.write_marker(self.spark, marker, "")
-        for view in (schemas.ORDERS_FACT.name, schemas.ORDERS_VIEW):
-            if self.spark.catalog.tableExists(view):
-                self.spark.catalog.refreshTable(view)
-
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace a table's content, and return it as stored."""
-        if table == schemas.ORDERS_FACT:
-            write_by_month(rows.withColumn(MONTH_PARTITION, month_partition()), self.path(table))
-            written = files.list_names(self.spark, self.path(table))
-            if not any(name.startswith(MONTH_PARTITION) for name in written):
-                self.empty_month(UNKNOWN_MONTH, rows)
-        else:
-            rows.write.parquet(self.path(table), mode="overwrite")
-        files.write_marker(self.spark, self._schema_path(table), rows.schema.json())
-        stored = self.spark.read.schema(rows.schema).parquet(self.path(table))
-        self._opened[table] = _without_layout(table, stored)
-        return self._opened[table]
-
-    def empty_month(self, month: str, like: DataFrame) -> None:
-        """Leave a month of ``orders_fact`` with the columns of ``like`` and no rows."""
-        path = files.join(self.path(schemas.ORDERS_FACT), f"{MONTH_PARTITION}={month}")
-        like.drop(MONTH_PARTITION).where(F.lit(False)).write.parquet(path, mode="overwrite")
-
-    def partitioned_orders(self) -> DataFrame:
-        """``orders_fact`` together with its partition column."""
-        return self._read(schemas.ORDERS_FACT, discover=True)
-
-    def orders_between(self, start: date | None, end: date | None) -> DataFrame:
-        if start is None or end is None:
-            return self.orders
-        orders = self._read(schemas.ORDERS_FACT).where(within_dates(PURCHASED_AT, start, end))
-        if MONTH_PARTITION not in orders.columns:
-            return orders
-        months = F.col(MONTH_PARTITION).between(start.isoformat()[:7], end.isoformat()[:7])
-        return orders.where(months).drop(MONTH_PARTITION)
-
-    def _open(self, table: Table, discover: bool = False) -> DataFrame:
-        return _without_layout(table, self._read(table, discover))
-
-    def _read(self, table: Table, discover: bool = False) -> DataFrame:
-        if (load_id := self.load_id()) is None:
-            raise RuntimeError(f"The last refresh of {self.folder} has not finished")
-        merging = files.read_marker(self.spark, files.join(self.folder, self._MERGE_MARKER))
-        if table == schemas.ORDERS_FACT and merging == load_id:
-            raise RuntimeError(f"The last merge into {self.folder} has not finished")
-        reader = self.spark.read
-        if not discover and (recorded := files.read_marker(self.spark, self._schema_path(table))):
-            reader = reader.schema(StructType.fromJson(json.loads(recorded)))
-        return reader.parquet(self.path(table))
-
-    def _schema_path(self, table: Table) -> str:
-        return files.join(self.path(table), self._SCHEMA_MARKER)
+from pyspark.sql import SparkSession
 
+from marketloom.sources.extract import Extract
+from marketloom.sources.star_schema import Shop
+from marketloom.sources.warehouse import Warehouse
 
 Source = str | Shop
 
@@ -303,22 +22,3 @@ def open_extract(spark: SparkSession, source: Source) -> Extract:
     if isinstance(source, Warehouse):
         raise TypeError("This job reads raw datasets, not a warehouse")
     return source if isinstance(source, Extract) else Extract(spark, source)
-
-
-def month_partition() -> Column:
-    """The partition of ``orders_fact`` in which an order belongs."""
-    return F.coalesce(month_text(PURCHASED_AT), F.lit(UNKNOWN_MONTH))
-
-
-def write_by_month(rows: DataFrame, path: str, keep_other_months: bool = False) -> None:
-    """Write one folder per purchase month.
-
-    Rebalancing gives a small month one file and spreads a large one over many tasks.
-    """
-    rows.hint("rebalance", MONTH_PARTITION).write.option(
-        "partitionOverwriteMode", "dynamic" if keep_other_months else "static"
-    ).parquet(path, mode="overwrite", partitionBy=MONTH_PARTITION)
-
-
-def _without_layout(table: Table, stored: DataFrame) -> DataFrame:
-    return stored.drop(MONTH_PARTITION) if table == schemas.ORDERS_FACT else stored

@@ -6,7 +6,7 @@ import pytest
 
 from marketloom import plans, reports
 from marketloom.plans.merge import OrderMerger
-from marketloom.sources.shop import Warehouse
+from marketloom.sources.warehouse import Warehouse
 from marketloom.specs import expand, spec_sql
 from tests.building import awkward_tables, update
 from tests.comparing import assert_matches_sql, assert_rows, query

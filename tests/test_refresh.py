@@ -9,7 +9,9 @@ from marketloom import plans, quality, reports
 from marketloom.plans import refresh
 from marketloom.sources import schemas
 from marketloom.sources.csv_files import MISSING_TOKENS, read_back, write_csv
-from marketloom.sources.shop import QUERYABLE_NAMES, Extract, Warehouse
+from marketloom.sources.extract import Extract
+from marketloom.sources.schemas import QUERYABLE_NAMES
+from marketloom.sources.warehouse import Warehouse
 from marketloom.specs import spec_sql
 from tests.comparing import assert_matches_sql, assert_rows, connect
 
