@@ -45,6 +45,7 @@ class Discriminant:
                 F.array(*[F.array(*[F.sum(a * b) for b in values]) for a in values]),
             )
         )
+        # One short row per class comes back, which is the size of the model itself.
         if per_class := sorted(moments.collect()):
             model.classes = _linear_scores(*zip(*per_class, strict=True))
         store_parameters(examples.sparkSession, path, asdict(model))

@@ -69,6 +69,7 @@ def recommend(history: DataFrame, k: int = RECOMMENDATIONS, loyalty: float = LOY
 
 
 def _lists_of(category: Column) -> Column:
+    """The best-seller lists that a product is on: the overall one, and its category's or null."""
     return F.array(F.lit(_ALL_PRODUCTS), F.concat(F.lit("category:"), category))
 
 
@@ -78,13 +79,19 @@ def _pull(owned: Column, owned_in_all: Column, loyalty: float) -> Column:
 
 
 def _score(popularity: Column, share: Column, loyalty: float) -> Column:
+    """The chance of buying a product by following the crowd, or through the list's ``pull``."""
     return popularity * (1 - loyalty) + share * F.col("pull")
 
 
 def _rank_in_arrays(
     history: DataFrame, best_sellers: DataFrame, k: int, loyalty: float
 ) -> DataFrame:
-    """Customers with the same mix of categories share one ranking, less what each has bought."""
+    """Customers with the same mix of categories share one ranking, less what each has bought.
+
+    A ``mix`` names a list once for each bought product on it. Every list in a mix offers its top
+    products at that mix's scores, and the merged offers are the ``ranking``. No array is longer
+    than ``SHORT_HISTORY`` allows.
+    """
     customers = materialize(
         history.repartition("customer_id")
         .groupBy("customer_id")
@@ -129,7 +136,11 @@ def _rank_in_arrays(
 
 
 def _rank_by_joins(listed: DataFrame, best_sellers: DataFrame, k: int, loyalty: float) -> DataFrame:
-    """The same ranking row by row. Each task passes on only its best ``k`` rows per customer."""
+    """The same ranking row by row. Each task passes on only its best ``k`` rows per customer.
+
+    Lists are joined page by page, so a customer meets only as much of a list as they can need,
+    and one who needs all of it is spread over many tasks.
+    """
     preference = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         listed.groupBy("customer_id", "list", "owned_in_all")

@@ -118,7 +118,7 @@ def _value_counts(table: DataFrame, column: str) -> DataFrame:
     return values.groupBy("value").agg(F.count("*").alias("rows"))
 
 
-def _extent():
+def _extent() -> Column:
     return F.struct(
         F.min("value").alias("low"),
         F.max("value").alias("high"),

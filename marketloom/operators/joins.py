@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.columns import ColumnOrName
 
 MATCHES = "matches"
+SALTS_PER_CORE = 4
 
 
 def one_per_key(rows: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -52,6 +53,19 @@ def counted_join(
     return lookup(rows, variants, key, "inner")
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join that deals the ``rows`` of each key out to all cores, by another column.
+
+    Adaptive execution judges a key by its bytes. This is for keys whose few bytes make much work.
+    ``table`` is copied a few times per core, so it should hold only those keys.
+    """
+    salts = SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # A stated number of partitions keeps adaptive execution from merging the small ones again.
+    return dealt.repartition(salts, key, "_salt").join(copied, [key, "_salt"]).drop("_salt")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, by column name. A column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -69,7 +69,12 @@ def check_missing(table: DataFrame, name: str) -> DataFrame:
 
 
 def check_repeats(table: DataFrame, name: str, key: Sequence[str] | None = None) -> DataFrame:
-    """The rows beyond the first of each key, or of each whole row. Null equals null."""
+    """The rows beyond the first of each key, or of each whole row. Null equals null.
+
+    A key column that the table lacks is reported as an error instead.
+    """
+    if absent := [column for column in key or () if column not in table.columns]:
+        return check_columns(table, name, absent)
     compared = [nan_to_null(table.schema[column]) for column in key or table.columns]
     sizes = table.groupBy(*compared).agg(F.count("*").alias("_rows"))
     surplus = F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0))

@@ -10,7 +10,8 @@ from marketloom.functions.numbers import ratio
 from marketloom.functions.orders import PURCHASED_AT
 from marketloom.functions.times import month_start, month_text
 from marketloom.operators.enrich import payment_totals, shipments
-from marketloom.operators.joins import lookup, one_per_key, stack
+from marketloom.operators.joins import lookup, one_per_key, salted_join, stack
+from marketloom.operators.ordered import has_large_group
 from marketloom.runtime import new_folder
 from marketloom.sources import files
 from marketloom.sources.parquet_files import replace_table
@@ -19,8 +20,9 @@ from marketloom.sources.shop import Source, open_shop
 ALL_TIME = "all"
 UNDATED = "unknown"
 
-# 2**13 registers: a standard error near 1.1%, in about 4 KB at most per sketch.
+# 2**13 registers: a standard error near 1.1%, in about 8 KB at most per sketch.
 SKETCH_PRECISION = 13
+LARGE_SKETCH_BYTES = 256
 SKETCH_TABLE = "seller_month_buyers"
 
 PERCENTILES = (1, 25, 50, 75, 90, 99)
@@ -34,15 +36,21 @@ def sketch_buyers(orders: DataFrame, items: DataFrame) -> DataFrame:
     """``seller_id, month, buyers``: a HyperLogLog sketch of each seller's buyers per month.
 
     An order id may stand on many rows with different customers. Those are sketched before the
-    join, so the join adds one row per month and not one per customer.
+    join, so the join adds one row per month and not one per customer. The large sketches of a very
+    frequent id are slow to merge, so its sellers are spread over all cores.
     """
     known = F.isnotnull("order_id") & F.isnotnull("customer_id") & F.isnotnull(PURCHASED_AT)
-    buyers = (
-        orders.where(known)
-        .groupBy("order_id", month_start(PURCHASED_AT).alias("month"))
-        .agg(F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_PRECISION).alias("buyers"))
+    orders, sent = orders.where(known), shipments(items)
+    buyers = orders.groupBy("order_id", month_start(PURCHASED_AT).alias("month")).agg(
+        F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_PRECISION).alias("buyers")
     )
-    sales = lookup(shipments(items), buyers, "order_id", "inner")
+    if has_large_group(orders, "order_id"):
+        is_large = F.length("buyers") > LARGE_SKETCH_BYTES
+        ordinary = lookup(sent, buyers.where(~is_large), "order_id", "inner")
+        hot = salted_join(sent, buyers.where(is_large), "order_id", "seller_id")
+        sales = ordinary.unionByName(hot)
+    else:
+        sales = lookup(sent, buyers, "order_id", "inner")
     return _merge(sales, "month").withColumn("month", month_text("month"))
 
 

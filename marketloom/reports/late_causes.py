@@ -98,7 +98,10 @@ def rank_causes(
 def _periods(tally: DataFrame, baseline_months: int, min_evidence: float) -> DataFrame:
     """For each period, how every month's orders and late orders enter into its excess.
 
-    ``drift`` is the period's excess per order. There are a few rows per calendar month.
+    A month adds ``late * per_late + orders * per_order``. A rise counts its own late orders in
+    full, and takes off those of its baseline months, scaled to its size. ``inside`` is 1 for the
+    months of the period itself, and ``drift`` is the period's excess per order. There are a few
+    rows per calendar month, which bounds the windows.
     """
     earlier = Window.orderBy(month_number("month")).rangeBetween(-baseline_months, -1)
     ever = Window.partitionBy()

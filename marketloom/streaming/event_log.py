@@ -1,8 +1,6 @@
 """Remembering which events a stream has seen, for ever and without holding them in state."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.sources.batch_table import BatchTable
@@ -35,9 +33,13 @@ class EventLog:
         stored = self._table.read(before=batch)
         if batch == 0:
             return stored
-        return stored.where(F.col("day").isin(_days_around(near, within_days)))
+        return stored.where(_on_days_around(near, within_days))
 
 
-def _days_around(events: DataFrame, distance: int) -> list[date]:
-    around = F.explode(F.sequence(F.date_sub("day", distance), F.date_add("day", distance)))
-    return [day for (day,) in events.select("day").distinct().select(around).distinct().collect()]
+def _on_days_around(events: DataFrame, distance: int) -> Column:
+    """A condition with the days spelt out, so that scans can use it. The calendar bounds them."""
+    number = F.unix_date("day")
+    around = F.explode(F.sequence(number - distance, number + distance))
+    days = events.select("day").distinct().select(around).distinct().collect()
+    listed = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
+    return F.expr(f"day IN ({listed})") if days else F.lit(False)

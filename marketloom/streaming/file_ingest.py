@@ -47,6 +47,7 @@ def stream_order_file_ingest(
             )
 
     def store_files(arrived: DataFrame, batch: int) -> None:
+        # The pace limits the files of a batch, and so the length of this list.
         if paths := [files.exact_pattern(url) for (url,) in arrived.collect()]:
             store_lines(read_numbered_lines(spark, paths), batch)
 

@@ -53,11 +53,15 @@ def revise_sessions(
     if first is None:
         return sessions.limit(0), sessions.limit(0)
     start, end = F.col("session_start"), F.col("session_end")
-    nearby = sessions.where((end >= wall_clock(first - gap)) & (start <= wall_clock(last + gap)))
+
+    def touches(earliest: Column, latest: Column) -> Column:
+        return (end >= earliest - F.lit(gap)) & (start <= latest + F.lit(gap))
+
+    nearby = sessions.where(touches(wall_clock(first), wall_clock(last)))
     reach = new.groupBy("customer_id").agg(*_extent("moment", "moment"))
     reopened = (
         lookup(nearby, reach, "customer_id", "inner")
-        .where((end >= F.col("first") - F.lit(gap)) & (start <= F.col("last") + F.lit(gap)))
+        .where(touches(F.col("first"), F.col("last")))
         .select(*sessions.columns)
     )
     spans = (

@@ -35,6 +35,16 @@ def test_reach_is_close_to_the_exact_count(spark, any_extract):
     assert_estimates(reports.approx_customer_reach(spark, any_extract), query(any_extract, exact))
 
 
+def test_reach_is_the_same_when_a_hot_order_is_salted(spark, extract, as_on_a_cluster):
+    hot = [("hot", f"c{n}", None, "2024-01-05") for n in range(200)]
+    source = extract(
+        orders=[*hot, ("plain", "other", None, "2024-01-06")],
+        order_items=[("plain", 1, "p", "s0"), *[("hot", 1, "p", f"s{n}") for n in range(30)]],
+    )
+    reach = reports.approx_customer_reach(spark, source).where("period = 'all'").drop("period")
+    assert_rows(reach, [(f"s{n}", 200 + (n == 0)) for n in range(30)])
+
+
 def test_stored_sketches_answer_for_any_run_of_months(spark, supplied, tmp_path):
     reports.approx_customer_reach(spark, supplied("sf0.1"), str(tmp_path))
     sketches = spark.read.parquet(str(tmp_path / SKETCH_TABLE))

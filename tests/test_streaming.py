@@ -65,6 +65,14 @@ def test_batching_order_and_restarts_do_not_matter(spark, awkward, tmp_path, mon
     assert_matches_sql(getattr(streaming, name)(spark, source, output), awkward, spec_sql(name))
 
 
+@pytest.mark.parametrize("name", [name for name, feeds in FEEDS.items() if "orders" in feeds])
+def test_placeholder_times_and_empty_files_do_not_stop_a_stream(spark, tmp_path, name):
+    for moment in ("0001-01-01 00:00", "9999-12-31 23:59:59", None):
+        orders = [("o", "c", None, moment, None, None, moment)] if moment else []
+        land(tmp_path, orders=orders, reviews=[])
+    assert getattr(streaming, name)(spark, str(tmp_path), pace=Pace(1)).count() == 2
+
+
 def test_a_late_order_joins_two_sessions(spark, tmp_path):
     def buy(*moments):
         orders = [(f"o {moment}", "c", None, f"2024-01-0{moment}") for moment in moments]

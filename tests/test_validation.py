@@ -29,6 +29,7 @@ def test_repeats_are_counted_by_key_or_by_whole_row(spark):
         check_repeats(table, "t", ["key"]), [("t", "duplicate_rows", "key", 3.0, "warning")]
     )
     assert_rows(check_repeats(table, "t"), [("t", "duplicate_rows", "*", 1.0, "warning")])
+    assert_rows(check_repeats(table, "t", ["id"]), [("t", "required_column", "id", 0.0, "error")])
 
 
 def test_inconsistent_and_null_flags_are_reported(spark):
