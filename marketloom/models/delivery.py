@@ -100,9 +100,11 @@ def _completed_before(described: DataFrame, cutoff: date) -> DataFrame:
     return complete.withColumn("overrun", F.when(overrun > worst, worst).otherwise(overrun))
 
 
-def _described_orders(spark: SparkSession, source: Source) -> DataFrame:
+def _described_orders(spark: SparkSession, source: Source, for_training: bool) -> DataFrame:
+    """Training reads the rows several times. Scoring alone describes only the rows it scores."""
     shop = open_shop(spark, source)
-    return materialize(describe_orders(shop.orders, shop.items, *locate_parties(shop)))
+    described = describe_orders(shop.orders, shop.items, *locate_parties(shop))
+    return materialize(described) if for_training else described
 
 
 def late_delivery_risk(
@@ -113,7 +115,7 @@ def late_delivery_risk(
     retrain: bool = True,
 ) -> DataFrame:
     """The probability of a late delivery for each order bought from the cutoff on."""
-    described = _described_orders(spark, source)
+    described = _described_orders(spark, source, retrain)
     path = model or new_folder(spark, "lateness-model")
     trained = train_lateness(described, cutoff, path) if retrain else TabularModel.load(spark, path)
     return predict_lateness(trained, described.where(F.col(PURCHASED_AT) >= wall_clock(cutoff)))
@@ -127,7 +129,7 @@ def delivery_days_model(
     retrain: bool = True,
 ) -> DataFrame:
     """The expected delivery days for each order bought from the cutoff on."""
-    described = _described_orders(spark, source)
+    described = _described_orders(spark, source, retrain)
     path = model or new_folder(spark, "duration-model")
     trained = train_duration(described, cutoff, path) if retrain else TabularModel.load(spark, path)
     return predict_duration(trained, described.where(F.col(PURCHASED_AT) >= wall_clock(cutoff)))

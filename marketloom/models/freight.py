@@ -74,9 +74,11 @@ def freight_value_model(
 ) -> DataFrame:
     """The estimated freight of each item that lacks one or was not due before the cutoff."""
     shop = open_shop(spark, source)
-    described = materialize(
-        describe_items(shop.items, shop.catalogue, shop.orders, *locate_parties(shop))
-    )
+    described = describe_items(shop.items, shop.catalogue, shop.orders, *locate_parties(shop))
     path = model or new_folder(spark, "freight-model")
-    trained = train_freight(described, cutoff, path) if retrain else TabularModel.load(spark, path)
+    if retrain:
+        described = materialize(described)
+        trained = train_freight(described, cutoff, path)
+    else:
+        trained = TabularModel.load(spark, path)
     return predict_freight(trained, described.where(~is_known_before(cutoff)))

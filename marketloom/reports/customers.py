@@ -35,8 +35,8 @@ def measure_customers(orders: DataFrame, payments: DataFrame) -> DataFrame:
             money_or_zero(F.sum("payment_value")).alias("monetary"),
         )
     )
-    today = totals.agg(F.max("last_day")).scalar()
-    recency = F.datediff(today, "last_day").alias("recency_days")
+    (today,) = totals.agg(F.max("last_day")).first()
+    recency = F.datediff(F.lit(today), "last_day").alias("recency_days")
     return totals.select("customer_id", recency, "frequency", "monetary")
 
 
