@@ -20,6 +20,7 @@ from marketloom.runtime import Generations, cached, materialize
 
 # A basket with more items than this is shared between tasks.
 TILE_ITEMS = 256
+MIN_PARTITION_ROWS = 25_000
 DAMPING = 0.85
 # The scores' relative error is about this tolerance divided by (1 - damping).
 RANK_TOLERANCE = 5e-4
@@ -103,7 +104,9 @@ def page_rank(
             F.max("size").alias("size"),
         )
     )
-    count, all_strength, largest = nodes.agg(F.count("*"), F.sum("strength"), F.max("size")).first()
+    count, link_count, all_strength, largest = nodes.agg(
+        F.count("*"), F.sum("baskets"), F.sum("strength"), F.max("size")
+    ).first()
     if count == 0:
         return nodes.select("item", "strength", F.lit(0.0).alias("score"))
 
@@ -116,8 +119,7 @@ def page_rank(
     start = F.col("strength") * (damping / all_strength) + teleport
     state = nodes.drop("size").withColumns({"guess": start, "earlier": start})
     sums = [F.sum(c).alias(c) for c in ("baskets", "strength", "guess", "earlier", "pool")]
-    tiles = shared.withColumn("tile", _own_tile()).repartition("basket", "tile")
-    with cached(tiles.sortWithinPartitions("basket", "tile")) as links:
+    with cached(_in_tiles(shared, link_count)) as links:
         for weight in _chebyshev_weights(damping):
             pools = _pools(links, state.select("item", payment.alias("payment")), largest)
             progress = Observation()
@@ -130,6 +132,17 @@ def page_rank(
     return spread.select("item", "strength", score.alias("score"))
 
 
+def _in_tiles(members: DataFrame, rows: int) -> DataFrame:
+    """The members laid out for the window of ``_pools``.
+
+    Adaptive execution does not merge the partitions of cached data, so few rows get few of them.
+    """
+    most = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, rows // MIN_PARTITION_ROWS + 1)
+    tiles = members.withColumn("tile", _own_tile()).repartition(partitions, "basket", "tile")
+    return tiles.sortWithinPartitions("basket", "tile")
+
+
 def _pools(links: DataFrame, payments: DataFrame, largest_basket: int) -> DataFrame:
     """``item, pool``: for each basket of each item, the sum of all its members' payments.
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from marketloom.operators.joins import stack
-from marketloom.operators.ordered import max_before, scan_groups, sum_before
+from marketloom.operators.ordered import max_before, rows_before, scan_groups
+from marketloom.runtime import materialize
 from marketloom.sources import files
 from marketloom.sources.text_lines import read_numbered_lines
 
@@ -86,29 +87,37 @@ def _distinct_names(header: list[str]) -> list[str]:
 def _join_quoted_lines(lines: DataFrame) -> DataFrame | None:
     """Each data ``record`` in one piece; None if stray quotes make that impossible to tell.
 
-    A line starts inside a quoted value if an odd number of quotes comes before it in its file.
+    The lines with an odd number of quotes take turns to open and to close a record of several
+    lines. Only those few are put in order, and only the lines between them are grouped.
     """
     text, number = F.col("line_text"), F.col("line_no")
-    in_file = (["file_name"], ["line_no"])
-    lines = scan_groups(lines, *in_file, {"quotes": sum_before(_quotes("line_text"))})
-    continues = _is_odd(F.col("quotes"))
-    is_continued = _is_odd(F.col("quotes") + _quotes("line_text"))
-    closed = F.concat_ws("", F.when(continues, '"'), text, F.when(is_continued, '"'))
-    is_regular = closed.rlike(rf"\A(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*+\r?\z")
-    if not lines.where(~is_regular).isEmpty():
+    look_back = {"turn": rows_before(), "first_line": max_before("line_no")}
+    odd_lines = lines.where(_is_odd(_quotes("line_text")))
+    ends = scan_groups(odd_lines, ["file_name"], ["line_no"], look_back)
+    closes = _is_odd(F.col("turn"))
+    if _has_stray_quote(ends, starts_inside=closes, ends_inside=~closes):
+        return None
+
+    spanned = F.explode(F.sequence("first_line", "line_no")).alias("line_no")
+    spans = ends.where(closes).select("file_name", "first_line", number.alias("last_line"), spanned)
+    placed = lines.join(materialize(spans), ["file_name", "line_no"], "left")
+    if _has_stray_quote(placed, number > F.col("first_line"), number < F.col("last_line")):
         return None
 
-    opening = F.when(~continues, number)
-    pieces = scan_groups(
-        lines.where(continues | is_continued), *in_file, {"opened": max_before(opening)}
-    )
     in_order = F.sort_array(F.collect_list(F.struct(number, text)))["line_text"]
-    joined = pieces.groupBy("file_name", F.coalesce(opening, "opened").alias("first_line")).agg(
-        F.array_join(in_order, "\n")
-    )
-    whole = lines.where(~continues & ~is_continued).select("file_name", number, text)
-    record = F.regexp_replace(text, r"\r\z", "").alias("record")
-    return whole.union(joined).where(number > 1).select(record).where(F.col("record") != "")
+    pieces = placed.where(F.isnotnull("first_line"))
+    joined = pieces.groupBy("file_name", "first_line").agg(F.array_join(in_order, "\n"))
+    whole = placed.where(F.isnull("first_line")).select("file_name", number, text)
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return whole.union(joined).where((number > 1) & (record != "")).select(record.alias("record"))
+
+
+def _has_stray_quote(lines: DataFrame, starts_inside: Column, ends_inside: Column) -> bool:
+    """Whether some line breaks the syntax, given where it begins and ends inside quotes."""
+    text = F.col("line_text")
+    closed = F.concat_ws("", F.when(starts_inside, '"'), text, F.when(ends_inside, '"'))
+    is_regular = closed.rlike(rf"\A(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*+\r?\z")
+    return lines.where(text.contains('"') & ~is_regular).count() > 0
 
 
 def _quotes(column: str) -> Column:

@@ -110,6 +110,18 @@ def test_a_stray_quote_does_not_swallow_the_rest_of_a_large_file(
     assert_rows(read_csv(spark, path, {"a": "int"}), [(1, '6" nail'), (2, "x\ny"), (3, "z")])
 
 
+@pytest.mark.parametrize(
+    "content",
+    ['a,b\n1,"x\ny"\n2,"never closed\n3,z\n', 'a,b\n"1\n2","3\n4"\n\n5,"""\n"""'],
+    ids=["unclosed", "adjacent"],
+)
+def test_a_file_reads_the_same_whatever_its_size(spark, file_with, monkeypatch, content):
+    path = file_with(content)
+    as_small = read_fields(spark, path).collect()
+    monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 0)
+    assert_rows(read_fields(spark, path), as_small)
+
+
 def test_lines_keep_their_numbers_across_tasks(spark, file_with, tmp_path, every_file_is_large):
     contents = {"a.csv": [f"line {n}" * (n % 3) for n in range(1, 3001)], "b.csv": ["only"]}
     for name, lines in contents.items():
