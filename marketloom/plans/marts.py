@@ -12,6 +12,7 @@ from marketloom.operators.joins import lookup, one_per_key, stack
 from marketloom.runtime import concurrently, new_folder
 from marketloom.sources import files, schemas
 from marketloom.sources.parquet_files import replace_table
+from marketloom.sources.schemas import Table
 from marketloom.sources.shop import Source, open_shop
 from marketloom.sources.warehouse import MONTH_PARTITION, write_by_month
 
@@ -88,21 +89,19 @@ def sample_orders(
     tables = open_shop(spark, source).tables([schemas.ORDERS_FACT, *ORDER_DETAILS.values()])
     folder = output or new_folder(spark, "sample")
     chosen = in_sample(fraction, seed)
-    orders = tables[schemas.ORDERS_FACT.name].where(chosen)
-    samples = {schemas.ORDERS_FACT: orders}
-    order_ids = orders.select("order_id").distinct()
-    for table in ORDER_DETAILS.values():
-        samples[table] = lookup(tables[table.name].where(chosen), order_ids, "order_id", "inner")
-    stored = concurrently(
-        spark,
-        [
-            partial(replace_table, rows, files.join(folder, f"{table.name}_sample"))
-            for table, rows in samples.items()
-        ],
-    )
+
+    def store(table: Table, order_ids: DataFrame | None = None) -> DataFrame:
+        rows = tables[table.name].where(chosen)
+        if order_ids is not None:
+            rows = lookup(rows, order_ids, "order_id", "inner")
+        return replace_table(rows, files.join(folder, f"{table.name}_sample"))
+
+    orders = store(schemas.ORDERS_FACT)
+    known = orders.select("order_id").distinct()
+    details = concurrently(spark, [partial(store, t, known) for t in ORDER_DETAILS.values()])
     counts = ["order_rows", *ORDER_DETAILS]
     marked = stack(
         rows.select("order_id", F.lit(1).alias(count))
-        for rows, count in zip(stored, counts, strict=True)
+        for rows, count in zip([orders, *details], counts, strict=True)
     )
     return marked.groupBy("order_id").agg(*[F.count(count).alias(count) for count in counts])

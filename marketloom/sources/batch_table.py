@@ -1,5 +1,6 @@
 """A Parquet table that is kept current batch by batch, at the cost of the changes alone."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ KEPT_BATCHES = 64
 
 _FOLDER_PREFIX = "batch-"
 _MARKER = "_FIRST_BATCH"
+_KEYS = "_KEYS"
 _BATCH = "_batch"
 _DELETED = "_deleted"
 
@@ -43,6 +45,14 @@ class BatchTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._own_batches: set[int] = set()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "BatchTable":
+        """A stored table, with the keys that it was written with."""
+        folders = cls(spark, path).live_folders()
+        if not folders:
+            raise FileNotFoundError(f"Nothing has been stored at {path}")
+        return cls(spark, path, json.loads(files.read_marker(spark, files.join(folders[0], _KEYS))))
+
     def next_batch(self) -> int:
         """The number after the newest complete batch."""
         return next(iter(self._live_batches()), -1) + 1
@@ -92,8 +102,10 @@ class BatchTable:
     def _commit(self, batch: int, first: int, changes: DataFrame) -> None:
         if first == 0:
             changes = changes.where(~F.col(_DELETED))
-        changes.write.parquet(self._folder(batch), mode="overwrite")
-        files.write_marker(self.spark, files.join(self._folder(batch), _MARKER), str(first))
+        folder = self._folder(batch)
+        changes.write.parquet(folder, mode="overwrite")
+        files.write_marker(self.spark, files.join(folder, _KEYS), json.dumps(self.keys))
+        files.write_marker(self.spark, files.join(folder, _MARKER), str(first))
         self._own_batches.add(batch)
         self._retire(before=batch + 1 - KEPT_BATCHES)
 

@@ -99,7 +99,8 @@ def stream_purchase_sessions(
     sessions = job.table("sessions", _SESSION, _SESSION_COLUMNS)
 
     def store(new: DataFrame, batch: int) -> None:
-        purchases.write(batch, new)
+        # Sorted rows let later scans skip other times by their Parquet statistics.
+        purchases.write(batch, new.sortWithinPartitions("moment"))
         if batch == 0:
             sessions.write(batch, sessionize(new))
             return

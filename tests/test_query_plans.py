@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from marketloom import plans, quality, recipes, reports
 from marketloom.operators.joins import lookup, one_per_key
+from marketloom.sources.batch_table import BatchTable
+from marketloom.streaming.event_log import EventLog
 
 
 @pytest.fixture
@@ -87,5 +89,13 @@ def test_a_date_range_prunes_months_and_reaches_the_scan(spark, awkward, plan, t
     assert "GreaterThanOrEqual(order_purchase_timestamp,2023-09-02T00:00)" in text
 
 
+def test_a_batch_asks_the_event_log_for_its_own_days_only(spark, plan, tmp_path):
+    events = spark.createDataFrame([(date(2024, 3, 1), "o1")], "day date, order_id string")
+    log = EventLog(BatchTable(spark, str(tmp_path), schema=events.schema))
+    log.add(0, events)
+    text = plan(log.earlier(1, events, within_days=1))
+    assert "In(day, [2024-02-29,2024-03-01,2024-03-02])" in text
+
+
 def test_reconciliation_needs_a_single_shuffle(spark, awkward, plan):
     assert plan(quality.payment_reconciliation(spark, awkward)).count("Exchange") == 1

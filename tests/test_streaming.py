@@ -170,6 +170,7 @@ def test_a_batch_table_matches_a_dictionary_and_stays_compact(spark, tmp_path):
     unfinished.write.parquet(f"{tmp_path}/batch-00000007")
     assert table.next_batch() == 7
     assert_rows(table.read(), expected.items())
+    assert_rows(BatchTable.open(spark, str(tmp_path)).read(), expected.items())
 
 
 def test_a_writer_removes_only_its_own_long_superseded_batches(spark, tmp_path, monkeypatch):
