@@ -29,3 +29,16 @@ def side_table(rows: DataFrame) -> DataFrame:
     stored = materialize(rows)
     size = stored.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
+
+
+def pack(documents: DataFrame, **columns: Column) -> DataFrame:
+    """The given columns beside ``row``, in which the input's columns can clash with no name."""
+    working = [column.alias(name) for name, column in columns.items()]
+    return documents.select(F.struct("*").alias("row"), *working)
+
+
+def unpack(packed: DataFrame, **columns: Column) -> DataFrame:
+    """The columns of ``row``, then the given ones, which replace any of the same name."""
+    names = [name for name in packed.schema["row"].dataType.names if name.lower() not in columns]
+    added = [column.alias(name) for name, column in columns.items()]
+    return packed.select(*[F.col("row")[name].alias(name) for name in names], *added)
