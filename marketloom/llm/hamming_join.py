@@ -53,7 +53,7 @@ class Layout(NamedTuple):
 
 
 def plan_layout(similarity: float, miss_chance: float) -> Layout:
-    """The most selective layout that misses a pair at that similarity no more often than allowed."""
+    """The most selective layout that misses a pair of that similarity with at most that chance."""
     for chunk_bytes in range(_MAX_CHUNK_BYTES, 1, -1):
         for chunks in range(1, _MAX_LENGTH // chunk_bytes + 1):
             if (layout := Layout(chunks, chunk_bytes)).miss_chance(similarity) <= miss_chance:

@@ -111,10 +111,9 @@ def score_documents(
         )
     )
     tail_words = scored.select("row", F.explode("tail").alias("term"))
-    tails = (
-        lookup(tail_words, model.vocabulary, "term", "inner")
-        .groupBy("row")
-        .agg(F.count("*").alias("tail_known"), F.sum(F.log10(F.col("count") + 1)).alias("tail_logs"))
+    known = lookup(tail_words, model.vocabulary, "term", "inner")
+    tails = known.groupBy("row").agg(
+        F.count("*").alias("tail_known"), F.sum(F.log10(F.col("count") + 1)).alias("tail_logs")
     )
 
     train_tokens = model.n_words + model.n_texts

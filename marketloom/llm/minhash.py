@@ -13,7 +13,8 @@ from marketloom.llm.words import split_words
 SKETCH = "n_shingles long, digest binary, signature binary"
 
 # The increment and the multipliers of the SplitMix64 generator.
-_GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _SHINGLES_AT_ONCE = 1 << 14
 
 
@@ -25,7 +26,7 @@ class ShingleSets(NamedTuple):
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
-    """The runs of ``width`` words. A shorter text is one shingle, and one without words has none."""
+    """The runs of ``width`` words. A shorter text is one shingle, and a blank one has none."""
     words = split_words(texts)
     spellings = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     word_hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
@@ -52,7 +53,8 @@ def signatures(sets: ShingleSets, length: int) -> np.ndarray:
     owners = np.repeat(np.arange(len(sets.sizes)), sets.sizes)
     for start in range(0, len(owners), _SHINGLES_AT_ONCE):
         part = slice(start, start + _SHINGLES_AT_ONCE)
-        values, firsts = _scramble(sets.hashes[part]), np.flatnonzero(np.diff(owners[part], prepend=-1))
+        values = _scramble(sets.hashes[part])
+        firsts = np.flatnonzero(np.diff(owners[part], prepend=-1))
         minima = [np.minimum.reduceat(values * multiplier, firsts) for multiplier in multipliers]
         least[:, owners[part][firsts]] = np.minimum(least[:, owners[part][firsts]], minima)
     return _scramble(least.T.astype(np.uint64)).astype(np.uint8)

@@ -22,8 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import ColumnOrName, as_column
-from marketloom.llm.tables import pack, read_table, side_table, unpack
-from marketloom.llm.words import word_count
+from marketloom.llm.tables import pack, read_table, side_table, text_or_empty, unpack
 from marketloom.operators import ordered
 from marketloom.operators.joins import lookup
 from marketloom.operators.ordered import scan_groups, sum_before, sum_of_group
@@ -32,6 +31,8 @@ from marketloom.runtime import materialize
 # For corpora that name no domain: the kinds of text, and the words from which each begins.
 LENGTH_DOMAINS = {"snippets": 0, "articles": 200, "long_form": 2000}
 
+_WORD = r"[^\x20\x09-\x0D]+"
+
 
 @dataclass(frozen=True)
 class Level:
@@ -100,7 +101,8 @@ def mix(documents: DataFrame, recipe: Recipe, tokens: ColumnOrName) -> DataFrame
 
 def with_domain(documents: DataFrame) -> DataFrame:
     """Append ``n_tokens``, counted in words, and a ``domain`` by length unless there is one."""
-    counted = documents.withColumn("n_tokens", word_count())
+    words = F.regexp_count(text_or_empty(), F.lit(_WORD))
+    counted = documents.withColumn("n_tokens", words.cast("long"))
     if "domain" in documents.columns:
         return counted
     longest_first = reversed(LENGTH_DOMAINS.items())
@@ -108,6 +110,13 @@ def with_domain(documents: DataFrame) -> DataFrame:
     return counted.withColumn("domain", F.coalesce(*domains))
 
 
+def mix_documents(documents: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> DataFrame:
+    """The rows that ``mix`` draws when words are the tokens, unchanged and once for each draw."""
+    used = {"doc_id", "text", "domain", *[level.column for level in recipe.levels]}
+    packed = pack(documents, **{name: F.col(name) for name in documents.columns if name in used})
+    return unpack(mix(with_domain(packed).drop("text"), recipe, "n_tokens"))
+
+
 def mixed_documents(
     spark: SparkSession, corpus: str, recipe: Recipe = DEFAULT_RECIPE
 ) -> DataFrame:
@@ -178,7 +187,8 @@ def _fill(nodes: DataFrame, split: bool) -> DataFrame:
         "dry_weight": sum_before("weight"),
         "family_weight": sum_of_group("weight"),
     }
-    ranked = scan_groups(nodes, ["parent"], [F.col("supply") / F.col("weight"), "path"], folds, split)
+    running_dry = [F.col("supply") / F.col("weight"), "path"]
+    ranked = scan_groups(nodes, ["parent"], running_dry, folds, split)
     open_weight = F.greatest(F.col("family_weight") - F.col("dry_weight"), "weight")
     proposal = (F.col("family_budget") - F.col("supplied")) / open_weight
     rates = ranked.groupBy("parent").agg(F.max(proposal).alias("rate"))

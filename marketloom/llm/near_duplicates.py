@@ -50,7 +50,7 @@ def near_duplicate_groups(
     The component is the smallest id that links lead to, and the document with that id is kept.
     """
     layout = plan_layout(similarity.percent / 100, similarity.miss_chance)
-    texts = documents.select(F.col("doc_id").cast("long").alias("node"), text_or_empty().alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty()).toDF("node", "text")
     sketcher = partial(sketch_texts, similarity.words, layout.length)
     sketch = sliced_udf(documents.sparkSession, sketcher, SKETCH)("text").alias("sketch")
     sketches = materialize(texts.select("node", sketch).select("node", "sketch.*"))
@@ -82,7 +82,8 @@ def drop_near_duplicates(
     survivors = judged.where(F.isnull("kept")).select("row")
     if not fates.where("kept").isEmpty():
         chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-        survivors = survivors.union(judged.where("kept").groupBy("doc_id").agg(chosen).select("row"))
+        repeated = judged.where("kept").groupBy("doc_id").agg(chosen)
+        survivors = survivors.union(repeated.select("row"))
     return unpack(survivors)
 
 
@@ -96,9 +97,9 @@ def duplicate_groups(
 
 def _confirm(texts: DataFrame, clusters: DataFrame, similarity: Similarity) -> DataFrame:
     """``node, root`` of the components that remain when the full shingle sets are compared."""
-    ends = clusters.select(F.explode(F.array("node", "root")).alias("node"), F.col("root").alias("group"))
+    ends = clusters.select("root", F.explode(F.array("node", "root"))).toDF("group", "node")
     clustered = lookup(texts, side_table(ends.distinct()), "node", "inner").distinct()
     weight = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // BLOCK_TEXTS))
-    members = clustered.select("group", "node", weight.alias("weight"), F.col("text").alias("payload"))
+    members = clustered.withColumn("weight", weight).withColumnRenamed("text", "payload")
     relation = partial(jaccard_test, similarity.words, similarity.percent)
     return link_within_groups(materialize(members), relation, BLOCK_BYTES)

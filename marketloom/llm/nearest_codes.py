@@ -99,7 +99,7 @@ def embedding_neighbours(
     """For each embedding whose id ``query_every`` divides, the nearest others by sign bits."""
     embeddings = read_table(spark, corpus, "embeddings")
     bits = embeddings.select(F.greatest(F.max(F.size("embedding")), F.lit(1))).first()[0]
-    coded = embeddings.select(F.col("vec_id").alias("id"), sign_code("embedding", bits).alias("code"))
+    coded = embeddings.select("vec_id", sign_code("embedding", bits)).toDF("id", "code")
     return nearest_codes(coded.where(F.col("id") % query_every == 0), coded, bits, k)
 
 
@@ -125,7 +125,8 @@ def _search(codes: DataFrame, rows: DataFrame, bits: int, k: int) -> DataFrame:
     settled, radius = [unsettled.limit(0)], 0
     while k and not unsettled.isEmpty():
         hits = _probe(unsettled, entries, segments, radius, k)
-        best = materialize(_best(hits.unionByName(unsettled.select("code", F.inline_outer("found"))), k))
+        earlier = unsettled.select("code", F.inline_outer("found"))
+        best = materialize(_best(hits.unionByName(earlier), k))
         covered = F.coalesce(_kth_distance(k) < len(segments) * (radius + 1), F.lit(False))
         settled.append(best.where(covered))
         unsettled, radius = best.where(~covered), radius + 1
@@ -165,12 +166,13 @@ def _probe(
     shards = F.lit([1 << len(segment.shard_bits) for segment in segments])[F.col("segment")]
     widest = max(len(segment.shard_bits) for segment in segments)
     detours = np.flatnonzero(np.bitwise_count(np.arange(1 << widest)) <= radius).astype(np.int32)
+    shard = F.col("home").bitwiseXOR(F.col("detour")).alias("shard")
     visits = (
         _by_segment(queries.select("code", _kth_distance(k).alias("bound")), segments)
         .withColumn("detour", F.explode(F.lit(detours)))
         .where(F.col("detour") < shards)
         .select(
-            F.struct("segment", F.col("home").bitwiseXOR(F.col("detour")).alias("shard")).alias("group"),
+            F.struct("segment", shard).alias("group"),
             F.xxhash64("code").alias("node"),
             F.lit(1).alias("weight"),
             (radius - F.bit_count("detour")).alias("errors"),
@@ -204,9 +206,8 @@ def _probe_tile(segments: list[Segment], k: int, visits: pa.Table, entries: pa.T
         verified = np.stack([np.full(near.sum(), query), ids[candidates[near]], distances[near]])
         hits.append(verified[:, np.lexsort(verified)[:k]])
     queries, neighbours, distances = np.concatenate(hits, axis=1)
-    return pa.table(
-        {"code": visits["code"].take(queries), "distance": distances.astype(np.int32), "id": neighbours}
-    )
+    columns = [visits["code"].take(queries), distances.astype(np.int32), neighbours]
+    return pa.table(columns, ["code", "distance", "id"])
 
 
 def _words(table: pa.Table) -> np.ndarray:

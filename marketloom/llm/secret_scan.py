@@ -55,7 +55,8 @@ _VALUE = r"[A-Za-z0-9+/_.=~!@#$%^&*-]"
 _CONTEXTS = {
     "assigned": rf"""(?i:{_SENSITIVE_WORD})[\w.-]{{0,32}}+["'\]]*+\s*+(?:=>|:=|[:=>])\s*+["'`]?+"""
     rf"(?![A-Z]?[a-z]*+[.!]*+(?!{_VALUE}))({_VALUE}{{10,}}+)",
-    "mentioned": rf"(?i:{_SENSITIVE_WORD}|bearer|basic)\w{{0,8}}+(?:[ :]++[A-Za-z]{{1,8}}+\b){{0,3}}"
+    "mentioned": rf"(?i:{_SENSITIVE_WORD}|bearer|basic)\w{{0,8}}+"
+    r"(?:[ :]++[A-Za-z]{1,8}+\b){0,3}"
     rf"""[ :(]++["'`]?+(?={_VALUE}{{0,32}}[0-9])({_VALUE}{{11,}}[\w=])""",
     "in a URL": r"://[^\s:/@]{0,64}+:([^\s/@]{8,}+)@",
     "vendor prefix": r"\b((?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[_-]|hf_|AIza|eyJ)"

@@ -115,6 +115,13 @@ def round_trip(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return documents.withColumns({n: result[n] for n in ("token_ids", "ids_sha256", "decoded")})
 
 
+def encode_verified(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """As ``encode_documents``, with ``lossless``: whether the ids decode to the text again."""
+    schema = "token_ids array<int>, n_tokens long, lossless boolean"
+    result = _apply(documents, tokenizer, _verified, schema)(text_or_empty())
+    return documents.withColumns({n: result[n] for n in ("token_ids", "n_tokens", "lossless")})
+
+
 def token_digests(spark: SparkSession, corpus: str, vocabulary: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of their decoding."""
     documents = read_table(spark, corpus, "documents")
@@ -144,6 +151,12 @@ def _there_and_back(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return struct_of(token_ids=lists, ids_sha256=pa.array(digests), decoded=tokenizer.decode(lists))
 
 
+def _verified(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    lists = tokenizer.encode(texts)
+    lossless = pc.equal(tokenizer.decode(lists), texts)
+    return struct_of(token_ids=lists, n_tokens=sizes(lists).astype(np.int64), lossless=lossless)
+
+
 def _spelling(name: str) -> bytes:
     return name.translate(_TO_BYTES).encode("latin-1")
 
