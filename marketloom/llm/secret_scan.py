@@ -10,6 +10,7 @@ own. Findings may overlap; ties go by the order of ``KINDS``. Result columns rep
 the same name.
 """
 
+import random
 import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
@@ -39,8 +40,9 @@ COMMON_IDENTIFIERS = """
     parameter password path placeholder private process production provider public random redacted
     refresh replace request required response sample secret secure server service session settings
     signing staging storage string test this token undefined user username value variable your
-    abcdefghijklmnopqrstuvwxyz 01234567890
 """.split()
+# Runs that fill the place of a key in examples.
+FILLERS = ("abcdefghijklmnopqrstuvwxyz", "01234567890")
 
 _ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -73,8 +75,10 @@ _ANY_CLUE = (
 _IDENTIFIER = r"^[A-Za-z_]{5,40}$"
 _COMPRESSION_LEVEL = 19
 _LONG_KEY_CHARACTERS = 64
-# Zstandard stores a block as it is unless it gains enough. This makes sure that it does.
-_LEAD_IN = bytes(128)
+# Shuffled letters offer no matches, but they tune the entropy coder to the letters of names.
+_LETTERS = "".join(COMMON_IDENTIFIERS).encode()
+_LEAD_IN = bytes(random.Random(0).sample(_LETTERS, len(_LETTERS)))
+_CAPITALISED_WORD = re.compile(rb"[A-Z][a-z]{2,}|(?<![a-z])[A-Z]{2,}(?![a-z])")
 
 
 class Finding(NamedTuple):
@@ -91,7 +95,7 @@ class Scanner:
 
     def __init__(self, identifiers: Sequence[str] = (), min_novelty: float = MIN_NOVELTY):
         # The end of a dictionary is the cheapest to refer to, so the most frequent words go there.
-        content = _folded("".join([*reversed(identifiers), *COMMON_IDENTIFIERS]))
+        content = _folded("_".join([*reversed(identifiers), *FILLERS, *COMMON_IDENTIFIERS]))
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         self._compress = zstandard.ZstdCompressor(
             _COMPRESSION_LEVEL, dictionary, write_content_size=False
@@ -191,8 +195,9 @@ def _pattern_matches(text: str) -> Iterator[tuple[str, re.Match]]:
 
 
 def _folded(text: str) -> bytes:
-    """Without case and joining signs, so that ``API_KEY`` and ``apiKey`` are the same words."""
-    return text.encode().lower().translate(None, b"_.-")
+    """Spell ``API_KEY`` and ``apiKey`` alike. Case that follows no such habit stays and costs."""
+    lowered = _CAPITALISED_WORD.sub(lambda word: word[0].lower(), text.encode())
+    return lowered.translate(None, b"_.-")
 
 
 def _identifiers(texts: pa.Array) -> Terms:
