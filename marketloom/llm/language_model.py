@@ -34,7 +34,7 @@ FOLDS, HELD_OUT_FOLD = 7, 2
 
 _END, _OTHER, _FIRST_WORD = range(3)
 _SYMBOL = np.dtype("<u2")
-_INITIAL_STAY = 0.9
+_INITIAL_PULL, _RING_STATES = 0.9, 3
 _SCORED = (
     "n_tokens long, n_known long, log_counts double, n_other long, other_log_counts double, "
     "chain_score double, tail array<string>"
@@ -161,10 +161,16 @@ def _head(vocabulary: DataFrame, max_symbols: int) -> Head:
 
 
 def _initial_chain(frequencies: np.ndarray, states: int, seed: int) -> Chain:
-    """Persistent states with randomly tilted word frequencies, which separate in a few rounds."""
+    """States with randomly tilted word frequencies, which separate in a few rounds.
+
+    Most of them persist, and come to stand for languages or topics. A few lead on to each other
+    in a ring, and pick up the order of words.
+    """
     tilt = np.random.default_rng(seed).lognormal(size=(len(frequencies), states))
     emission, start = frequencies[:, None] * tilt, np.full(states, 1 / states)
-    transition = _INITIAL_STAY * np.eye(states) + (1 - _INITIAL_STAY) * start
+    successors, ring = np.arange(states), min(states // 2, _RING_STATES)
+    successors[:ring] = np.roll(successors[:ring], 1)
+    transition = _INITIAL_PULL * np.eye(states)[successors] + (1 - _INITIAL_PULL) * start
     return Chain(start, transition, emission / emission.sum(axis=0))
 
 
