@@ -27,7 +27,9 @@ from marketloom.runtime import materialize
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 # The shares of abusive words at which a toxic text goes from mild to strong, and on to severe.
-SEVERITY_SHARES = (0.02, 0.05)
+SEVERITY_SHARES = (0.05, 0.1)
+# Below one half, since keeping a toxic text does more harm than losing a clean one.
+CUTOFF = 0.3
 
 _NOT_LETTERS = r"[^\pL\pM\pN]+"
 _STEM_MARK = "-"
@@ -82,7 +84,7 @@ def train_toxicity_model(
     )
 
 
-def grade_toxicity(documents: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -> DataFrame:
+def grade_toxicity(documents: DataFrame, model: ToxicityModel, cutoff: float = CUTOFF) -> DataFrame:
     """Append ``severity``, ``grade``, ``toxic_probability`` and ``toxic``.
 
     The severity is the expected grade, and ``grade`` the median one. A document is toxic when
@@ -92,7 +94,7 @@ def grade_toxicity(documents: DataFrame, model: ToxicityModel, cutoff: float = 0
     return documents.withColumns({name: verdict[name] for name in _RESULT})
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -> DataFrame:
+def drop_toxic(documents: DataFrame, model: ToxicityModel, cutoff: float = CUTOFF) -> DataFrame:
     """The rows that ``grade_toxicity`` does not find toxic, unchanged."""
     return documents.where(~_verdict(documents.sparkSession, model, cutoff)["toxic"])
 
@@ -104,7 +106,7 @@ def corpus_toxicity_model(spark: SparkSession, corpus: str) -> ToxicityModel:
     )
 
 
-def toxicity_grades(spark: SparkSession, corpus: str, cutoff: float = 0.5) -> DataFrame:
+def toxicity_grades(spark: SparkSession, corpus: str, cutoff: float = CUTOFF) -> DataFrame:
     """The expected severity of every document, and whether it is toxic."""
     documents = read_table(spark, corpus, "documents")
     graded = grade_toxicity(documents, corpus_toxicity_model(spark, corpus), cutoff)

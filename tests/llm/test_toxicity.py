@@ -14,7 +14,7 @@ from tests.llm.building import ODD_TEXTS, documents, prose, with_clashes
 
 # These insults are made up for the tests.
 INSULTS = ("snarfle", "grubnik", "zlotch")
-INSULTS_PER_GRADE = (0, 2, 8, 24)
+INSULTS_PER_GRADE = (0, 4, 16, 40)
 
 
 def graded_text(rng: random.Random, grade: int, ending: str = "") -> str:
@@ -60,7 +60,8 @@ def test_odd_rows_are_kept_and_abuse_is_found_in_any_form_or_place(spark, model)
 def test_held_out_labels_of_the_supplied_documents_are_predicted(spark, supplied):
     texts, labels = (read_table(spark, supplied("sf0.1"), x) for x in ("documents", "labels"))
     held_out = F.col("doc_id") % 3 == 0
-    graded = grade_toxicity(texts.where(held_out), train_toxicity_model(texts, labels.where(~held_out)))
+    model = train_toxicity_model(texts, labels.where(~held_out))
+    graded = grade_toxicity(texts.where(held_out), model)
     judged = graded.join(labels.select("doc_id", F.col("toxic").alias("truth")), "doc_id")
     flagged = dict(judged.groupBy("truth").agg(F.avg(F.col("toxic").cast("int"))).collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.01
