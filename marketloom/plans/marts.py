@@ -11,11 +11,11 @@ from marketloom.operators.enrich import product_categories, with_customer_state
 from marketloom.operators.joins import lookup, one_per_key, stack
 from marketloom.runtime import concurrently, new_folder
 from marketloom.sources import files, schemas
-from marketloom.sources.parquet_files import replace_table
+from marketloom.sources.parquet_files import replace_table, write_partitions
 from marketloom.sources.schemas import Table
 from marketloom.sources.shop import Source, open_shop
-from marketloom.sources.warehouse import MONTH_PARTITION, write_by_month
 
+MONTH_PARTITION = "purchase_month"
 MART_TABLE = "item_sales_mart"
 
 SAMPLE_FRACTION = 0.1
@@ -70,7 +70,7 @@ def item_sales_mart(spark: SparkSession, source: Source, output: str | None = No
     shop = open_shop(spark, source)
     mart = widen_items(shop.items, shop.orders, shop.customers, shop.sellers, shop.products)
     path = files.join(output or new_folder(spark, "marts"), MART_TABLE)
-    write_by_month(mart, path)
+    write_partitions(mart, path, MONTH_PARTITION)
     return spark.read.schema(mart.schema).parquet(path).select(*mart.columns)
 
 

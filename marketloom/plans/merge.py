@@ -1,6 +1,7 @@
 """Applying the change feed to the warehouse instead of reloading it."""
 
 import json
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,30 +9,36 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.enrich import with_delivery_features
 from marketloom.operators.joins import stack
-from marketloom.reports.orders import count_by_month
-from marketloom.runtime import concurrently, new_folder
+from marketloom.plans.refresh import load_table
+from marketloom.runtime import concurrently, materialize, new_folder
 from marketloom.sources import files, schemas
 from marketloom.sources.batch_table import BatchTable
-from marketloom.sources.change_feed import PRECEDENCE, invalid_updates, is_upsert, winning_updates
+from marketloom.sources.change_feed import PRECEDENCE, UPSERT, invalid_updates, is_upsert, is_valid
 from marketloom.sources.extract import Extract
-from marketloom.sources.parquet_files import replace_table
+from marketloom.sources.parquet_files import replace_table, write_partitions
+from marketloom.sources.schemas import Table
 from marketloom.sources.shop import Source, open_extract
 from marketloom.sources.warehouse import (
-    MONTH_PARTITION,
+    PIECE,
     UNKNOWN_MONTH,
     Warehouse,
-    month_partition,
-    write_by_month,
+    bucket_of_order,
+    bucket_of_piece,
+    month_of_piece,
+    piece_of_order,
 )
 
+_RANK = "struct<changed_at: timestamp_ntz, update_id: bigint, file_name: string, line_no: bigint>"
+_COUNTS = ("total_orders", "delivered_orders")
+
 
 class OrderMerger:
-    """Keeps ``orders_fact`` and the monthly order report current, one batch of updates at a time.
+    """Keeps ``orders_fact`` and the monthly order report current, one batch of changes at a time.
 
-    Only the purchase months that a batch touches are rewritten and recounted. Their new content is
-    staged in full before the table is changed, so the next run can finish a merge that was cut
-    short. A ledger remembers the winning update of each order, deletes included, so that a late or
-    repeated update never undoes a newer one. A full refresh starts a new ledger.
+    Only the pieces of the table that a batch touches are rewritten and recounted. Their new content
+    is staged in full before the table is changed, so the next run can finish a merge that was cut
+    short. A ledger remembers the winning change of each order, deletes included, so that a late or
+    repeated one never undoes a newer one. A full refresh starts a new ``state_folder``.
 
     One merger may write to a warehouse at a time.
     """
@@ -41,96 +48,126 @@ class OrderMerger:
             raise RuntimeError(f"The last refresh of {warehouse.folder} has not finished")
         self.spark = spark = warehouse.spark
         self.warehouse = warehouse
-        state = files.join(warehouse.folder, "merges", load_id)
+        self.state_folder = state = files.join(warehouse.folder, "merges", load_id)
         self.quarantine = BatchTable(
             spark, files.join(warehouse.folder, "quarantined_updates"), ["update_id"]
         )
         self.ledger = BatchTable(
-            spark,
-            files.join(state, "ledger"),
-            ["order_id"],
-            "order_id string, changed_at timestamp_ntz, update_id bigint",
+            spark, files.join(state, "ledger"), ["subject"], f"subject string, rank {_RANK}"
         )
-        self._report = BatchTable(
+        self._counts = BatchTable(
             spark,
             files.join(state, "orders_over_time"),
-            ["month"],
-            "month string, total_orders bigint, delivered_orders bigint",
+            [PIECE],
+            f"{PIECE} string, total_orders bigint, delivered_orders bigint",
         )
         self._staged_winners = files.join(state, "staged_winners")
         self._staged_rows = files.join(state, "staged_rows")
-        self._staged_months = files.join(state, "_STAGED_MONTHS")
+        self._staged_pieces = files.join(state, "_STAGED_PIECES")
 
     def monthly_report(self) -> DataFrame:
-        """The stored ``orders_over_time``. The first call computes it; merges then keep it up."""
+        """The stored ``orders_over_time``. The first call computes it; merges then keep it up.
+
+        The pieces of a month share no id, so their distinct orders add up.
+        """
         self.resume()
-        if self._report.next_batch() == 0:
-            self._report.replace(0, count_by_month(self.warehouse.orders))
-        return self._report.read()
+        if self._counts.next_batch() == 0:
+            self._counts.replace(0, _count_by_piece(self.warehouse.partitioned_orders()))
+        month = F.nullif(month_of_piece(), F.lit(UNKNOWN_MONTH)).alias("month")
+        return self._counts.read().groupBy(month).agg(*[F.sum(n).alias(n) for n in _COUNTS])
+
+    def apply(self, updates: DataFrame, file_orders: DataFrame | None = None) -> None:
+        """Merge a batch of updates, and quarantine the invalid ones with their reason.
 
-    def apply(self, updates: DataFrame) -> None:
-        """Merge a batch of updates, and quarantine the invalid ones with their reason."""
+        ``file_orders`` are orders with the ``file_name`` and ``line_no`` that they came from.
+        """
         self.resume()
-        rejected = invalid_updates(updates)
-        set_aside = partial(self.quarantine.write, self.quarantine.next_batch(), rejected)
-        concurrently(self.spark, [set_aside, partial(self._stage, updates)])
+        set_aside = partial(self.quarantine.append, invalid_updates(updates))
+        stage = partial(self._stage, _best_changes(updates, file_orders))
+        concurrently(self.spark, [set_aside, stage])
         self.resume()
 
     def resume(self) -> None:
         """Publish the staged merge, if there is one. Doing so twice is harmless."""
-        months = json.loads(files.read_marker(self.spark, self._staged_months) or "null")
-        if months is None:
+        pieces = json.loads(files.read_marker(self.spark, self._staged_pieces) or "null")
+        if pieces is None:
             return
         rows = self.spark.read.parquet(self._staged_rows)
-        filled = {month for (month,) in rows.select(MONTH_PARTITION).distinct().collect()}
-        emptied = [month for month in months if month not in filled]
+        emptied = sorted(set(pieces).difference(_distinct_values(rows.select(PIECE))))
         with self.warehouse.merging():
             concurrently(
                 self.spark,
                 [
-                    partial(self._replace_months, rows, emptied),
-                    partial(self._recount_months, rows, emptied),
+                    partial(self._replace_pieces, rows, emptied),
+                    partial(self._recount_pieces, rows, emptied),
                     self._extend_ledger,
                 ],
             )
-        files.write_marker(self.spark, self._staged_months, "null")
-
-    def _stage(self, updates: DataFrame) -> None:
-        applied = self.ledger.read().select("order_id", F.struct(*PRECEDENCE).alias("applied"))
-        winners = replace_table(
-            winning_updates(updates)
-            .join(applied, "order_id", "left")
-            .where(F.isnull("applied") | (F.struct(*PRECEDENCE) > F.col("applied")))
-            .drop("applied"),
-            self._staged_winners,
-        )
-        stored = self.warehouse.partitioned_orders()
+        files.write_marker(self.spark, self._staged_pieces, "null")
+
+    def _stage(self, changes: DataFrame) -> None:
+        if self.ledger.next_batch():
+            changes = materialize(changes)
+            applied = self.ledger.read(among=changes.select("subject")).toDF("subject", "applied")
+            is_news = F.isnull("applied") | (F.col("rank") > F.col("applied"))
+            changes = changes.join(applied, "subject", "left").where(is_news).drop("applied")
+        winners, buckets = replace_table(changes, self._staged_winners), self.warehouse.id_buckets()
         arriving = with_delivery_features(
             winners.where(is_upsert()).select(*schemas.ORDERS.types)
-        ).withColumn(MONTH_PARTITION, month_partition())
-        leaving = stored.join(winners, "order_id", "left_semi")
-        touched = stack([leaving, arriving]).select(MONTH_PARTITION).distinct()
-        months = sorted(month for (month,) in touched.collect())
-
-        staying = stored.where(F.col(MONTH_PARTITION).isin(months))
-        rows = stack([staying.join(winners, "order_id", "left_anti"), arriving])
+        ).withColumn(PIECE, piece_of_order(buckets))
+
+        stored, has_id = self.warehouse.partitioned_orders(), F.isnotnull("order_id")
+        ids = winners.where(has_id).select("order_id")
+        searched = _distinct_values(ids.select(bucket_of_order(buckets)))
+        suspects = stored.where(has_id & bucket_of_piece().isin(searched))
+        leaving = suspects.join(ids, "order_id", "left_semi")
+        pieces = _distinct_values(stack([leaving, arriving]).select(PIECE))
+
+        touched = stored.where(F.col(PIECE).isin(pieces))
+        staying = touched.where(has_id).join(ids, "order_id", "left_anti")
+        rows = stack([touched.where(~has_id), staying, arriving])
         replace_table(rows.to(stored.schema), self._staged_rows)
-        files.write_marker(self.spark, self._staged_months, json.dumps(months))
+        files.write_marker(self.spark, self._staged_pieces, json.dumps(pieces))
 
-    def _replace_months(self, rows: DataFrame, emptied: list[str]) -> None:
-        write_by_month(rows, self.warehouse.path(schemas.ORDERS_FACT), keep_other_months=True)
-        for month in emptied:
-            self.warehouse.empty_month(month, rows)
+    def _replace_pieces(self, rows: DataFrame, emptied: list[str]) -> None:
+        write_partitions(rows, self.warehouse.path(schemas.ORDERS_FACT), PIECE, keep_others=True)
+        for piece in emptied:
+            self.warehouse.empty_piece(piece, rows)
 
-    def _recount_months(self, rows: DataFrame, emptied: list[str]) -> None:
-        if batch := self._report.next_batch():
+    def _recount_pieces(self, rows: DataFrame, emptied: list[str]) -> None:
+        if self._counts.next_batch():
             names = F.lit(emptied).cast("array<string>")
-            gone = self.spark.range(1, numPartitions=1).select(F.explode(names).alias("month"))
-            self._report.write(batch, count_by_month(rows), gone.replace(UNKNOWN_MONTH, None))
+            gone = self.spark.range(1, numPartitions=1).select(F.explode(names).alias(PIECE))
+            self._counts.append(_count_by_piece(rows), gone)
 
     def _extend_ledger(self) -> None:
-        winners = self.spark.read.parquet(self._staged_winners)
-        self.ledger.write(self.ledger.next_batch(), winners.select("order_id", *PRECEDENCE))
+        self.ledger.append(self.spark.read.parquet(self._staged_winners).select("subject", "rank"))
+
+
+def _best_changes(updates: DataFrame, file_orders: DataFrame | None) -> DataFrame:
+    """The change of the highest ``rank`` for each ``subject``: an order, or a line without an id.
+
+    A line has no time of change, so every update outranks it. Lines go by file and then number.
+    """
+    no_file = {"file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("bigint")}
+    changes = updates.where(is_valid()).withColumns(no_file)
+    if file_orders is not None:
+        changes = stack([changes, file_orders.withColumn("action", F.lit(UPSERT))])
+    line = F.concat_ws(" ", F.lit("line"), "line_no", "file_name")
+    subject = F.coalesce(F.concat(F.lit("order "), "order_id"), line).alias("subject")
+    rank = F.struct(*PRECEDENCE, *no_file).alias("rank")
+    best = F.max(F.struct(rank, "action", *schemas.ORDERS.types)).alias("best")
+    return changes.groupBy(subject).agg(best).select("subject", "best.*")
+
+
+def _count_by_piece(orders: DataFrame) -> DataFrame:
+    counts = orders.groupBy(PIECE).agg(F.count_distinct("order_id"), F.sum("delivered_flag"))
+    return counts.toDF(PIECE, *_COUNTS)
+
+
+def _distinct_values(column: DataFrame) -> list:
+    """For pieces and buckets only, of which there are no more than the table has folders."""
+    return sorted(value for (value,) in column.distinct().collect())
 
 
 def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -149,16 +186,19 @@ def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _open_merger(extract: Extract, folder: str | None) -> OrderMerger:
-    """A merger for the warehouse at ``folder``. A new one starts with the extract's orders."""
-    warehouse = Warehouse(extract.spark, folder or new_folder(extract.spark, "warehouse"))
-    stored = set(files.list_names(extract.spark, warehouse.folder))
-    others = {table.name for table in schemas.WAREHOUSE_TABLES} - {schemas.ORDERS_FACT.name}
+def open_merger(
+    extract: Extract, folder: str | None, tables: Sequence[Table] = (schemas.ORDERS_FACT,)
+) -> OrderMerger:
+    """A merger for the warehouse at ``folder``. A new one starts with the extract's ``tables``."""
+    spark = extract.spark
+    warehouse = Warehouse(spark, folder or new_folder(spark, "warehouse"))
+    stored = set(files.list_names(spark, warehouse.folder))
+    others = {table.name for table in schemas.WAREHOUSE_TABLES if table not in tables}
     has_orders = schemas.ORDERS_FACT.name in stored and warehouse.load_id() is not None
     if not has_orders and stored.isdisjoint(others):
-        orders = extract.table(schemas.ORDERS_FACT)
+        extract.tables(tables)
         with warehouse.loading():
-            warehouse.replace(schemas.ORDERS_FACT, orders)
+            concurrently(spark, [partial(load_table, extract, warehouse, one) for one in tables])
     return OrderMerger(warehouse)
 
 
@@ -167,7 +207,7 @@ def merge_order_updates(
 ) -> DataFrame:
     """Apply the change feed at ``source`` to the stored orders, and return what they then hold."""
     extract = open_extract(spark, source)
-    merger = _open_merger(extract, warehouse)
+    merger = open_merger(extract, warehouse)
     merger.apply(extract.read(schemas.ORDER_UPDATES))
     return merger.warehouse.table(schemas.ORDERS_FACT)
 
@@ -177,7 +217,7 @@ def incremental_orders_over_time(
 ) -> DataFrame:
     """Bring the stored monthly report up to date from the change feed, and show what moved."""
     extract = open_extract(spark, source)
-    merger = _open_merger(extract, warehouse)
+    merger = open_merger(extract, warehouse)
     before = merger.monthly_report()
     merger.apply(extract.read(schemas.ORDER_UPDATES))
     return compare_reports(before, merger.monthly_report())

@@ -16,7 +16,7 @@ from marketloom.operators.profiling import control_totals, row_counts
 from marketloom.quality import validation
 from marketloom.runtime import concurrently, new_folder
 from marketloom.sources import files, schemas
-from marketloom.sources.csv_files import read_back, read_csv, write_csv
+from marketloom.sources.csv_files import CsvSource, read_back, write_csv
 from marketloom.sources.extract import Extract
 from marketloom.sources.parquet_files import replace_table
 from marketloom.sources.schemas import Table
@@ -30,6 +30,12 @@ TRANSLATION_COLUMN = "product_category_name_translation"
 RELOADED_TABLES = {"orders": schemas.ORDERS_FACT, "customers": schemas.CUSTOMERS_DIM}
 
 
+def load_table(extract: Extract, warehouse: Warehouse, table: Table) -> DataFrame:
+    """Replace one table of the warehouse from the extract, and return it as stored."""
+    store = partial(warehouse.replace, table, raw_bytes=extract.size(table.dataset))
+    return extract.load(table, store)
+
+
 def refresh(extract: Extract, warehouse: Warehouse, csv_folder: str | None) -> None:
     """Replace the eight tables and, given a folder, their CSV copies; then register the views.
 
@@ -37,29 +43,32 @@ def refresh(extract: Extract, warehouse: Warehouse, csv_folder: str | None) -> N
     is made from the stored Parquet so that raw text is not parsed again for it.
     """
     extract.discover_all()
-    inputs = {table: extract.table(table) for table in schemas.WAREHOUSE_TABLES}
+    extract.tables()
 
     def load(table: Table) -> None:
-        stored = warehouse.replace(table, inputs[table])
+        stored = load_table(extract, warehouse, table)
         if csv_folder:
             write_csv(stored, files.join(csv_folder, table.csv_name))
-        if unreadable := extract.unreadable_values(table.dataset):
-            logger.warning("Malformed values of %s became null: %s", table.dataset.name, unreadable)
 
     with warehouse.loading():
-        concurrently(extract.spark, [partial(load, table) for table in inputs])
+        concurrently(extract.spark, [partial(load, table) for table in schemas.WAREHOUSE_TABLES])
     warehouse.register_views()
     if undelivered := warehouse.orders.where(F.col("delivered_flag") == 0).count():
         logger.warning("%d orders have not been delivered", undelivered)
 
 
 def refreshed_warehouse(
-    spark: SparkSession, source: Source, output: str | None, csv_output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None,
+    csv_output: str | None = None,
+    infer_types: bool = False,
 ) -> Warehouse:
     """The warehouse at ``output`` after a full refresh from the extract at ``source``."""
     warehouse = Warehouse(spark, output or new_folder(spark, "warehouse"))
     csv_folder = csv_output or files.join(warehouse.folder, CLEANED_CSV_FOLDER)
-    refresh(open_extract(spark, source), warehouse, csv_folder)
+    extract = open_extract(spark, source)
+    refresh(extract.inferring_types() if infer_types else extract, warehouse, csv_folder)
     return warehouse
 
 
@@ -81,10 +90,18 @@ def translate_categories(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def build_warehouse(
-    spark: SparkSession, source: Source, output: str | None = None, csv_output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    csv_output: str | None = None,
+    infer_types: bool = False,
 ) -> DataFrame:
-    """Refresh the star schema and its cleaned CSV files, and return the stored control totals."""
-    return control_totals(refreshed_warehouse(spark, source, output, csv_output).tables())
+    """Refresh the star schema and its cleaned CSV files, and return the stored control totals.
+
+    With ``infer_types``, undeclared CSV columns are stored with the type of their values.
+    """
+    warehouse = refreshed_warehouse(spark, source, output, csv_output, infer_types)
+    return control_totals(warehouse.tables())
 
 
 def build_and_validate(
@@ -93,12 +110,13 @@ def build_and_validate(
     output: str | None = None,
     csv_output: str | None = None,
     log: str | None = None,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Refresh the warehouse, check its tables, check the order features, and return all findings.
 
     Findings never stop the flow. A step that fails raises, so the later ones do not run.
     """
-    warehouse = refreshed_warehouse(spark, source, output, csv_output)
+    warehouse = refreshed_warehouse(spark, source, output, csv_output, infer_types)
     log = validation.log_folder(warehouse, log)
     size = validation.finding(
         F.col("table_name"), "row_count", validation.WHOLE_TABLE, F.col("row_count")
@@ -141,9 +159,12 @@ def build_product_dimension(
     folder = output or new_folder(spark, "product-store")
     if files.exists(spark, files.join(folder, schemas.ORDERS_FACT.name)):
         raise ValueError(f"{folder} is a warehouse; the product dimension needs its own folder")
-    products = open_extract(spark, source).table(schemas.PRODUCTS_DIM)
-    renamed = products.withColumnRenamed(ENGLISH_CATEGORY, TRANSLATION_COLUMN)
-    return replace_table(renamed, files.join(folder, schemas.PRODUCTS_DIM.name))
+
+    def store(products: DataFrame) -> DataFrame:
+        renamed = products.withColumnRenamed(ENGLISH_CATEGORY, TRANSLATION_COLUMN)
+        return replace_table(renamed, files.join(folder, schemas.PRODUCTS_DIM.name))
+
+    return open_extract(spark, source).load(schemas.PRODUCTS_DIM, store)
 
 
 def load_raw_bundle(spark: SparkSession, source: Source) -> DataFrame:
@@ -154,15 +175,15 @@ def load_raw_bundle(spark: SparkSession, source: Source) -> DataFrame:
 def load_cleaned_tables(spark: SparkSession, csv_folder: str, output: str) -> dict[str, DataFrame]:
     """Replace the tables ``orders`` and ``customers`` of a separate store from the cleaned CSVs."""
 
-    def read(table: Table) -> DataFrame:
+    def read(table: Table) -> CsvSource:
         for name in (table.csv_name, f"{table.csv_name}.csv"):
             path = files.join(csv_folder, name)
             if files.exists(spark, path):
-                return read_csv(spark, path, table.types)
+                return CsvSource(spark, path, table.types)
         raise FileNotFoundError(f"Input {table.csv_name} is missing from {csv_folder}")
 
     loads = [
-        partial(replace_table, read(table), files.join(output, name))
+        partial(read(table).load, partial(replace_table, path=files.join(output, name)))
         for name, table in RELOADED_TABLES.items()
     ]
     return dict(zip(RELOADED_TABLES, concurrently(spark, loads), strict=True))

@@ -2,6 +2,7 @@
 
 from marketloom.quality.feed_impact import merge_impact
 from marketloom.quality.inspection import (
+    infer_raw_schema,
     numeric_summary_stats,
     preview_rows,
     table_columns,
@@ -28,6 +29,7 @@ from marketloom.quality.validation import (
 __all__ = [
     "duplicate_rows",
     "flag_distributions",
+    "infer_raw_schema",
     "label_drift",
     "late_implies_delivered",
     "merge_impact",

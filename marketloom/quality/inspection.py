@@ -1,5 +1,7 @@
 """A first look at the data: columns, sample rows, frequent values and numeric summaries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,9 @@ from marketloom.operators.joins import stack
 from marketloom.operators.profiling import profile_columns
 from marketloom.operators.quantiles import summarize
 from marketloom.operators.ranking import PREVIEW_ROWS, first_rows
-from marketloom.sources import schemas
+from marketloom.runtime import concurrently
+from marketloom.sources import files, schemas
+from marketloom.sources.csv_files import CsvSource, infer_columns
 from marketloom.sources.shop import Source, open_extract, open_shop
 
 LABEL_COLUMNS = {
@@ -20,6 +24,34 @@ LABEL_COLUMNS = {
 }
 
 
+def declared_type(dataset: str, column: str) -> str | None:
+    """The type that a raw column has whatever its values look like, if any.
+
+    Ids and zip prefixes are text, so that they keep leading zeros. An item's id is its position.
+    """
+    if column.endswith(("_id", "_prefix")) and column != "order_item_id":
+        return schemas.TEXT
+    if dataset == schemas.ORDERS.name and schemas.ORDERS.types.get(column) == schemas.TIME:
+        return schemas.TIME
+    return None
+
+
+def infer_raw_schema(spark: SparkSession, source: Source) -> DataFrame:
+    """The type of every column of a folder's CSV datasets, found from all its values."""
+    folder = open_extract(spark, source).folder
+
+    def describe(file_name: str) -> DataFrame:
+        dataset = file_name.removesuffix(".csv")
+        fields = CsvSource(spark, files.join(folder, file_name)).fields
+        declared = {name: kind for name in fields.columns if (kind := declared_type(dataset, name))}
+        return infer_columns(fields, declared).select(F.lit(dataset).alias("table_name"), "*")
+
+    names = sorted(name for name in files.list_names(spark, folder) if name.endswith(".csv"))
+    if not names:
+        raise FileNotFoundError(f"{folder} has no file or folder whose name ends in .csv")
+    return stack(concurrently(spark, [partial(describe, name) for name in names]))
+
+
 def table_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Every column of the nine raw datasets, with its type and its filled and missing counts."""
     return stack(

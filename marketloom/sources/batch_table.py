@@ -57,8 +57,11 @@ class BatchTable:
         """The number after the newest complete batch."""
         return next(iter(self._live_batches()), -1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the given batch."""
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the given batch.
+
+        ``among`` has some of the key columns. Only rows with its values are compared and returned.
+        """
         batches = self._live_batches(before)
         if not batches:
             if self._schema is None:
@@ -66,6 +69,8 @@ class BatchTable:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self.spark.range(0).select(*nulls)
         rows = self._scan(batches)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi").select(*rows.columns)
         if len(batches) > 1:
             rows = self._newest(rows)
         return rows.where(~F.col(_DELETED)).drop(_BATCH, _DELETED)
@@ -90,6 +95,14 @@ class BatchTable:
             changes = self._newest(changes.unionByName(self._scan(absorbed)))
         self._commit(batch, min([first, *absorbed.values()]), changes)
 
+    def append(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
+        """Write the next batch."""
+        self.write(self.next_batch(), rows, deleted)
+
+    def exchange(self, batch: int, old: DataFrame, new: DataFrame) -> None:
+        """Swap some rows of a table keyed by all its columns for others, writing what differs."""
+        self.write(batch, new.subtract(old), deleted=old.subtract(new))
+
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         marks = {_DELETED: F.lit(False), _BATCH: F.lit(batch).cast("bigint")}

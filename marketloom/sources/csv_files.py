@@ -4,25 +4,84 @@ Spark's defaults trim padding, escape with backslashes, split records at quoted
 bind a schema by position. The settings here follow RFC 4180 and bind types by column name.
 """
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketloom.functions.columns import named
-from marketloom.sources.csv_records import DIALECT, all_text, read_records
+from marketloom.sources.csv_records import IRREGULAR, read_records
+
+logger = logging.getLogger(__name__)
+
+DIALECT = {"escape": '"', "encoding": "UTF-8"}
 
 # Spellings of a missing value that raw files use, besides the empty field.
 MISSING_TOKENS = ("NA", "N/A", "NULL", "null", "NaN")
 
 # The types that can be inferred, narrowest first, and what their values look like.
 _SHAPES = {
-    "bigint": r"[+-]?\d{1,18}",
-    "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
-    "timestamp_ntz": r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d+)?)?",
+    "bigint": r"[+-]?\d++",
+    "double": r"[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf|infinity)",
+    "boolean": "true|false",
 }
 
 
+class CsvSource:
+    """A CSV file or folder, in which each column has the type listed under its name.
+
+    Other columns stay text, or get the type that their values suggest if ``infer_others`` is set,
+    which costs another pass. ``fields`` holds all columns as text, with null for empty fields and
+    ``missing`` tokens, quoted or not.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        types: Mapping[str, str] | None = None,
+        missing: Sequence[str] = MISSING_TOKENS,
+        infer_others: bool = False,
+    ):
+        self._path = path
+        self._records = read_records(spark, path).replace(["", *missing], None)
+        self.fields = self._records.drop(IRREGULAR)
+        types = types or {}
+        if infer_others and not types.keys() >= set(self.fields.columns):
+            types = dict(infer_columns(self.fields, types)["column_name", "data_type"].collect())
+        self._types = {name: types.get(name, "string") for name in self.fields.columns}
+
+    def rows(self) -> DataFrame:
+        """The typed rows. A value that does not fit its type becomes null."""
+        return self.fields.select(*self._typed_columns())
+
+    def load(self, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Have ``store`` write the rows, and warn of the faults that were counted on the way."""
+        lost = {
+            name: named(name).isNotNull() & _converted(name, kind).isNull()
+            for name, kind in self._types.items()
+            if kind != "string"
+        }
+        faults = F.array(IRREGULAR, *lost.values()).alias(IRREGULAR)
+        counts = F.array(*[F.count_if(F.col(IRREGULAR)[at]) for at in range(1 + len(lost))])
+        seen = Observation()
+        rows = self._records.select(*self._typed_columns(), faults)
+        stored = store(rows.observe(seen, counts.alias("counts")).drop(IRREGULAR))
+        # Spark drops the observed step from a plan that turns out to have no rows.
+        if not stored.isEmpty():
+            irregular, *per_column = seen.get["counts"]
+            if irregular:
+                logger.warning("%d records of %s are irregular", irregular, self._path)
+            if malformed := {name: n for name, n in zip(lost, per_column, strict=True) if n}:
+                logger.warning("Malformed values of %s became null: %s", self._path, malformed)
+        return stored
+
+    def _typed_columns(self) -> list[Column]:
+        return [_converted(name, kind).alias(name) for name, kind in self._types.items()]
+
+
 def write_csv(table: DataFrame, path: str) -> None:
     """Replace the CSV folder at ``path``. Its files hold the rows in the order of their names."""
     table.write.options(
@@ -38,7 +97,8 @@ def write_csv(table: DataFrame, path: str) -> None:
 
 def read_back(table: DataFrame, path: str) -> DataFrame:
     """What ``write_csv`` stored of ``table``. Only empty text differs: it comes back as null."""
-    reader = table.sparkSession.read.schema(all_text(table.columns)).options(**DIALECT)
+    all_text = StructType([StructField(name, StringType()) for name in table.columns])
+    reader = table.sparkSession.read.schema(all_text).options(**DIALECT)
     return reader.csv(path, header=True, multiLine=True, lineSep="\n").select(
         *[named(field.name).cast(field.dataType) for field in table.schema.fields]
     )
@@ -51,51 +111,36 @@ def read_csv(
     missing: Sequence[str] = MISSING_TOKENS,
     infer_others: bool = False,
 ) -> DataFrame:
-    """Read a CSV file or folder, giving each column the type listed under its name.
-
-    Other columns stay text, or get the type that their values suggest if ``infer_others`` is set,
-    which costs another pass.
-    """
-    fields = read_fields(spark, path, missing)
-    return with_types(fields, {**infer_types(fields), **types} if infer_others else types)
-
-
-def read_fields(
-    spark: SparkSession, path: str, missing: Sequence[str] = MISSING_TOKENS
-) -> DataFrame:
-    """All columns as text, with null for empty fields and ``missing`` tokens, quoted or not."""
-    return read_records(spark, path).replace(["", *missing], None)
-
+    """The typed rows of a ``CsvSource``."""
+    return CsvSource(spark, path, types, missing, infer_others).rows()
 
-def with_types(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Convert text columns by name. A value that does not fit its type becomes null."""
-    return fields.select(
-        *[_converted(name, types.get(name, "string")).alias(name) for name in fields.columns]
-    )
-
-
-def count_unreadable(fields: DataFrame, types: Mapping[str, str]) -> dict[str, int]:
-    """For each column that has any, the number of values that ``with_types`` turns into null."""
-    typed = [name for name in fields.columns if types.get(name, "string") != "string"]
-    if not typed:
-        return {}
-    lost = [F.count(named(name)) - F.count(_converted(name, types[name])) for name in typed]
-    counts = fields.agg(*lost).first()
-    return {name: count for name, count in zip(typed, counts, strict=True) if count}
 
+def infer_columns(fields: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+    """``column_name, data_type, inferred, value_count, min_value, max_value`` of text columns.
 
-def infer_types(fields: DataFrame) -> dict[str, str]:
-    """For each text column, the narrowest type that all of its values look like."""
-
-    def narrowest(name: str) -> Column:
-        fitting = [
-            F.when(F.bool_and(named(name).rlike(rf"\A{shape}\z")), kind)
-            for kind, shape in _SHAPES.items()
-        ]
-        return F.coalesce(*fitting, F.lit("string"))
+    A column that is not ``declared`` gets the first of bigint, double, boolean and string that
+    fits all its values, whatever their case and outer spaces. Without values it is double.
+    """
 
-    kinds = fields.agg(*map(narrowest, fields.columns)).first()
-    return dict(zip(fields.columns, kinds, strict=True))
+    def describe(name: str) -> Column:
+        value = named(name)
+        fits = {kind: value.rlike(rf"(?i)\A *+(?:{shape}) *+\z") for kind, shape in _SHAPES.items()}
+        fits["bigint"] &= value.isNull() | value.try_cast("bigint").isNotNull()
+        fitting = [F.when(F.bool_and(fit), kind) for kind, fit in fits.items()]
+        fallback = F.when(F.count(value) > 0, "string").otherwise("double")
+        kind = F.lit(declared[name]) if name in declared else F.coalesce(*fitting, fallback)
+        number, numeric = F.when(fits["double"], value.try_cast("double")), ("bigint", "double")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            kind.alias("data_type"),
+            F.lit(name not in declared).alias("inferred"),
+            F.count(value).alias("value_count"),
+            F.when(kind.isin(*numeric), F.min(number)).alias("min_value"),
+            F.when(kind.isin(*numeric), F.max(number)).alias("max_value"),
+        )
+
+    described = fields.agg(F.array(*map(describe, fields.columns)).alias("columns"))
+    return described.select(F.inline("columns"))
 
 
 def _converted(name: str, kind: str) -> Column:

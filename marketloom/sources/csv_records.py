@@ -1,128 +1,186 @@
-"""Finding the records of raw CSV files, with as many tasks as the files allow.
+"""Finding the records and fields of raw CSV files, by one grammar at every size.
 
-Spark's reader applies one header to all files of a folder, and copes with line breaks inside quotes
-only by giving each file to a single task. A quick pass over the plain lines tells which files share
-a header, and which of the large ones need more than being cut at line ends.
+A record ends at LF or CRLF outside quotes, and empty lines are skipped. A quote opens a field only
+at its start, and is a plain character elsewhere. A quote that is never closed joins no lines.
+
+Spark's reader applies one header to all files, and copes with quoted line breaks only by giving
+each file to one task. Here tasks read blocks of lines. A first pass notes each block's header and
+whether it starts inside quotes, and only the blocks with quoted line breaks are then shuffled.
 """
 
 import csv
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from marketloom.operators.joins import stack
-from marketloom.operators.ordered import max_before, rows_before, scan_groups
 from marketloom.runtime import materialize
-from marketloom.sources import files
-from marketloom.sources.text_lines import read_numbered_lines
 
-DIALECT = {"escape": '"', "encoding": "UTF-8"}
+IRREGULAR = "_irregular_record"
+MAX_HEADERS = 256
 
-# A field is wholly quoted with inner quotes doubled, or free of quotes. Possessive quantifiers
-# keep matching linear in time and constant in stack on lines of any length.
-FIELD_PATTERN = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+# Possessive quantifiers keep matching linear in time and constant in stack on lines of any length.
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+# A regular field is wholly quoted with inner quotes doubled, or free of quotes.
+FIELD_PATTERN = rf'"{_INSIDE_QUOTES}"|[^",]*+'
 
-# A file above this size is shared between tasks.
-LARGE_FILE_BYTES = 128 * 2**20
+_REGULAR_RECORD = rf"\A(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*+\z"
+_NEXT_FIELD = rf'\G(?:"({_INSIDE_QUOTES})")?([^,]*+),'
+_LEFT_OPEN = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+_MIN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a CSV file or folder as text, each under its own file's column names."""
-    batches = _sort_files(spark, path)
-    if not batches:
+    """The records of a CSV file or folder as text, each under its own file's column names.
+
+    The extra column ``IRREGULAR`` marks stray quotes, and more or fewer fields than the header has.
+    """
+    lines = _read_lines(spark, path)
+    blocks = materialize(_survey(lines))
+    kinds = blocks.where(F.isnotnull("header")).groupBy("header")
+    kinds = kinds.agg(F.min("file").alias("file"), F.collect_set("broken").alias("routes"))
+    kinds = kinds.orderBy("file").take(MAX_HEADERS + 1)
+    if not kinds:
         raise FileNotFoundError(f"No CSV file with a header at {path}")
-    return stack(_read_alike(spark, batch) for batch in batches)
+    if len(kinds) > MAX_HEADERS:
+        raise ValueError(f"The files at {path} have more than {MAX_HEADERS} different headers")
+
+    headers = [kind.header for kind in kinds]
+    blocks = blocks.withColumn("header", F.array_position(F.lit(headers), F.col("header")) - 1)
+    as_surveyed = F.col("serial").between(F.col("first"), F.col("last"))
+    moved = F.raise_error(f"The files at {path} or the settings that split them have changed")
+
+    def data_lines(broken: bool) -> DataFrame:
+        wanted = (F.col("broken") == broken) & (F.col("serial") != F.col("header_serial"))
+        placed = lines.join(blocks, ["file", "start"], "left")
+        return placed.where(F.when(as_surveyed, wanted).otherwise(moved))
+
+    records = stack(
+        _join_quoted_lines(data_lines(True)) if broken else data_lines(False)["header", "text"]
+        for broken in {route for kind in kinds for route in kind.routes}
+    )
+    return _split_fields(records, [_column_names(header) for header in headers])
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    # Both passes must see the same blocks, even if executors come or go in between.
+    if spark.conf.get(_MIN_TASKS_SETTING, None) is None:
+        spark.conf.set(_MIN_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("text"),
+    )
 
 
-def all_text(columns: list[str]) -> StructType:
-    """A schema in which every column is text."""
-    return StructType([StructField(name, StringType()) for name in columns])
+def _with_quote_effects(lines: DataFrame) -> DataFrame:
+    """Whether a line ends in quotes if it starts outside them (``opens``) or inside (``stays``)."""
+    text = F.col("text")
+    opens = text.contains('"') & text.rlike(_LEFT_OPEN)
+    stays = ~text.contains('"') | F.concat(F.lit('"'), text).rlike(_LEFT_OPEN)
+    effects = lines.withColumns({"opens": opens, "stays": stays})
+    return effects.withColumn("resets", F.col("opens") == F.col("stays"))
 
 
-def _sort_files(spark: SparkSession, path: str) -> list[Row]:
-    """The files, in batches that can be read with the same settings."""
-    in_first_block = F.col("_metadata.file_block_start") == 0
-    lines = spark.read.text(path, lineSep="\n").select(
-        "_metadata.file_path",
-        "value",
-        (F.col("_metadata.file_size") > LARGE_FILE_BYTES).alias("large"),
-        F.when(in_first_block, F.monotonically_increasing_id()).alias("serial"),
-    )
-    ending = F.when(F.min_by(F.col("value").endswith("\r"), "serial"), "\r\n").otherwise("\n")
-    per_file = lines.groupBy("file_path", "large").agg(
-        F.min_by(F.xxhash64("value"), "serial").alias("header"),
-        F.when(F.count("*") > 1, ending).alias("line_ending"),
-        F.bool_or(F.col("large") & _is_odd(_quotes("value"))).alias("quoted_breaks"),
+def _with_inside(steps: DataFrame, turns: Column, in_order: WindowSpec) -> DataFrame:
+    """Whether each line or block starts ``inside`` quotes.
+
+    Each of its ``turns`` leads into or out of quotes. One that ``resets`` forgets earlier turns.
+    """
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    counted = steps.withColumn("before", F.zeroifnull(F.sum(turns).over(earlier)))
+    forgotten = F.zeroifnull(F.max(F.when(F.col("resets"), F.col("before"))).over(earlier))
+    return counted.withColumn("inside", (F.col("before") - forgotten) % 2 == 1)
+
+
+def _survey(lines: DataFrame) -> DataFrame:
+    """One row per block, which is ``broken`` if it has lines to join.
+
+    Its lines up to ``closes_at`` finish a record that began in the block at ``origin``, if any.
+    """
+    serial, start, opens, stays = map(F.col, ("serial", "start", "opens", "stays"))
+    filled = F.when(~F.col("text").isin("", "\r"), serial)
+    blocks = (
+        _with_quote_effects(lines)
+        .groupBy("file", "start")
+        .agg(
+            F.min(serial).alias("first"),
+            F.max(serial).alias("last"),
+            F.min(filled).alias("top_serial"),
+            F.min_by("text", filled).alias("top"),
+            F.min(F.when(~stays, serial)).alias("closes_at"),
+            F.max(F.when(F.col("resets"), serial)).alias("last_reset"),
+            F.collect_list(F.when(opens, serial)).alias("openers"),
+        )
+        .withColumn("resets", F.isnotnull("last_reset"))
     )
-    batches = per_file.groupBy("header", "line_ending", "large", "quoted_breaks").agg(
-        F.sort_array(F.collect_list("file_path")).alias("urls")
+    turns = F.size(F.filter("openers", lambda opener: opener >= F.coalesce("last_reset", "first")))
+    in_order = Window.partitionBy("file").orderBy("start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    inside, closes = F.col("inside"), F.isnotnull("closes_at")
+    will_close = F.max(F.when(closes, start).otherwise(-1)).over(whole_file) >= start
+    return _with_inside(blocks, turns, in_order).select(
+        "file",
+        "start",
+        "first",
+        "last",
+        F.first("top", ignorenulls=True).over(whole_file).alias("header"),
+        F.first("top_serial", ignorenulls=True).over(whole_file).alias("header_serial"),
+        F.when(inside, will_close).otherwise(F.size("openers") > 0).alias("broken"),
+        F.when(inside, F.max(F.when(~inside | closes, start)).over(earlier)).alias("origin"),
+        F.coalesce("closes_at", "last").alias("closes_at"),
     )
-    return sorted(batches.collect(), key=lambda batch: batch.urls[0])
 
 
-def _read_alike(spark: SparkSession, batch: Row) -> DataFrame:
-    paths = [files.exact_pattern(url) for url in batch.urls]
-    names = next(csv.reader([spark.read.text(paths[0]).first().value]))
-    schema = all_text(_distinct_names(names))
-    # Left to detect the line ending, the parser would also rewrite it inside quoted values.
-    reader = spark.read.schema(schema).options(**DIALECT, header=True)
-    if batch.quoted_breaks:
-        records = _join_quoted_lines(read_numbered_lines(spark, paths, "\n"))
-        if records is not None:
-            return records.select(F.inline(F.array(F.from_csv("record", schema.toDDL(), DIALECT))))
-    by_lines = batch.large and not batch.quoted_breaks
-    return reader.csv(paths, multiLine=not by_lines, lineSep=batch.line_ending)
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """``header, text`` of whole records, each put together in the block where it begins."""
+    home = F.coalesce(F.when(F.col("serial") <= F.col("closes_at"), F.col("origin")), "start")
+    block = ["file", "header", "home"]
+    in_order = Window.partitionBy(*block).orderBy("start", "serial")
+    routed = _with_quote_effects(lines).withColumn("home", home)
+    pieces = F.sort_array(F.collect_list(F.struct("start", "serial", "text")))["text"]
+    never_closed = F.bool_and(F.when(F.col("inside"), F.col("stays")).otherwise(F.col("opens")))
+    texts = F.when(never_closed, pieces).otherwise(F.array(F.array_join(pieces, "\n")))
+    return (
+        _with_inside(routed, F.col("opens").cast("int"), in_order)
+        .withColumn("record", F.count_if(~F.col("inside")).over(in_order))
+        .groupBy(*block, "record")
+        .agg(texts.alias("texts"))
+        .select("header", F.explode("texts").alias("text"))
+    )
 
 
-def _distinct_names(header: list[str]) -> list[str]:
+def _split_fields(records: DataFrame, headers: list[list[str]]) -> DataFrame:
+    text, header = F.col("text"), F.col("header").cast("int")
+    unended = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    terminated = F.concat(text, F.lit(","))
+    parts = [F.regexp_extract_all(terminated, F.lit(_NEXT_FIELD), group) for group in (1, 2)]
+    unquoted = F.zip_with(*parts, lambda a, b: F.concat(F.replace(a, F.lit('""'), F.lit('"')), b))
+    fields = F.when(text.contains('"'), unquoted).otherwise(F.split(text, ","))
+    filled = records.where(~text.isin("", "\r")).withColumn("text", unended)
+    # As a generated column the split runs once; filters would otherwise get copies of it.
+    split = filled.withColumn("fields", F.explode_outer(F.array(fields)))
+
+    places = [{name.lower(): at for at, name in enumerate(names)} for names in headers]
+    columns = {}
+    for name in (name for names in headers for name in names):
+        place = F.lit([known.get(name.lower(), -1) for known in places])[header]
+        columns.setdefault(name.lower(), F.get("fields", place).alias(name))
+    miscounted = F.size("fields") != F.lit([len(names) for names in headers])[header]
+    misquoted = text.contains('"') & ~text.rlike(_REGULAR_RECORD)
+    return split.select(*columns.values(), (miscounted | misquoted).alias(IRREGULAR))
+
+
+def _column_names(header: str) -> list[str]:
     """The header's names, with the position added to those that are empty or repeated."""
-    seen = [name.lower() for name in header]
+    try:
+        names = next(csv.reader([header], strict=True))
+    except csv.Error as error:
+        raise ValueError(f"The header {header[:200]!r} is malformed") from error
+    seen = [name.lower() for name in names]
     return [
         name if name and seen.index(name.lower()) == position else f"{name}_{position}"
-        for position, name in enumerate(header)
+        for position, name in enumerate(names)
     ]
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame | None:
-    """Each data ``record`` in one piece; None if stray quotes make that impossible to tell.
-
-    The lines with an odd number of quotes take turns to open and to close a record of several
-    lines. Only those few are put in order, and only the lines between them are grouped.
-    """
-    text, number = F.col("line_text"), F.col("line_no")
-    look_back = {"turn": rows_before(), "first_line": max_before("line_no")}
-    odd_lines = lines.where(_is_odd(_quotes("line_text")))
-    ends = scan_groups(odd_lines, ["file_name"], ["line_no"], look_back)
-    closes = _is_odd(F.col("turn"))
-    if _has_stray_quote(ends, starts_inside=closes, ends_inside=~closes):
-        return None
-
-    spanned = F.explode(F.sequence("first_line", "line_no")).alias("line_no")
-    spans = ends.where(closes).select("file_name", "first_line", number.alias("last_line"), spanned)
-    placed = lines.join(materialize(spans), ["file_name", "line_no"], "left")
-    if _has_stray_quote(placed, number > F.col("first_line"), number < F.col("last_line")):
-        return None
-
-    in_order = F.sort_array(F.collect_list(F.struct(number, text)))["line_text"]
-    pieces = placed.where(F.isnotnull("first_line"))
-    joined = pieces.groupBy("file_name", "first_line").agg(F.array_join(in_order, "\n"))
-    whole = placed.where(F.isnull("first_line")).select("file_name", number, text)
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return whole.union(joined).where((number > 1) & (record != "")).select(record.alias("record"))
-
-
-def _has_stray_quote(lines: DataFrame, starts_inside: Column, ends_inside: Column) -> bool:
-    """Whether some line breaks the syntax, given where it begins and ends inside quotes."""
-    text = F.col("line_text")
-    closed = F.concat_ws("", F.when(starts_inside, '"'), text, F.when(ends_inside, '"'))
-    is_regular = closed.rlike(rf"\A(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*+\r?\z")
-    return lines.where(text.contains('"') & ~is_regular).count() > 0
-
-
-def _quotes(column: str) -> Column:
-    return F.octet_length(column) - F.octet_length(F.replace(F.col(column), F.lit('"')))
-
-
-def _is_odd(number: Column) -> Column:
-    return number.bitwiseAND(1) == 1

@@ -1,6 +1,6 @@
 """A raw extract, from which the star schema is derived on the fly."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.operators.enrich import with_delivery_features, with_english_category
 from marketloom.runtime import concurrently
 from marketloom.sources import files, schemas
-from marketloom.sources.csv_files import count_unreadable, read_fields, with_types
+from marketloom.sources.csv_files import CsvSource
 from marketloom.sources.parquet_files import is_parquet, read_converted
 from marketloom.sources.schemas import Dataset, Table
 from marketloom.sources.star_schema import Shop
@@ -20,15 +20,25 @@ class Extract(Shop):
 
     ``file_names`` maps a dataset's name to another file name, for sources that have their own. The
     order files are either a Parquet table of their lines, or the folder of the files themselves.
+    With ``infer_types``, undeclared CSV columns get the type of their values instead of text.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        file_names: Mapping[str, str] | None = None,
+        infer_types: bool = False,
     ):
         super().__init__(spark, folder)
         self._file_names = dict(file_names or {})
+        self._infer_types = infer_types
         self._datasets: dict[Dataset, DataFrame] = {}
-        self._csv_fields: dict[Dataset, DataFrame] = {}
+        self._csv_sources: dict[Dataset, CsvSource] = {}
+
+    def inferring_types(self) -> "Extract":
+        """The same extract with ``infer_types`` set."""
+        return Extract(self.spark, self.folder, self._file_names, infer_types=True)
 
     def locate(self, dataset: Dataset) -> str:
         """The dataset's path. Raises, naming the dataset, if it is absent."""
@@ -60,11 +70,16 @@ class Extract(Shop):
         tables = concurrently(self.spark, [partial(self.discover, dataset) for dataset in datasets])
         return {dataset.name: table for dataset, table in zip(datasets, tables, strict=True)}
 
-    def unreadable_values(self, dataset: Dataset) -> dict[str, int]:
-        """Per column, how many CSV values are read as null because they are malformed."""
-        self.discover(dataset)
-        fields = self._csv_fields.get(dataset)
-        return {} if fields is None else count_unreadable(fields, dataset.types)
+    def size(self, dataset: Dataset) -> int:
+        """The bytes of the dataset's files."""
+        return files.size(self.spark, self.locate(dataset))
+
+    def load(self, table: Table, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Have ``store`` write a table with all its columns, and warn of faults in its CSV."""
+        rows, csv = self.table(table), self._csv_sources.get(table.dataset)
+        if csv is None:
+            return store(rows)
+        return csv.load(lambda raw: store(self._derive(table, raw, self.discover)))
 
     @property
     def catalogue(self) -> DataFrame:
@@ -72,7 +87,10 @@ class Extract(Shop):
 
     def _open(self, table: Table, discover: bool = False) -> DataFrame:
         read = self.discover if discover else self.read
-        raw = read(table.dataset)
+        return self._derive(table, read(table.dataset), read)
+
+    @staticmethod
+    def _derive(table: Table, raw: DataFrame, read: Callable[[Dataset], DataFrame]) -> DataFrame:
         if table == schemas.ORDERS_FACT:
             return with_delivery_features(raw)
         if table == schemas.PRODUCTS_DIM:
@@ -85,5 +103,6 @@ class Extract(Shop):
             return read_converted(self.spark, path, dataset.types)
         if dataset == schemas.ORDER_FILES:
             return read_numbered_lines(self.spark, path)
-        self._csv_fields[dataset] = read_fields(self.spark, path)
-        return with_types(self._csv_fields[dataset], dataset.types)
+        csv = CsvSource(self.spark, path, dataset.types, infer_others=self._infer_types)
+        self._csv_sources[dataset] = csv
+        return csv.rows()

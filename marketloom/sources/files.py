@@ -31,6 +31,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URL of a path, by which two spellings of it can be compared."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def holds_any(spark: SparkSession, folder: str, names: Iterable[str]) -> bool:
     """Whether a folder has an entry with one of the given plain names."""
     filesystem, pattern = resolve(spark, join(folder, "{" + ",".join(names) + "}"))

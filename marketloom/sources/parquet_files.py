@@ -32,6 +32,16 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return _write(rows, path, "overwrite")
 
 
+def write_partitions(rows: DataFrame, path: str, column: str, keep_others: bool = False) -> None:
+    """Write one folder per value of a column, replacing those folders or else the whole table.
+
+    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    """
+    rows.hint("rebalance", column).write.option(
+        "partitionOverwriteMode", "dynamic" if keep_others else "static"
+    ).parquet(path, mode="overwrite", partitionBy=column)
+
+
 def _write(rows: DataFrame, path: str, mode: str) -> DataFrame:
     rows.write.parquet(path, mode=mode)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

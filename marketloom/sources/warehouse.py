@@ -13,20 +13,25 @@ from pyspark.sql.types import StructType
 from marketloom.functions.orders import PURCHASED_AT
 from marketloom.functions.times import month_text, within_dates
 from marketloom.sources import files, schemas
+from marketloom.sources.parquet_files import write_partitions
 from marketloom.sources.schemas import QUERYABLE_NAMES, Table
 from marketloom.sources.star_schema import Shop
 
-MONTH_PARTITION = "purchase_month"
+PIECE = "layout_piece"
 UNKNOWN_MONTH = "unknown"
+# The months of orders_fact are cut into one more piece for each so many bytes of raw orders.
+BYTES_PER_ID_BUCKET = 4 << 30
 
 
 class Warehouse(Shop):
     """A folder with one Parquet folder per table.
 
-    ``orders_fact`` is partitioned by purchase month, so that date filters and merges touch only
-    the months they need. The partition column is part of the layout and not of the table.
+    ``orders_fact`` is partitioned into pieces by purchase month and a hash of the order id, so that
+    date filters read only their months, and merges rewrite only the pieces that they touch. The
+    partition column ``PIECE`` is part of the layout and not of the table.
     """
 
+    _BUCKETS_MARKER = "_ID_BUCKETS"
     _LOAD_MARKER = "_LOAD_ID"
     _MERGE_MARKER = "_MERGE"
     _SCHEMA_MARKER = "_SCHEMA"
@@ -69,13 +74,10 @@ class Warehouse(Shop):
             if self.spark.catalog.tableExists(view):
                 self.spark.catalog.refreshTable(view)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace a table's content, and return it as stored."""
+    def replace(self, table: Table, rows: DataFrame, raw_bytes: int = 0) -> DataFrame:
+        """Replace a table's content, laid out for its raw size, and return it as stored."""
         if table == schemas.ORDERS_FACT:
-            write_by_month(rows.withColumn(MONTH_PARTITION, month_partition()), self.path(table))
-            written = files.list_names(self.spark, self.path(table))
-            if not any(name.startswith(MONTH_PARTITION) for name in written):
-                self.empty_month(UNKNOWN_MONTH, rows)
+            self._replace_orders(rows, buckets=1 + raw_bytes // BYTES_PER_ID_BUCKET)
         else:
             rows.write.parquet(self.path(table), mode="overwrite")
         files.write_marker(self.spark, self._schema_path(table), rows.schema.json())
@@ -83,10 +85,17 @@ class Warehouse(Shop):
         self._opened[table] = _without_layout(table, stored)
         return self._opened[table]
 
-    def empty_month(self, month: str, like: DataFrame) -> None:
-        """Leave a month of ``orders_fact`` with the columns of ``like`` and no rows."""
-        path = files.join(self.path(schemas.ORDERS_FACT), f"{MONTH_PARTITION}={month}")
-        like.drop(MONTH_PARTITION).where(F.lit(False)).write.parquet(path, mode="overwrite")
+    def id_buckets(self) -> int:
+        """Into how many pieces each month of ``orders_fact`` is cut."""
+        marker = files.join(self.path(schemas.ORDERS_FACT), self._BUCKETS_MARKER)
+        if (buckets := files.read_marker(self.spark, marker)) is None:
+            raise RuntimeError(f"The orders of {self.folder} need a refresh before a merge")
+        return int(buckets)
+
+    def empty_piece(self, piece: str, like: DataFrame) -> None:
+        """Leave a piece of ``orders_fact`` with the columns of ``like`` and no rows."""
+        path = files.join(self.path(schemas.ORDERS_FACT), f"{PIECE}={piece}")
+        like.drop(PIECE).where(F.lit(False)).write.parquet(path, mode="overwrite")
 
     def partitioned_orders(self) -> DataFrame:
         """``orders_fact`` together with its partition column."""
@@ -96,10 +105,19 @@ class Warehouse(Shop):
         if start is None or end is None:
             return self.orders
         orders = self._read(schemas.ORDERS_FACT).where(within_dates(PURCHASED_AT, start, end))
-        if MONTH_PARTITION not in orders.columns:
+        if PIECE not in orders.columns:
             return orders
-        months = F.col(MONTH_PARTITION).between(start.isoformat()[:7], end.isoformat()[:7])
-        return orders.where(months).drop(MONTH_PARTITION)
+        months = month_of_piece().between(start.isoformat()[:7], end.isoformat()[:7])
+        return orders.where(months).drop(PIECE)
+
+    def _replace_orders(self, rows: DataFrame, buckets: int) -> None:
+        if PIECE in map(str.lower, rows.columns):
+            raise ValueError(f"The column name {PIECE} is reserved for the layout of the orders")
+        path = self.path(schemas.ORDERS_FACT)
+        write_partitions(rows.withColumn(PIECE, piece_of_order(buckets)), path, PIECE)
+        if not any(name.startswith(PIECE) for name in files.list_names(self.spark, path)):
+            self.empty_piece(f"{UNKNOWN_MONTH}_0", rows)
+        files.write_marker(self.spark, files.join(path, self._BUCKETS_MARKER), str(buckets))
 
     def _open(self, table: Table, discover: bool = False) -> DataFrame:
         return _without_layout(table, self._read(table, discover))
@@ -119,20 +137,26 @@ class Warehouse(Shop):
         return files.join(self.path(table), self._SCHEMA_MARKER)
 
 
-def month_partition() -> Column:
-    """The partition of ``orders_fact`` in which an order belongs."""
-    return F.coalesce(month_text(PURCHASED_AT), F.lit(UNKNOWN_MONTH))
+def bucket_of_order(buckets: int) -> Column:
+    """Which of a month's pieces holds an order id."""
+    return F.pmod(F.xxhash64("order_id"), buckets)
 
 
-def write_by_month(rows: DataFrame, path: str, keep_other_months: bool = False) -> None:
-    """Write one folder per purchase month.
+def piece_of_order(buckets: int) -> Column:
+    """The piece in which an order belongs, written like ``2024-02_7``."""
+    month = F.coalesce(month_text(PURCHASED_AT), F.lit(UNKNOWN_MONTH))
+    return F.concat_ws("_", month, bucket_of_order(buckets))
 
-    Rebalancing gives a small month one file and spreads a large one over many tasks.
-    """
-    rows.hint("rebalance", MONTH_PARTITION).write.option(
-        "partitionOverwriteMode", "dynamic" if keep_other_months else "static"
-    ).parquet(path, mode="overwrite", partitionBy=MONTH_PARTITION)
+
+def month_of_piece() -> Column:
+    """The month in the name of a piece."""
+    return F.substring_index(PIECE, "_", 1)
+
+
+def bucket_of_piece() -> Column:
+    """The id bucket in the name of a piece."""
+    return F.substring_index(PIECE, "_", -1).cast("bigint")
 
 
 def _without_layout(table: Table, stored: DataFrame) -> DataFrame:
-    return stored.drop(MONTH_PARTITION) if table == schemas.ORDERS_FACT else stored
+    return stored.drop(PIECE) if table == schemas.ORDERS_FACT else stored

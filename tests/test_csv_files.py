@@ -2,18 +2,15 @@
 
 import csv
 import gzip
+import io
+import random
 from decimal import Decimal
 
 import pytest
 
-from marketloom.sources import csv_records
-from marketloom.sources.csv_files import (
-    count_unreadable,
-    read_back,
-    read_csv,
-    read_fields,
-    write_csv,
-)
+from marketloom import quality
+from marketloom.sources.csv_files import CsvSource, read_back, read_csv, write_csv
+from marketloom.sources.parquet_files import create_table
 from marketloom.sources.text_lines import read_numbered_lines
 from tests.building import STRANGE_TEXTS, at
 from tests.comparing import assert_rows
@@ -29,8 +26,7 @@ def file_with(tmp_path):
 
 
 @pytest.fixture
-def every_file_is_large(monkeypatch, settings, as_on_a_cluster):
-    monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 0)
+def every_file_is_large(settings, as_on_a_cluster):
     settings({"spark.sql.files.maxPartitionBytes": "4000"})
 
 
@@ -61,18 +57,42 @@ def test_missing_tokens_are_exact_and_may_be_quoted(spark, file_with):
     assert_rows(read_csv(spark, path, {}), [(None, None)] * 3 + [(" NA", "na")])
 
 
-def test_malformed_values_become_null_and_are_counted(spark, file_with):
-    path = file_with("price,when\n1.50,2024-02-30\ncheap,NA\n")
-    types = {"price": "decimal(18,2)", "when": "timestamp_ntz"}
-    assert_rows(read_csv(spark, path, types), [(Decimal("1.50"), None), (None, None)])
-    assert count_unreadable(read_fields(spark, path), types) == {"price": 1, "when": 1}
-
-
-def test_undeclared_types_can_be_inferred(spark, file_with):
-    path = file_with("id,a,b,c,d,e\n007,1,1,2024-07-02,1,\n008,NA,2.5e1,,x,\n")
-    table = read_csv(spark, path, {"id": "string"}, infer_others=True)
-    kinds = ["string", "bigint", "double", "timestamp_ntz", "string", "string"]
-    assert [kind for _, kind in table.dtypes] == kinds
+def test_malformed_values_become_null_and_are_counted_during_the_write(
+    spark, file_with, tmp_path, caplog
+):
+    path = file_with('price,when\n1.50,2024-02-30\ncheap",NA\n2\n')
+
+    def store(rows):
+        stored = create_table(rows, str(tmp_path / "stored"))
+        file_with("")
+        return stored
+
+    loaded = CsvSource(spark, path, {"price": "decimal(18,2)", "when": "timestamp_ntz"}).load(store)
+    assert_rows(loaded, [(Decimal("1.50"), None), (None, None), (Decimal("2.00"), None)])
+    assert "{'price': 1, 'when': 1}" in caplog.text and "2 records" in caplog.text
+
+
+def test_undeclared_types_are_inferred_from_all_values(spark, file_with, tmp_path):
+    big = str(2**63)
+    path = file_with(
+        "item_id,a,b,c,d,e,f,g\n"
+        f"007, +1 ,1,2024-07-02,1,, True,{big}\n008,-{big},2.5E1,,x,,false,-Inf\n009,NA,.5,,,,,\n"
+    )
+    assert_rows(
+        quality.infer_raw_schema(spark, str(tmp_path)).drop("table_name"),
+        [
+            ("item_id", "string", False, 3, None, None),
+            ("a", "bigint", True, 2, -(2.0**63), 1.0),
+            ("b", "double", True, 3, 0.5, 25.0),
+            ("c", "string", True, 1, None, None),
+            ("d", "string", True, 2, None, None),
+            ("e", "double", True, 0, None, None),
+            ("f", "boolean", True, 2, None, None),
+            ("g", "double", True, 2, float("-inf"), 2.0**63),
+        ],
+    )
+    first = read_csv(spark, path, {"item_id": "string"}, infer_others=True).sort("item_id").first()
+    assert first == ("007", 1, 1.0, "2024-07-02", "1", None, True, 2.0**63)
 
 
 def test_compressed_files_are_read(spark, tmp_path):
@@ -98,7 +118,7 @@ def test_a_large_file_is_shared_between_tasks(
     records = [(text, str(number), text) for number, text in enumerate(texts * 60)]
     with (tmp_path / "large.csv").open("w", newline="", encoding="utf-8") as stream:
         csv.writer(stream, lineterminator=ending).writerows([("a", "n", "b"), *records])
-    table = read_fields(spark, str(tmp_path / "large.csv"), missing=())
+    table = CsvSource(spark, str(tmp_path / "large.csv"), missing=()).fields
     assert table.rdd.getNumPartitions() > 4
     assert_rows(table, [[value or None for value in record] for record in records])
 
@@ -110,16 +130,48 @@ def test_a_stray_quote_does_not_swallow_the_rest_of_a_large_file(
     assert_rows(read_csv(spark, path, {"a": "int"}), [(1, '6" nail'), (2, "x\ny"), (3, "z")])
 
 
-@pytest.mark.parametrize(
-    "content",
-    ['a,b\n1,"x\ny"\n2,"never closed\n3,z\n', 'a,b\n"1\n2","3\n4"\n\n5,"""\n"""'],
-    ids=["unclosed", "adjacent"],
-)
-def test_a_file_reads_the_same_whatever_its_size(spark, file_with, monkeypatch, content):
-    path = file_with(content)
-    as_small = read_fields(spark, path).collect()
-    monkeypatch.setattr(csv_records, "LARGE_FILE_BYTES", 0)
-    assert_rows(read_fields(spark, path), as_small)
+IRREGULAR_FILES = {
+    'a,b,c,d\n1,5" disk,"two\nlines",7" tall\n2,y,z,w\n': [
+        ("1", '5" disk', "two\nlines", '7" tall'),
+        ("2", "y", "z", "w"),
+    ],
+    "a\n1\n  \n2\n": [("1",), ("  ",), ("2",)],
+    'a,b\r\n1,x\n2,"p\nq"\n3,z\n': [("1", "x"), ("2", "p\nq"), ("3", "z")],
+    'a,b\n4,x\r\n5,"p\nq"\r\n6,z\n': [("4", "x"), ("5", "p\nq"), ("6", "z")],
+    'a,b\n1,"x\ny"\n2,"never closed\n3,z\n': [("1", "x\ny"), ("2", '"never closed'), ("3", "z")],
+    'a,b\n"1\n2","3\n4"\n\n5,"""\n"""': [("1\n2", "3\n4"), ("5", '"\n"')],
+    '\r\n\n\n\n\n\n\n\na,b\na,b\n"x"y,z,surplus\n': [("a", "b"), ("xy", "z")],
+}
+
+
+@pytest.mark.parametrize("block_bytes", [6, 2**27])
+def test_a_file_reads_the_same_however_it_is_cut(spark, file_with, tmp_path, settings, block_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": block_bytes})
+    for number, content in enumerate(IRREGULAR_FILES):
+        file_with(content, f"{number}.csv")
+    padded = [(*row, None, None, None)[:4] for rows in IRREGULAR_FILES.values() for row in rows]
+    assert_rows(read_csv(spark, str(tmp_path), {}), padded)
+
+
+def test_stray_quotes_are_read_as_python_reads_them_by_many_tasks(spark, file_with, settings):
+    settings(
+        {
+            "spark.sql.files.maxPartitionBytes": "400",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    fragments = [*'""",,xé \n', "\r\n"] * 90 + ["1,2\n" * 250]
+    pieces = random.Random(3).choices(fragments, k=6000)
+    content = "a,b,c\n" + "".join(pieces) + 'x"\n'
+    _, *records = filter(None, csv.reader(io.StringIO(content, newline="")))
+    table = read_csv(spark, file_with(content), {})
+    assert table.rdd.getNumPartitions() > 4
+    assert_rows(table, [[value or None for value in (*row, "", "")[:3]] for row in records])
+
+
+def test_a_malformed_header_is_refused(spark, file_with):
+    with pytest.raises(ValueError, match="malformed"):
+        read_csv(spark, file_with("a,b\r1,2\r"), {})
 
 
 def test_lines_keep_their_numbers_across_tasks(spark, file_with, tmp_path, every_file_is_large):

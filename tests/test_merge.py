@@ -50,7 +50,7 @@ def test_batches_in_any_order_give_the_same_table_and_report(spark, awkward, ext
 
 def test_untouched_months_are_not_rewritten(spark, extract, tmp_path):
     def march_files():
-        return sorted((tmp_path / "orders_fact" / "purchase_month=2024-03").iterdir())
+        return sorted((tmp_path / "orders_fact" / "layout_piece=2024-03_0").iterdir())
 
     plans.write_warehouse(spark, extract(orders=ORDERS), str(tmp_path))
     before = march_files()
@@ -61,6 +61,22 @@ def test_untouched_months_are_not_rewritten(spark, extract, tmp_path):
     assert_rows(statuses(spark.table("orders_transformed")), MERGED)
 
 
+def test_one_update_leaves_the_rest_of_a_large_month_unwritten(
+    spark, extract, tmp_path, monkeypatch
+):
+    def pieces():
+        return {(part.parent.name, part.name) for part in tmp_path.glob("orders_fact/*/part-*")}
+
+    monkeypatch.setattr("marketloom.sources.warehouse.BYTES_PER_ID_BUCKET", 500)
+    orders = [(f"o{number}", "c", "created", "2024-03-05") for number in range(60)]
+    plans.incremental_orders_over_time(spark, extract(orders=orders), str(tmp_path))
+    before = pieces()
+    feed = extract(order_updates=[update(1, "2024-07-02", "delete", "o7")])
+    moved = plans.incremental_orders_over_time(spark, feed, str(tmp_path))
+    assert len(before) > 4 and len(before - pieces()) == 1
+    assert_rows(moved, [("2024-03", 60, 59, 0, 0, True)])
+
+
 def test_an_older_update_never_undoes_a_newer_one(spark, extract, tmp_path):
     plans.merge_order_updates(spark, extract(orders=ORDERS, order_updates=UPDATES), str(tmp_path))
     late = [update(8, "2024-07-01", "upsert", "jan"), update(0, "2024-07-02", "delete", "feb")]
@@ -68,7 +84,7 @@ def test_an_older_update_never_undoes_a_newer_one(spark, extract, tmp_path):
     assert_rows(statuses(merged), MERGED)
 
 
-@pytest.mark.parametrize("step", ["_replace_months", "_recount_months", "_extend_ledger"])
+@pytest.mark.parametrize("step", ["_replace_pieces", "_recount_pieces", "_extend_ledger"])
 def test_the_next_run_finishes_a_merge_that_was_cut_short(
     spark, extract, tmp_path, monkeypatch, step
 ):

@@ -103,19 +103,19 @@ def test_raw_csv_loads_with_the_declared_types(spark, awkward, raw_csv):
     assert_rows(plans.load_raw_bundle(spark, raw_csv), expected)
 
 
+@pytest.mark.parametrize(("infer_types", "extras"), [(False, ("1", "true")), (True, (1, True))])
 def test_a_refresh_from_csv_keeps_extra_columns_and_reports_bad_values(
-    spark, extract, tmp_path, caplog
+    spark, extract, tmp_path, caplog, infer_types, extras
 ):
     folder = extract()
-    header = ",".join(["gift", *schemas.ORDERS.types])
+    header = ",".join(["purchase_month", "gift", *schemas.ORDERS.types])
     with open(f"{folder}/own name.csv", "w", encoding="utf-8") as stream:
-        stream.write(f"{header}\nyes,007,c1,NA,2024-01-01 10:00:00,soon,,2024-01-03 10:00:00,\n")
-    plans.build_warehouse(
-        spark, Extract(spark, folder, {"shop_orders": "own name.csv"}), str(tmp_path)
-    )
+        stream.write(f"{header}\n1,true,007,c1,NA,2024-01-01 10:00:00,soon,,2024-01-03 10:00:00,\n")
+    source = Extract(spark, folder, {"shop_orders": "own name.csv"})
+    plans.build_warehouse(spark, source, str(tmp_path), infer_types=infer_types)
     stored = Warehouse(spark, tmp_path).orders
-    columns = ["gift", "order_id", "order_status", "delivery_time_days"]
-    assert_rows(stored.select(*columns), [("yes", "007", None, 2)])
+    columns = ["purchase_month", "gift", "order_id", "order_status", "delivery_time_days"]
+    assert_rows(stored.select(*columns), [(*extras, "007", None, 2)])
     assert "{'order_approved_at': 1}" in caplog.text
 
 
