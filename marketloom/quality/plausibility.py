@@ -92,14 +92,15 @@ def find_unusual_days(daily: DataFrame, deviations: float = UNUSUAL_DEVIATIONS)
     """The days of a gapless series whose ``orders`` are far from those of the same weekday.
 
     The expectation is the median of the weeks before. Orders arrive at random, so a count's
-    ordinary spread is about its square root.
+    ordinary spread is about its square root. The last day is not ``complete``, and may yet fill up.
     """
     weekday = Window.partitionBy(F.weekday("purchase_date")).orderBy("purchase_date")
     earlier = weekday.rowsBetween(-COMPARED_WEEKS, -1)
     has_history = F.row_number().over(weekday) > COMPARED_WEEKS
     expected = F.col("expected_orders")
+    is_past = F.col("purchase_date") < F.max("purchase_date").over(Window.partitionBy())
     return (
-        daily.select("purchase_date", "orders")
+        daily.select("purchase_date", "orders", is_past.alias("complete"))
         .withColumn("expected_orders", F.when(has_history, _median("orders", earlier)))
         .withColumn("deviation", (F.col("orders") - expected) / F.sqrt(expected + 1))
         .where(F.abs("deviation") >= deviations)

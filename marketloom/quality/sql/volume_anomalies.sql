@@ -10,7 +10,9 @@ WITH counts AS (
     SELECT purchase_date, coalesce(placed, 0) AS orders
     FROM calendar LEFT JOIN counts USING (purchase_date)
 )
-SELECT d.purchase_date, d.orders, median(earlier.orders) AS expected_orders,
+SELECT d.purchase_date, d.orders,
+       d.purchase_date < (SELECT max(purchase_date) FROM counts) AS complete,
+       median(earlier.orders) AS expected_orders,
        (d.orders - expected_orders) / sqrt(expected_orders + 1) AS deviation
 FROM (SELECT *, unnest(range(1, 9))::INT AS weeks FROM days) d
 JOIN days earlier ON earlier.purchase_date = d.purchase_date - 7 * weeks

@@ -2,87 +2,142 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.numbers import money_or_zero, quotient
+from marketloom.functions.numbers import MONEY_TOTAL, money_or_zero, quotient
 from marketloom.functions.orders import price_with_freight
-from marketloom.functions.times import month_text
-from marketloom.operators.enrich import payment_totals, purchase_months
-from marketloom.operators.joins import lookup
-from marketloom.operators.ordered import has_large_group, scan_groups, sum_before, sum_of_group
+from marketloom.functions.times import month_number, month_text
+from marketloom.operators.enrich import purchase_months
+from marketloom.operators.joins import lookup, stack
+from marketloom.operators.ordered import (
+    has_large_group,
+    max_before,
+    rows_before,
+    scan_groups,
+    sum_before,
+    sum_of_group,
+)
+from marketloom.runtime import materialize
 from marketloom.sources.shop import Source, open_shop
 
 CENT = Decimal("0.01")
-# A payment that claims more instalments than this, or none, is faulty and counts as paid at once.
-LONGEST_PLAN_MONTHS = 120
 
 
 def schedule_instalments(payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per month: what was ``billed``, what falls ``due`` and what is ``outstanding`` at its end.
+    """What was ``billed``, what falls ``due`` and what then is ``outstanding``, over time.
 
-    Instalments are monthly from the purchase on, and the first one takes the odd cents. Payments
-    are summed per month and length of plan before they are spread out, so only those totals
-    multiply, and the window has one row per calendar month.
+    Instalments are monthly from the purchase on, and the first one takes the odd cents. A payment
+    that claims no instalment has one. A row covers ``months`` months from ``month`` on: more than
+    one where no plan starts or ends. Payments of unknown or undated orders have a null month.
     """
-    claimed = F.col("payment_installments")
-    plan = F.when(claimed.between(1, LONGEST_PLAN_MONTHS), claimed).otherwise(1)
+    plan = F.greatest(F.col("payment_installments").cast("bigint"), F.lit(1))
     valued = payments.where(F.isnotnull("payment_value")).withColumn("plan", plan)
-    plans = (
-        lookup(valued, purchase_months(orders), "order_id", "inner")
-        .groupBy("month", "plan")
+    plans = materialize(
+        lookup(valued, purchase_months(orders), "order_id")
+        .groupBy(month_number("month").alias("start"), "plan")
         .agg(
             F.sum("payment_value").alias("total"),
             F.sum(_whole_cents(F.col("payment_value"), F.col("plan"))).alias("regular"),
         )
     )
-    is_first = F.col("number") == 0
-    odd_cents = F.when(is_first, F.col("total") - F.col("regular") * F.col("plan")).otherwise(0)
-    unpaid = F.sum(F.col("billed") - F.col("due")).over(Window.orderBy("month"))
+    total = money_or_zero(F.sum("total"))
+    undated = plans.where(F.isnull("start")).groupBy("start")
+    undated = undated.agg(total.alias("billed"), total.alias("due"))
+    since_year_0 = F.col("start") - 1
+    month = F.format_string("%04d-%02d", quotient(since_year_0, 12), since_year_0 % 12 + 1)
     return (
-        plans.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("plan") - 1)))
-        .groupBy(month_text(F.add_months("month", "number")).alias("month"))
-        .agg(
-            money_or_zero(F.sum(F.when(is_first, F.col("total")))).alias("billed"),
-            money_or_zero(F.sum(F.col("regular") + odd_cents)).alias("due"),
+        stack([_runs_of_months(plans.where(F.isnotnull("start"))), undated])
+        .orderBy("start")
+        .select(
+            F.when(F.isnotnull("start"), month).alias("month"),
+            "months",
+            *[money_or_zero(amount).alias(amount) for amount in ("billed", "due", "outstanding")],
+        )
+    )
+
+
+def _runs_of_months(plans: DataFrame) -> DataFrame:
+    """A plan of any length changes the monthly amounts three times. In between they are steady."""
+    start, total, regular, plan = map(F.col, ("start", "total", "regular", "plan"))
+    first = total - regular * (plan - 1)
+
+    def change(month: Column, billed: Column, due: Column) -> Column:
+        amounts = billed.cast(MONEY_TOTAL).alias("billed"), due.cast(MONEY_TOTAL).alias("due")
+        return F.struct(month.cast("bigint").alias("at"), *amounts)
+
+    steps = F.array(
+        change(start, total, first),
+        change(start + 1, -total, regular - first),
+        change(start + plan, F.lit(0), -regular),
+    )
+    changes = plans.select(F.inline(steps)).groupBy("at")
+    changes = changes.agg(F.sum("billed").alias("billed"), F.sum("due").alias("due"))
+    folds = {
+        "start": max_before("at"),
+        "monthly_billed": sum_before("billed"),
+        "monthly_due": sum_before("due"),
+        "backdated": sum_before((F.col("billed") - F.col("due")) * F.col("at")),
+    }
+    months, billed, due = F.col("at") - start, F.col("monthly_billed"), F.col("monthly_due")
+    return (
+        scan_groups(changes, [], ["at"], folds)
+        .where(start.isNotNull())
+        .select(
+            start,
+            months.alias("months"),
+            (billed * months).alias("billed"),
+            (due * months).alias("due"),
+            ((billed - due) * F.col("at") - F.col("backdated")).alias("outstanding"),
         )
-        .withColumn("outstanding", money_or_zero(unpaid))
-        .orderBy("month")
     )
 
 
 def share_payments(items: DataFrame, paid_orders: DataFrame) -> DataFrame:
     """Each order's ``payment_value`` as a ``payout`` per seller, in proportion to ``revenue``.
 
-    Only sellers with a positive revenue in the order take part. Each gets the difference between
-    two rounded running shares, so the payouts add up to exactly what was paid.
+    The sellers with a positive revenue in the order take part; if there is none, all its sellers
+    get equal parts. Each gets the difference between two rounded running shares, and money without
+    any seller goes to a null one, so the payouts add up to exactly what was paid.
     """
     sold = items.where(F.isnotnull("order_id") & F.isnotnull("seller_id"))
-    earned = (
-        sold.groupBy("order_id", "seller_id")
-        .agg(F.sum(price_with_freight()).alias("revenue"))
-        .where(F.col("revenue") > 0)
-    )
-    folds = {"before": sum_before("revenue"), "whole": sum_of_group("revenue")}
-    split = has_large_group(sold, "order_id")
+    earned = sold.groupBy("order_id", "seller_id").agg(F.sum(price_with_freight()).alias("revenue"))
+    claim = F.greatest("revenue", F.lit(0))
+    folds = {
+        "before": sum_before(claim),
+        "whole": sum_of_group(claim),
+        "place": rows_before(),
+        "sellers": sum_of_group(F.lit(1)),
+    }
+    split, by_revenue = has_large_group(sold, "order_id"), F.col("whole") > 0
     lined_up = scan_groups(earned, ["order_id"], ["seller_id"], folds, split)
 
-    def share_up_to(revenue: Column) -> Column:
-        return _whole_cents(F.col("payment_value") * revenue, F.col("whole"))
+    def share(before: Column, own: Column | int, whole: Column) -> Column:
+        paid = F.col("payment_value")
+        return _whole_cents(paid * (before + own), whole) - _whole_cents(paid * before, whole)
 
-    payout = share_up_to(F.col("before") + F.col("revenue")) - share_up_to(F.col("before"))
-    shares = lookup(lined_up, paid_orders, "order_id").withColumn("payout", money_or_zero(payout))
-    return shares.drop(*folds)
+    payout = F.when(by_revenue, share(F.col("before"), claim, F.col("whole")))
+    payout = payout.otherwise(share(F.col("place"), 1, F.col("sellers")))
+    shares = lookup(lined_up.where((claim > 0) | ~by_revenue), paid_orders, "order_id")
+    unclaimed = paid_orders.where(F.isnotnull("payment_value")).join(
+        sold.select("order_id").distinct(), "order_id", "left_anti"
+    )
+    return stack(
+        [
+            shares.withColumn("payout", money_or_zero(payout)).drop(*folds),
+            unclaimed.withColumn("payout", money_or_zero("payment_value")),
+        ]
+    )
 
 
 def total_payouts(items: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Shared payments per seller and purchase month, which is null for unknown orders."""
-    paid_orders = payment_totals(payments).join(purchase_months(orders), "order_id", "full")
+    paid = payments.groupBy("order_id").agg(F.sum("payment_value").alias("payment_value"))
     return (
-        share_payments(items, paid_orders)
+        share_payments(items, paid.join(purchase_months(orders), "order_id", "full"))
         .groupBy("seller_id", "month")
         .agg(
-            F.count("*").alias("orders"),
+            F.count("order_id").alias("orders"),
             money_or_zero(F.sum("revenue")).alias("item_revenue"),
             money_or_zero(F.sum("payout")).alias("payout"),
         )

@@ -71,10 +71,14 @@ def bridge_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _observed_months(per_month: DataFrame) -> DataFrame:
-    """Drop the month after the data ends, in which everything would seem lost; label the rest."""
-    is_observed = F.col("month") < F.max("month").over(Window.partitionBy())
+    """Drop the month after the data ends, in which everything would seem lost; label the rest.
+
+    The month in which it ends is not ``complete``: what seems lost there may still come.
+    """
+    beyond = F.max("month").over(Window.partitionBy())
+    label = F.when(F.col("month") < beyond, month_text("month"))
     return (
-        per_month.withColumn("month", F.when(is_observed, month_text("month")))
+        per_month.withColumns({"month": label, "complete": F.add_months("month", 1) < beyond})
         .where(F.isnotnull("month"))
         .orderBy("month")
     )

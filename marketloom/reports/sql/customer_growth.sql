@@ -11,7 +11,8 @@ SELECT strftime(start, '%Y-%m') AS month,
        count(*) FILTER (is_first) AS new_customers,
        count(*) FILTER (NOT is_first AND was_active) AS retained_customers,
        count(*) FILTER (NOT is_first AND was_active IS NULL) AS returning_customers,
-       count(*) FILTER (is_first IS NULL) AS lapsed_customers
+       count(*) FILTER (is_first IS NULL) AS lapsed_customers,
+       max(start) < (SELECT max(start) FROM active) AS complete
 FROM this_month FULL JOIN last_month USING (customer_id, start)
 WHERE start <= (SELECT max(start) FROM active)
 GROUP BY month

@@ -15,7 +15,8 @@ SELECT strftime(start, '%Y-%m') AS month,
        coalesce(sum(earned - old_earned * (units / old_units)), 0) AS price_effect,
        coalesce(sum(earned) FILTER (old_units IS NULL), 0)::DOUBLE AS added_products,
        coalesce(-sum(old_earned) FILTER (units IS NULL), 0)::DOUBLE AS dropped_products,
-       coalesce(sum(earned), 0)::DOUBLE AS revenue
+       coalesce(sum(earned), 0)::DOUBLE AS revenue,
+       max(start) < (SELECT max(start) FROM sales) AS complete
 FROM sales FULL JOIN previous USING (product, start)
 WHERE start <= (SELECT max(start) FROM sales)
 GROUP BY month

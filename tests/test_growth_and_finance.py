@@ -21,7 +21,11 @@ def test_customers_are_new_retained_lapsed_and_back(spark, extract):
     orders = [("o", name, None, f"2024-0{month}-09") for name in months for month in months[name]]
     assert_rows(
         reports.customer_growth(spark, extract(orders=orders)),
-        [("2024-01", 2, 0, 0, 0), ("2024-02", 0, 1, 0, 1), ("2024-03", 1, 1, 1, 0)],
+        [
+            ("2024-01", 2, 0, 0, 0, True),
+            ("2024-02", 0, 1, 0, 1, True),
+            ("2024-03", 1, 1, 1, 0, False),
+        ],
         ordered=True,
     )
 
@@ -38,28 +42,61 @@ def test_the_bridge_tells_volume_from_price_and_range(spark, extract):
     )
     assert_rows(
         reports.revenue_bridge(spark, source),
-        [("2024-01", 0, 0, 0, 17, 0, 17), ("2024-02", 17, 20, 6, 5, -7, 41)],
+        [("2024-01", 0, 0, 0, 17, 0, 17, True), ("2024-02", 17, 20, 6, 5, -7, 41, False)],
     )
 
 
 def test_the_effects_of_the_bridge_add_up(spark, awkward):
-    for _, *steps, revenue in reports.revenue_bridge(spark, awkward).collect():
+    for _, *steps, revenue, _ in reports.revenue_bridge(spark, awkward).collect():
         assert sum(steps) == pytest.approx(revenue, abs=1e-6)
 
 
 def test_the_first_instalment_takes_the_odd_cents(spark, extract):
     source = extract(
         orders=[("o", "c", None, "2023-12-31")],
-        payments=[("o", 1, "card", 3, "100.00"), ("o", 2, "card", 2**31 - 1, "5.00")],
+        payments=[("o", 1, "card", 3, "100.00"), ("o", 2, "card", 0, "5.00")],
+    )
+    expected = [
+        ("2023-12", 1, *money("105", "38.34", "66.66")),
+        ("2024-01", 2, *money("0", "66.66", "0")),
+    ]
+    assert_rows(reports.instalment_cash_flow(spark, source), expected, ordered=True)
+
+
+def test_a_plan_of_any_length_is_spread_out(spark, extract):
+    source = extract(
+        orders=[("o", "c", None, "2024-01-01")],
+        payments=[("o", 1, "card", 121, "1210.00"), ("o", 2, "card", 2**31 - 1, "5.00")],
     )
     expected = [
-        ("2023-12", *money("105", "38.34", "66.66")),
-        ("2024-01", *money("0", "33.33", "33.33")),
-        ("2024-02", *money("0", "33.33", "0")),
+        ("2024-01", 1, *money("1215", "15", "1200")),
+        ("2024-02", 120, *money("0", "1200", "0")),
+        ("2034-02", 2**31 - 122, *money("0", "0", "0")),
     ]
     assert_rows(reports.instalment_cash_flow(spark, source), expected, ordered=True)
 
 
+def test_no_payment_is_lost(spark, extract):
+    paid = {"no freight": "10.01", "no items": "20.00", "unknown": "40.00", None: "80.00"}
+    source = extract(
+        orders=[(name, "c", None, "2024-01-01") for name in ("no freight", "no items")],
+        order_items=[("no freight", 1, "p", seller, None, 7, None) for seller in "ab"],
+        payments=[(order, 1, "card", 121, amount) for order, amount in paid.items()],
+    )
+    flow = reports.instalment_cash_flow(spark, source).collect()
+    assert flow[0] == (None, None, *money("120", "120", "0"))
+    assert sum(row.billed for row in flow) == sum(row.due for row in flow) == Decimal("150.01")
+    assert_rows(
+        reports.seller_payouts(spark, source).select("seller_id", "month", "payout"),
+        [
+            ("a", "2024-01", Decimal("5.00")),
+            ("b", "2024-01", Decimal("5.01")),
+            (None, "2024-01", Decimal("20.00")),
+            (None, None, Decimal("120.00")),
+        ],
+    )
+
+
 def test_payouts_add_up_to_what_was_paid(spark, extract):
     source = extract(
         order_items=[sale("o", "p", 40, seller) for seller in "abc"] + [sale("o", "p", -5, "d")],

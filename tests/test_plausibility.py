@@ -76,7 +76,7 @@ def test_an_address_is_taken_whole_and_completed_from_its_prefix(spark, extract)
 
 
 def test_a_day_without_orders_is_unusual_but_a_quiet_sunday_is_not(spark, extract):
-    days = [date(2024, 1, 1) + timedelta(days=number) for number in range(70)]
+    days = [date(2024, 1, 1) + timedelta(days=number) for number in range(71)]
     outage = date(2024, 3, 5)
     orders = [
         (f"{day} {number}", "c", None, day.isoformat())
@@ -84,4 +84,6 @@ def test_a_day_without_orders_is_unusual_but_a_quiet_sunday_is_not(spark, extrac
         for number in range(1 if day.weekday() == 6 else 24)
         if day != outage
     ]
-    assert_rows(quality.volume_anomalies(spark, extract(orders=orders)), [(outage, 0, 24.0, -4.8)])
+    unusual = quality.volume_anomalies(spark, extract(orders=orders[:-20])).orderBy("purchase_date")
+    assert unusual.first().purchase_date == outage
+    assert_rows(unusual.drop("purchase_date"), [(0, True, 24.0, -4.8), (4, False, 24.0, -4.0)])
