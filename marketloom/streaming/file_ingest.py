@@ -1,9 +1,9 @@
 """Loading raw order files as they land."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketloom.operators.enrich import with_delivery_features
 from marketloom.runtime import cached, concurrently
@@ -23,12 +23,11 @@ def stream_order_file_ingest(
     """Append the orders of each new file with their features, and quarantine its bad lines.
 
     A file that is delivered again under the same name is passed over. Where the files come as a
-    table of lines, a batch takes all that has landed, since a limit could part a file's lines
-    from its header.
+    table of lines, a batch fetches all lines of the files that it has met, so that no limit on its
+    size can part a line from its header.
     """
-    landing = open_extract(spark, source).locate(schemas.ORDER_FILES)
-    if is_parquet(landing):
-        pace = replace(pace, files_per_batch=None)
+    extract = open_extract(spark, source)
+    landing = extract.locate(schemas.ORDER_FILES)
     job = StreamJob(spark, "order_file_ingest", output, pace)
     orders = job.table("orders", [], _ORDER_COLUMNS)
     quarantine = job.table("quarantine", [], f"{schemas.ORDER_FILES.ddl}, reason string")
@@ -46,13 +45,20 @@ def stream_order_file_ingest(
                 ],
             )
 
+    def store_whole(arrived: DataFrame, batch: int) -> None:
+        names = job.stage(arrived.select("file_name").distinct())
+        # The range of names lets the scan skip other deliveries by their Parquet statistics.
+        first, last = names.agg(F.min("file_name"), F.max("file_name")).first()
+        nearby = extract.read(schemas.ORDER_FILES).where(F.col("file_name").between(first, last))
+        store_lines(nearby.join(names, "file_name", "left_semi"), batch)
+
     def store_files(arrived: DataFrame, batch: int) -> None:
         # The pace limits the files of a batch, and so the length of this list.
         if paths := [files.exact_pattern(url) for (url,) in arrived.collect()]:
             store_lines(read_numbered_lines(spark, paths), batch)
 
     if is_parquet(landing):
-        job.run(job.read(source, schemas.ORDER_FILES), "append", store_lines)
+        job.run(job.read(source, schemas.ORDER_FILES), "append", store_whole)
     else:
         job.run(job.read_urls(landing), "append", store_files)
     return orders.read()

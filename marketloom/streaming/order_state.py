@@ -4,13 +4,14 @@ Spark's state holds each order's winning update, deletes included, so an old upd
 late changes nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.orders import CANCELLED, DELIVERED_AT, PROMISED_AT, is_delivered
-from marketloom.functions.times import whole_days
+from marketloom.functions.times import wall_clock, whole_days
 from marketloom.operators.enrich import with_delivery_features
 from marketloom.sources import schemas
+from marketloom.sources.batch_table import BatchTable
 from marketloom.sources.change_feed import PRECEDENCE, defect, is_upsert, is_valid, winning_updates
 from marketloom.sources.shop import Source
 from marketloom.streaming.runner import CATCH_UP, Pace, StreamJob
@@ -33,11 +34,10 @@ def live_orders(latest: DataFrame) -> DataFrame:
     return with_delivery_features(upserts.select(*schemas.ORDERS.types, "update_id", "changed_at"))
 
 
-def overdue_at(awaited: DataFrame, clock: DataFrame) -> DataFrame:
-    """The awaited orders whose promised time lies before the clock, with the days since."""
-    now = clock.agg(F.max("changed_at")).scalar()
-    overdue = awaited.where(F.col(PROMISED_AT) < now)
-    return overdue.withColumn("overdue_days", whole_days(PROMISED_AT, now))
+def read_alerts(alerts: BatchTable, clock: BatchTable) -> DataFrame:
+    """The stored alerts, with the days that each order is overdue by the stored clock."""
+    now = clock.read().agg(F.max("changed_at")).scalar()
+    return alerts.read().withColumn("overdue_days", whole_days(PROMISED_AT, now))
 
 
 def stream_current_orders(
@@ -64,25 +64,32 @@ def stream_overdue_alerts(
     """Keep a list of the undelivered orders whose promised date has passed.
 
     The clock is the newest change in the feed, so an order falls overdue without any update of its
-    own. Each batch lists the alerts anew from the orders still awaited, a table that follows
-    current business and does not grow with history.
+    own. A batch writes only the alerts that it raises or withdraws. It compares just the orders
+    that it changes, and those whose promised time the clock has passed since the batch before.
     """
     job = StreamJob(spark, "overdue_alerts", output, pace)
     fields = ["customer_id", "order_status", DELIVERED_AT, PROMISED_AT]
     winners = winning_updates(job.read(source, schemas.ORDER_UPDATES), fields)
-    columns = f"order_id string, customer_id string, {PROMISED_AT} timestamp_ntz"
-    awaited = job.table("awaited", ["order_id"], columns)
-    alerts = job.table("alerts", ["order_id"], f"{columns}, overdue_days bigint")
+    promise = winners.select("order_id", "customer_id", PROMISED_AT).schema
+    awaited, alerts = (job.table(name, promise.names, promise) for name in ("awaited", "alerts"))
     clock = job.table("clock", [], "changed_at timestamp_ntz")
     is_awaited = is_upsert() & ~is_delivered() & ~F.col("order_status").eqNullSafe(CANCELLED)
 
+    def overdue(before: int) -> Column:
+        (now,) = clock.read(before).agg(F.max("changed_at")).first()
+        return F.col(PROMISED_AT) < wall_clock(now) if now else F.lit(False)
+
     def store(changed: DataFrame, batch: int) -> None:
         changed = job.stage(changed)
-        waiting = changed.where(is_awaited).select("order_id", "customer_id", PROMISED_AT)
-        awaited.write(batch, waiting, deleted=changed.where(~is_awaited))
         times = changed.select("changed_at").union(clock.read(before=batch))
         clock.replace(batch, times.agg(F.max("changed_at").alias("changed_at")))
-        alerts.replace(batch, overdue_at(awaited.read(), clock.read()))
+        was_overdue, is_overdue = overdue(before=batch), overdue(before=batch + 1)
+
+        old = awaited.read(before=batch, among=changed.select("order_id"))
+        new = changed.where(is_awaited).select(*promise.names)
+        awaited.exchange(batch, old, new)
+        raised = new.union(awaited.read(before=batch + 1).where(~was_overdue)).where(is_overdue)
+        alerts.exchange(batch, old.where(was_overdue), raised)
 
     job.run(winners, "update", store)
-    return alerts.read()
+    return read_alerts(alerts, clock)

@@ -2,17 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.orders import DELIVERED_AT
 from marketloom.functions.times import date_of, period_number
-from marketloom.operators.joins import stack
+from marketloom.operators.joins import SALTS_PER_CORE, lookup, stack
 from marketloom.sources import schemas
 from marketloom.sources.shop import Source
 from marketloom.streaming.runner import CATCH_UP, Pace, StreamJob
 
 REVIEW_WINDOW = timedelta(days=7)
+DELIVERIES_PER_TASK = 256
 
 _DELIVERY = ["order_id", "delivered_at"]
 _REVIEW = ["review_id", "review_score", "answered_at"]
@@ -33,22 +34,42 @@ def match_reviews(deliveries: DataFrame, reviews: DataFrame, how: str) -> DataFr
     """Join the deliveries among some events to the timely reviews among others.
 
     The week is part of the join key, so an order id with very many rows is spread over many keys,
-    and a review meets only the deliveries of its own week and the one before.
+    and a review meets only the deliveries of its own week and the one before. A week that is still
+    crowded has its deliveries dealt out to several tasks, each with a copy of the reviews.
     """
-    delivered = deliveries.where(F.isnotnull("delivered_at")).select(*_DELIVERY)
-    week = period_number("answered_at", REVIEW_WINDOW)
+
+    def key(week: Column) -> Column:
+        return F.struct("order_id", week.alias("week"))
+
+    own_week, week = (period_number(at, REVIEW_WINDOW) for at in ("delivered_at", "answered_at"))
+    delivered = deliveries.where(F.isnotnull("delivered_at")).select(
+        key(own_week).alias("key"), *_DELIVERY
+    )
     answers = reviews.where(F.isnotnull("answered_at")).select(
-        F.col("order_id").alias("reviewed_order"),
-        F.explode(F.array(week - 1, week)).alias("delivery_week"),
-        *_REVIEW,
+        F.explode(F.array(key(week - 1), key(week))).alias("key"), *_REVIEW
     )
+    delivered, answers = _deal_out_crowded_keys(delivered, answers)
     wait = F.col("answered_at") - F.col("delivered_at")
-    conditions = [
-        F.col("order_id") == F.col("reviewed_order"),
-        period_number("delivered_at", REVIEW_WINDOW) == F.col("delivery_week"),
-        wait.between(F.lit(timedelta(0)), F.lit(REVIEW_WINDOW)),
-    ]
-    return delivered.join(answers, conditions, how).select(*_DELIVERY, *_REVIEW)
+    timely = [F.col("key") == F.col("met"), wait.between(F.lit(timedelta(0)), F.lit(REVIEW_WINDOW))]
+    matched = delivered.join(answers.withColumnRenamed("key", "met"), timely, how)
+    return matched.select(*_DELIVERY, *_REVIEW)
+
+
+def _deal_out_crowded_keys(delivered: DataFrame, answers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Salt the ``key``. Adaptive execution would not: it judges by bytes, and these are few."""
+    salts = F.ceil(F.count("*") / DELIVERIES_PER_TASK).alias("salts")
+    crowded = delivered.groupBy("key").agg(salts).where("salts > 1")
+    if crowded.isEmpty():
+        return delivered, answers
+    count = F.coalesce("salts", F.lit(1))
+    tasks = SALTS_PER_CORE * delivered.sparkSession.sparkContext.defaultParallelism
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        dealt = lookup(rows, crowded, "key").withColumn("salt", salt)
+        return dealt.withColumn("key", F.struct("key", "salt")).repartition(tasks, "key")
+
+    own_salt = F.pmod(F.xxhash64("delivered_at"), count)
+    return salted(delivered, own_salt), salted(answers, F.explode(F.sequence(F.lit(0), count - 1)))
 
 
 def stream_delivery_review_match(

@@ -23,6 +23,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -32,10 +33,18 @@ class Pace:
 
     With ``every``, such as ``"1 minute"``, it runs until it is stopped. Without, it works through
     the files that have landed and ends, and the next run goes on from there.
+
+    ``state_partitions`` is fixed by the first run, so choose it for the size that the state will
+    reach. By default it is the session's number of shuffle partitions.
     """
 
-    files_per_batch: int | None = 1000
+    files_per_batch: int = 1000
     every: str | None = None
+    state_partitions: int | None = None
+
+    def __post_init__(self):
+        if not self.files_per_batch:
+            raise ValueError("A batch needs a limit on its files")
 
 
 CATCH_UP = Pace()
@@ -91,7 +100,7 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(store_and_tidy)
         )
-        with _state_defaults(self.spark):
+        with _state_settings(self.spark, self.pace.state_partitions):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -101,26 +110,30 @@ class StreamJob:
     def _watch(self, path: str, file_format: str, schema: str) -> DataFrame:
         # Files that were copied in with an old modification time must not be passed over.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
-        if self.pace.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
         # The braces make the name a pattern, which matches a single file as well as a folder.
         folder, name = path.rsplit("/", 1)
         return reader.load(f"{folder}/{{{name}}}", file_format, schema)
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a query copies them.
-
-    Adaptive execution cannot merge state partitions, so by default there is one per core.
-    """
-    cores = str(spark.sparkContext.defaultParallelism)
-    wanted = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
-    added = [key for key in wanted if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, wanted[key])
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, while a query copies them."""
+    defaults = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Adaptive execution cannot merge state partitions, and a single machine gains no cores.
+        defaults[_PARTITIONS] = spark.sparkContext.defaultParallelism
+    before = {key: spark.conf.get(key, None) for key in (*defaults, _PARTITIONS)}
+    changes = {key: value for key, value in defaults.items() if before[key] is None}
+    if partitions:
+        changes[_PARTITIONS] = partitions
+    for key, value in changes.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        for key in changes:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.orders import PURCHASED_AT
-from marketloom.functions.times import period_number, wall_clock
+from marketloom.functions.times import DAY, EPOCH, period_number, wall_clock
 from marketloom.operators.joins import lookup, stack
-from marketloom.runtime import cached
+from marketloom.runtime import cached, materialize
 from marketloom.sources import schemas
 from marketloom.sources.shop import Source
 from marketloom.streaming.runner import CATCH_UP, Pace, StreamJob
@@ -46,37 +46,52 @@ def revise_sessions(
 ) -> tuple[DataFrame, DataFrame]:
     """The stored ``sessions`` that ``new`` purchases may change, and those that replace them.
 
-    ``purchases`` holds all purchases, the new ones included. Only the stretch of time that the new
-    ones can reach is read from it, and only their customers are regrouped.
+    ``purchases`` holds all purchases, the new ones included. Only the days that the new ones and
+    their sessions touch are read from it, and only their customers are regrouped.
     """
-    first, last = new.agg(*_extent("moment", "moment")).first()
-    if first is None:
-        return sessions.limit(0), sessions.limit(0)
-    start, end = F.col("session_start"), F.col("session_end")
-
-    def touches(earliest: Column, latest: Column) -> Column:
-        return (end >= earliest - F.lit(gap)) & (start <= latest + F.lit(gap))
-
-    nearby = sessions.where(touches(wall_clock(first), wall_clock(last)))
-    reach = new.groupBy("customer_id").agg(*_extent("moment", "moment"))
-    reopened = (
-        lookup(nearby, reach, "customer_id", "inner")
-        .where(touches(F.col("first"), F.col("last")))
-        .select(*sessions.columns)
-    )
-    spans = (
-        stack([reach, reopened.select("customer_id", start.alias("first"), end.alias("last"))])
-        .groupBy("customer_id")
-        .agg(*_extent("first", "last"))
-    )
-    first, last = spans.agg(*_extent("first", "last")).first()
-    moment = F.col("moment")
-    recent = purchases.where(moment.between(wall_clock(first), wall_clock(last)))
-    affected = lookup(recent, spans, "customer_id", "inner")
+    moment, start, end = map(F.col, ("moment", "session_start", "session_end"))
+    reach = _by_day(new, moment - F.lit(gap), moment + F.lit(gap)).select("visit").distinct()
+    nearby = _by_day(sessions.where(_touches_days(start, end, reach)), start, end)
+    reopened = materialize(lookup(nearby, reach, "visit", "inner")[sessions.columns].distinct())
+
+    spans = stack([_by_day(new, moment, moment), _by_day(reopened, start, end)])
+    spans = spans.groupBy("visit").agg(*_extent("first", "last"))
+    on_those_days = purchases.where(_touches_days(moment, moment, spans))
+    affected = lookup(on_those_days.withColumn("visit", _visit(_day(moment))), spans, "visit")
     affected = affected.where(moment.between(F.col("first"), F.col("last")))
     return reopened, sessionize(affected.select(*purchases.columns), gap)
 
 
+def _by_day(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Each row with its ``first`` and ``last`` time, once per ``visit``: a customer and a day."""
+    visits = F.explode(F.transform(F.sequence(_day(first), _day(last)), _visit))
+    return rows.withColumns({"first": first, "last": last}).withColumn("visit", visits)
+
+
+def _visit(day: Column) -> Column:
+    return F.struct("customer_id", day.alias("day"))
+
+
+def _day(moment: Column) -> Column:
+    return period_number(moment, DAY)
+
+
+def _touches_days(first: Column, last: Column, visits: DataFrame) -> Column:
+    """A condition with the visits' days spelt out, so that scans can use it.
+
+    The calendar bounds the days, and consecutive ones make a single range.
+    """
+
+    def touches(days: list[int]) -> Column:
+        if days[-1] - days[0] >= len(days):
+            return touches(days[: len(days) // 2]) | touches(days[len(days) // 2 :])
+        opening, closing = (wall_clock(EPOCH) + F.lit(DAY) * day for day in (days[0], days[-1] + 1))
+        return (last >= opening) & (first < closing)
+
+    visited = sorted(day for (day,) in visits.select("visit.day").distinct().collect())
+    return touches(visited) if visited else F.lit(False)
+
+
 def _extent(first: str, last: str) -> tuple[Column, Column]:
     return F.min(first).alias("first"), F.max(last).alias("last")
 

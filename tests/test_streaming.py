@@ -1,6 +1,7 @@
 """Streams fed in shuffled batches and restarted after failures end where a batch query would."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from marketloom import streaming
 from marketloom.sources import batch_table
 from marketloom.sources.batch_table import BatchTable
 from marketloom.specs import spec_sql
+from marketloom.streaming import review_match
 from marketloom.streaming.runner import Pace, StreamJob
 from tests.building import at, awkward_tables, file_lines, land, land_order_files, update
 from tests.comparing import assert_matches_sql, assert_rows
@@ -108,6 +110,41 @@ def test_alerts_are_raised_by_the_clock_and_withdrawn_by_updates(spark, tmp_path
     ) == {"e": 2}
 
 
+def test_unchanged_alerts_are_not_written_again_and_state_partitions_are_an_option(spark, tmp_path):
+    def promise(number, changed, order):
+        return update(number, changed, "upsert", order, "c", *[None] * 5, "2024-06-01")
+
+    land(tmp_path, order_updates=[promise(1, "2024-07-01", "a"), promise(2, "2024-07-01", "b")])
+    streaming.stream_overdue_alerts(spark, str(tmp_path), str(tmp_path), Pace(state_partitions=3))
+    again, unknown = promise(3, "2024-07-02", "a"), update(4, "2024-07-02", "delete", "unknown")
+    land(tmp_path, order_updates=[again, unknown, promise(5, "2024-07-03", "c")])
+    alerts = streaming.stream_overdue_alerts(spark, str(tmp_path), str(tmp_path))
+    assert_rows(alerts.select("order_id", "overdue_days"), [(order, 32) for order in "abc"])
+    for table in ("alerts", "awaited"):
+        written = spark.read.parquet(f"{tmp_path}/overdue_alerts/{table}/batch-00000001")
+        assert_rows(written.where("_batch = 1").select("order_id"), [("c",)])
+    assert len(list(tmp_path.glob("overdue_alerts/checkpoint/state/0/[0-9]*"))) == 3
+
+
+def test_a_crowded_order_is_matched_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(review_match, "DELIVERIES_PER_TASK", 10)
+    minutes = [at("2024-01-01") + timedelta(minutes=n) for n in range(200)]
+    events = spark.createDataFrame(
+        [("calm", minutes[0], None, None, None), *[("hot", x, "r", 5, x) for x in minutes]],
+        "order_id string, delivered_at timestamp_ntz, review_id string, review_score int, "
+        "answered_at timestamp_ntz",
+    )
+    sizes = review_match.match_reviews(events, events, "left").rdd.glom().map(len).collect()
+    assert sum(sizes) == 200 * 201 // 2 + 1 and max(sizes) < sum(sizes) / 2
+
+
+def test_a_file_is_loaded_whole_although_its_lines_fall_in_several_batches(spark, tmp_path):
+    for line in reversed(file_lines("a.csv", "order_id", "o1", "o2")):
+        land(tmp_path, order_files=[line])
+    loaded = streaming.stream_order_file_ingest(spark, str(tmp_path), pace=Pace(1))
+    assert_rows(loaded.select("order_id"), [("o1",), ("o2",)])
+
+
 def test_a_review_replaces_the_unreviewed_row(spark, tmp_path):
     def matches(**tables):
         land(tmp_path, **tables)
