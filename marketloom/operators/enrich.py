@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.columns import ColumnOrName
 from marketloom.functions.orders import PURCHASED_AT, delivery_features, price_with_freight
 from marketloom.functions.times import month_start
 from marketloom.operators.joins import lookup, one_per_key
@@ -38,6 +39,14 @@ def with_payment_total(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return lookup(orders, payment_totals(payments), "order_id")
 
 
+def order_copies(orders: DataFrame, *attributes: ColumnOrName) -> DataFrame:
+    """How many ``copies`` each order id has with the same attributes.
+
+    Weighing by them gives the sums of a plain join, while a much-repeated id joins as one row.
+    """
+    return orders.groupBy("order_id", *attributes).agg(F.count("*").alias("copies"))
+
+
 def revenue_per(items: DataFrame, key: str) -> DataFrame:
     """``key, revenue``: price plus freight, summed for each non-null order, product or seller."""
     known = items.where(F.isnotnull(key))

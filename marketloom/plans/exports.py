@@ -1,6 +1,5 @@
 """Handing results to people and tools: CSV exports, analysis tables and dashboard panels."""
 
-import logging
 import re
 from collections.abc import Callable, Mapping
 from datetime import date
@@ -15,7 +14,6 @@ from marketloom import reports
 from marketloom.operators.joins import stack
 from marketloom.operators.ranking import PREVIEW_ROWS
 from marketloom.plans.refresh import refreshed_warehouse
-from marketloom.reports.revenue import DASHBOARD_END, DASHBOARD_START
 from marketloom.runtime import checkpoint, concurrently, new_folder
 from marketloom.sources import files, schemas
 from marketloom.sources.csv_files import read_back, write_csv
@@ -24,11 +22,14 @@ from marketloom.sources.schemas import QUERYABLE_NAMES
 from marketloom.sources.shop import Source, open_shop
 from marketloom.sources.star_schema import Shop
 
-logger = logging.getLogger(__name__)
-
 # What Spark leaves in the folder of a finished or interrupted CSV export.
 _EXPORT_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary")
 
+_COMMENT = r"--[^\n]*+|/\*.*?\*/"
+_QUOTED = r"'(?:[^'\\]|\\.)*+'" + r'|"(?:[^"\\]|\\.)*+"|`[^`]*+`'
+# Quoted text or a comment, which stays, or a semicolon that nothing but comments follow.
+_CLOSING_SEMICOLON = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?=(?>[\s;]|{_COMMENT})*+\Z)", re.DOTALL)
+
 
 class Output(NamedTuple):
     """A report in a set of outputs, and the column whose sum stands for it in the manifest."""
@@ -101,15 +102,23 @@ def dashboard_panels(start: date | None, end: date | None) -> tuple[Output, ...]
 
 
 def export_csv(result: DataFrame, path: str) -> DataFrame:
-    """Write a result as CSV and log its first rows. It is computed once, and returned."""
+    """Write a result as CSV and print its first rows. It is computed once, and returned."""
     result = checkpoint(result)
     write_csv(result, path)
-    if logger.isEnabledFor(logging.INFO):
-        lines = [result.columns, *result.take(PREVIEW_ROWS)]
-        logger.info("Wrote %s\n%s", path, "\n".join("\t".join(map(str, line)) for line in lines))
+    lines = [[f"Wrote {path}"], result.columns, *result.take(PREVIEW_ROWS)]
+    print("".join("\t".join(map(str, line)) + "\n" for line in lines) + "\n", end="")
     return result
 
 
+def manifest_row(name: str, stored: DataFrame, control_column: str) -> DataFrame:
+    """``report, row_count, total`` of one stored output."""
+    return stored.agg(
+        F.lit(name).alias("report"),
+        F.count("*").alias("row_count"),
+        F.sum(control_column).cast("double").alias("total"),
+    )
+
+
 def publish(
     shop: Shop,
     outputs: tuple[Output, ...],
@@ -124,11 +133,7 @@ def publish(
     def run(output: Output) -> DataFrame:
         name = output.report.__name__
         stored = store(output.report(shop.spark, shop, **output.options), files.join(folder, name))
-        return stored.agg(
-            F.lit(name).alias("report"),
-            F.count("*").alias("row_count"),
-            F.sum(output.control_column).cast("double").alias("total"),
-        )
+        return manifest_row(name, stored, output.control_column)
 
     return stack(concurrently(shop.spark, [partial(run, output) for output in outputs]))
 
@@ -146,7 +151,7 @@ def sql_query(
     mentioned = [name for name in QUERYABLE_NAMES if name in statement.lower()]
     open_shop(spark, source).register_views(mentioned)
     # Only a query parses inside parentheses, so no statement can change a table.
-    query = statement.strip().removesuffix(";")
+    query = _CLOSING_SEMICOLON.sub(r"\1", statement)
     return spark.sql(f"(\n{query}\n)", args=dict(parameters or {}))
 
 
@@ -193,8 +198,8 @@ def dashboard_tables(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    start: date | None = DASHBOARD_START,
-    end: date | None = DASHBOARD_END,
+    start: date | None = None,
+    end: date | None = None,
     refresh_from: str | None = None,
 ) -> DataFrame:
     """Store the data of the nine dashboard panels, and return their manifest.

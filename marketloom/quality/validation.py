@@ -185,11 +185,20 @@ def validate_tables(spark: SparkSession, source: Source, log: str | None = None)
 
 
 def validate_order_features(
-    spark: SparkSession, source: Source, log: str | None = None
+    spark: SparkSession,
+    source: Source,
+    log: str | None = None,
+    table: str = schemas.ORDERS_FACT.name,
 ) -> DataFrame:
-    """Check the derived order columns, and log the findings."""
+    """Check the derived order columns, and log the findings.
+
+    ``table`` names a warehouse table or view, or any other Parquet table in the source's folder.
+    """
     shop = open_shop(spark, source)
-    return record(check_features(shop.table(schemas.ORDERS_FACT)), log_folder(shop, log))
+    path = files.child(shop.folder, table)
+    is_other = table != schemas.ORDERS_FACT.name and files.exists(spark, path)
+    orders = spark.read.parquet(path) if is_other else shop.by_name(table)
+    return record(check_features(orders), log_folder(shop, log))
 
 
 def missing_values(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,7 +13,6 @@ from marketloom.operators.ranking import largest
 from marketloom.operators.series import without_empty_last_period
 from marketloom.plans.refresh import TRANSLATION_COLUMN
 from marketloom.reports.payments import payments_by_month
-from marketloom.reports.revenue import DASHBOARD_END, DASHBOARD_START
 from marketloom.sources import schemas
 from marketloom.sources.shop import Source, open_shop
 
@@ -49,12 +48,12 @@ def filter_conjunction(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def filter_date_range(
-    spark: SparkSession,
-    source: Source,
-    start: date | None = DASHBOARD_START,
-    end: date | None = DASHBOARD_END,
+    spark: SparkSession, source: Source, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """The orders bought from one day to another. A warehouse reads only the months in between."""
+    """The orders bought from one day to another; all of them, unless both days are given.
+
+    A warehouse reads only the months in between.
+    """
     return open_shop(spark, source).orders_between(start, end)
 
 

@@ -7,14 +7,14 @@ from marketloom.functions.display import currency_text, share_text
 from marketloom.functions.numbers import money_or_zero, percent, rounded_ratio
 from marketloom.functions.orders import PURCHASED_AT
 from marketloom.functions.times import month_start, month_text
-from marketloom.operators.enrich import payment_totals, with_payment_total
+from marketloom.operators.enrich import order_copies, payment_totals
 from marketloom.sources.shop import Source, open_shop
 
 
 def value_per_order(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments of known orders over all distinct orders. A repeated order adds its total again."""
-    copies = orders.where(F.isnotnull("order_id")).groupBy("order_id").count()
-    paid = F.sum(F.col("payment_value") * F.col("count"))
+    copies = order_copies(orders.where(F.isnotnull("order_id")))
+    paid = F.sum(F.col("payment_value") * F.col("copies"))
     return copies.join(payment_totals(payments), "order_id", "left").agg(
         rounded_ratio(paid, F.count("*")).alias("avg_order_value")
     )
@@ -30,11 +30,13 @@ def value_per_paid_order(payments: DataFrame) -> DataFrame:
 
 def payments_by_month(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments per purchase month. Undated orders are left out, and an unpaid month has 0."""
-    dated = orders.select("order_id", month_start(PURCHASED_AT).alias("month"))
+    dated = orders.where(F.isnotnull(PURCHASED_AT))
+    paid = money_or_zero(F.sum(F.col("payment_value") * F.col("copies")))
     return (
-        with_payment_total(dated.where(F.isnotnull("month")), payments)
+        order_copies(dated, month_start(PURCHASED_AT).alias("month"))
+        .join(payment_totals(payments), "order_id", "left")
         .groupBy("month")
-        .agg(money_or_zero(F.sum("payment_value")).cast("double").alias("payment_value"))
+        .agg(paid.cast("double").alias("payment_value"))
         .withColumn("month", month_text("month"))
         .orderBy("month")
     )

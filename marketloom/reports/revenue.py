@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from marketloom.functions.numbers import money_or_zero, ratio
 from marketloom.functions.orders import PURCHASED_AT, price_with_freight
 from marketloom.functions.times import date_of, month_start, month_text
-from marketloom.operators.enrich import product_categories, revenue_per, with_customer_state
+from marketloom.operators.enrich import (
+    order_copies,
+    product_categories,
+    revenue_per,
+    with_customer_state,
+)
 from marketloom.operators.joins import MATCHES, counted_join, lookup, one_per_key
 from marketloom.operators.ranking import largest
 from marketloom.operators.series import fill_days, without_empty_last_period
 from marketloom.sources.shop import Source, open_shop
 
-# The purchase dates that the dashboard opens with, both included.
-DASHBOARD_START = date(2023, 3, 15)
-DASHBOARD_END = date(2024, 2, 29)
-
 TREND_DAYS = 7
 
 
@@ -54,11 +55,11 @@ def as_reported(totals: DataFrame) -> DataFrame:
 
 def revenue_by_month(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Item revenue per purchase month, without a last month that has none yet."""
-    months = orders.select("order_id", month_start(PURCHASED_AT).alias("month"))
+    months = order_copies(orders, month_start(PURCHASED_AT).alias("month"))
     series = (
-        lookup(months, revenue_per(items, "order_id"), "order_id", "inner")
+        months.join(revenue_per(items, "order_id"), "order_id")
         .groupBy("month")
-        .agg(F.sum("revenue").alias("total_revenue"))
+        .agg(F.sum(F.col("revenue") * F.col("copies")).alias("total_revenue"))
         .withColumn("month", month_text("month"))
     )
     return as_reported(without_empty_last_period(series, "month", "total_revenue"))
@@ -66,10 +67,11 @@ def revenue_by_month(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def rank_states(items: DataFrame, orders: DataFrame, customers: DataFrame, k: int) -> DataFrame:
     """The ``k`` customer states with the most item revenue, summed per order and per customer."""
+    buyers = order_copies(orders, "customer_id")
     spending = (
-        lookup(orders, revenue_per(items, "order_id"), "order_id", "inner")
+        lookup(buyers, revenue_per(items, "order_id"), "order_id", "inner")
         .groupBy("customer_id")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(F.sum(F.col("revenue") * F.col("copies")).alias("revenue"))
     )
     states = (
         lookup(customers, spending, "customer_id", "inner")
@@ -144,14 +146,11 @@ def cube_revenue(
 
 def monthly_item_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly trend of price plus freight over all time."""
-    return monthly_item_revenue_in_range(spark, source, None, None)
+    return monthly_item_revenue_in_range(spark, source)
 
 
 def monthly_item_revenue_in_range(
-    spark: SparkSession,
-    source: Source,
-    start: date | None = DASHBOARD_START,
-    end: date | None = DASHBOARD_END,
+    spark: SparkSession, source: Source, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """The monthly trend for purchases from one day to another; for all, unless both are given."""
     shop = open_shop(spark, source)

@@ -1,7 +1,6 @@
 """What the export, ingest, history, mart and sample jobs leave in storage."""
 
 import csv
-import logging
 import math
 from collections import Counter
 from datetime import date
@@ -26,14 +25,13 @@ def exported(folder):
 
 
 def test_exports_keep_their_order_and_are_replaced(
-    spark, awkward, empty, tmp_path, as_on_a_cluster, caplog
+    spark, awkward, empty, tmp_path, as_on_a_cluster, capsys
 ):
-    caplog.set_level(logging.INFO, "marketloom")
     plans.export_reports(spark, awkward, str(tmp_path))
     report = reports.orders_over_time(spark, awkward)
     as_text = [["" if value is None else str(value) for value in row] for row in rows(report)]
     assert exported(tmp_path / "orders_over_time") == [report.columns, *as_text]
-    (preview,) = [r.message for r in caplog.records if "orders_over_time" in r.message]
+    (preview,) = [x for x in capsys.readouterr().out.split("\n\n") if "orders_over_time" in x]
     assert len(preview.splitlines()) == 2 + 5
 
     plans.export_reports(spark, empty, str(tmp_path))
@@ -59,6 +57,12 @@ def test_any_query_runs_but_no_statement_that_writes(spark, extract, tmp_path):
         plans.sql_query(spark, source, "INSERT INTO payments_fact SELECT * FROM payments_fact")
 
 
+@pytest.mark.parametrize("ending", ["; -- total", ";\n/* it's\nall; */ ;\n", " -- no ; here"])
+def test_comments_may_follow_a_query(spark, extract, ending):
+    statement = f"SELECT count(*), '; --' -- it's a count;\nFROM payments_fact{ending}"
+    assert_rows(plans.sql_query(spark, extract(payments=[("o1",)]), statement), [(1, "; --")])
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "../other", "a/b"])
 def test_an_export_name_stays_inside_its_folder(spark, empty, tmp_path, name):
     with pytest.raises(ValueError, match="plain output name"):

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from marketloom import plans, reports
+from marketloom import plans, recipes, reports
 from marketloom.reports.retention import orders_per_customer
 from tests.building import write_extract
 from tests.comparing import assert_rows
@@ -104,7 +104,16 @@ def test_the_monthly_trend_is_filtered_only_by_two_dates(spark, warehouse):
     day = date(2020, 1, 31)
     trend = reports.monthly_item_revenue_in_range
     assert_rows(trend(spark, warehouse, day, day), [("2020-01", 55.0)])
-    assert_rows(trend(spark, warehouse, day, None), EXPECTED["monthly_item_revenue"])
+
+
+@pytest.mark.parametrize("dates", [{}, {"start": date(2024, 4, 1)}, {"end": date(2020, 1, 1)}])
+def test_nothing_is_filtered_unless_both_dates_are_given(spark, warehouse, tmp_path, dates):
+    all_months = EXPECTED["monthly_item_revenue"]
+    assert_rows(reports.monthly_item_revenue_in_range(spark, warehouse, **dates), all_months)
+    all_orders = plans.order_features(spark, warehouse)
+    assert_rows(recipes.filter_date_range(spark, warehouse, **dates), all_orders)
+    plans.dashboard_tables(spark, warehouse, str(tmp_path), **dates)
+    assert_rows(spark.read.parquet(f"{tmp_path}/monthly_item_revenue_in_range"), all_months)
 
 
 def test_the_length_of_a_ranking_is_an_option(spark, warehouse):

@@ -1,5 +1,8 @@
 """Every job that has a SQL statement returns exactly what the statement does."""
 
+from datetime import date
+from functools import partial
+
 import pytest
 
 from marketloom.cli import GROUPS
@@ -7,6 +10,11 @@ from marketloom.specs import spec_names, spec_sql
 from tests.comparing import assert_matches_sql
 
 JOBS = {name: getattr(group, name) for group in GROUPS for name in group.__all__}
+# The statements of these jobs are written for one range of dates.
+JOBS |= {
+    name: partial(JOBS[name], start=date(2023, 3, 15), end=date(2024, 2, 29))
+    for name in ("dashboard_tables", "filter_date_range", "monthly_item_revenue_in_range")
+}
 STATED = sorted(spec_names() & JOBS.keys())
 
 # The jobs that take another route when groups are large.

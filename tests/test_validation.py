@@ -81,3 +81,11 @@ def test_columns_of_a_view_are_listed(spark, extract):
         (12, "payment_value", "decimal(28,2)", True, 1),
     ]
     assert_rows(describe_columns(spark.range(3)), [(0, "id", "bigint", False)])
+
+
+def test_any_stored_order_table_can_be_validated(spark, extract):
+    folder = extract(orders=[("o1",)])
+    stored = spark.createDataFrame([(3, 1, 0, 1)], FEATURES)
+    stored.write.parquet(f"{folder}/orders_transformed")
+    findings = quality.validate_order_features(spark, folder, table="orders_transformed")
+    assert by_subject(findings)["late_not_delivered", "*"] == (1, "warning")
