@@ -1,12 +1,13 @@
 """Which items share baskets, computed without listing every pair of every basket.
 
-A basket of n items holds n * n / 2 pairs, so one huge basket would dwarf all other work. Two
+A basket of n items holds n * n / 2 pairs, so one huge basket would dwarf all other work. Three
 exact shortcuts avoid that:
 
 * Sums over an item's partners go through one total per basket, so PageRank needs no pairs.
 * Where partners must be named, an item is never paired inside its own largest basket. What that
   basket contributes is settled by its size or by a membership test. This is the prefix filter of
   set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006).
+* Where partners are only counted, items that lie in the same large baskets are paired as one.
 """
 
 from collections.abc import Iterator
@@ -69,21 +70,26 @@ def partner_counts(members: DataFrame) -> DataFrame:
     """``item, partners``: how many other items it shares a basket with, if any.
 
     These are the rest of its largest basket, plus the partners from other baskets that are not
-    in the largest one.
+    in the largest one. Items with the same large baskets are ``kin``: they have the same partners
+    there, which are counted once for them all.
     """
-    minor = _outside_largest_basket(members).withColumnRenamed("item", "owner")
-    elsewhere = (
-        _meet(minor, members)
-        .select("owner", F.col("largest.basket"), "item")
-        .distinct()
-        .join(members, ["basket", "item"], "left_anti")
-        .select(F.col("owner").alias("item"), F.lit(1).alias("partners"))
-    )
-    in_largest = _largest_baskets(members).select(
-        "item", (F.col("largest.size") - 1).alias("partners")
-    )
-    both = in_largest.unionByName(elsewhere)
-    return both.groupBy("item").agg(F.sum("partners").alias("partners"))
+    is_large, one = F.col("size") > TILE_ITEMS, F.lit(1)
+    counts = [_largest_baskets(members).select("item", F.col("largest.size") - 1)]
+    in_small = _further_partners(_outside_largest_basket(members).where(~is_large), members)
+    if not (large := members.where(is_large)).isEmpty():
+        signature = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in (0, 1)])
+        kin = materialize(large.groupBy("item").agg(signature.alias("kin")))
+        merged = lookup(large, kin, "item").select("basket", F.col("kin").alias("item"), "size")
+        merged = materialize(merged.distinct())
+        related = _further_partners(_outside_largest_basket(merged), merged).toDF("own_kin", "kin")
+        sized = lookup(related, kin.groupBy("kin").count(), "kin").groupBy("own_kin").sum("count")
+        counts.append(lookup(kin, sized.toDF("kin", "count"), "kin", "inner")["item", "count"])
+
+        in_small = lookup(lookup(in_small, kin, "item"), kin.toDF("owner", "own_kin"), "owner")
+        in_small = in_small.join(related, ["own_kin", "kin"], "left_anti")
+    counts.append(in_small.select("owner", one))
+    each = stack(count.toDF("item", "partners") for count in counts)
+    return each.groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
 def page_rank(
@@ -119,7 +125,9 @@ def page_rank(
     start = F.col("strength") * (damping / all_strength) + teleport
     state = nodes.drop("size").withColumns({"guess": start, "earlier": start})
     sums = [F.sum(c).alias(c) for c in ("baskets", "strength", "guess", "earlier", "pool")]
-    with cached(_in_tiles(shared, link_count)) as links:
+    with cached(_by_item(shared, link_count)) as links:
+        # The planner learns how cached rows are partitioned only once they are there.
+        links.count()
         for weight in _chebyshev_weights(damping):
             pools = _pools(links, state.select("item", payment.alias("payment")), largest)
             progress = Observation()
@@ -132,15 +140,25 @@ def page_rank(
     return spread.select("item", "strength", score.alias("score"))
 
 
-def _in_tiles(members: DataFrame, rows: int) -> DataFrame:
-    """The members laid out for the window of ``_pools``.
+def _further_partners(visitors: DataFrame, members: DataFrame) -> DataFrame:
+    """``owner, item``: whom each visitor meets in the given baskets but not in its largest one."""
+    return (
+        _meet(visitors.withColumnRenamed("item", "owner"), members)
+        .select("owner", F.col("largest.basket"), "item")
+        .distinct()
+        .join(members, ["basket", "item"], "left_anti")
+        .select("owner", "item")
+    )
+
+
+def _by_item(members: DataFrame, rows: int) -> DataFrame:
+    """The members laid out so that each pass can join the items' payments without moving them.
 
     Adaptive execution does not merge the partitions of cached data, so few rows get few of them.
     """
     most = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(most, rows // MIN_PARTITION_ROWS + 1)
-    tiles = members.withColumn("tile", _own_tile()).repartition(partitions, "basket", "tile")
-    return tiles.sortWithinPartitions("basket", "tile")
+    partitions = min(most, rows // MIN_PARTITION_ROWS + 2)
+    return members.repartition(partitions, "item").sortWithinPartitions("item")
 
 
 def _pools(links: DataFrame, payments: DataFrame, largest_basket: int) -> DataFrame:
@@ -149,7 +167,7 @@ def _pools(links: DataFrame, payments: DataFrame, largest_basket: int) -> DataFr
     A window adds up the baskets that fit in one tile. Larger ones are summed apart and joined back.
     """
     fits = F.col("size") <= TILE_ITEMS
-    pool = F.sum("payment").over(Window.partitionBy("basket", "tile")).alias("pool")
+    pool = F.sum("payment").over(Window.partitionBy("basket")).alias("pool")
     pools = links.where(fits).join(payments, "item").select("item", pool)
     if largest_basket <= TILE_ITEMS:
         return pools

@@ -9,10 +9,13 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from marketloom.functions.columns import is_finite, named
 from marketloom.functions.numbers import percent, quotient
+from marketloom.runtime import materialize
 
 HISTOGRAM_BINS = 30
 DENSITY_POINTS = 200
 NEGLIGIBLE_DENSITY = 1e-12
+# Beyond this many bandwidths, a Gaussian kernel is exactly 0 in double precision.
+KERNEL_REACH = 39
 
 
 def long_form(table: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame:
@@ -82,33 +85,36 @@ def kernel_density(
     """``point, x, density, scaled_count``: a Gaussian density from the least to the greatest value.
 
     The bandwidth follows Scott's rule. ``scaled_count`` lays the curve over a histogram with
-    ``bins`` bins. Each distinct value is evaluated once, weighted by its frequency. A column
-    without spread has no curve.
+    ``bins`` bins. Each distinct value is evaluated once, weighted by its frequency, and only at the
+    points that its kernel reaches. A column without spread has no curve.
     """
-    counts = _value_counts(table, column).withColumn("value", F.col("value").cast("double"))
-    value, rows = F.col("value"), F.col("rows")
-    low, high, size = F.col("extent.low"), F.col("extent.high"), F.col("extent.rows")
-    located = counts.withColumn("extent", counts.agg(_extent()).scalar()).where(low < high)
-    variance = F.sum(F.pow(value - F.col("extent.mean"), 2) * rows / (size - 1))
-    scott = located.agg(F.sqrt(variance) * F.pow(F.max(size), -1 / 5)).scalar()
-
-    bandwidth = F.col("bandwidth")
-    kernel = F.exp(F.pow((F.col("x") - value) / bandwidth, 2) / -2) / math.sqrt(2 * math.pi)
-    curve = (
-        located.withColumn("bandwidth", scott)
-        .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        .withColumn("x", low + F.col("point") * (high - low) / (points - 1))
+    value, rows = F.col("value").cast("double"), F.col("rows")
+    counts = materialize(_value_counts(table, column).withColumn("value", value))
+    ((low, high, size, mean),) = counts.agg(_extent()).first()
+    if low == high:
+        columns = "point int, x double, density double, scaled_count double"
+        return table.sparkSession.createDataFrame([], columns)
+    (variance,) = counts.agg(F.sum(F.pow(value - mean, 2) * rows / (size - 1))).first()
+    bandwidth = math.sqrt(variance) * size ** (-1 / 5)
+
+    def point_near(place: Column) -> Column:
+        within = F.least(F.greatest((place - low) / (high - low), F.lit(0)), F.lit(1))
+        return F.round(within * (points - 1)).cast("int")
+
+    # The least value visits every point, so that none is missing from the curve.
+    reach = F.when(value == low, high - low).otherwise(KERNEL_REACH * bandwidth)
+    reached = F.sequence(point_near(value - reach), point_near(value + reach))
+    x = low + F.col("point") * (high - low) / (points - 1)
+    kernel = F.exp(F.pow((x - value) / bandwidth, 2) / -2) / math.sqrt(2 * math.pi)
+    summed = F.sum(kernel * rows / (size * bandwidth))
+    density = F.when(summed < NEGLIGIBLE_DENSITY, 0.0).otherwise(summed)
+    scaled = density * (size * (high - low) / bins)
+    return (
+        counts.withColumn("point", F.explode(reached))
         .groupBy("point")
-        .agg(
-            F.max("x").alias("x"),
-            F.sum(kernel * rows / (size * bandwidth)).alias("density"),
-            F.max(size * (high - low) / bins).alias("scale"),
-        )
+        .agg(x.alias("x"), density.alias("density"), scaled.alias("scaled_count"))
+        .orderBy("point")
     )
-    density = F.when(F.col("density") < NEGLIGIBLE_DENSITY, 0.0).otherwise(F.col("density"))
-    return curve.select(
-        "point", "x", density.alias("density"), (density * F.col("scale")).alias("scaled_count")
-    ).orderBy("point")
 
 
 def _value_counts(table: DataFrame, column: str) -> DataFrame:

@@ -183,3 +183,11 @@ def test_a_giant_basket_is_never_expanded_into_pairs(spark):
     members = baskets.memberships(giant.union(couples), "b", "i")
     assert_rows(baskets.recurring_pairs(members).groupBy("baskets").count(), [(2, size // 2)])
     assert_rows(baskets.partner_counts(members).groupBy("partners").count(), [(size - 1, size)])
+
+
+def test_giant_baskets_that_overlap_are_never_expanded_into_pairs(spark):
+    first = spark.range(110_000).select(F.lit(1).alias("b"), F.col("id").alias("i"))
+    second = spark.range(10_000, 130_000).select(F.lit(2).alias("b"), F.col("id").alias("i"))
+    counts = baskets.partner_counts(baskets.memberships(first.union(second), "b", "i"))
+    expected = [(109_999, 10_000), (129_999, 100_000), (119_999, 20_000)]
+    assert_rows(counts.groupBy("partners").count(), expected)

@@ -7,9 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom import plans, quality, recipes, reports
+from marketloom.operators import baskets
+from marketloom.operators.enrich import order_copies
 from marketloom.operators.joins import lookup, one_per_key
+from marketloom.runtime import Generations
 from marketloom.sources.batch_table import BatchTable
 from marketloom.streaming.event_log import EventLog
+from marketloom.streaming.sessions import revise_sessions, sessionize
+from tests.building import at
+from tests.comparing import assert_rows
 
 
 @pytest.fixture
@@ -99,3 +105,45 @@ def test_a_batch_asks_the_event_log_for_its_own_days_only(spark, plan, tmp_path)
 
 def test_reconciliation_needs_a_single_shuffle(spark, awkward, plan):
     assert plan(quality.payment_reconciliation(spark, awkward)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "job", [reports.monthly_payment_revenue, reports.monthly_item_revenue, reports.top_states]
+)
+def test_copies_of_an_order_are_counted_before_the_join(spark, awkward, plan, job):
+    last_join = plan(job(spark, awkward)).rpartition("Join")[2]
+    assert re.search(r"keys=\[order_id#\d+, [^]]+\], functions=\[partial_count", last_join)
+
+
+def test_a_hot_order_id_becomes_one_row_per_month(spark):
+    orders = spark.range(90_000).select(F.lit("hot").alias("order_id"), F.col("id") % 2)
+    assert_rows(order_copies(orders, orders[1]), [("hot", 0, 45_000), ("hot", 1, 45_000)])
+
+
+def test_a_pass_of_page_rank_shuffles_the_links_twice(spark, plan, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    steps, advance = [], Generations.advance
+    monkeypatch.setattr(
+        Generations, "advance", lambda self, step: steps.append(plan(step)) or advance(self, step)
+    )
+    table = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (2, 3)], "b int, i int")
+    baskets.page_rank(baskets.memberships(table, "b", "i"), tolerance=0.05)
+    shuffled = re.findall(r"hashpartitioning\((\w+)#.*ENSURE_REQUIREMENTS.*\n(.*)", steps[-1])
+    assert [key for key, below in shuffled if "AS payment" not in below] == ["item", "basket"]
+
+
+def test_a_very_late_purchase_makes_sessions_read_only_nearby_days(spark, plan, tmp_path):
+    def purchases(*moments):
+        bought = [("c", moment, at(f"{moment} 12:00")) for moment in moments]
+        columns = "customer_id string, order_id string, moment timestamp_ntz"
+        return spark.createDataFrame(bought, columns)
+
+    purchases("2022-01-01", "2023-01-01", "2024-01-01").write.parquet(str(tmp_path), "overwrite")
+    stored = spark.read.parquet(str(tmp_path))
+    _, revised = revise_sessions(sessionize(stored), stored, purchases("2022-01-01", "2024-01-01"))
+    pushed = re.search(r"PushedFilters: .*", plan(revised))[0]
+    assert re.findall(r"moment,([\d-]+)T00", pushed) == [
+        *("2022-01-01", "2022-01-02"),
+        *("2024-01-01", "2024-01-02"),
+    ]
+    assert revised.count() == 2
