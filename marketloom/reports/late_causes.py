@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import percent, ratio
 from marketloom.functions.orders import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, is_late
+from marketloom.functions.places import clean_state
 from marketloom.functions.times import month_number, month_start, month_text
 from marketloom.operators.enrich import product_categories
-from marketloom.operators.joins import lookup, one_per_key
+from marketloom.operators.joins import lookup, one_per_key, stack
 from marketloom.operators.ordered import rows_before, scan_groups, sum_of_group
 from marketloom.reports.geography import distance_band, locate_parties
 from marketloom.runtime import materialize
@@ -43,23 +44,26 @@ def tally_deliveries(
 ) -> DataFrame:
     """``orders`` and ``late`` per month and combination of causes.
 
-    An order with several items is divided equally between them, so the counts are fractional.
+    An order with several items is divided equally between them, so the counts are fractional. One
+    without items counts in full, with no known cause.
     """
     judged = (
         one_per_key(orders, "order_id", "customer_id", PURCHASED_AT, DELIVERED_AT, PROMISED_AT)
         .withColumns({"month": month_start(PURCHASED_AT), "late": is_late().cast("int")})
         .dropna(subset=["month", "late"])
-        .join(items.groupBy("order_id").agg((1 / F.count("*")).alias("part")), "order_id")
+        .join(items.groupBy("order_id").agg((1 / F.count("*")).alias("part")), "order_id", "left")
     )
     sold = lookup(items, product_categories(products), "product_id")
     sold = lookup(sold, located_sellers, "seller_id")
+    sold = lookup(sold, lookup(judged, located_customers, "customer_id"), "order_id", "inner")
+    route = F.concat(clean_state("seller_state"), F.lit(" > "), clean_state("customer_state"))
     band = distance_band(DISTANCE_BAND_KM)
     return (
-        lookup(sold, lookup(judged, located_customers, "customer_id"), "order_id", "inner")
+        stack([sold, judged.where(F.isnull("part")).withColumn("part", F.lit(1.0))])
         .groupBy(
             "month",
             F.col("seller_id").alias("seller"),
-            F.concat("seller_state", F.lit(" > "), "customer_state").alias("route"),
+            route.alias("route"),
             "category",
             F.concat(band, F.lit(" to "), band + DISTANCE_BAND_KM, F.lit(" km")).alias("distance"),
         )
