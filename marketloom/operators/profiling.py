@@ -1,7 +1,7 @@
 """Per-column measurements, each table in a single pass."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,32 +32,35 @@ def describe_columns(table: DataFrame) -> DataFrame:
     return table.sparkSession.range(1, numPartitions=1).select(_descriptions(table))
 
 
-def profile_columns(table: DataFrame, totals: bool = False) -> DataFrame:
+def profile_columns(table: DataFrame, totals: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """``describe_columns`` plus ``non_null``, ``missing`` (nulls and NaN) and ``row_count``.
 
     With ``totals`` there is also ``total``, a control sum that shows whether a copy is faithful:
     the sum of an integer or decimal column, the summed length of a text column, and null for
-    other types.
+    other types. With ``by``, the other columns are measured for each group of those.
     """
-    fields = table.schema.fields
+    measured = table.drop(*by)
+    fields = measured.schema.fields
     measures = {"non_null": [F.count(nan_to_null(field)) for field in fields]}
     if totals:
         measures["total"] = [_control_sum(field) for field in fields]
     lists = [F.array(*per_column).alias(name) for name, per_column in measures.items()]
     picked = [F.get(name, "position").alias(name) for name in measures]
     return (
-        table.agg(F.count("*").alias("row_count"), *lists)
-        .select(_descriptions(table), "*")
-        .select(*_DESCRIPTION.names, *picked, "row_count")
+        table.groupBy(*by)
+        .agg(F.count("*").alias("row_count"), *lists)
+        .select(_descriptions(measured), "*")
+        .select(*by, *_DESCRIPTION.names, *picked, "row_count")
         .withColumn("missing", F.col("row_count") - F.col("non_null"))
     )
 
 
-def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+def control_totals(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """``table_name, column_name, row_count, missing_count, total``: the receipt of a load."""
     return stack(
-        profile_columns(table, totals=True).select(
+        profile_columns(table, totals=True, by=by).select(
             F.lit(name).alias("table_name"),
+            *by,
             "column_name",
             "row_count",
             F.col("missing").alias("missing_count"),

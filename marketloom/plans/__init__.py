@@ -1,6 +1,7 @@
 """Batch jobs that write: loads, merges, exports and derived tables."""
 
 from marketloom.plans.addresses import customer_addresses
+from marketloom.plans.catch_up import catch_up_warehouse
 from marketloom.plans.exports import (
     dashboard_tables,
     exploration_tables,
@@ -25,11 +26,13 @@ from marketloom.plans.refresh import (
     write_csv_bundle,
     write_warehouse,
 )
+from marketloom.plans.repair import repair_warehouse
 
 __all__ = [
     "build_and_validate",
     "build_product_dimension",
     "build_warehouse",
+    "catch_up_warehouse",
     "customer_addresses",
     "dashboard_tables",
     "exploration_tables",
@@ -47,6 +50,7 @@ __all__ = [
     "orders_as_of",
     "orders_transformed",
     "reload_cleaned_csv",
+    "repair_warehouse",
     "sample_orders",
     "sql_query",
     "status_transitions",
