@@ -22,13 +22,11 @@ def corpus(spark, tmp_path_factory):
     texts += [edited(rng, texts[at % 3], at % 2) for at in COPIES]
     texts += ["log in with password=hunter22 now", *ODD_TEXTS, prose(rng, 50_000)]
     given = [*enumerate(texts), (5, texts[5]), (None, "no id")]
-    table = spark.createDataFrame(
-        [(at, x, rng.choice(["en", None]), rng.choice("aab"), x and len(x) or 0) for at, x in given],
-        SCHEMA,
-    )
-    with_clashes(table, "row", "kept", "epoch", "toxic").write.parquet(f"{folder}/documents.parquet")
+    rows = [(at, x, rng.choice(["en", None]), rng.choice("aab"), len(x or "")) for at, x in given]
+    table = with_clashes(spark.createDataFrame(rows, SCHEMA), "row", "kept", "epoch", "toxic")
+    table.write.parquet(f"{folder}/documents.parquet")
     labels = [(at, int(at in TOXIC)) for at in range(0, TOXIC.stop, 2)]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(labels, ["doc_id", "toxic"]).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from marketloom.llm.fingerprints import (
     CELLS_PER_HASH,
     HASHES,

@@ -27,8 +27,9 @@ CONTEXTS = [
     "postgres://app:{}@db.example/shop",
     "the passphrase is {} for now",
 ]
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PATTERNS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    "assign": (ASSIGNMENT, 6),
     "access": (r"()(AKIA[A-Z0-9]+)", 20),
     "hex": (r"()([0-9a-f]+)", 24),
 }
@@ -67,7 +68,8 @@ def test_random_keys_are_novel_and_placeholders_are_not(context):
     rng, scanner, start = random.Random(13), Scanner(), context.index("{")
     for length in range(16, 100):
         key = "7" + "".join(rng.choices(string.ascii_letters + string.digits, k=length - 1))
-        assert [x[:3] for x in scanner.scan(context.format(key))] == [("novel", start, start + length)]
+        (finding,) = scanner.scan(context.format(key))
+        assert finding[:3] == ("novel", start, start + length)
     for placeholder in ("YOUR_ACCESS_TOKEN_GOES_HERE", "x" * 31 + "1", "default_credentials_1"):
         assert scanner.scan(context.format(placeholder)) == []
 
