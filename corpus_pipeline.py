@@ -8,6 +8,8 @@ the last return the columns that they were given. A null text counts as empty, a
 does with null ids and repeated rows is stated by the operator that it calls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,10 @@ from marketloom.llm.secret_scan import frequent_identifiers, redact_secrets
 from marketloom.llm.tables import read_table
 from marketloom.llm.tokenization import Tokenizer, encode_verified
 from marketloom.llm.toxicity import corpus_toxicity_model, drop_toxic
-from marketloom.runtime import Generations
+from marketloom.runtime import new_folder, scratch_scope
+from marketloom.session import build_session
+from marketloom.sources import files
+from marketloom.sources.parquet_files import create_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +60,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's documents, storing each result in the shared folder."""
-    docs, stored = read_table(spark, sf_dir, "documents"), Generations()
-    for _, stage in STAGES:
-        docs = stored.advance(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the corpus's documents, and return the last one's result.
+
+    Each result is stored under its stage's name in ``output``, by default in the shared folder.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), output or new_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = create_table(stage(spark, docs, sf_dir), files.join(folder, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus, arguments.output)
