@@ -34,7 +34,7 @@ CUTOFF = 0.3
 _NOT_LETTERS = r"[^\pL\pM\pN]+"
 _STEM_MARK = "-"
 _MIN_EXAMPLES_PER_TERM = 3
-_MIN_DEVIATIONS = 4.0
+_MIN_EFFECT, _MIN_DEVIATIONS = 0.25, 4.0
 _ABUSIVE_TERM_PRECISION = 0.8
 _PADDING_WORDS = 20
 _LASSO, _RIDGE = 0.3, 0.01
@@ -128,7 +128,11 @@ def _examples(documents: DataFrame, labels: DataFrame, grade: str, limit: int) -
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> pa.Table:
-    """``term, mean_grade`` of the terms whose texts' mean grade is least likely to be chance."""
+    """``term, mean_grade`` of the terms whose texts' mean grade is least likely to be chance.
+
+    Among many examples, even a common word's slight leaning is no chance. It would fill the matrix
+    and tell little, so the difference must also be large.
+    """
 
     def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = _plain_words(batch["text"])
@@ -144,12 +148,14 @@ def _telling_terms(examples: DataFrame, limit: int) -> pa.Table:
         )
 
     mean, spread = examples.select(F.avg("grade"), F.stddev_pop("grade")).first()
-    deviations = F.abs(F.col("mean_grade") - F.lit(mean)) * F.sqrt("texts") / (spread or 1.0)
+    effect = F.abs(F.col("mean_grade") - F.lit(mean)) / (spread or 1.0)
+    deviations = effect * F.sqrt("texts")
     return (
         map_slices(examples, tally, "term string, texts long, grades long")
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), (F.sum("grades") / F.sum("texts")).alias("mean_grade"))
-        .where((F.col("texts") >= _MIN_EXAMPLES_PER_TERM) & (deviations >= _MIN_DEVIATIONS))
+        .where(F.col("texts") >= _MIN_EXAMPLES_PER_TERM)
+        .where((effect >= _MIN_EFFECT) & (deviations >= _MIN_DEVIATIONS))
         .orderBy(deviations.desc(), "term")
         .limit(limit)
         .toArrow()
