@@ -10,7 +10,8 @@ Everything is a column expression on one row, so nothing is shuffled. A table is
 non-empty cells, and costs what the text does whatever its nominal size.
 
 A paragraph is a line without its outer white space. Their order and repeats do not matter, and
-a null or blank text has none. Texts are read whole. Result columns replace those of the same name.
+a null or blank text has none. Texts are read whole, and each row stands alone, whatever its id. An
+empty table gives no rows. Result columns replace those of the same name.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -8,7 +8,8 @@ The counts of all words are a distributed table. Only a bounded head of it goes
 and the words beyond that head are looked up by a join, in which no frequent word is a key.
 
 A null text counts as empty and has just the end. Texts are read whole, and a repeated row counts
-and is scored each time. Without training texts, every token is unseen and equally likely.
+and is scored each time. Without training texts, every token is unseen and equally likely. An empty
+table gives no rows, and columns that are not asked for are ignored.
 """
 
 from collections.abc import Iterator, Sequence

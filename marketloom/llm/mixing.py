@@ -10,7 +10,7 @@ leaf or a family may have any size. The texts meet just one row per leaf, which
 
 Null is a label like any other. Documents are never cut, and one without tokens is never drawn.
 Repeated rows count each time, and rows of a leaf with the same id are drawn together. Result
-columns replace columns of the same name.
+columns replace columns of the same name. An empty table gives no rows.
 """
 
 from collections.abc import Mapping, Sequence

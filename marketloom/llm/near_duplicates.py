@@ -9,7 +9,8 @@ Only the texts of clustered documents are shuffled, and a cluster may have any s
 
 A null or blank text has no shingles and is linked with nothing. Texts are read whole. Rows with
 the same id are versions of one document and share its component. A row without an id is linked
-with nothing, has no component and is kept.
+with nothing, has no component and is kept. Other columns may have any name, and an empty table
+gives no rows.
 """
 
 from functools import partial

@@ -10,7 +10,8 @@ the current radius. Each radius is one Spark job whose result is stored. Crowded
 into tiles, and copies of a code are searched for once.
 
 Rows with a null id or code take no part. An id that is repeated counts once, with its greatest
-code. Ties in distance go to the smaller id. If there are fewer than k rows, all are returned.
+code. Ties in distance go to the smaller id. If there are fewer than k rows, all are returned, so
+an empty table gives no neighbours. Other columns are ignored.
 """
 
 from math import ceil, log2

@@ -15,7 +15,7 @@ they are shuffled.
 
 A null text counts as empty and has no spans. Texts are read whole. Repeated rows count each time
 and get equal results, whatever their ids. Spans may overlap; ties go by the order of ``KINDS``.
-Result columns replace columns of the same name.
+Result columns replace columns of the same name. An empty table gives no rows.
 """
 
 import re

@@ -7,7 +7,7 @@ what the compressor has seen and add little. A string that stays incompressible
 
 A null text counts as empty and has no findings. Texts are scanned whole, and every row on its
 own. Findings may overlap; ties go by the order of ``KINDS``. Result columns replace columns of
-the same name.
+the same name. An empty table gives no rows.
 """
 
 import random

@@ -4,7 +4,8 @@ The ids are those of the tokenizers library without added markers, truncation or
 pass is narrow: nothing is shuffled, and each distinct piece of a slice is encoded once.
 
 A null text or list of ids counts as empty. Texts are encoded whole, in time proportional to
-their length. Every row stands alone; result columns replace columns of the same name.
+their length. Every row stands alone; result columns replace columns of the same name. An empty
+table gives no rows.
 """
 
 import hashlib

@@ -12,7 +12,7 @@ gathers a whole conversation, so it may have any length.
 Faults are reported as ``problems``, and nothing is dropped. A null ``conv_id`` is a conversation
 like any other, a null turn comes last, and a null text or role is left out of the JSON. Messages
 of the same turn go by a hash of their content. A repeated row counts each time, so it makes its
-call ids ambiguous. Other columns are ignored.
+call ids ambiguous. Texts are kept whole, other columns are ignored, and an empty log gives no rows.
 """
 
 from collections.abc import Mapping

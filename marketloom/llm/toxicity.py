@@ -6,6 +6,7 @@ fitted on these, and then grades any number of documents in one pass without a s
 
 A null text counts as empty, and a text without words is certainly clean. Texts are read whole.
 Every row is graded on its own, whatever its id; result columns replace columns of the same name.
+An empty table gives no rows.
 """
 
 from collections.abc import Sequence
