@@ -4,6 +4,10 @@ A signature is split into m chunks. If two signatures differ in fewer than 2m by
 pigeonhole principle they differ in at most one byte of some chunk. Every place of that error is
 enumerated: each byte is blanked in turn, and the rest of its chunk is a key. So any two
 signatures within the distance are certain to meet in a bucket, where the whole distance is checked.
+
+With s spare chunks they meet in more than s chunks. A signature that lies in crowded buckets with
+at most s of its chunks can therefore leave them, and still meets all its partners elsewhere. This
+keeps unrelated texts that merely quote the same passage from being compared with each other.
 """
 
 from collections.abc import Iterator
@@ -24,6 +28,8 @@ from marketloom.operators.joins import lookup
 from marketloom.runtime import materialize
 
 BLOCK_SIGNATURES = 2048
+CROWDED_BUCKET = 64
+SPARE_CHUNKS = 3
 
 # A key is 64 bits: one byte names the blanked place, and the others hold its chunk.
 _MAX_LENGTH, _MAX_CHUNK_BYTES = 256, 7
@@ -34,6 +40,7 @@ class Layout(NamedTuple):
 
     chunks: int
     chunk_bytes: int
+    spare_chunks: int = SPARE_CHUNKS
 
     @property
     def length(self) -> int:
@@ -43,7 +50,7 @@ class Layout(NamedTuple):
     @property
     def max_distance(self) -> int:
         """The most differing bytes at which two signatures are certain to meet."""
-        return 2 * self.chunks - 1
+        return 2 * (self.chunks - self.spare_chunks) - 1
 
     def miss_chance(self, similarity: float) -> float:
         """The chance that two sets of that Jaccard index have signatures beyond the distance."""
@@ -55,7 +62,7 @@ class Layout(NamedTuple):
 def plan_layout(similarity: float, miss_chance: float) -> Layout:
     """The most selective layout that misses a pair of that similarity with at most that chance."""
     for chunk_bytes in range(_MAX_CHUNK_BYTES, 1, -1):
-        for chunks in range(1, _MAX_LENGTH // chunk_bytes + 1):
+        for chunks in range(SPARE_CHUNKS + 1, _MAX_LENGTH // chunk_bytes + 1):
             if (layout := Layout(chunks, chunk_bytes)).miss_chance(similarity) <= miss_chance:
                 return layout
     raise ValueError(f"A similarity of {similarity} is too low for signatures to tell")
@@ -76,7 +83,7 @@ def hamming_clusters(signatures: DataFrame, layout: Layout) -> DataFrame:
     identity = F.bit_xor(F.xxhash64("node")).alias("group")
     buckets = shared.distinct().groupBy("key").agg(identity, F.count("*").alias("size"))
     filled = lookup(shared, buckets.where("size > 1"), "key", "inner")
-    groups = materialize(filled.select("group", "node").distinct())
+    groups = materialize(_needed_groups(filled, layout))
     needed = lookup(signatures, side_table(groups.select("node").distinct()), "node", "inner")
     members = lookup(groups, side_table(needed), "node", "inner").select(
         "group", "node", F.lit(1).alias("weight"), F.col("signature").alias("payload")
@@ -102,6 +109,16 @@ def _keys(signatures: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def _needed_groups(filled: DataFrame, layout: Layout) -> DataFrame:
+    """The distinct ``group, node``, without the crowded groups that a node can do without."""
+    crowded = F.col("size") > CROWDED_BUCKET
+    chunk = F.floor(F.shiftrightunsigned("key", 8 * _MAX_CHUNK_BYTES) / layout.chunk_bytes)
+    can_leave = F.size(F.collect_set(F.when(crowded, chunk))) <= layout.spare_chunks
+    roomy = F.collect_set(F.when(~crowded, F.col("group")))
+    groups = F.when(can_leave, roomy).otherwise(F.collect_set("group")).alias("groups")
+    return filled.groupBy("node").agg(groups).select(F.explode("groups").alias("group"), "node")
+
+
 def _without_lone_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The first and last row of a batch stay, since their key may go on in the next batch."""
     for batch in filter(len, batches):

@@ -56,6 +56,7 @@ def test_the_supplied_documents_are_grouped_exactly(spark, supplied):
 
 def test_large_groups_chains_and_odd_texts_are_grouped_exactly(spark, monkeypatch):
     monkeypatch.setattr(hamming_join, "BLOCK_SIGNATURES", 16)
+    monkeypatch.setattr(hamming_join, "CROWDED_BUCKET", 8)
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 16)
     monkeypatch.setattr("marketloom.llm.tables.BROADCAST_BYTES", -1)
     rng = random.Random(2)
@@ -90,7 +91,8 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_the_join_finds_signatures_at_the_very_distance_wherever_they_differ(spark):
-    layout, rng, signatures = hamming_join.Layout(chunks=4, chunk_bytes=5), random.Random(3), []
+    layout = hamming_join.Layout(chunks=4, chunk_bytes=5, spare_chunks=0)
+    rng, signatures = random.Random(3), []
     for distance in [layout.max_distance, layout.max_distance + 1] * 150:
         original = rng.randbytes(layout.length)
         places = rng.sample(range(layout.length), distance)
@@ -100,6 +102,25 @@ def test_the_join_finds_signatures_at_the_very_distance_wherever_they_differ(spa
     assert_rows(hamming_join.hamming_clusters(table, layout), expected)
 
 
+def test_a_chunk_that_all_signatures_share_is_not_searched_and_hides_no_pair(spark, monkeypatch):
+    layout = hamming_join.Layout(chunks=4, chunk_bytes=5, spare_chunks=1)
+    rng, signatures, sizes, link = random.Random(3), [], [], hamming_join.link_within_groups
+    for _ in range(100):
+        original = b"quote" + rng.randbytes(15)
+        errors = (5, 6, 10, 11, 15)
+        signatures += [original, bytes(b ^ (at in errors) for at, b in enumerate(original))]
+
+    def measure_and_link(members, *arguments):
+        sizes.extend(size for _, size in members.groupBy("group").count().collect())
+        return link(members, *arguments)
+
+    monkeypatch.setattr(hamming_join, "link_within_groups", measure_and_link)
+    table = spark.createDataFrame(enumerate(signatures), "node long, signature binary")
+    expected = [(at + 1, at) for at in range(0, len(signatures), 2)]
+    assert_rows(hamming_join.hamming_clusters(table, layout), expected)
+    assert set(sizes) == {2}
+
+
 def test_signatures_agree_as_often_as_the_jaccard_index_says():
     rng, errors = random.Random(4), []
     for _ in range(300):
