@@ -29,7 +29,7 @@ from marketloom.runtime import materialize
 
 BLOCK_SIGNATURES = 2048
 CROWDED_BUCKET = 64
-SPARE_CHUNKS = 3
+SPARE_CHUNKS = 2
 
 # A key is 64 bits: one byte names the blanked place, and the others hold its chunk.
 _MAX_LENGTH, _MAX_CHUNK_BYTES = 256, 7
