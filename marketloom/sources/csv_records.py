@@ -97,7 +97,7 @@ def _with_inside(steps: DataFrame, turns: Column, in_order: WindowSpec) -> DataF
 def _survey(lines: DataFrame) -> DataFrame:
     """One row per block, which is ``broken`` if it has lines to join.
 
-    Its lines up to ``closes_at`` finish a record that began in the block at ``origin``, if any.
+    Its lines up to ``closes_at`` may finish a record of the block whose ``first`` is ``origin``.
     """
     serial, start, opens, stays = map(F.col, ("serial", "start", "opens", "stays"))
     filled = F.when(~F.col("text").isin("", "\r"), serial)
@@ -121,6 +121,7 @@ def _survey(lines: DataFrame) -> DataFrame:
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     inside, closes = F.col("inside"), F.isnotnull("closes_at")
     will_close = F.max(F.when(closes, start).otherwise(-1)).over(whole_file) >= start
+    origin = F.last(F.when(~inside | closes, F.col("first")), ignorenulls=True).over(earlier)
     return _with_inside(blocks, turns, in_order).select(
         "file",
         "start",
@@ -129,27 +130,30 @@ def _survey(lines: DataFrame) -> DataFrame:
         F.first("top", ignorenulls=True).over(whole_file).alias("header"),
         F.first("top_serial", ignorenulls=True).over(whole_file).alias("header_serial"),
         F.when(inside, will_close).otherwise(F.size("openers") > 0).alias("broken"),
-        F.when(inside, F.max(F.when(~inside | closes, start)).over(earlier)).alias("origin"),
+        F.when(inside, origin).alias("origin"),
         F.coalesce("closes_at", "last").alias("closes_at"),
     )
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """``header, text`` of whole records, each put together in the block where it begins."""
-    home = F.coalesce(F.when(F.col("serial") <= F.col("closes_at"), F.col("origin")), "start")
-    block = ["file", "header", "home"]
-    in_order = Window.partitionBy(*block).orderBy("start", "serial")
+    home = F.coalesce(F.when(F.col("serial") <= F.col("closes_at"), F.col("origin")), "first")
     routed = _with_quote_effects(lines).withColumn("home", home)
+    in_order, inside = Window.partitionBy("home").orderBy("start", "serial"), F.col("inside")
+    placed = _with_inside(routed, F.col("opens").cast("int"), in_order)
+    ends_inside = F.when(inside, F.col("stays")).otherwise(F.col("opens"))
+
     pieces = F.sort_array(F.collect_list(F.struct("start", "serial", "text")))["text"]
-    never_closed = F.bool_and(F.when(F.col("inside"), F.col("stays")).otherwise(F.col("opens")))
+    never_closed = F.bool_and(ends_inside)
     texts = F.when(never_closed, pieces).otherwise(F.array(F.array_join(pieces, "\n")))
-    return (
-        _with_inside(routed, F.col("opens").cast("int"), in_order)
-        .withColumn("record", F.count_if(~F.col("inside")).over(in_order))
-        .groupBy(*block, "record")
+    joined = (
+        placed.where(inside | ends_inside)
+        .withColumn("record", F.count_if(~inside).over(in_order))
+        .groupBy("home", "record", "header")
         .agg(texts.alias("texts"))
         .select("header", F.explode("texts").alias("text"))
     )
+    return placed.where(~inside & ~ends_inside).select("header", "text").union(joined)
 
 
 def _split_fields(records: DataFrame, headers: list[list[str]]) -> DataFrame:
