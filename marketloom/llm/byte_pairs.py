@@ -47,7 +47,7 @@ class PrefixEncoder:
     def __init__(self, ids: Mapping[bytes, int], merges: Sequence[tuple[bytes, bytes]]):
         self._ranks: dict[tuple[int, int], int] = {}
         self._origins: dict[int, tuple[int, int, int]] = {}
-        self._verdicts: dict[int, bool] = {}
+        self._tested: dict[int, bool] = {}
         reachable = {bytes([byte]): ids[bytes([byte])] for byte in range(256)}
         awaited = set()
         for rank, (left, right) in enumerate(merges):
@@ -87,7 +87,7 @@ class PrefixEncoder:
         A piece reuses the table for the prefix that it shares with the piece before, so sorted
         pieces cost least.
         """
-        step, matches, verdicts = self._automaton.step, self._automaton.matches, self._verdicts
+        step, matches, tested = self._automaton.step, self._automaton.matches, self._tested
         ids, counts = [], []
         previous, states, last_tokens = b"", [0], [_NO_TOKEN]
         for piece in pieces:
@@ -97,11 +97,11 @@ class PrefixEncoder:
             for byte in piece[shared:]:
                 state = step(state, byte)
                 for token, length in matches[state]:
-                    fits = verdicts.get(pair := last_tokens[-length] << 32 | token)
+                    fits = tested.get(pair := last_tokens[-length] << 32 | token)
                     if fits is None:
-                        if len(verdicts) >= _REMEMBERED_PAIRS:
-                            verdicts.clear()
-                        fits = verdicts[pair] = self.compatible(last_tokens[-length], token)
+                        if len(tested) >= _REMEMBERED_PAIRS:
+                            tested.clear()
+                        fits = tested[pair] = self.compatible(last_tokens[-length], token)
                     if fits:
                         break
                 states.append(state)

@@ -219,10 +219,10 @@ def _link_problems() -> Column:
 
 def _argument_problems(tools: Mapping[str, Schema]) -> Column:
     def check(arguments: Column) -> Column:
-        verdict = F.when(arguments.isNull(), F.lit(["malformed_arguments"]))
+        found = F.when(arguments.isNull(), F.lit(["malformed_arguments"]))
         for name, schema in tools.items():
-            verdict = verdict.when(F.col("name") == name, violations(arguments, schema))
-        return verdict.otherwise(F.lit(["unknown_tool"]))
+            found = found.when(F.col("name") == name, violations(arguments, schema))
+        return found.otherwise(F.lit(["unknown_tool"]))
 
     checked = F.when(F.col("kind") == "call", let(check, parse(F.col("arguments"))))
     return checked.otherwise(F.array())

@@ -91,13 +91,13 @@ def grade_toxicity(documents: DataFrame, model: ToxicityModel, cutoff: float = C
     The severity is the expected grade, and ``grade`` the median one. A document is toxic when
     the probability of a grade above 0 exceeds ``cutoff``.
     """
-    verdict = _verdict(documents.sparkSession, model, cutoff)
-    return documents.withColumns({name: verdict[name] for name in _RESULT})
+    graded = _grading(documents.sparkSession, model, cutoff)
+    return documents.withColumns({name: graded[name] for name in _RESULT})
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, cutoff: float = CUTOFF) -> DataFrame:
     """The rows that ``grade_toxicity`` does not find toxic, unchanged."""
-    return documents.where(~_verdict(documents.sparkSession, model, cutoff)["toxic"])
+    return documents.where(~_grading(documents.sparkSession, model, cutoff)["toxic"])
 
 
 def corpus_toxicity_model(spark: SparkSession, corpus: str) -> ToxicityModel:
@@ -191,7 +191,7 @@ def _collect_counts(
     return matrix, table["words"].to_numpy(), table["grade"].to_numpy()
 
 
-def _verdict(spark: SparkSession, model: ToxicityModel, cutoff: float) -> Column:
+def _grading(spark: SparkSession, model: ToxicityModel, cutoff: float) -> Column:
     schema = ", ".join(f"{name} {kind}" for name, kind in _RESULT.items())
     return sliced_udf(spark, partial(_grade_texts, model, cutoff), schema)(text_or_empty())
 
