@@ -36,7 +36,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     The extra column ``IRREGULAR`` marks stray quotes, and more or fewer fields than the header has.
     """
     lines = _read_lines(spark, path)
-    blocks = materialize(_survey(lines))
+    blocks = materialize(_describe_blocks(lines))
     kinds = blocks.where(F.isnotnull("header")).groupBy("header")
     kinds = kinds.agg(F.min("file").alias("file"), F.collect_set("broken").alias("routes"))
     kinds = kinds.orderBy("file").take(MAX_HEADERS + 1)
@@ -47,13 +47,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     headers = [kind.header for kind in kinds]
     blocks = blocks.withColumn("header", F.array_position(F.lit(headers), F.col("header")) - 1)
-    as_surveyed = F.col("serial").between(F.col("first"), F.col("last"))
+    unchanged = F.col("serial").between(F.col("first"), F.col("last"))
     moved = F.raise_error(f"The files at {path} or the settings that split them have changed")
 
     def data_lines(broken: bool) -> DataFrame:
         wanted = (F.col("broken") == broken) & (F.col("serial") != F.col("header_serial"))
         placed = lines.join(blocks, ["file", "start"], "left")
-        return placed.where(F.when(as_surveyed, wanted).otherwise(moved))
+        return placed.where(F.when(unchanged, wanted).otherwise(moved))
 
     records = stack(
         _join_quoted_lines(data_lines(True)) if broken else data_lines(False)["header", "text"]
@@ -94,7 +94,7 @@ def _with_inside(steps: DataFrame, turns: Column, in_order: WindowSpec) -> DataF
     return counted.withColumn("inside", (F.col("before") - forgotten) % 2 == 1)
 
 
-def _survey(lines: DataFrame) -> DataFrame:
+def _describe_blocks(lines: DataFrame) -> DataFrame:
     """One row per block, which is ``broken`` if it has lines to join.
 
     Its lines up to ``closes_at`` may finish a record of the block whose ``first`` is ``origin``.

@@ -26,8 +26,8 @@ def outcomes(dataset, records, kept_ids):
         values = dict(zip(dataset.types, row, strict=True))
         resolves = all(values[column] in {None, *kept_ids[target]} for column, target in links)
         outcome = "superseded" if row != best[key(row)] else "kept" if resolves else "orphan"
-        for verdict in [outcome] + ["copy"] * (copies - 1):
-            yield *row, "null_key" if None in key(row) else verdict
+        for fate in [outcome] + ["copy"] * (copies - 1):
+            yield *row, "null_key" if None in key(row) else fate
 
 
 def test_every_row_is_stored_once_with_its_outcome(spark, awkward, empty, tmp_path, monkeypatch):
@@ -51,8 +51,8 @@ def test_every_row_is_stored_once_with_its_outcome(spark, awkward, empty, tmp_pa
 def test_the_fuller_version_wins_and_extra_columns_pass_through(spark):
     given = [("a", "z", None), ("a", "x", 1), ("a", "y", 1), ("a", "y", 1), *[(None, "x", 1)] * 2]
     judged = repair.judge_rows(spark.createDataFrame(given, ["key", "row", "count"]), ["key"], {})
-    verdicts = ["superseded", "superseded", "kept", "copy", "null_key", "null_key"]
-    assert_rows(judged, [(*row, verdict) for row, verdict in zip(given, verdicts, strict=True)])
+    fates = ["superseded", "superseded", "kept", "copy", "null_key", "null_key"]
+    assert_rows(judged, [(*row, fate) for row, fate in zip(given, fates, strict=True)])
 
 
 def test_the_input_is_never_overwritten(spark, empty):
