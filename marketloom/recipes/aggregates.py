@@ -13,6 +13,7 @@ from marketloom.operators.distributions import (
     labelled_rows,
     with_share,
 )
+from marketloom.operators.joins import stack
 from marketloom.operators.quantiles import quantile, ranked_values, summarize
 from marketloom.reports.retention import orders_per_customer
 from marketloom.sources import schemas
@@ -68,10 +69,11 @@ def agg_mean(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def agg_median(spark: SparkSession, source: Source) -> DataFrame:
-    """The exact median payment of each type."""
+    """The exact median payment of each type; null where no value is known."""
     value = F.col("payment_value").cast("double").alias("value")
     values = open_shop(spark, source).payments.select("payment_type", value)
-    by_type = ranked_values(values, ["payment_type"]).groupBy("payment_type")
+    unknown = values.where(F.isnull("value"))
+    by_type = stack([ranked_values(values, ["payment_type"]), unknown]).groupBy("payment_type")
     return by_type.agg(quantile(0.5).alias("median_value"))
 
 

@@ -1,4 +1,3 @@
 SELECT payment_type, median(payment_value::DOUBLE) AS median_value
 FROM shop_payments
-WHERE payment_value IS NOT NULL
 GROUP BY 1
