@@ -19,10 +19,20 @@ from marketloom.sources import files
 SLICE_SIZE = 4 << 20
 
 _ARCHIVE = "marketloom-code"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the Python workers, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the Python workers import this library, and keep their batches to about one slice.
+
+    A worker's memory lies outside the executor's heap, and is several times its batch.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_SIZE)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     context = spark.sparkContext
     if any(_ARCHIVE in name for name in context.listFiles):
         return
@@ -43,7 +53,7 @@ def sliced_udf(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column], Column]:
     """A column function that hands ``compute`` its texts or lists in slices of whole values."""
-    ship_library(spark)
+    prepare_workers(spark)
     limit = SLICE_SIZE
 
     @F.arrow_udf(returns)
@@ -57,7 +67,7 @@ def map_slices(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """The rows that ``compute`` makes of each slice of a table with a ``text`` column."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     limit = SLICE_SIZE
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import power_of_two
-from marketloom.llm.batches import joined_bytes, ship_library
+from marketloom.llm.batches import joined_bytes, prepare_workers
 from marketloom.llm.linking import Test, link_within_groups
 from marketloom.llm.tables import side_table
 from marketloom.operators.joins import lookup
@@ -73,7 +73,7 @@ def hamming_clusters(signatures: DataFrame, layout: Layout) -> DataFrame:
 
     ``signatures`` is a stored table of ``node, signature``. Roots and lone nodes have no row.
     """
-    ship_library(signatures.sparkSession)
+    prepare_workers(signatures.sparkSession)
     keys = _keys(signatures, layout)
     # Ranges of key and node spread a frequent key over tasks. Nearly all keys occur only once.
     ranged = keys.repartitionByRange("key", "node").sortWithinPartitions("key")

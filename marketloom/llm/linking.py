@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.batches import ship_library
+from marketloom.llm.batches import prepare_workers
 from marketloom.llm.tables import side_table
 from marketloom.llm.tiles import TILE, all_blocks, block_of, tile
 from marketloom.operators.components import connected_components
@@ -40,7 +40,7 @@ def link_within_groups(members: DataFrame, relation: Relation, block_weight: int
     ``weight`` that this has in memory. A task holds about two ``block_weight`` at most. A node
     may be in many groups. The table is read several times, so it should be stored.
     """
-    ship_library(members.sparkSession)
+    prepare_workers(members.sparkSession)
     blocks = F.ceil(F.sum("weight") / block_weight).alias("blocks")
     large = side_table(members.groupBy("group").agg(blocks).where("blocks > 1"))
     is_scout = F.pmod(F.xxhash64("node", "blocks"), F.col("blocks") * _MEMBERS_PER_SCOUT) == 0

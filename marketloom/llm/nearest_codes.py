@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.columns import ColumnOrName, as_column
 from marketloom.llm.arrays import power_of_two
-from marketloom.llm.batches import offsets, ranges, ship_library
+from marketloom.llm.batches import offsets, prepare_workers, ranges
 from marketloom.llm.tables import read_table
 from marketloom.llm.tiles import TILE, tile
 from marketloom.operators.joins import lookup, one_per_key, stack
@@ -73,7 +73,7 @@ def nearest_codes(
     """
     if min(bits, k) < 1:
         raise ValueError("Both bits and k must be positive")
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     wanted = k + skip_own_id
     # A tie goes to the smaller id, so later copies of a code can be nobody's neighbour.
     copy = F.row_number().over(Window.partitionBy("code").orderBy("id"))
