@@ -129,9 +129,9 @@ def _revealing_terms(texts: DataFrame, mentioning: DataFrame, policy: Policy) ->
     spreads = F.col("together") < F.col("with_term")
     risky = materialize(
         counted.where(mutual_information >= policy.max_disclosure * content)
-        .where((content > 0) & (~spreads | (F.col("contexts") >= policy.min_contexts)))
+        .where(content > 0)
         .groupBy("form")
-        .agg(F.bool_or(spreads).alias("everywhere"))
+        .agg(F.bool_or(spreads & (F.col("contexts") >= policy.min_contexts)).alias("everywhere"))
     )
     term = F.col("term")
     terms = risky.where(~F.col("form").startswith(" ")).withColumnRenamed("form", "term")

@@ -98,5 +98,11 @@ def test_a_term_tied_to_an_entity_in_many_passages_is_masked_without_it_too(spar
     assert found.where("doc_id = -1").first().sanitised == "t* and Hollybush"
 
 
+def test_a_term_of_one_copied_passage_is_masked_beside_its_entity_only(spark):
+    texts = ["Hollybush h@mail.example"] * 20 + ["hello there"] * 100 + ["Hollybush"]
+    found = find_personal_data(documents(spark, enumerate(texts)))
+    assert {row.sanitised for row in found.collect()} == {"h* [EMAIL]", "hello there", "Hollybush"}
+
+
 def test_an_empty_table_has_no_rows(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
