@@ -9,13 +9,14 @@ counts of documents, of which there are N::
 
 A term that discloses too much is generalised, or removed if its generalisation does so too.
 
-Terms co-occur with an entity when they stand near it, so the pairs grow with the mentions and
-not with their square. All steps are Spark's own functions, and all counts are aggregated before
-they are shuffled.
+All three counts are over whole documents. Two things keep the pairs few and change no result:
+entities that occur in the same documents are scored as one, and a term is not paired with an
+entity if it is too frequent to disclose it. All steps are Spark's own functions.
 
 A null text counts as empty and has no spans. Texts are read whole. Repeated rows count each time
 and get equal results, whatever their ids. Spans may overlap; ties go by the order of ``KINDS``.
-Result columns replace columns of the same name. An empty table gives no rows.
+A term that lies within an entity is masked with it and has no span of its own. Result columns
+replace columns of the same name. An empty table gives no rows.
 """
 
 import re
@@ -25,7 +26,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm.arrays import let
+from marketloom.llm.arrays import let, running
 from marketloom.llm.spans import locate, matches_of, replace_spans, span_report
 from marketloom.llm.tables import pack, read_table, side_table, text_or_empty, unpack
 from marketloom.operators.joins import lookup
@@ -60,15 +61,14 @@ class Policy(NamedTuple):
     """What to protect, and how strictly.
 
     ``protected`` lists phrases to hide, in any case, besides the patterns. A term co-occurs with
-    an entity within ``window`` terms of it, and is masked from ``max_disclosure`` on. In
-    documents without entities it is masked only on the evidence of ``min_contexts`` different
-    passages, since copies of one passage show nothing. ``generalise`` maps a lower-case term to
-    a broader one, or to null if there is none.
+    every entity of its document, and is masked from ``max_disclosure`` on. In documents without
+    entities it is masked only on the evidence of ``min_contexts`` differently worded documents,
+    since copies of one show nothing. ``generalise`` maps a lower-case term to a broader one, or
+    to null if there is none.
     """
 
     protected: Sequence[str] = ()
     max_disclosure: float = 0.9
-    window: int = 5
     min_contexts: int = 3
     generalise: Callable[[Column], Column] = initial
 
@@ -83,7 +83,13 @@ def find_personal_data(documents: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     its generalisation or ``[REMOVED]``.
     """
     text, texts = F.col("text"), documents.select(text_or_empty().alias("text"))
-    mentioning = materialize(texts.where(F.size(_entities(text, policy)) > 0))
+    mentioning = materialize(
+        texts.where(F.size(_entities(text, policy)) > 0).select(
+            F.monotonically_increasing_id().alias("row"),
+            F.xxhash64(_terms(text)).alias("context"),
+            "text",
+        )
+    )
     terms = materialize(_revealing_terms(texts, mentioning, policy))
     places = (
         _places(mentioning, terms.where(~F.col("everywhere")))
@@ -110,21 +116,27 @@ def personal_data_spans(
 
 def _revealing_terms(texts: DataFrame, mentioning: DataFrame, policy: Policy) -> DataFrame:
     """``term, replacement, everywhere`` for each term that discloses too much of some entity."""
+    n_texts = texts.count()
+    content = F.log(F.lit(n_texts) / F.col("with_entity"))
+    # Since together <= with_entity, a term in more documents than this cannot disclose enough.
+    reach = F.ceil(F.col("with_entity") * F.exp((1 - policy.max_disclosure) * content))
     mentions = materialize(_mentions(mentioning, policy))
-    with_entity = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    near = mentions.select("*", F.explode(_forms(F.col("near"), policy)).alias("form"))
-    pairs = near.groupBy("form", "entity").agg(
-        F.count_distinct("row").alias("together"),
-        F.count_distinct(F.xxhash64("near")).alias("contexts"),
-    )
+    leading = materialize(_one_per_document_set(mentions).withColumn("reach", reach))
     with_term = (
         texts.select(F.explode(_forms(_terms(F.col("text")), policy)).alias("form"))
         .groupBy("form")
         .agg(F.count("*").alias("with_term"))
     )
-    counted = lookup(lookup(pairs, with_entity, "entity"), with_term, "form", "inner")
+    forms = mentioning.select("row", F.explode(_forms(_terms(F.col("text")), policy)).alias("form"))
+    rare = with_term.where(F.col("with_term") <= (leading.select(F.max("reach")).first()[0] or 0))
+    counted = (
+        lookup(forms, rare, "form", "inner")
+        .join(leading, "row")
+        .where(F.col("with_term") <= F.col("reach"))
+        .groupBy("form", "entity", "with_term", "with_entity")
+        .agg(F.count("*").alias("together"), F.count_distinct("context").alias("contexts"))
+    )
 
-    content = F.log(F.lit(texts.count()) / F.col("with_entity"))
     mutual_information = content + F.log(F.col("together") / F.col("with_term"))
     spreads = F.col("together") < F.col("with_term")
     risky = materialize(
@@ -142,16 +154,26 @@ def _revealing_terms(texts: DataFrame, mentioning: DataFrame, policy: Policy) ->
 
 
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """``row, entity, near``: each mention's document, a digest of its entity, and nearby terms."""
-    numbered = texts.select(F.monotonically_increasing_id().alias("row"), "text")
-    mentions = numbered.select("row", F.inline(_entities(F.col("text"), policy)))
-    spelling = F.when(F.col("kind").isin("card", "phone"), _digits(F.col("value")))
-    sides = F.reverse(_terms(F.col("before"))), _terms(F.col("after"))
-    return mentions.select(
-        "row",
-        F.xxhash64("kind", F.coalesce(spelling, F.lower("value"))).alias("entity"),
-        F.concat(*[F.slice(side, 1, policy.window) for side in sides]).alias("near"),
+    """``row, context, entity``: each document with a digest of each of its distinct entities."""
+
+    def digest(match: Column) -> Column:
+        spelling = F.when(match["kind"].isin("card", "phone"), _digits(match["value"]))
+        return F.xxhash64(match["kind"], F.coalesce(spelling, F.lower(match["value"])))
+
+    entities = F.array_distinct(F.transform(_entities(F.col("text"), policy), digest))
+    return texts.select("row", "context", F.explode(entities).alias("entity"))
+
+
+def _one_per_document_set(mentions: DataFrame) -> DataFrame:
+    """The mentions, with ``with_entity``, of one of all entities that have the same documents."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "row")) for seed in range(2)]
+    leaders = (
+        mentions.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"), F.array(*halves).alias("rows_digest"))
+        .groupBy("with_entity", "rows_digest")
+        .agg(F.min("entity").alias("entity"))
     )
+    return lookup(mentions, leaders.drop("rows_digest"), "entity", "inner")
 
 
 def _places(texts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -179,13 +201,23 @@ def _all_spans(policy: Policy) -> Column:
             "places", lambda x: span(words[x["number"]], F.lit("revealing"), x["replacement"])
         )
 
+    def uncovered(spans: Column) -> Column:
+        def beyond(ends: Column) -> Column:
+            return F.filter(
+                spans,
+                lambda x, at: (x["kind"] != "revealing")
+                | (x["end"] > F.zeroifnull(F.get(ends, at - 1))),
+            )
+
+        return let(beyond, running(spans["end"], F.greatest))
+
     entities = F.transform(
         _entities(F.col("text"), policy),
         lambda x: span(x, x["kind"], F.concat(F.lit("["), F.upper(x["kind"]), F.lit("]"))),
     )
     terms = F.when(F.isnotnull("places"), let(revealing, locate(F.col("text"), _TERM)))
     ordered = F.sort_array(F.concat(entities, terms.otherwise(F.array())))
-    return F.transform(ordered, lambda x: x.dropFields("rank"))
+    return F.transform(let(uncovered, ordered), lambda x: x.dropFields("rank"))
 
 
 def _entities(text: Column, policy: Policy) -> Column:

@@ -21,10 +21,7 @@ def matches_of(text: Column, pattern: str) -> Column:
 
 
 def locate(text: Column, pattern: str) -> Column:
-    """``start, end, value`` of each match, with the text ``before`` and ``after`` it.
-
-    These two reach to the neighbouring matches. The pattern must not match the empty text.
-    """
+    """``start, end, value`` of each match. The pattern must not match the empty text."""
 
     def place(values: Column, gaps: Column) -> Column:
         strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
@@ -34,8 +31,6 @@ def locate(text: Column, pattern: str) -> Column:
                 (end - F.length(values[at])).alias("start"),
                 end.alias("end"),
                 values[at].alias("value"),
-                gaps[at].alias("before"),
-                gaps[at + 1].alias("after"),
             ),
         )
 

@@ -2,9 +2,13 @@
 
 import random
 import re
+from collections import defaultdict
 from hashlib import sha256
+from itertools import product
+from math import log
 
 import pyarrow.parquet as pq
+import pytest
 
 from marketloom.llm.personal_data import (
     PATTERN_KINDS,
@@ -104,5 +108,46 @@ def test_a_term_of_one_copied_passage_is_masked_beside_its_entity_only(spark):
     assert {row.sanitised for row in found.collect()} == {"h* [EMAIL]", "hello there", "Hollybush"}
 
 
+def test_a_term_reveals_an_entity_from_anywhere_in_the_document(spark):
+    filler = "and so on " * 50
+    cases = {
+        f"Wexford {filler}w@mail.example": f"[REMOVED] {filler}[EMAIL]",
+        "4111 1111 1111 1111 exp 12/27 Jane Quill": "[CARD] exp 12/27 [REMOVED] [REMOVED]",
+    }
+    texts = [*cases, *[f"{filler}exp 12/27"] * 20]
+    found = find_personal_data(documents(spark, enumerate(texts)))
+    assert_rows(found.select("text", "sanitised"), [(x, cases.get(x, x)) for x in texts])
+
+
+@pytest.mark.parametrize("max_disclosure", [0.63, 0.9])
+def test_revealing_spans_equal_those_of_scoring_every_pair(spark, max_disclosure):
+    rng, texts = random.Random(8), []
+    for person in rng.choices(range(25), range(1, 26), k=200):
+        words = [f"w{int(rng.paretovariate(0.4))}" for _ in range(12)]
+        own = [f"name{person}", f"p{person}@mail.example 10.0.0.{person}", f"q{person}@b.example"]
+        words += [word for word in own if rng.random() < 0.7]
+        texts += [" , ".join(rng.sample(words, len(words)))] * rng.choice([1, 1, 3])
+    with_term, with_entity, everywhere = defaultdict(set), defaultdict(set), defaultdict(bool)
+    for at, text in enumerate(texts):
+        for term in re.findall(r"\w+", text):
+            with_term[term].add(at)
+        for _, start, end in plain_spans(text):
+            with_entity[text[start:end]].add(at)
+    for (term, rows), others in product(with_term.items(), with_entity.values()):
+        both, content = rows & others, log(len(texts) / len(others))
+        if both and content + log(len(both) / len(rows)) >= max_disclosure * content:
+            everywhere[term] |= len({texts[at] for at in both}) >= 3
+
+    policy = Policy(max_disclosure=max_disclosure)
+    for row in find_personal_data(documents(spark, enumerate(texts)), policy).collect():
+        entities = plain_spans(row.text)
+        assert [(x.start, x.end) for x in row.personal_data if x.kind == "revealing"] == [
+            term.span()
+            for term in re.finditer(r"\w+", row.text)
+            if term[0] in everywhere and (entities or everywhere[term[0]])
+            if not any(start <= term.start() and term.end() <= end for _, start, end in entities)
+        ]
+
+
 def test_an_empty_table_has_no_rows(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
