@@ -1,11 +1,12 @@
 """Scoring documents with a hidden Markov language model that is trained on the corpus.
 
-The tokens of a text are its words, with A to Z in lower case, and then one end. Hidden states emit
-symbols: the end, each of the most frequent words, and one symbol for all other words, which they
-divide by their counts. One more count stands for every unseen word, so probabilities add up to 1.
+The tokens of a text are its words, with A to Z in lower case, and then one end. Every training word
+has its own probability in each hidden state. While the chain is fitted, all but the most frequent
+words share one symbol; a last pass then divides that symbol among them, in each state by their
+expected counts there. One more count stands for every unseen word, so probabilities add up to 1.
 
-The counts of all words are a distributed table. Only a bounded head of it goes to the workers,
-and the words beyond that head are looked up by a join, in which no frequent word is a key.
+The counts and weights of all words are a distributed table. Only a bounded head of it goes to the
+workers, and the words beyond that head are looked up by a join, in which no frequent word is a key.
 
 A null text counts as empty and has just the end. Texts are read whole, and a repeated row counts
 and is scored each time. Without training texts, every token is unseen and equally likely. An empty
@@ -19,10 +20,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm.batches import joined_bytes, offsets, sizes, sliced_udf, struct_of
+from marketloom.llm.batches import joined_bytes, map_slices, offsets, sizes, sliced_udf, struct_of
 from marketloom.llm.hidden_markov import Chain, expected_counts, log_likelihoods
 from marketloom.llm.tables import read_table, text_or_empty
 from marketloom.llm.words import Terms, count_terms, positions, split_words
@@ -34,12 +35,9 @@ HEAD_WORD_BYTES = 64
 FOLDS, HELD_OUT_FOLD = 7, 2
 
 _END, _OTHER, _FIRST_WORD = range(3)
-_SYMBOL = np.dtype("<u2")
+_SYMBOL, _WIDE_SYMBOL = np.dtype("<u2"), np.dtype("<u4")
 _INITIAL_PULL, _RING_STATES = 0.9, 3
-_SCORED = (
-    "n_tokens long, n_known long, log_counts double, n_other long, other_log_counts double, "
-    "chain_score double, tail array<string>"
-)
+_LOOKED_UP = "n_tokens long, n_known long, log_counts double, symbols binary, tail array<string>"
 
 
 class Head(NamedTuple):
@@ -51,7 +49,11 @@ class Head(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """``term, count`` of every training word, the totals of that table, and the trained chain."""
+    """``term, count, weights`` of every training word, the totals of that table, and the chain.
+
+    The weights say how many times likelier a word is than an unseen one, in each state. The chain
+    holds the emissions of the end, of an unseen word, and of each word of the head.
+    """
 
     vocabulary: DataFrame
     n_texts: int
@@ -71,14 +73,16 @@ def train_language_model(
     """Count all words, then run ``iterations`` rounds of Baum-Welch over all texts.
 
     In each round the partitions compute expected counts, Spark adds them up, and only the sums
-    reach the application: ``max_symbols`` by ``states`` numbers.
+    reach the application: ``max_symbols`` by ``states`` numbers. The expected counts of all other
+    words come from one more pass, and are added up in the vocabulary.
     """
     if not _FIRST_WORD <= max_symbols <= 1 << 8 * _SYMBOL.itemsize:
         raise ValueError(f"Cannot store {max_symbols} symbols")
     spark = documents.sparkSession
-    vocabulary = materialize(count_terms(documents, split_words))
-    n_words, n_distinct = vocabulary.select(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    head = _head(vocabulary, max_symbols - _FIRST_WORD)
+    counted = ScratchTable(count_terms(documents, split_words))
+    n_words, n_distinct = counted.rows.select(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    head = _head(counted.rows, max_symbols - _FIRST_WORD)
+    counted.discard()
     encode = partial(_encode_texts, spark.sparkContext.broadcast(head))
     symbols = sliced_udf(spark, encode, "binary")(text_or_empty())
     encoded = ScratchTable(documents.select(symbols.alias("symbols")))
@@ -91,6 +95,7 @@ def train_language_model(
     for _ in range(iterations):
         chain = _estimate(_count_over_corpus(encoded.rows, chain), added)
     encoded.discard()
+    vocabulary, chain = _unpool(documents, head, chain)
     return LanguageModel(vocabulary, n_texts, n_words, n_distinct, head, chain)
 
 
@@ -102,30 +107,33 @@ def score_documents(
     ``score`` is the model's base-10 log probability of the whole text. ``base_score`` is that of
     the add-one unigram model of the same counts, which a chain of one state would give.
     """
-    spark, head = documents.sparkSession, model.head
-    shared = spark.sparkContext.broadcast((head, model.chain, model.n_texts))
-    scores = sliced_udf(spark, partial(_score_texts, shared), _SCORED)(text_or_empty())
+    spark = documents.sparkSession
+    head, chain = map(spark.sparkContext.broadcast, (model.head, model.chain))
+    found = sliced_udf(spark, partial(_look_up, head, model.n_texts), _LOOKED_UP)(text_or_empty())
     # Row numbers depend on the partitioning, so they are stored before they are read twice.
-    scored = materialize(
-        documents.select(F.struct(*keep).alias("kept"), scores.alias("scores")).select(
-            F.monotonically_increasing_id().alias("row"), "kept", "scores.*"
+    encoded = materialize(
+        documents.select(F.struct(*keep).alias("kept"), found.alias("found")).select(
+            F.monotonically_increasing_id().alias("row"), "kept", "found.*"
         )
     )
-    tail_words = scored.select("row", F.explode("tail").alias("term"))
+    tail_words = encoded.select("row", F.posexplode("tail").alias("number", "term"))
     known = lookup(tail_words, model.vocabulary, "term", "inner")
     tails = known.groupBy("row").agg(
-        F.count("*").alias("tail_known"), F.sum(F.log10(F.col("count") + 1)).alias("tail_logs")
+        F.count("*").alias("tail_known"),
+        F.sum(F.log10(F.col("count") + 1)).alias("tail_logs"),
+        F.collect_list(F.struct("number", "weights")).alias("tail_weights"),
     )
 
+    @F.arrow_udf("double")
+    def chain_score(symbols: pa.Array, tail_weights: pa.Array) -> pa.Array:
+        return _score_symbols(chain.value, symbols, tail_weights)
+
     train_tokens = model.n_words + model.n_texts
     all_shares = train_tokens + model.n_distinct_words + (model.n_texts > 0) + 1
-    own_shares = int((head.counts[: head.n_symbols] + 1).sum())
-    other_shares = model.n_words + model.n_distinct_words + 1 - own_shares
     tail_logs = F.coalesce("tail_logs", F.lit(0.0))
     base = F.col("log_counts") + tail_logs - F.col("n_tokens") * F.log10(F.lit(all_shares))
-    other = F.col("other_log_counts") + tail_logs - F.col("n_other") * F.log10(F.lit(other_shares))
-    score = F.col("chain_score") + other
-    return scored.join(tails, "row", "left").select(
+    score = chain_score("symbols", "tail_weights")
+    return encoded.join(tails, "row", "left").select(
         "kept.*",
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("tail_known")).alias("n_known"),
@@ -208,25 +216,74 @@ def _count_over_corpus(encoded: DataFrame, chain: Chain) -> Chain:
     return Chain(stacked[0], stacked[1 : 1 + len(columns)], stacked[1 + len(columns) :])
 
 
-def _symbols(words: Terms, places: np.ndarray, head: Head) -> np.ndarray:
-    """The symbols of all texts in a row, given each word's place in the head or -1."""
-    symbols = np.where((places >= 0) & (places < head.n_symbols), places + _FIRST_WORD, _OTHER)
-    return np.insert(symbols.astype(_SYMBOL), words.lengths.cumsum(), _END)
+def _unpool(documents: DataFrame, head: Head, chain: Chain) -> tuple[DataFrame, Chain]:
+    """The vocabulary with each word's ``weights``, and the chain for the whole head."""
+    spark, states = documents.sparkSession, len(chain.start)
+    columns = [f"state_{state}" for state in range(states)]
+    schema = ", ".join(["term string, count long", *[f"{column} float" for column in columns]])
+    own = {"term": head.words[: head.n_symbols], "count": head.counts[: head.n_symbols]}
+    single_precision = Chain(*(table.astype(np.float32) for table in chain))
+    count = partial(_count_pooled, spark.sparkContext.broadcast((own["term"], single_precision)))
+    parts = map_slices(documents.select(text_or_empty().alias("text")), count, schema)
+    by_state = [F.sum(column).cast("float").alias(column) for column in columns]
+    pooled = ScratchTable(parts.groupBy("term").agg(F.sum("count").alias("count"), *by_state))
+
+    sums = [F.zeroifnull(F.sum(column)) for column in columns]
+    n_pooled, totals = pooled.rows.select(F.count("*"), F.array(*sums)).first()
+    added = np.add(totals, 1) / (sum(totals) + states)
+    unseen = chain.emission[_OTHER] * added / (totals + (n_pooled + 1) * added)
+    weights = F.array(*[F.col(x) / y + 1 for x, y in zip(columns, added.tolist(), strict=True)])
+    others = pooled.rows.select("term", "count", weights.cast("array<float>").alias("weights"))
+    own["weights"] = pa.array(list(chain.emission[_FIRST_WORD:] / unseen), pa.list_(pa.float64()))
+    fitted = spark.createDataFrame(pa.table(own))
+    fitted = fitted.withColumn("weights", F.col("weights").cast("array<float>"))
+    vocabulary = materialize(others.union(fitted))
+    pooled.discard()
+
+    least = int(head.counts.min(initial=np.iinfo(np.int64).max))
+    short = vocabulary.where(F.octet_length("term") <= HEAD_WORD_BYTES)
+    table = short.where(F.col("count") >= least).toArrow()
+    rest = table.take(positions(head.words[head.n_symbols :], table["term"].combine_chunks()))
+    of_rest = unseen * rest["weights"].combine_chunks().flatten().to_numpy().reshape(-1, states)
+    emission = np.vstack([chain.emission[_END], unseen, chain.emission[_FIRST_WORD:], of_rest])
+    return vocabulary, chain._replace(emission=emission)
+
+
+def _count_pooled(shared: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The count, and the expected counts by state, of each word without a symbol of its own."""
+    (own_words, chain), words = shared.value, split_words(batch["text"])
+    symbols, n_symbols = positions(words.distinct, own_words) + _FIRST_WORD, len(chain.emission)
+    pooled = np.flatnonzero(symbols < _FIRST_WORD)
+    # Each gets a copy of the shared symbol, which keeps the posteriors and separates the counts.
+    symbols[pooled] = n_symbols + np.arange(len(pooled))
+    emission = np.vstack([chain.emission, np.tile(chain.emission[_OTHER], (len(pooled), 1))])
+    emitted = np.insert(symbols[words.codes], words.lengths.cumsum(), _END)
+    counts = expected_counts(chain._replace(emission=emission), emitted, words.lengths + 1)
+    by_state = counts.emission[n_symbols:].astype(np.float32).T
+    columns = {f"state_{state}": column for state, column in enumerate(by_state)}
+    totals = np.bincount(words.codes, minlength=len(symbols))[pooled]
+    return pa.record_batch({"term": words.distinct.take(pooled), "count": totals, **columns})
+
+
+def _encode(words: Terms, places: np.ndarray, symbol: np.dtype) -> pa.Array:
+    """The symbols of each text as bytes, given each word's place in the head or -1."""
+    symbols = np.where(places >= 0, places + _FIRST_WORD, _OTHER).astype(symbol)
+    ended = np.insert(symbols, words.lengths.cumsum(), _END)
+    texts = np.split(ended, (words.lengths + 1).cumsum()[:-1])
+    return pa.array([text.tobytes() for text in texts], pa.binary())
 
 
 def _encode_texts(shared: Broadcast, texts: pa.Array) -> pa.Array:
     head, words = shared.value, split_words(texts)
     places = positions(words.distinct, head.words[: head.n_symbols])[words.codes]
-    encoded = np.split(_symbols(words, places, head), (words.lengths + 1).cumsum()[:-1])
-    return pa.array([symbols.tobytes() for symbols in encoded], pa.binary())
+    return _encode(words, places, _SYMBOL)
 
 
-def _score_texts(shared: Broadcast, texts: pa.Array) -> pa.Array:
-    """All of the scores that the head decides, and the ``tail`` of words that it lacks."""
-    (head, chain, n_texts), words = shared.value, split_words(texts)
+def _look_up(shared: Broadcast, n_texts: int, texts: pa.Array) -> pa.Array:
+    """The counts and symbols that the head decides, and the ``tail`` of words that it lacks."""
+    head, words = shared.value, split_words(texts)
     places, owners = positions(words.distinct, head.words)[words.codes], words.owners()
     in_tail = places < 0
-    other = in_tail | (places >= head.n_symbols)
     log_counts = np.log10(np.append(head.counts, 0) + 1)[places]
     tail_lengths = np.bincount(owners[in_tail], minlength=len(texts))
     tail = words.distinct.take(words.codes[in_tail])
@@ -234,8 +291,19 @@ def _score_texts(shared: Broadcast, texts: pa.Array) -> pa.Array:
         n_tokens=words.lengths + 1,
         n_known=words.lengths - tail_lengths + (n_texts > 0),
         log_counts=np.bincount(owners, log_counts, len(texts)) + np.log10(n_texts + 1),
-        n_other=np.bincount(owners[other], minlength=len(texts)),
-        other_log_counts=np.bincount(owners, log_counts * other, len(texts)).astype(float),
-        chain_score=log_likelihoods(chain, _symbols(words, places, head), words.lengths + 1),
+        symbols=_encode(words, places, _WIDE_SYMBOL),
         tail=pa.ListArray.from_arrays(offsets(tail_lengths), tail),
     )
+
+
+def _score_symbols(chain: Chain, encoded: pa.Array, tails: pa.Array) -> pa.Array:
+    """Each text's log probability, given ``number, weights`` of the known words of its tail."""
+    symbols = joined_bytes(encoded).view(_WIDE_SYMBOL).copy()
+    lengths, known = sizes(encoded) // _WIDE_SYMBOL.itemsize, tails.flatten()
+    in_tail = np.flatnonzero(symbols == _OTHER)
+    firsts = np.searchsorted(in_tail, offsets(lengths)[:-1])
+    places = in_tail[np.repeat(firsts, sizes(tails)) + known.field("number").to_numpy()]
+    symbols[places] = len(chain.emission) + np.arange(len(places))
+    weights = known.field("weights").flatten().to_numpy().reshape(-1, len(chain.start))
+    whole = chain._replace(emission=np.vstack([chain.emission, weights * chain.emission[_OTHER]]))
+    return pa.array(log_likelihoods(whole, symbols, lengths))

@@ -97,6 +97,26 @@ def test_the_model_learns_word_order(spark):
     assert ordered.score > shuffled.score
 
 
+@pytest.mark.parametrize("head_words", [2, 100])
+def test_rare_words_are_tied_to_their_states_also_beyond_the_head(spark, monkeypatch, head_words):
+    monkeypatch.setattr(language_model, "HEAD_WORDS", head_words)
+    training = documents(spark, enumerate(["a a a x a a " * 20, "b b b y b b " * 20] * 3))
+    model = train_language_model(training, states=2, iterations=4, max_symbols=4)
+    given = ["a x a new b y b", "", "a y a new b x b"]
+    scores = score_documents(documents(spark, enumerate(given)), model).orderBy("doc_id").collect()
+    assert scores[0].base_score == pytest.approx(scores[2].base_score)
+    assert scores[0].score > scores[2].score + 1
+
+    end, unseen = model.chain.emission[:2]
+    known = {row.term.encode(): unseen * row.weights for row in model.vocabulary.collect()}
+    known |= {b" ": end, b"new": unseen}
+    chain = model.chain._replace(emission=np.array(list(known.values())))
+    assert chain.emission.sum(axis=0) == pytest.approx(1)
+    for text, row in zip(given, scores, strict=True):
+        chances = path_chances(chain, [list(known).index(token) for token in tokens(text)])
+        assert row.score == pytest.approx(log10(sum(chances.values())))
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []), iterations=1)
     assert score_documents(documents(spark, []), model).isEmpty()
