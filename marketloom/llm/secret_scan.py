@@ -51,15 +51,18 @@ _ASSIGNMENT = re.compile(
 _MIN_ASSIGNED_LENGTH = 6
 _SHAPES = {"access": re.compile(r"AKIA[A-Z0-9]{16,}"), "hex": re.compile(r"[0-9a-f]{24,}")}
 
-# The sensitive contexts. In each pattern, the only group is the candidate.
+# The sensitive contexts. In each pattern, the only group is the candidate. A candidate that may
+# be a plain word is looked ahead at, since it can also be the context of the next one.
 _SENSITIVE_WORD = r"(?:pass(?:w|phrase)|pwd|secret|token|credential|auth(?!or(?!i[sz]ation))|key)"
 _VALUE = r"[A-Za-z0-9+/_.=~!@#$%^&*-]"
+_LONG_VALUE = rf"{_VALUE}{{16,}}+"
 _CONTEXTS = {
     "assigned": rf"""(?i:{_SENSITIVE_WORD})[\w.-]{{0,32}}+["'\]]*+\s*+(?:=>|:=|[:=>])\s*+["'`]?+"""
-    rf"(?![A-Z]?[a-z]*+[.!]*+(?!{_VALUE}))({_VALUE}{{10,}}+)",
+    rf"(?=({_VALUE}{{10,}}+))(?:(?![A-Z]?[a-z]*+[.!]*+(?!{_VALUE}))\1|(?={_LONG_VALUE}))",
     "mentioned": rf"(?i:{_SENSITIVE_WORD}|bearer|basic)\w{{0,8}}+"
     r"(?:[ :]++[A-Za-z]{1,8}+\b){0,3}"
-    rf"""[ :(]++["'`]?+(?={_VALUE}{{0,32}}[0-9])({_VALUE}{{11,}}[\w=])""",
+    rf"""[ :(]++["'`]?+(?={_LONG_VALUE}|{_VALUE}*[0-9])"""
+    rf"(?=({_VALUE}{{11,}}[\w=]|{_LONG_VALUE}))",
     "in a URL": r"://[^\s:/@]{0,64}+:([^\s/@]{8,}+)@",
     "vendor prefix": r"\b((?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k[_-]|hf_|AIza|eyJ)"
     r"[\w.-]{15,}\w)",

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketloom.llm.secret_scan import (
+    MIN_NOVELTY,
     PATTERN_KINDS,
     Scanner,
     find_secrets,
@@ -74,6 +75,26 @@ def test_random_keys_are_novel_and_placeholders_are_not(context):
         assert scanner.scan(context.format(placeholder)) == []
 
 
+@pytest.mark.parametrize("context", CONTEXTS)
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_letters])
+def test_long_values_without_digits_are_judged_by_their_novelty_alone(context, letters):
+    rng, scanner, start = random.Random(14), Scanner(), context.index("{")
+    for length in range(16, 100):
+        text, end = context.format("".join(rng.choices(letters, k=length))), start + length
+        novel = scanner.novelty(text, start, end) >= MIN_NOVELTY
+        assert [found[:3] for found in scanner.scan(text)] == [("novel", start, end)] * novel
+    for key in ("qzvkxjwpfhbtmgrd", "qZvKxJwP!#$%^&*~"):
+        (finding,) = scanner.scan(context.format(key))
+        assert finding[:3] == ("novel", start, start + len(key))
+
+
+@pytest.mark.parametrize("lead", ["token authentication_token ", "auth:\n  signingpassphrase = "])
+def test_a_long_word_does_not_hide_the_key_after_it(lead):
+    key = "Zq8vLm2Xr5Tb9Kw4"
+    findings = Scanner().scan(lead + key)
+    assert [found.end - found.start for found in findings] == [len(key)]
+
+
 def test_a_name_is_familiar_from_the_code_around_it_or_from_the_corpus(spark):
     name = "jwks_xfwd_qzvk_pbkdf"
     line, corpus = f"signing_key = {name}", [(1, f"({name}) k3yword")] * 20 + [(2, "rarely")]
