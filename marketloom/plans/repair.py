@@ -13,16 +13,16 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import flag
-from marketloom.operators.joins import lookup, stack
+from marketloom.operators.joins import lookup, one_per_key, stack
 from marketloom.operators.profiling import control_totals
 from marketloom.quality.integrity import LINKS
 from marketloom.runtime import concurrently, materialize, new_folder, scratch_scope
 from marketloom.sources import files
-from marketloom.sources.parquet_files import replace_table
+from marketloom.sources.parquet_files import is_parquet, replace_table
 from marketloom.sources.schemas import Dataset
 from marketloom.sources.shop import Source, open_extract
 
@@ -30,29 +30,86 @@ OUTCOME = "repair_outcome"
 KEPT = "kept"
 QUARANTINE_FOLDER = "quarantine"
 COPIES_PER_TASK = 1 << 20
+MARK_WORDS = 1 << 20
 
 
 def judge_rows(table: DataFrame, key: Sequence[str], targets: Mapping[str, DataFrame]) -> DataFrame:
     """Every row with its ``OUTCOME``. ``targets`` holds the kept rows that each column refers to.
 
+    Faults are first sought in the keys and references alone. Only the rows suspected of one are
+    compared in full; the others are kept without being shuffled or stored in between. ``table``
+    is read several times.
+    """
+    rows = table.select(F.struct("*").alias("row")).withColumn("suspect", ~_has_key(key))
+    key_hash = F.xxhash64(*[F.col("row")[name] for name in key])
+    per_hash = rows.where("NOT suspect").groupBy(key_hash.alias("hash")).count()
+    rows = _suspecting(rows, key_hash, per_hash.where("count > 1"))
+
+    dangling = {column: _dangling(table, column, target) for column, target in targets.items()}
+    for column, references in dangling.items():
+        hashes = references.select(F.xxhash64("reference").alias("hash"))
+        rows = _suspecting(rows, F.xxhash64(F.col("row")[column]), hashes)
+
+    sound = rows.where("NOT suspect").withColumn(OUTCOME, F.lit(KEPT))
+    judged = _judge_suspects(rows.where("suspect"), key, dangling)
+    return stack([sound, judged]).select("row.*", OUTCOME)
+
+
+def _has_key(key: Sequence[str]) -> Column:
+    return F.least(F.lit(True), *[F.col("row")[name].isNotNull() for name in key])
+
+
+def _dangling(table: DataFrame, column: str, target: DataFrame) -> DataFrame:
+    """``reference``: each non-null value of ``column`` that ``target`` lacks, once."""
+    values = stack(
+        side.select(F.col(column).alias("reference"), F.lit(found).alias("found"))
+        for side, found in ((table, False), (target, True))
+    )
+    missing = one_per_key(values, "reference", "found").where("NOT found")
+    # Stacking may widen the type, and a hash depends on it.
+    reference = F.col("reference").cast(table.select(column).schema[0].dataType)
+    return materialize(missing.select(reference))
+
+
+def _suspecting(rows: DataFrame, row_hash: Column, faults: DataFrame) -> DataFrame:
+    """Also set ``suspect`` in every row whose ``row_hash`` is a ``hash`` of ``faults``.
+
+    Each fault sets one bit among ``MARK_WORDS`` 64-bit words, so the broadcast is bounded however
+    many there are. A sound row that shares a bit is suspected too, which costs only time.
+    """
+
+    def place(hashed: Column) -> list[Column]:
+        bit = F.shiftrightunsigned(hashed, 58).cast("int")
+        return [F.pmod(hashed, MARK_WORDS).alias("word"), bit.alias("bit")]
+
+    bits = F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")
+    marks = materialize(faults.select(*place(F.col("hash"))).groupBy("word").agg(bits))
+    placed = rows.select("*", *place(row_hash)).join(F.broadcast(marks), "word", "left")
+    marked = F.bit_get("bits", "bit").eqNullSafe(1)
+    return placed.select("row", (F.col("suspect") | marked).alias("suspect"))
+
+
+def _judge_suspects(
+    rows: DataFrame, key: Sequence[str], dangling: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Each ``row`` with its ``OUTCOME``. ``rows`` must hold all the rows of a key or none.
+
     Copies collapse to a count before anything is shuffled, and the best version of a key comes
     from an aggregation, so neither a much-copied row nor a hot key gathers in one task.
     """
-    row = F.col("row")
-    versions = materialize(table.select(F.struct("*").alias("row")).groupBy("row").count())
-    has_key = F.least(F.lit(True), *[row[name].isNotNull() for name in key])
+    row, has_key = F.col("row"), _has_key(key)
+    versions = materialize(rows.groupBy("row").count())
     keyed = versions.where(has_key).withColumn("key", F.struct(*[row[name] for name in key]))
-    filled = sum(flag(row[name].isNotNull()) for name in table.columns)
+    filled = sum(flag(row[name].isNotNull()) for name in rows.schema["row"].dataType.names)
     best = keyed.groupBy("key").agg(
         F.max(F.struct(filled, row))["row"].alias("best"), F.count("*").alias("versions")
     )
 
     best = best.withColumn(OUTCOME, F.lit(KEPT))
-    for column, target in targets.items():
-        known = target.select(F.col(column).alias("reference"), F.lit(True).alias("found"))
-        outcome = F.when(F.isnotnull("reference") & F.isnull("found"), "orphan")
-        checked = lookup(best.withColumn("reference", F.col("best")[column]), known, "reference")
-        best = checked.withColumn(OUTCOME, F.coalesce(outcome, OUTCOME)).drop("reference", "found")
+    for column, references in dangling.items():
+        lost = references.withColumn("fault", F.lit("orphan"))
+        checked = lookup(best.withColumn("reference", F.col("best")[column]), lost, "reference")
+        best = checked.withColumn(OUTCOME, F.coalesce("fault", OUTCOME)).drop("reference", "fault")
     best = materialize(best)
 
     rivals = lookup(keyed, best.where("versions > 1").select("key", "best"), "key", "inner")
@@ -64,7 +121,7 @@ def judge_rows(table: DataFrame, key: Sequence[str], targets: Mapping[str, DataF
             rivals.where(row != F.col("best")).withColumn(OUTCOME, F.lit("superseded")),
             _repeated(repeats.withColumn("count", others).where("count > 0")),
         ]
-    ).select("row.*", OUTCOME)
+    ).select("row", OUTCOME)
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
@@ -98,7 +155,11 @@ def repair_warehouse(spark: SparkSession, source: Source, output: str | None = N
         targets = {column: kept[target] for own, column, target in LINKS if own == dataset}
         good, bad = (files.join(one, f"{dataset.name}.parquet") for one in destinations)
         with scratch_scope():
-            judged = judge_rows(inputs[dataset], dataset.key, targets)
+            table = inputs[dataset]
+            if not is_parquet(extract.locate(dataset)):
+                # Judging reads the table several times, and CSV should be parsed only once.
+                table = materialize(table)
+            judged = judge_rows(table, dataset.key, targets)
             kept[dataset] = replace_table(judged.where(F.col(OUTCOME) == KEPT).drop(OUTCOME), good)
             set_aside = replace_table(judged.where(F.col(OUTCOME) != KEPT), bad)
         stored[dataset.name] = kept[dataset].withColumn(OUTCOME, F.lit(KEPT)).union(set_aside)

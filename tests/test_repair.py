@@ -3,10 +3,13 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketloom import plans
 from marketloom.plans import repair
 from marketloom.quality.integrity import LINKS
+from marketloom.runtime import materialize
+from marketloom.sources.extract import Extract
 from tests.building import DATASETS
 from tests.comparing import assert_rows, query
 
@@ -55,6 +58,46 @@ def test_the_fuller_version_wins_and_extra_columns_pass_through(spark):
     assert_rows(judged, [(*row, fate) for row, fate in zip(given, fates, strict=True)])
 
 
+def test_only_faulty_rows_are_compared_in_full(spark, as_on_a_cluster, monkeypatch):
+    steps = []
+    monkeypatch.setattr(
+        repair, "materialize", lambda step: steps.append(materialize(step)) or steps[-1]
+    )
+    sound = spark.range(5000).select("id", (F.col("id") % 50).alias("owner"), F.lit("b"))
+    faulty = spark.createDataFrame([(1, 1, "b"), (2, 2, "a"), (None, 3, "b"), (5000, 50, "b")])
+    owners = spark.range(50).toDF("owner")
+    table = sound.union(faulty).toDF("id", "owner", "note")
+    judged = repair.judge_rows(table, ["id"], {"owner": owners})
+    counts = {"kept": 5000, "copy": 1, "superseded": 1, "null_key": 1, "orphan": 1}
+    assert_rows(judged.groupBy(repair.OUTCOME).count(), counts.items())
+    assert max(step.count() for step in steps) < 10
+
+
+def test_sound_rows_that_share_a_mark_with_a_fault_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(repair, "MARK_WORDS", 1)
+    expected = [
+        *[(n, n, "b", "kept" if n < 270 else "orphan") for n in range(300)],
+        *[(n, None, "b", "kept") for n in range(300, 330)],
+        *[(n, n, "b", "copy") for n in range(0, 300, 20)],
+        *[(n, -1, "b", "superseded") for n in range(1, 300, 20)],
+        *[(n, 0, "b", "superseded") for n in range(290, 300)],
+    ]
+    table = spark.createDataFrame([row[:-1] for row in expected], "word int, bit int, bits string")
+    judged = repair.judge_rows(table, ["word"], {"bit": spark.range(270).toDF("bit")})
+    assert_rows(judged, expected)
+
+
+def test_csv_is_repaired_like_parquet(spark, extract, tmp_path):
+    folder = extract(customers=[("c1",)])
+    lines = [",".join(DATASETS["orders"].types), *["o1,c1,,,,,,"] * 2, "o2,c2,,,,,,", ",c1,,,,,,"]
+    with open(f"{folder}/orders.csv", "w", encoding="utf-8") as stream:
+        stream.write("\n".join(lines))
+    source = Extract(spark, folder, {"shop_orders": "orders.csv"})
+    totals = plans.repair_warehouse(spark, source, str(tmp_path)).where("column_name = 'order_id'")
+    counts = {"kept": 1, "copy": 1, "orphan": 1, "null_key": 1}
+    assert_rows(totals.select("outcome", "row_count"), counts.items())
+
+
 def test_the_input_is_never_overwritten(spark, empty):
     with pytest.raises(ValueError, match="overwrite the input"):
         plans.repair_warehouse(spark, empty, f"file://{empty}/")
